@@ -1,0 +1,97 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any, NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from starmill.sources.files import join_path, locate
+
+_SETTING = "spark.checkpoint.dir"
+_scope: ContextVar[str | None] = ContextVar("starmill_scratch_scope", default=None)
+
+
+class Stored(NamedTuple):
+    """A frame that reads from storage, with the figures taken while it was written."""
+
+    frame: DataFrame
+    n_rows: int
+    measures: dict[str, Any]
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``; only a local session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="starmill-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def unused_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used before."""
+    return join_path(shared_folder(spark), f"starmill-{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep what is staged inside the block in a new folder, which goes when the block ends.
+
+    Loops that run for long use this; frames staged in the block must not be read after it.
+    """
+    folder = unused_folder(spark, "scratch")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        system, location = locate(spark, folder)
+        system.delete(location, True)
+
+
+def _observed(frame: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    named = (column.alias(name) for name, column in measures.items())
+    return frame.observe(observation, F.count("*").alias("_rows"), *named), observation
+
+
+def _stored(frame: DataFrame, observation: Observation) -> Stored:
+    measures = dict(observation.get)
+    return Stored(frame, measures.pop("_rows"), measures)
+
+
+def write_table(frame: DataFrame, path: str, **measures: Column) -> Stored:
+    """Write Parquet, replacing an earlier table, and take aggregates in the same pass."""
+    watched, observation = _observed(frame, measures)
+    watched.write.mode("overwrite").parquet(path)
+    return _stored(frame.sparkSession.read.schema(frame.schema).parquet(path), observation)
+
+
+def stage(frame: DataFrame, **measures: Column) -> Stored:
+    """Compute a frame once into a scratch table, which lasts as long as the application."""
+    spark = frame.sparkSession
+    if scope := _scope.get():
+        return write_table(frame, join_path(scope, uuid.uuid4().hex), **measures)
+    folder = unused_folder(spark, "scratch")
+    stored = write_table(frame, folder, **measures)
+    system, location = locate(spark, folder)
+    system.deleteOnExit(location)
+    return stored
+
+
+def checkpoint(frame: DataFrame, **measures: Column) -> Stored:
+    """Cut the lineage of a loop's state with a reliable checkpoint."""
+    shared_folder(frame.sparkSession)
+    watched, observation = _observed(frame, measures)
+    return _stored(watched.checkpoint(), observation)
