@@ -1,0 +1,21 @@
+"""Aggregates of the error of a prediction. Rows without a prediction are left out of them."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def error(prediction: Column | str = "prediction") -> Column:
+    predicted = F.col(prediction) if isinstance(prediction, str) else prediction
+    return predicted - F.col("rating").cast("double")
+
+
+def rmse_and_mae(prediction: Column | str = "prediction", prefix: str = "") -> dict[str, Column]:
+    """Both errors by name; they are null when nothing was predicted."""
+    miss = error(prediction)
+    return {f"{prefix}rmse": F.sqrt(F.avg(miss * miss)), f"{prefix}mae": F.avg(F.abs(miss))}
+
+
+def named(**columns: Column) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]

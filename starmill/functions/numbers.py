@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 DAY_SECONDS = 86_400
 _MICROS = 1_000_000
+_SPELT_OUT_TERMS = 20
 
 
 def floor_div(value: Column, divisor: int) -> Column:
@@ -39,7 +40,27 @@ def hash_bucket(column: Column | str, buckets: int, salt: str = "") -> Column:
     return F.pmod(F.xxhash64(F.lit(salt), column), F.lit(buckets)).cast("int")
 
 
-def dot(left: Column, right: Column, length: int) -> Column:
-    """The double-precision dot product, spelt out so that it stays in generated code."""
-    terms = [left[i].cast("double") * right[i].cast("double") for i in range(length)]
-    return sum(terms[1:], start=terms[0]) if terms else F.lit(None).cast("double")
+def dot(left: str, right: str, length: int) -> Column:
+    """The double-precision dot product of two array columns, summed in index order.
+
+    Short products are spelt out, which keeps them in generated code.
+    """
+    if not 0 < length <= _SPELT_OUT_TERMS:
+        terms = f"zip_with({left}, {right}, (a, b) -> double(a) * b)"
+        return F.expr(f"aggregate({terms}, 0D, (total, term) -> total + term)")
+    return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(length)))
+
+
+def double(value: float | None) -> Column:
+    """A literal that keeps its type when it is missing."""
+    return F.lit(value).cast("double")
+
+
+def total(value: Column | str) -> Column:
+    """An aggregate: the sum, which is 0 rather than null without rows."""
+    return F.ifnull(F.sum(value), F.lit(0))
+
+
+def share(part: Column | str, whole: int | float | None) -> Column:
+    """A column's fraction of a known total; null if that is 0."""
+    return F.try_divide(part, double(whole))

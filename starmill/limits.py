@@ -1,4 +1,4 @@
-"""Size limits that decide how work is laid out. They never change a result."""
+"""Size limits that decide how work is laid out. No row is ever dropped to meet one."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ class Limits:
 
     broadcast_bytes: int = 64 << 20
     task_rows: int = 2_000_000
-    tile_movies: int = 2048
+    tile_movies: int = 4096
     search_vectors: int = 131_072
 
     @classmethod
@@ -39,6 +39,12 @@ def parts(total: int, size: int) -> int:
     return max(1, -(-total // max(1, size)))
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, but at least one per core."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def shard_count(spark: SparkSession, total: int, smallest: int, largest: int) -> int:
     """Shards for ``total`` rows: one per core while they stay worthwhile, and none too large."""
     cores = spark.sparkContext.defaultParallelism

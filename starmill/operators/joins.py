@@ -2,102 +2,123 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from starmill.functions.numbers import total
 from starmill.limits import Limits
-from starmill.sources.workspace import stage
+from starmill.sources.workspace import Stored, measure, stage
 
 _ROW_OVERHEAD = 24
 _SAMPLES_PER_HOT_KEY = 1000
 _MAX_SALTED_KEYS = 100_000
 
 
-def _value_bytes(value: Column, kind: DataType) -> Column:
+def _value_bytes(value: str, kind: DataType) -> str:
     if isinstance(kind, StringType):
-        return 16 + F.ifnull(F.octet_length(value), F.lit(0))
+        return f"16 + ifnull(octet_length({value}), 0)"
     if isinstance(kind, StructType):
-        return sum((_value_bytes(value[f.name], f.dataType) for f in kind), start=F.lit(16))
+        return " + ".join(["16", *(_value_bytes(f"{value}.`{f.name}`", f.dataType) for f in kind)])
     if isinstance(kind, ArrayType):
         if isinstance(kind.elementType, StringType | StructType | ArrayType):
-            return 24 + 4 * F.ifnull(F.octet_length(value.cast("string")), F.lit(0))
-        return 24 + 8 * F.ifnull(F.array_size(value), F.lit(0))
-    return F.lit(8)
+            return f"24 + 4L * ifnull(octet_length(string({value})), 0)"
+        return f"24 + 8L * ifnull(array_size({value}), 0)"
+    return "8"
 
 
-def total_bytes(frame: DataFrame) -> Column:
-    """An aggregate: about how many bytes the frame's rows take in memory."""
-    sizes = (_value_bytes(F.col(f.name), f.dataType) for f in frame.schema)
-    return F.ifnull(F.sum(sum(sizes, start=F.lit(_ROW_OVERHEAD).cast("long"))), F.lit(0))
+def row_bytes(frame: DataFrame) -> Column:
+    """About how many bytes a row of the frame takes in memory."""
+    sizes = (_value_bytes(f"`{f.name}`", f.dataType) for f in frame.schema)
+    return F.expr(" + ".join([f"{_ROW_OVERHEAD}L", *sizes]))
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table of measured size, to be joined by ``key`` to frames that may be much larger.
+    """A table of measured size, to be joined by ``keys`` to frames that may be much larger.
 
     Within ``Limits.broadcast_bytes`` it is broadcast, and the large frame is not shuffled at all.
     Beyond it both are shuffled, with the rows of every hot key spread over several tasks.
     """
 
     frame: DataFrame
-    key: str
+    keys: tuple[str, ...]
     n_rows: int
     n_bytes: int
+    measures: dict[str, Any] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, frame: DataFrame, key: str) -> Lookup:
+    def of(cls, frame: DataFrame, *keys: str, **measures: Column) -> Lookup:
         """Measure a frame that is cheap to read again."""
-        return cls(frame, key, *frame.agg(F.count("*"), total_bytes(frame)).first())
+        return cls._measured(measure(frame, _bytes=total(row_bytes(frame)), **measures), keys)
 
     @classmethod
-    def staged(cls, frame: DataFrame, key: str) -> Lookup:
+    def staged(cls, frame: DataFrame, *keys: str, **measures: Column) -> Lookup:
         """Compute a frame once, measuring it on the way."""
-        stored = stage(frame, n_bytes=total_bytes(frame))
-        return cls(stored.frame, key, stored.n_rows, stored.measures["n_bytes"])
+        return cls._measured(stage(frame, _bytes=total(row_bytes(frame)), **measures), keys)
 
-    def narrowed(self, frame: DataFrame, key: str | None = None) -> Lookup:
-        """A filter, projection or renaming of this table, which the same measure still bounds."""
-        return Lookup(frame, key or self.key, self.n_rows, self.n_bytes)
+    @classmethod
+    def _measured(cls, stored: Stored, keys: tuple[str, ...]) -> Lookup:
+        return cls(stored.frame, keys, stored.n_rows, stored.measures["_bytes"], stored.measures)
+
+    @property
+    def is_small(self) -> bool:
+        return self.n_bytes <= Limits.of(self.frame.sparkSession).broadcast_bytes
+
+    def select(self, *columns: Column | str) -> Lookup:
+        """The keys and some other columns, which the same measure still bounds."""
+        return replace(self, frame=self.frame.select(*self.keys, *columns))
+
+    def where(self, condition: Column) -> Lookup:
+        """Some of the rows, which the same measure still bounds."""
+        return replace(self, frame=self.frame.where(condition))
+
+    def keyed_by(self, *keys: str) -> Lookup:
+        return replace(self, keys=keys)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows`` joined to this table; ``how`` is inner, left, left_semi or left_anti."""
-        limits = Limits.of(rows.sparkSession)
-        if self.n_bytes <= limits.broadcast_bytes:
-            return rows.join(F.broadcast(self.frame), self.key, how)
-        return salted_join(rows, self.frame, self.key, how)
+        """``rows`` followed by this table's columns; ``how`` is inner, left, semi or anti."""
+        if self.is_small:
+            joined = rows.join(F.broadcast(self.frame), list(self.keys), how)
+        else:
+            joined = salted_join(rows, self.frame, self.keys, how)
+        return joined.select(*rows.columns, *(c for c in joined.columns if c not in rows.columns))
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows`` and repeats its rows of ``table``.
 
-    Hot keys are found in a sample. That only affects balance: a key that is missed, or is not
-    among the heaviest ones, is joined unsalted.
+    Hot keys are found in a sample and known by their hash. That only affects balance: a key that
+    is missed, or is not among the heaviest ones, is joined unsalted.
     """
     limits = Limits.of(rows.sparkSession)
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / limits.task_rows)
     salts = F.ceil(F.count("*") / (fraction * limits.task_rows)).cast("int")
     hot = stage(
-        rows.select(F.col(key).alias("_hot"))
+        rows.select(F.xxhash64(*keys).alias("_key"))
         .sample(fraction, seed=0)
-        .groupBy("_hot")
+        .groupBy("_key")
         .agg(salts.alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(_MAX_SALTED_KEYS)
     )
     if not hot.n_rows:
-        return rows.join(table, key, how)
+        return rows.join(table.hint("merge"), list(keys), how)
 
     def with_salts(frame: DataFrame) -> DataFrame:
-        marked = frame.join(F.broadcast(hot.frame), F.col(key).eqNullSafe(F.col("_hot")), "left")
-        return marked.drop("_hot").fillna({"_salts": 1})
+        hashed = frame.withColumn("_key", F.xxhash64(*keys))
+        return hashed.join(F.broadcast(hot.frame), "_key", "left").fillna({"_salts": 1})
 
     # The partition separates exact copies, and unlike a random draw it is the same on a retry.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_salts")).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    spread = with_salts(rows).withColumn("_salt", salt).drop("_salts")
-    repeated = with_salts(table).withColumn("_salt", every_salt).drop("_salts")
-    return spread.join(repeated, [key, "_salt"], how).drop("_salt")
+    spread = with_salts(rows).select(*rows.columns, salt.alias("_salt"))
+    repeated = with_salts(table).select(*table.columns, every_salt.alias("_salt"))
+    return spread.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -1,40 +1,70 @@
-"""Runs an Arrow kernel once per value of a ``shard`` column, whose size the caller has bounded."""
+"""Runs a kernel on the batches of a frame, or on shards whose size the caller has bounded.
 
-from __future__ import annotations
+A kernel yields its result in pieces, each a dictionary of equally long columns.
+"""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-Kernel = Callable[..., pa.Table]
+from starmill.limits import shuffle_width
 
+Kernel = Callable[..., Iterable[dict]]
 
-def place_shards(frame: DataFrame, n_shards: int) -> DataFrame:
+
+def _typed(kernel: Kernel, schema: pa.Schema, settings: dict[str, Any]) -> Callable:
+    """The kernel with its settings bound, yielding record batches of the given schema."""
+
+    def run(*inputs: Any) -> Iterator[pa.RecordBatch]:
+        for piece in kernel(*inputs, **settings):
+            table = pa.table({name: piece[name] for name in schema.names}).cast(schema)
+            yield from (batch for batch in table.to_batches() if batch.num_rows)
+
+    return run
+
+
+def _arrow_schema(ddl: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
+def _by_shard(frame: DataFrame, n_shards: int):
     """Deal shards out to partitions in turn: hashing few shards would leave cores idle."""
-    spark = frame.sparkSession
-    width = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        8 * spark.sparkContext.defaultParallelism,
-    )
-    return frame.repartitionById(min(n_shards, width), F.col("shard"))
+    placed = frame.repartitionById(min(n_shards, 8 * shuffle_width(frame.sparkSession)), "shard")
+    # Without fresh aliases, Spark prunes a cogroup's columns if its sides share a source.
+    return placed.select([F.col(name).alias(name) for name in frame.columns]).groupBy("shard")
+
+
+def map_batches(frame: DataFrame, kernel: Kernel, schema: str, **settings: Any) -> DataFrame:
+    """``kernel(batches, **settings)`` for each partition."""
+    return frame.mapInArrow(_typed(kernel, _arrow_schema(schema), settings), schema)
 
 
-def _own_columns(frame: DataFrame) -> DataFrame:
-    """Fresh aliases; without them Spark prunes a cogroup's columns if its sides share a source."""
-    return frame.select([F.col(name).alias(name) for name in frame.columns])
+def map_shards(
+    frame: DataFrame, n_shards: int, kernel: Kernel, schema: str, **settings: Any
+) -> DataFrame:
+    """``kernel(rows, **settings)`` for each value of the integer column ``shard``."""
+    run = _typed(kernel, _arrow_schema(schema), settings)
 
+    def on_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return run(pa.Table.from_batches(list(batches)))
 
-def map_shards(placed: DataFrame, kernel: Kernel, schema: str, **settings: Any) -> DataFrame:
-    """``kernel(rows, **settings)`` for each shard of a frame from ``place_shards``."""
-    return placed.groupBy("shard").applyInArrow(lambda rows: kernel(rows, **settings), schema)
+    return _by_shard(frame, n_shards).applyInArrow(on_shard, schema)
 
 
 def zip_shards(
-    left: DataFrame, right: DataFrame, kernel: Kernel, schema: str, **settings: Any
+    left: DataFrame, right: DataFrame, n_shards: int, kernel: Kernel, schema: str, **settings: Any
 ) -> DataFrame:
-    """``kernel(left_rows, right_rows, **settings)`` for each shard of two frames placed alike."""
-    sides = _own_columns(left).groupBy("shard").cogroup(_own_columns(right).groupBy("shard"))
-    return sides.applyInArrow(lambda first, second: kernel(first, second, **settings), schema)
+    """``kernel(left_rows, right_rows, **settings)`` for each ``shard`` of either frame."""
+    result = _arrow_schema(schema)
+    run = _typed(kernel, result, settings)
+
+    def on_shard(first: pa.Table, second: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(list(run(first, second)), result)
+
+    sides = _by_shard(left, n_shards).cogroup(_by_shard(right, n_shards))
+    return sides.applyInArrow(on_shard, schema)

@@ -19,7 +19,7 @@ _scope: ContextVar[str | None] = ContextVar("starmill_scratch_scope", default=No
 
 
 class Stored(NamedTuple):
-    """A frame that reads from storage, with the figures taken while it was written."""
+    """A frame that reads from storage, with its size and other figures taken from it."""
 
     frame: DataFrame
     n_rows: int
@@ -45,7 +45,7 @@ def unused_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[str]:
     """Keep what is staged inside the block in a new folder, which goes when the block ends.
 
     Loops that run for long use this; frames staged in the block must not be read after it.
@@ -53,29 +53,32 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     folder = unused_folder(spark, "scratch")
     token = _scope.set(folder)
     try:
-        yield
+        yield folder
     finally:
         _scope.reset(token)
         system, location = locate(spark, folder)
         system.delete(location, True)
 
 
-def _observed(frame: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
-    observation = Observation()
-    named = (column.alias(name) for name, column in measures.items())
-    return frame.observe(observation, F.count("*").alias("_rows"), *named), observation
+def _aggregates(measures: dict[str, Column]) -> list[Column]:
+    return [F.count("*").alias("_rows"), *(value.alias(name) for name, value in measures.items())]
 
 
-def _stored(frame: DataFrame, observation: Observation) -> Stored:
-    measures = dict(observation.get)
+def _stored(frame: DataFrame, figures: dict[str, Any]) -> Stored:
+    measures = dict(figures)
     return Stored(frame, measures.pop("_rows"), measures)
 
 
+def measure(frame: DataFrame, **measures: Column) -> Stored:
+    """Take aggregates of a frame that is cheap to read again."""
+    return _stored(frame, frame.agg(*_aggregates(measures)).first().asDict())
+
+
 def write_table(frame: DataFrame, path: str, **measures: Column) -> Stored:
     """Write Parquet, replacing an earlier table, and take aggregates in the same pass."""
-    watched, observation = _observed(frame, measures)
-    watched.write.mode("overwrite").parquet(path)
-    return _stored(frame.sparkSession.read.schema(frame.schema).parquet(path), observation)
+    observation = Observation()
+    frame.observe(observation, *_aggregates(measures)).write.mode("overwrite").parquet(path)
+    return _stored(frame.sparkSession.read.schema(frame.schema).parquet(path), observation.get)
 
 
 def stage(frame: DataFrame, **measures: Column) -> Stored:
@@ -88,10 +91,3 @@ def stage(frame: DataFrame, **measures: Column) -> Stored:
     system, location = locate(spark, folder)
     system.deleteOnExit(location)
     return stored
-
-
-def checkpoint(frame: DataFrame, **measures: Column) -> Stored:
-    """Cut the lineage of a loop's state with a reliable checkpoint."""
-    shared_folder(frame.sparkSession)
-    watched, observation = _observed(frame, measures)
-    return _stored(watched.checkpoint(), observation)
