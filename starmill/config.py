@@ -43,6 +43,17 @@ class Paths:
     output_dir: str | None = None
 
 
+@dataclass(frozen=True)
+class Profiling:
+    """Lengths of the descriptive reports, and how many ratings a movie needs to be listed."""
+
+    top_movies: int = 10
+    min_movie_ratings: int = 50
+    cluster_min_movie_ratings: int = 1000
+    top_tags: int = 5
+    percentiles: tuple[int, ...] = (10, 25, 50, 75, 90, 99)
+
+
 @dataclass(frozen=True)
 class Preprocessing:
     min_user_ratings: int = 20
@@ -103,6 +114,7 @@ class AlsTuning:
     def __post_init__(self) -> None:
         _require(bool(self.rank and self.max_iter and self.reg_param), "the grid is empty")
         _require(self.folds >= 2, "folds must be at least 2")
+        _require(self.concurrent_fits >= 1, "concurrent_fits must be at least 1")
 
 
 @dataclass(frozen=True)
@@ -137,18 +149,36 @@ class Evaluation:
     rating_threshold: float = 4.0
     rmse_target: float = 0.85
     precision_target: float = 0.35
-    min_movie_ratings: int = 50
 
     def __post_init__(self) -> None:
         _require(self.top_k >= 1, "top_k must be at least 1")
 
 
+@dataclass(frozen=True)
+class Serving:
+    """How a model is used, and how much exactness the approximate jobs give up for speed."""
+
+    keep_cold_rows: bool = True
+    exclude_seen: bool = False
+    lookup_k: int = 5
+    search_reach: float = 0.9
+    leading_ratings: int = 32
+
+    def __post_init__(self) -> None:
+        _require(0 < self.search_reach <= 1, "search_reach must be above 0 and at most 1")
+        _require(min(self.lookup_k, self.leading_ratings) >= 1, "list lengths must be at least 1")
+
+
 @dataclass(frozen=True)
 class Streaming:
-    """Without a ``trigger_interval``, a streaming job takes what has arrived and stops."""
+    """Without a ``trigger_interval``, a streaming job takes what has arrived and stops.
+
+    Without a ``redelivery_horizon``, every event id is remembered and no event is ever too late.
+    """
 
     trigger_interval: str | None = None
-    max_files_per_batch: int | None = None
+    max_files_per_batch: int | None = 1000
+    redelivery_horizon: str | None = None
 
 
 @dataclass(frozen=True)
@@ -167,12 +197,14 @@ class Spark:
 class Config:
     project: Project = Project()
     paths: Paths = Paths()
+    profiling: Profiling = Profiling()
     preprocessing: Preprocessing = Preprocessing()
     als: Als = Als()
     als_tuning: AlsTuning = AlsTuning()
     baselines: Baselines = Baselines()
     decay: Decay = Decay()
     evaluation: Evaluation = Evaluation()
+    serving: Serving = Serving()
     streaming: Streaming = Streaming()
     spark: Spark = field(default_factory=Spark)
 
@@ -186,7 +218,8 @@ class Config:
         for name, settings in sections.items():
             _require(name in {f.name for f in fields(self)}, f"unknown section '{name}'")
             section = getattr(self, name)
-            values = {k: tuple(v) if isinstance(v, list) else v for k, v in (settings or {}).items()}
+            given = (settings or {}).items()
+            values = {key: tuple(v) if isinstance(v, list) else v for key, v in given}
             unknown = sorted(set(values) - {f.name for f in fields(section)})
             _require(not unknown, f"unknown settings in '{name}': {', '.join(unknown)}")
             changed[name] = replace(section, **values)

@@ -1,4 +1,4 @@
-"""Aggregates of the error of a prediction. Rows without a prediction are left out of them."""
+"""Aggregates that several operators share."""
 
 from __future__ import annotations
 
@@ -6,16 +6,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def named(**columns: Column) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def total(value: Column | str) -> Column:
+    """The sum, which is 0 rather than null without rows."""
+    return F.ifnull(F.sum(value), F.lit(0))
+
+
+def totals(*names: str) -> list[Column]:
+    """The ``total`` of each column, under the column's own name."""
+    return [total(name).alias(name) for name in names]
+
+
 def error(prediction: Column | str = "prediction") -> Column:
     predicted = F.col(prediction) if isinstance(prediction, str) else prediction
     return predicted - F.col("rating").cast("double")
 
 
 def rmse_and_mae(prediction: Column | str = "prediction", prefix: str = "") -> dict[str, Column]:
-    """Both errors by name; they are null when nothing was predicted."""
+    """Both errors by name, over the rows that have a prediction; null if none has."""
     miss = error(prediction)
     return {f"{prefix}rmse": F.sqrt(F.avg(miss * miss)), f"{prefix}mae": F.avg(F.abs(miss))}
-
-
-def named(**columns: Column) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]

@@ -17,7 +17,8 @@ def floor_div(value: Column, divisor: int) -> Column:
 
 
 def utc_date(moment: Column) -> Column:
-    return F.date_from_unix_date(floor_div(F.unix_micros(moment), DAY_SECONDS * _MICROS).cast("int"))
+    day = floor_div(F.unix_micros(moment), DAY_SECONDS * _MICROS)
+    return F.date_from_unix_date(day.cast("int"))
 
 
 def seconds_ceiling(moment: Column) -> Column:
@@ -27,7 +28,7 @@ def seconds_ceiling(moment: Column) -> Column:
 
 def at_decimals(value: Column, decimals: int) -> Column:
     """A sort key under which values that agree to ``decimals`` places tie."""
-    return F.rint(value * 10.0**decimals)
+    return F.floor(value * 10.0**decimals + 0.5)
 
 
 def uniform(seed: int, *columns: Column | str) -> Column:
@@ -40,10 +41,15 @@ def hash_bucket(column: Column | str, buckets: int, salt: str = "") -> Column:
     return F.pmod(F.xxhash64(F.lit(salt), column), F.lit(buckets)).cast("int")
 
 
-def dot(left: str, right: str, length: int) -> Column:
+def each_below(count: int) -> Column:
+    """A generator of one row for each number from 0 to ``count - 1``."""
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
+def dot(left: str, right: str, length: int = 0) -> Column:
     """The double-precision dot product of two array columns, summed in index order.
 
-    Short products are spelt out, which keeps them in generated code.
+    Products of a known, short ``length`` are spelt out, which keeps them in generated code.
     """
     if not 0 < length <= _SPELT_OUT_TERMS:
         terms = f"zip_with({left}, {right}, (a, b) -> double(a) * b)"
@@ -56,11 +62,6 @@ def double(value: float | None) -> Column:
     return F.lit(value).cast("double")
 
 
-def total(value: Column | str) -> Column:
-    """An aggregate: the sum, which is 0 rather than null without rows."""
-    return F.ifnull(F.sum(value), F.lit(0))
-
-
 def share(part: Column | str, whole: int | float | None) -> Column:
     """A column's fraction of a known total; null if that is 0."""
     return F.try_divide(part, double(whole))

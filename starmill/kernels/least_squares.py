@@ -123,21 +123,22 @@ def _adjacent_moments(
         yield part, moments
 
 
-def _moments_by_id(
+def _moments_by_owner(
     owner: np.ndarray, vectors: np.ndarray, partner: np.ndarray, values: np.ndarray
-) -> Iterator[dict]:
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     order = np.argsort(owner)
-    ids, lengths = np.unique(owner[order], return_counts=True)
+    owners, lengths = np.unique(owner[order], return_counts=True)
     for part, moments in _adjacent_moments(lengths, vectors, partner[order], values[order]):
-        yield {"id": ids[part], "moments": row_lists(moments)}
+        yield owners[part], moments
 
 
 def partial_moments(batches: Batches, problem: Problem) -> Iterator[dict]:
     """The moments of each ``id`` in each batch of ratings joined to their partners' vectors."""
     for batch in batches:
         values = np.column_stack([column(batch, name) for name in VALUES]).astype(np.float64)
-        vectors = matrix(batch, "features", problem.rank)
-        yield from _moments_by_id(column(batch, "id"), vectors, np.arange(len(vectors)), values)
+        vectors, row = matrix(batch, "features", problem.rank), np.arange(batch.num_rows)
+        for ids, moments in _moments_by_owner(column(batch, "id"), vectors, row, values):
+            yield {"id": ids, "moments": row_lists(moments)}
 
 
 def fit_moments(batches: Batches, problem: Problem) -> Iterator[dict]:
@@ -160,24 +161,26 @@ def _histories(batch: pa.RecordBatch, movie_ids: np.ndarray) -> tuple[np.ndarray
     return list_lengths(batch, "movie_id"), movie, values
 
 
-def fit_users(
-    batches: Batches, movie_ids: np.ndarray, movies: np.ndarray, problem: Problem
-) -> Iterator[dict]:
-    """Fit each user's vector to the user's history, given the movies' vectors."""
+def fit_users(batches: Batches, movies: pa.Table, problem: Problem) -> Iterator[dict]:
+    """Fit each user's vector to the user's history, given the movies in ascending order."""
+    movie_ids, vectors = column(movies, "movie_id"), matrix(movies, "features", problem.rank)
     for batch in batches:
         lengths, movie, values = _histories(batch, movie_ids)
-        for part, moments in _adjacent_moments(lengths, movies, movie, values):
+        for part, moments in _adjacent_moments(lengths, vectors, movie, values):
             yield _fitted(column(batch, "user_id")[part], moments, problem)[1]
 
 
-def movie_moments(
-    batches: Batches, movie_ids: np.ndarray, movies: np.ndarray, problem: Problem
-) -> Iterator[dict]:
+def movie_moments(batches: Batches, movies: pa.Table, problem: Problem) -> Iterator[dict]:
     """Fit the users, and at once sum what their new vectors add to each movie's moments."""
+    movie_ids, vectors = column(movies, "movie_id"), matrix(movies, "features", problem.rank)
+    sums = np.zeros((len(movie_ids), problem.n_moments))
     for batch in batches:
         lengths, movie, values = _histories(batch, movie_ids)
         users = np.empty((len(lengths), problem.rank))
-        for part, moments in _adjacent_moments(lengths, movies, movie, values):
+        for part, moments in _adjacent_moments(lengths, vectors, movie, values):
             users[part] = _fitted(column(batch, "user_id")[part], moments, problem)[0]
         user = np.repeat(np.arange(len(lengths)), lengths)
-        yield from _moments_by_id(movie_ids[movie], users, user, values)
+        for rated, moments in _moments_by_owner(movie, users, user, values):
+            sums[rated] += moments
+    rated = sums.any(axis=1)
+    yield {"id": movie_ids[rated], "moments": row_lists(sums[rated])}

@@ -15,12 +15,14 @@ class Limits:
 
     broadcast_bytes: the largest measured table that is broadcast.
     task_rows: the rows that one task is given to hold in memory.
+    task_bytes: the running sums that one task is given to hold in memory.
     tile_movies: the movies along one edge of a tile of the similarity matrix.
     search_vectors: the candidate vectors that one task searches.
     """
 
     broadcast_bytes: int = 64 << 20
     task_rows: int = 2_000_000
+    task_bytes: int = 256 << 20
     tile_movies: int = 4096
     search_vectors: int = 131_072
 
@@ -45,7 +47,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def shard_count(spark: SparkSession, total: int, smallest: int, largest: int) -> int:
-    """Shards for ``total`` rows: one per core while they stay worthwhile, and none too large."""
-    cores = spark.sparkContext.defaultParallelism
+def shard_count(
+    spark: SparkSession, total: int, smallest: int, largest: int, alongside: int = 1
+) -> int:
+    """Shards for ``total`` rows: one per core while they stay worthwhile, and none too large.
+
+    With ``alongside``, that many jobs share the cores.
+    """
+    cores = parts(spark.sparkContext.defaultParallelism, alongside)
     return max(min(cores, parts(total, smallest)), parts(total, largest))

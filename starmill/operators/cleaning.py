@@ -7,7 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.numbers import total, uniform
+from starmill.functions.aggregates import total
+from starmill.functions.numbers import uniform
 from starmill.functions.ratings import PAIR, is_valid, rating_version, rejection_reason
 from starmill.operators.joins import Lookup, row_bytes
 from starmill.operators.sides import Sides, id_counts
@@ -57,7 +58,8 @@ def keep_active_users(ratings: DataFrame, min_ratings: int) -> ActiveRatings:
         rows=total(F.when(active, F.col("n_rows"))),
         bytes=total(F.when(active, row_bytes(counts.select("user_id")))),
     )
-    chosen = Lookup(users.where(active).select("user_id"), ("user_id",), kept["users"], kept["bytes"])
+    ids = users.where(active).select("user_id")
+    chosen = Lookup(ids, ("user_id",), kept["users"], kept["bytes"])
     rows = chosen.join(ratings, "semi")
     if not chosen.is_small:
         rows = stage(rows).frame

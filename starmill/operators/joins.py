@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from starmill.functions.numbers import total
+from starmill.functions.aggregates import total
 from starmill.limits import Limits
-from starmill.sources.workspace import Stored, measure, stage
+from starmill.sources.workspace import Stored, measure, stage, write_table
 
 _ROW_OVERHEAD = 24
 _SAMPLES_PER_HOT_KEY = 1000
@@ -61,9 +61,16 @@ class Lookup:
         """Compute a frame once, measuring it on the way."""
         return cls._measured(stage(frame, _bytes=total(row_bytes(frame)), **measures), keys)
 
+    @classmethod
+    def written(cls, frame: DataFrame, path: str, *keys: str, **measures: Column) -> Lookup:
+        """Write a frame as a lasting table, measuring it on the way."""
+        stored = write_table(frame, path, _bytes=total(row_bytes(frame)), **measures)
+        return cls._measured(stored, keys)
+
     @classmethod
     def _measured(cls, stored: Stored, keys: tuple[str, ...]) -> Lookup:
-        return cls(stored.frame, keys, stored.n_rows, stored.measures["_bytes"], stored.measures)
+        measures = dict(stored.measures)
+        return cls(stored.frame, keys, stored.n_rows, measures.pop("_bytes"), measures)
 
     @property
     def is_small(self) -> bool:
@@ -80,6 +87,10 @@ class Lookup:
     def keyed_by(self, *keys: str) -> Lookup:
         return replace(self, keys=keys)
 
+    def distinct(self, *keys: str) -> Lookup:
+        """The distinct values of some columns as keys, which the same measure still bounds."""
+        return replace(self, frame=self.frame.select(*keys).distinct(), keys=keys)
+
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` followed by this table's columns; ``how`` is inner, left, semi or anti."""
         if self.is_small:

@@ -11,15 +11,9 @@ from starmill.operators.sides import Sides, id_counts
 
 
 def dense_indexes(ratings: DataFrame) -> Sides:
-    """Give users, and movies likewise, an ``index`` from 0 in ascending order of their ids.
-
-    The measure ``heaviest`` is the largest number of rows of any one id.
-    """
-    counts = Sides.staged(id_counts(ratings))
-    numbered = with_position(counts.frame, ["side", "id"], "index")
-    movies_before = F.when(F.col("side") == "user", counts.movies.n_rows).otherwise(0)
-    indexes = numbered.withColumn("index", F.col("index") - movies_before)
-    return Sides.of(indexes, heaviest=F.max("n_ratings"))
+    """Give users, and movies likewise, an ``index`` from 0 in ascending order of their ids."""
+    ids = id_counts(ratings).select("side", "id")
+    return Sides.of(with_position(ids, ["id"], "index", within="side"))
 
 
 def shape_and_density(ratings: DataFrame) -> DataFrame:

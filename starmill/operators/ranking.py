@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,16 +26,36 @@ def top_per_group(
     return frame.withColumn("place", place).where(F.col("place") <= k)
 
 
+def top_overall(frame: DataFrame, ascending: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` rows, led by their ``place`` from 1. Each task passes on only its own k."""
+    entry = F.struct(*ascending, F.struct(*frame.columns).alias("row"))
+    best = frame.orderBy(*ascending).limit(k).agg(F.sort_array(F.collect_list(entry)).alias("best"))
+    return best.select(F.posexplode("best")).select((F.col("pos") + 1).alias("place"), "col.row.*")
+
+
 def with_position(
-    frame: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
+    frame: DataFrame, order: Sequence[Column | str], name: str, within: str | None = None
 ) -> DataFrame:
-    """Number all rows without gaps in an order that has no ties.
+    """Number rows from 0 in an order without ties; afresh for each of the few labels ``within``.
 
     Rows are sorted into ranges and numbered within them; only the size of each range is collected.
     """
-    ordered = stage(frame.orderBy(*order).withColumn("_row", F.monotonically_increasing_id())).frame
+    label = F.col(within) if within else F.lit("")
+    numbered = frame.orderBy(label, *order).withColumn("_row", F.monotonically_increasing_id())
+    ordered = stage(numbered).frame
     partition = F.shiftright("_row", _ROW_BITS).cast("int")
-    sizes = dict(ordered.groupBy(partition).count().collect())
-    offsets = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=start)
-    offset = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")[partition]
-    return ordered.withColumn(name, offset + F.col("_row") % (1 << _ROW_BITS)).drop("_row")
+    by_partition, by_label = Counter({0: 0}), Counter({"": 0})
+    for number, text, size in ordered.groupBy(partition, label).count().collect():
+        by_partition[number] += size
+        by_label[text] += size
+
+    labels = sorted(by_label)
+    partition_start = _starts(by_partition[number] for number in range(max(by_partition)))
+    label_start = _starts(by_label[text] for text in labels)
+    label_number = F.array_position(F.lit(labels), label).cast("int") - 1
+    overall = partition_start[partition] + F.col("_row") % (1 << _ROW_BITS)
+    return ordered.withColumn(name, overall - label_start[label_number]).drop("_row")
+
+
+def _starts(sizes: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{start}L' for start in accumulate(sizes, initial=0))})")

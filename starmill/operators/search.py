@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.numbers import at_decimals, hash_bucket
+from starmill.functions.numbers import at_decimals, each_below, hash_bucket
 from starmill.kernels.search import highest_products
 from starmill.limits import Limits, parts, shard_count
 from starmill.operators.joins import Lookup
@@ -34,12 +34,13 @@ class SearchGrid:
         shards = max(shards, parts(n_bans, limits.task_rows))
         return cls(shards, parts(n_movies, limits.search_vectors))
 
-    def place(self, frame: DataFrame, query: str | None = None, movie: str | None = None):
+    def place(
+        self, frame: DataFrame, query: str | None = None, movie: str | None = None
+    ) -> DataFrame:
         """Add ``shard``; rows that name no query, or no movie, go to all shards, or all blocks."""
 
         def axis(key: str | None, count: int) -> Column:
-            every = F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-            return hash_bucket(key, count) if key else every
+            return hash_bucket(key, count) if key else each_below(count)
 
         located = frame.withColumn("_shard", axis(query, self.query_shards)).withColumn(
             "_block", axis(movie, self.movie_blocks)

@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,12 +17,15 @@ from starmill.limits import shuffle_width
 
 Kernel = Callable[..., Iterable[dict]]
 
+_TASKS_PER_SLOT = 8
+
 
 def _typed(kernel: Kernel, schema: pa.Schema, settings: dict[str, Any]) -> Callable:
     """The kernel with its settings bound, yielding record batches of the given schema."""
 
     def run(*inputs: Any) -> Iterator[pa.RecordBatch]:
-        for piece in kernel(*inputs, **settings):
+        plain = {key: v.value if isinstance(v, Broadcast) else v for key, v in settings.items()}
+        for piece in kernel(*inputs, **plain):
             table = pa.table({name: piece[name] for name in schema.names}).cast(schema)
             yield from (batch for batch in table.to_batches() if batch.num_rows)
 
@@ -32,11 +36,14 @@ def _arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def _by_shard(frame: DataFrame, n_shards: int):
-    """Deal shards out to partitions in turn: hashing few shards would leave cores idle."""
-    placed = frame.repartitionById(min(n_shards, 8 * shuffle_width(frame.sparkSession)), "shard")
+def _by_shard(frame: DataFrame, n_shards: int) -> GroupedData:
+    """Give each partition a run of adjacent shards: hashing few shards would leave cores idle."""
+    width = min(n_shards, _TASKS_PER_SLOT * shuffle_width(frame.sparkSession))
+    partition = F.expr(f"int(shard * {width}L div {n_shards})")
+    placed = frame.withColumn("_partition", partition).repartitionById(width, "_partition")
     # Without fresh aliases, Spark prunes a cogroup's columns if its sides share a source.
-    return placed.select([F.col(name).alias(name) for name in frame.columns]).groupBy("shard")
+    fresh = placed.select([F.col(name).alias(name) for name in placed.columns])
+    return fresh.groupBy("_partition", "shard")
 
 
 def map_batches(frame: DataFrame, kernel: Kernel, schema: str, **settings: Any) -> DataFrame:

@@ -9,26 +9,34 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.numbers import total
+from starmill.functions.aggregates import named, total
+from starmill.functions.ratings import PAIR
 from starmill.operators.joins import Lookup, row_bytes
 from starmill.sources.workspace import Stored, measure, stage
 
-_SIDES = ("user", "movie")
+SIDES = ("user", "movie")
 
 
 def both_sides(users: DataFrame, movies: DataFrame) -> DataFrame:
     """Stack a table keyed by ``user_id`` and a like one keyed by ``movie_id``."""
     labelled = [
         frame.select(F.lit(side).alias("side"), "*").withColumnRenamed(f"{side}_id", "id")
-        for side, frame in zip(_SIDES, (users, movies), strict=True)
+        for side, frame in zip(SIDES, (users, movies), strict=True)
     ]
     return labelled[0].unionByName(labelled[1])
 
 
-def id_counts(rows: DataFrame) -> DataFrame:
-    """``side``, ``id`` and ``n_ratings`` of every user and movie that occurs in the rows."""
-    count = F.count("*").alias("n_ratings")
-    return both_sides(rows.groupBy("user_id").agg(count), rows.groupBy("movie_id").agg(count))
+def id_counts(rows: DataFrame, **aggregates: Column) -> DataFrame:
+    """``side``, ``id``, ``n_ratings`` and further aggregates of each user and movie, in one pass."""
+    side = F.when(F.grouping("movie_id") == 1, "user").otherwise("movie")
+    grouped = rows.groupingSets([["user_id"], ["movie_id"]], *PAIR)
+    counts = grouped.agg(*named(side=side, n_ratings=F.count("*"), **aggregates))
+    return counts.select("side", F.coalesce(*PAIR).alias("id"), "n_ratings", *aggregates)
+
+
+def one_side(frame: DataFrame, side: str) -> DataFrame:
+    """The users or the movies of such a table, keyed by ``user_id`` or ``movie_id``."""
+    return frame.where(F.col("side") == side).drop("side").withColumnRenamed("id", f"{side}_id")
 
 
 @dataclass(frozen=True)
@@ -55,18 +63,18 @@ class Sides:
         cls, take: Callable[..., Stored], frame: DataFrame, measures: dict[str, Column]
     ) -> Sides:
         size, sizes = row_bytes(frame.drop("side")), {}
-        for side in _SIDES:
+        for side in SIDES:
             sizes[f"_{side}_rows"] = F.count_if(F.col("side") == side)
             sizes[f"_{side}_bytes"] = total(F.when(F.col("side") == side, size))
         table, _, figures = take(frame, **sizes, **measures)
         users, movies = (
             Lookup(
-                table.where(F.col("side") == side).drop("side").withColumnRenamed("id", f"{side}_id"),
+                one_side(table, side),
                 (f"{side}_id",),
                 figures[f"_{side}_rows"],
                 figures[f"_{side}_bytes"],
             )
-            for side in _SIDES
+            for side in SIDES
         )
         return cls(table, users, movies, figures)
 

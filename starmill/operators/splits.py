@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,16 +12,20 @@ from starmill.functions.numbers import uniform
 from starmill.functions.ratings import BUCKETS, pair_bucket
 from starmill.limits import Limits, shuffle_width
 from starmill.operators.sides import Sides, id_counts
+from starmill.sources.workspace import measure
 
 # The first buckets of the validation side and of the test side of the repeatable split.
 FIRST_VALIDATION_BUCKET, FIRST_TEST_BUCKET = 700, 800
 
+_TWO_SIDES = ("train", "test")
+
 
 @dataclass(frozen=True)
 class Split:
     """Rows with a column ``side``."""
 
     frame: DataFrame
+    sides: Sequence[str] = _TWO_SIDES
 
     def side(self, name: str) -> DataFrame:
         return self.frame.where(F.col("side") == name).drop("side")
@@ -34,11 +39,15 @@ class Split:
         return self.side("test")
 
     def sizes(self) -> dict[str, int]:
-        found = dict(self.frame.groupBy("side").count().collect())
-        return {f"{side}_rows": n for side, n in ({"train": 0, "test": 0} | found).items()}
+        return measure(self.frame, **side_sizes(self.sides)).measures
 
 
-@dataclass(frozen=True)
+def side_sizes(sides: Sequence[str] = _TWO_SIDES) -> dict[str, Column]:
+    """Aggregates ``train_rows``, ``test_rows`` and so on."""
+    return {f"{side}_rows": F.count_if(F.col("side") == side) for side in sides}
+
+
+@dataclass(frozen=True, kw_only=True)
 class _TimeSplit(Split):
     cutoff: int
 
@@ -51,7 +60,8 @@ class _TimeSplit(Split):
 def split_by_time(ratings: DataFrame, cutoff: int) -> Split:
     """Train before the epoch second ``cutoff`` and test from it on; undated rows are in neither."""
     side = F.when(F.col("rated_at") < cutoff, "train").otherwise("test")
-    return _TimeSplit(ratings.where(F.isnotnull("rated_at")).withColumn("side", side), cutoff)
+    dated = ratings.where(F.isnotnull("rated_at"))
+    return _TimeSplit(dated.withColumn("side", side), cutoff=cutoff)
 
 
 def split_by_pair(ratings: DataFrame) -> Split:
@@ -63,7 +73,7 @@ def split_by_pair(ratings: DataFrame) -> Split:
         .otherwise("test")
     )
     identified = ratings.where(F.isnotnull("user_id") & F.isnotnull("movie_id"))
-    return Split(identified.withColumn("side", side))
+    return Split(identified.withColumn("side", side), ("train", "validation", "test"))
 
 
 def pair_fold(folds: int) -> Column:

@@ -18,7 +18,7 @@ from starmill.sources.schemas import Layout
 CSV_OPTIONS = {"header": "true", "escape": '"'}
 
 
-def _is_csv(path: str) -> bool:
+def is_csv(path: str) -> bool:
     return ".csv" in posixpath.basename(path.rstrip("/")).lower()
 
 
@@ -65,14 +65,14 @@ class Dataset:
     def lines(self, name: str) -> DataFrame:
         """Delivered files line by line, from a table of lines or from the CSV files themselves."""
         path = self.path(name)
-        if not _is_csv(path):
+        if not is_csv(path):
             return self.spark.read.schema(schemas.LINES).parquet(path)
         return _numbered_lines(self.spark.read.text(path))
 
     def line_stream(self, name: str) -> DataFrame:
         """``file_name`` and ``raw_line`` of delivered files, as they arrive."""
         path = self.path(name)
-        if not _is_csv(path):
+        if not is_csv(path):
             return self._stream(path, "parquet", schemas.LINES).drop("line_id")
         text = self._stream(path, "text", "value string")
         return text.select(F.col("_metadata.file_name"), F.col("value").alias("raw_line"))
@@ -88,7 +88,7 @@ class Dataset:
     def _table(self, name: str, layout: Layout, configured: dict[str, str]) -> DataFrame:
         """A column is found by its configured name, its declared name or its CSV header name."""
         path = self.path(name)
-        csv = _is_csv(path)
+        csv = is_csv(path)
         reader = self.spark.read
         stored = reader.options(**CSV_OPTIONS).csv(path) if csv else reader.parquet(path)
         found = {}

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from starmill.operators.joins import Lookup
 from starmill.sources import files
+from starmill.sources.schemas import small_frame
+from starmill.sources.workspace import Stored, write_table
 
 _MARKER = "_COMMITTED"
 
@@ -24,54 +29,57 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str,
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: StructType | str,
         snapshot_every: int = 16,
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.snapshot_every = snapshot_every
-        self._empty = spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("row")).select(
-            "row.*"
-        )
-
-    def versions(self) -> list[int]:
-        return [version for version, _, _ in self._commits()]
 
     def next_version(self) -> int:
-        return max(self.versions(), default=-1) + 1
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before a version."""
-        folders = self._live_folders(before)
-        if not folders:
-            return self._empty
-        snapshot, *changes = (self.spark.read.schema(self._empty.schema).parquet(f) for f in folders)
-        return self._overlay(snapshot, self._newest(changes)) if changes else snapshot
-
-    def read_keys(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that agree with some row of ``wanted`` in the key columns it has."""
-        shared = [key for key in self.keys if key in wanted.columns]
-        return self.read(before).join(wanted.select(shared), shared, "left_semi")
-
-    def upsert(self, version: int, rows: DataFrame) -> bool:
-        """Commit rows with distinct keys as a version; false if that version is already there."""
+        return max((version for version, _, _ in self._commits()), default=-1) + 1
+
+    def read(self, before: int | None = None, matching: Lookup | None = None) -> DataFrame:
+        """The rows as they stand, or stood ``before`` a version; all, or those of some keys."""
+        layers = [self.spark.read.schema(self.schema).parquet(f) for f in self._live(before)]
+        if not layers:
+            return small_frame(self.spark, self.schema)
+        rows, *changes = layers
+        if changes:
+            newer = self._newest(changes)
+            rows = rows.join(newer.select(self.keys), self.keys, "anti").unionByName(newer)
+        rows = rows.select(self.schema.names)
+        return matching.join(rows, "semi") if matching else rows
+
+    def upsert(self, version: int, rows: DataFrame, **measures: Column) -> Stored | None:
+        """Commit rows with distinct keys as a version; nothing is done if it is already there."""
         if version < self.next_version():
-            return False
-        rows = rows.select([F.col(c.name).cast(c.dataType) for c in self._empty.schema])
-        depth = len(self._live_folders())
-        kind = "changes" if 0 < depth < self.snapshot_every else "snapshot"
-        if depth and kind == "snapshot":
-            rows = self._overlay(self.read(), rows)
-        folder = files.join_path(self.path, f"{version:012d}.{kind}")
-        rows.write.mode("overwrite").parquet(folder)
-        files.write_json(self.spark, files.join_path(folder, _MARKER), {"version": version})
-        return True
-
-    def accumulate(self, version: int, increments: DataFrame, *combine: Column) -> bool:
+            return None
+        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+        written = self._commit(version, "changes", typed, **measures)
+        if len(self._live()) > self.snapshot_every:
+            self._commit(version, "snapshot", self.read())
+        return written
+
+    def accumulate(self, version: int, increments: DataFrame, *combine: Column) -> None:
         """Commit the aggregates ``combine`` over each key's increments and its stored row."""
-        both = self.read_keys(increments, before=version).unionByName(increments)
-        return self.upsert(version, both.groupBy(self.keys).agg(*combine))
+        if self._live(version):
+            staged = Lookup.staged(increments)
+            stored = self.read(version, staged.distinct(*self.keys))
+            increments = stored.unionByName(staged.frame)
+        self.upsert(version, increments.groupBy(self.keys).agg(*combine))
+
+    def _commit(self, version: int, kind: str, rows: DataFrame, **measures: Column) -> Stored:
+        folder = files.join_path(self.path, f"{version:012d}.{kind}")
+        written = write_table(rows, folder, **measures)
+        files.write_json(self.spark, files.join_path(folder, _MARKER), {"rows": written.n_rows})
+        return written
 
     def _commits(self) -> list[tuple[int, str, str]]:
         markers = files.matching(self.spark, files.join_path(self.path, "*", _MARKER))
@@ -79,8 +87,8 @@ class KeyedTable:
         names = [posixpath.basename(folder).split(".") for folder in folders]
         return [(int(n), kind, folder) for (n, kind), folder in zip(names, folders, strict=True)]
 
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        """The last snapshot and the changes after it."""
+    def _live(self, before: int | None = None) -> list[str]:
+        """The folders of the last snapshot and of the changes after it."""
         live: list[str] = []
         for version, kind, folder in self._commits():
             if before is None or version < before:
@@ -90,12 +98,6 @@ class KeyedTable:
     def _newest(self, changes: list[DataFrame]) -> DataFrame:
         if len(changes) == 1:
             return changes[0]
-        aged = changes[0].withColumn("_age", F.lit(0))
-        for age, change in enumerate(changes[1:], start=1):
-            aged = aged.unionByName(change.withColumn("_age", F.lit(age)))
-        newest = F.max_by(F.struct(*self._empty.columns), "_age").alias("row")
-        return aged.groupBy(self.keys).agg(newest).select("row.*")
-
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        kept = older.join(newer.select(self.keys), self.keys, "left_anti")
-        return kept.unionByName(newer).select(self._empty.columns)
+        layers = (change.withColumn("_layer", F.lit(n)) for n, change in enumerate(changes))
+        newest = F.max_by(F.struct(*self.schema.names), "_layer").alias("row")
+        return reduce(DataFrame.union, layers).groupBy(self.keys).agg(newest).select("row.*")

@@ -7,8 +7,10 @@ import logging
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmill.config import Config
+from starmill.functions.aggregates import rmse_and_mae
 from starmill.sources import files
 from starmill.sources.dataset import CSV_OPTIONS
 from starmill.sources.workspace import Stored, unused_folder, write_table
@@ -38,14 +40,23 @@ class Outputs:
     def json_lines(self, name: str, frame: DataFrame) -> None:
         frame.write.mode("overwrite").json(self.path(f"{name}.jsonl"), ignoreNullFields=False)
 
-    def single_csv(self, name: str, frame: DataFrame, order_by: str) -> None:
-        """One ordered CSV file with a header; only for reports of bounded length."""
-        frame.coalesce(1).sortWithinPartitions(order_by).write.options(**CSV_OPTIONS).csv(
+    def single_csv(self, name: str, frame: DataFrame, order_by: str) -> DataFrame:
+        """Write a top-k list as one ordered CSV file with a header, and return the same rows."""
+        listed = self.spark.createDataFrame(frame.toArrow(), frame.schema)
+        listed.coalesce(1).sortWithinPartitions(order_by).write.options(**CSV_OPTIONS).csv(
             self.path(f"{name}.csv"),
             mode="overwrite",
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
         )
+        return listed
+
+    def scored(self, predictions: DataFrame) -> DataFrame:
+        """Store predictions, and report their number, RMSE and MAE from the same pass."""
+        figures = {"scored_rows": F.count("prediction"), **rmse_and_mae()}
+        stored = self.table("predictions", predictions, **figures)
+        self.report(stored.measures)
+        return stored.frame
 
     def report(self, figures: dict[str, Any], name: str = "report") -> None:
         """Log a run's figures and store them as one JSON document."""

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.sources.files import join_path, locate
+from starmill.sources.schemas import figures_of
 
 _SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[str | None] = ContextVar("starmill_scratch_scope", default=None)
@@ -60,6 +61,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[str]:
         system.delete(location, True)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache a frame for the length of a block. Its lineage stays, so lost blocks are rebuilt."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 def _aggregates(measures: dict[str, Column]) -> list[Column]:
     return [F.count("*").alias("_rows"), *(value.alias(name) for name, value in measures.items())]
 
@@ -71,7 +82,7 @@ def _stored(frame: DataFrame, figures: dict[str, Any]) -> Stored:
 
 def measure(frame: DataFrame, **measures: Column) -> Stored:
     """Take aggregates of a frame that is cheap to read again."""
-    return _stored(frame, frame.agg(*_aggregates(measures)).first().asDict())
+    return _stored(frame, figures_of(frame.agg(*_aggregates(measures))))
 
 
 def write_table(frame: DataFrame, path: str, **measures: Column) -> Stored:

@@ -1,0 +1,61 @@
+"""Streaming jobs that keep the ratings themselves up to date."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starmill.concurrency import concurrently
+from starmill.config import DEFAULTS, Config
+from starmill.functions.aggregates import named, totals
+from starmill.functions.ratings import PAIR, RATING_COLUMNS
+from starmill.operators.joins import Lookup
+from starmill.operators.parsing import ACCEPTED, REJECTED, SKIPPED, having_status, parse_lines
+from starmill.sources import schemas
+from starmill.sources.workspace import write_table
+from starmill.streaming.runner import StreamJob
+
+
+def stream_file_ingest(spark: SparkSession, base: str, config: Config = DEFAULTS) -> DataFrame:
+    """Ingest rating files as they are delivered, each line once, with a load record per file.
+
+    Good rows are appended to a typed table and bad lines to a quarantine. Every batch has its own
+    partition in both, which a replay overwrites.
+    """
+    job = StreamJob(spark, base, config, "stream_file_ingest")
+    lines = parse_lines(job.data.line_stream(config.paths.rating_lines), schemas.RATINGS)
+    counts = {f"n_{s}": F.count_if(F.col("status") == s) for s in (ACCEPTED, REJECTED, SKIPPED)}
+
+    def load_records(parsed: DataFrame) -> DataFrame:
+        figures = named(**counts, stars=F.sum("rating"), last_rated_at=F.max("rated_at"))
+        return parsed.groupBy("file_name").agg(*figures)
+
+    loads = job.table("loads", ["file_name"], load_records(lines).schema)
+    combined = [*totals(*counts, "stars"), F.max("last_rated_at").alias("last_rated_at")]
+
+    def ingest(batch: Lookup, version: int) -> None:
+        good = having_status(batch.frame, ACCEPTED).select(RATING_COLUMNS)
+        bad = having_status(batch.frame, REJECTED).select("file_name", "raw_line")
+        concurrently(
+            spark,
+            lambda: write_table(good, job.outputs.path(f"ratings.parquet/batch={version}")),
+            lambda: write_table(bad, job.outputs.path(f"quarantine.parquet/batch={version}")),
+            lambda: loads.accumulate(version, load_records(batch.frame), *combined),
+        )
+
+    job.run(lines, ingest)
+    mean = F.try_divide("stars", "n_accepted").alias("avg_rating")
+    return loads.read().select("file_name", *counts, mean, "last_rated_at")
+
+
+def stream_latest_ratings(spark: SparkSession, base: str, config: Config = DEFAULTS) -> DataFrame:
+    """Keep a table of each user's current rating of each movie; an old one never wins by lateness.
+
+    The latest ``rated_at`` wins, then the highest rating, then the lowest ``event_id``.
+    """
+    job = StreamJob(spark, base, config, "stream_latest_ratings")
+    precedence = F.struct("rated_at", "rating", F.bitwise_not("event_id").alias("earliness"))
+    pairs = job.events().groupBy(PAIR).agg(*named(winner=F.max(precedence), n_events=F.count("*")))
+    event_id = F.bitwise_not("winner.earliness").alias("event_id")
+    current = pairs.select(*PAIR, "winner.rating", "winner.rated_at", event_id, "n_events")
+    return job.materialize("current_ratings", current, PAIR)

@@ -1,0 +1,70 @@
+"""Streaming jobs that apply a saved model to the feed, without changing the model."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starmill.concurrency import concurrently
+from starmill.config import DEFAULTS, Config
+from starmill.functions.aggregates import error, named, totals
+from starmill.functions.numbers import utc_date
+from starmill.functions.ratings import PAIR
+from starmill.operators.joins import Lookup
+from starmill.streaming.runner import StreamJob
+
+
+def stream_model_error(spark: SparkSession, base: str, config: Config = DEFAULTS) -> DataFrame:
+    """Score arriving ratings with the saved model, and hold each day's RMSE against the target."""
+    job = StreamJob(spark, base, config, "stream_model_error")
+    model = job.data.model
+    days = job.table(
+        "daily_errors",
+        ["received_day"],
+        "received_day date, n_scored long, n_cold long, squared double, absolute double",
+    )
+    sums = {
+        "n_scored": F.count("prediction"),
+        "n_cold": F.count_if(F.isnull("prediction")),
+        "squared": F.sum(error() * error()),
+        "absolute": F.sum(F.abs(error())),
+    }
+
+    def score(batch: Lookup, version: int) -> None:
+        day = utc_date(F.col("received_at")).alias("received_day")
+        increments = model.predict(batch.frame, keep_cold=True).groupBy(day).agg(*named(**sums))
+        days.accumulate(version, increments, *totals(*sums))
+
+    job.run(job.events(), score)
+    rmse = F.sqrt(F.try_divide("squared", "n_scored"))
+    errors = named(
+        rmse=rmse,
+        mae=F.try_divide("absolute", "n_scored"),
+        meets_target=rmse < config.evaluation.rmse_target,
+    )
+    return days.read().select("received_day", "n_scored", "n_cold", *errors)
+
+
+def stream_recommendation_refresh(
+    spark: SparkSession, base: str, config: Config = DEFAULTS
+) -> DataFrame:
+    """Refill a user's stored list whenever they rate something, so it shows no rated movie."""
+    job = StreamJob(spark, base, config, "stream_recommendation_refresh")
+    model, history = job.data.model, job.data.valid.select(PAIR)
+    rated = job.table("rated_in_feed", PAIR, "user_id long, movie_id long")
+    lists = job.table(
+        "recommendations", ["user_id"], "user_id long, movie_ids array<long>, scores array<double>"
+    )
+
+    def refresh(batch: Lookup, version: int) -> None:
+        _, touched = concurrently(
+            spark,
+            lambda: rated.upsert(version, batch.frame.distinct()),
+            lambda: model.for_users(batch.frame),
+        )
+        fresh = touched.recommend(config.evaluation.top_k, seen=history.union(rated.read()))
+        flat = fresh.select("user_id", "recommendations.movie_id", "recommendations.score")
+        lists.upsert(version, flat.toDF(*lists.schema.names))
+
+    job.run(job.deliveries().select(PAIR), refresh)
+    return lists.read()
