@@ -14,7 +14,7 @@ from starmill.operators.joins import Lookup
 from starmill.plans.inputs import Inputs
 from starmill.sources.keyed_table import KeyedTable
 from starmill.sources.outputs import Outputs
-from starmill.sources.workspace import cached, scratch_scope
+from starmill.sources.workspace import scratch_scope
 
 # State grows with the feed, so it is kept on disk unless the session chooses otherwise.
 _STATE_OPTIONS = {
@@ -58,9 +58,9 @@ class StreamJob:
         """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope(self.spark), cached(batch):
-                # Measuring reads every partition, which is what commits the stream's own state.
-                rows = Lookup.of(batch)
+            with scratch_scope(self.spark):
+                # Reading the batch in full, and only once, is what commits the stream's own state.
+                rows = Lookup.staged(batch)
                 if rows.n_rows:
                     on_batch(rows, batch_id + 1)
 
