@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import importlib
+import importlib.util
 import json
 import math
 from pathlib import Path
@@ -11,6 +13,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from starmill.jobs import JOBS
+
 _PAIR = [("user_id", pa.int64()), ("movie_id", pa.int64())]
 _RATING = [*_PAIR, ("rating", pa.float32()), ("rated_at", pa.int64())]
 _LINE = [("line_id", pa.int64()), ("file_name", pa.string()), ("raw_line", pa.string())]
@@ -42,6 +46,14 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def sql_of(job: str) -> str | None:
+    """The SQL that stands beside a job, if it has any."""
+    module = f"{JOBS[job].__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), job.upper(), None)
+
+
 def run_sql(base: str, sql: str) -> pa.Table:
     with duckdb.connect(config={"temp_directory": ""}) as connection:
         for name in SCHEMAS:
