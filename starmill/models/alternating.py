@@ -142,9 +142,8 @@ class AlternatingFit:
     def model(self, before: Lookup, after: Lookup, problem: Problem) -> FactorModel:
         """The model of the round that led from the movie vectors ``before`` to those ``after``."""
         vectors = both_sides(self._users(before, problem), after.frame)
-        return FactorModel.staged(
-            vectors.select("side", "id", "n_ratings", "total_weight", stored_features())
-        )
+        kept = vectors.select("side", "id", "n_ratings", "total_weight", stored_features())
+        return FactorModel.staged(kept)
 
     def fit(self, settings: Als, seed: int) -> FactorModel:
         problem = problem_of(settings)

@@ -81,7 +81,7 @@ def infer_column_types(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
         .agg(*named(n_values=F.count("*"), widest=F.max(csv.narrowest_type(F.col("value")))))
     )
     fields = headers.frame.select(*file_keys, F.posexplode("names").alias("pos", "column_name"))
-    inferred = F.ifnull(F.lit(list(csv.TYPE_NAMES))[F.col("widest")], F.lit("string"))
+    inferred = F.ifnull(F.get(F.lit(list(csv.TYPE_NAMES)), "widest"), F.lit("string"))
     return fields.join(found, [*file_keys, "pos"], "left").select(
         *file_keys,
         (F.col("pos") + 1).alias("field_position"),

@@ -23,7 +23,7 @@ def both_sides(users: DataFrame, movies: DataFrame) -> DataFrame:
         frame.select(F.lit(side).alias("side"), "*").withColumnRenamed(f"{side}_id", "id")
         for side, frame in zip(SIDES, (users, movies), strict=True)
     ]
-    return labelled[0].unionByName(labelled[1])
+    return labelled[0].unionByName(labelled[1], allowMissingColumns=True)
 
 
 def id_counts(rows: DataFrame, **aggregates: Column) -> DataFrame:

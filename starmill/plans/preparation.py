@@ -64,8 +64,8 @@ def user_movie_matrix(spark: SparkSession, base: str, config: Config = DEFAULTS)
     indexes = matrix.dense_indexes(ratings)
     concurrently(
         spark,
-        lambda: outputs.table("user_indexes", indexes.users.frame),
-        lambda: outputs.table("movie_indexes", indexes.movies.frame),
+        lambda: outputs.table("user_indexes", indexes.users.frame.toDF("user_id", "user_index")),
+        lambda: outputs.table("movie_indexes", indexes.movies.frame.toDF("movie_id", "movie_index")),
     )
     cells = indexes.attach(cleaning.current_ratings(ratings), "index")
     return cells.select(*PAIR, "user_index", "movie_index", "rating")

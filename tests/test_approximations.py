@@ -39,7 +39,8 @@ def test_audience_estimates_are_close(spark, request, tables):
 
 
 def test_repeats_and_row_order_do_not_change_an_audience_estimate(spark):
-    ratings = spark.range(0, 60_000, 1, 1).selectExpr("id AS user_id", "long(log2(id + 1)) movie_id")
+    users = spark.range(1, 60_000, 1, 1)
+    ratings = users.selectExpr("id AS user_id", "floor(log2(id)) AS movie_id")
     repeated = ratings.union(ratings.where("user_id % 3 = 0")).orderBy(F.xxhash64("user_id"))
     estimates = [
         sorted(audience_estimates(rows).drop("n_ratings").collect())

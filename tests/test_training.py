@@ -175,9 +175,11 @@ def test_new_users_get_their_exact_minimum(spark, request, tables):
     assert sorted(user.user_id for user in found) == sorted(expected)
     for user in found:
         own = [row for row in ratings if row["user_id"] == user.user_id]
-        objective, _ = brute_force.objective_and_rmse(own, expected, movies)
+        best = expected[user.user_id]
+        squared_error = sum((row["rating"] - best @ movies[row["movie_id"]]) ** 2 for row in own)
+        objective = squared_error + brute_force.REG * len(own) * best @ best
         assert (user.n_ratings, user.objective) == (len(own), pytest.approx(objective))
-        np.testing.assert_allclose(user.features, expected[user.user_id], atol=1e-6)
+        np.testing.assert_allclose(user.features, best, atol=1e-6)
 
 
 def test_biased_factors_score_every_row_and_beat_the_biases_alone(spark, small):
