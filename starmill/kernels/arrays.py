@@ -39,6 +39,10 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(offsets(lengths).astype(np.int32), values)
 
 
+def struct_lists(lengths: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
+    return as_lists(pa.StructArray.from_arrays(fields.values(), names=list(fields)), lengths)
+
+
 def row_lists(values: np.ndarray) -> pa.ListArray:
     return as_lists(values.ravel(), np.full(len(values), values.shape[1]))
 
@@ -62,10 +66,3 @@ def locate(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.nd
         return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
     positions = np.minimum(np.searchsorted(ascending, wanted), len(ascending) - 1)
     return positions, ascending[positions] == wanted
-
-
-def best_in_groups(group: np.ndarray, merit: np.ndarray, tie: np.ndarray, k: int) -> np.ndarray:
-    """Positions of each group's ``k`` entries of highest merit; the lower ``tie`` goes first."""
-    order = np.lexsort((tie, -merit, group))
-    ordered = group[order]
-    return order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < k]

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starmill.kernels.arrays import as_lists, column, flattened, list_lengths, locate, matrix
+from starmill.kernels.arrays import column, flattened, list_lengths, locate, matrix, struct_lists
 from starmill.kernels.sparse import SparseVectors, product_stripes, strongest_cells
 
 _QUERIES_AT_ONCE = 256
@@ -115,10 +115,8 @@ def highest_products(
         found[part], scores[part] = _scan(asked[part], vectors, bands, barred, k, decimals)
 
     filled = found >= 0
-    entries = pa.StructArray.from_arrays(
-        [movie_ids[found[filled]], scores[filled]], names=["movie_id", "score"]
-    )
-    yield {"id": ids, "matches": as_lists(entries, filled.sum(axis=1))}
+    entries = {"movie_id": movie_ids[found[filled]], "score": scores[filled]}
+    yield {"id": ids, "matches": struct_lists(filled.sum(axis=1), **entries)}
 
 
 def _memberships(sets: pa.Table) -> tuple[SparseVectors, np.ndarray]:

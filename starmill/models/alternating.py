@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from starmill.config import Als
 from starmill.functions.aggregates import named
-from starmill.functions.numbers import hash_bucket, uniform
+from starmill.functions.numbers import uniform
 from starmill.functions.ratings import PAIR
 from starmill.kernels import least_squares
 from starmill.kernels.least_squares import VALUES, Problem
-from starmill.limits import Limits, parts, shuffle_width
+from starmill.limits import Limits, shuffle_width
 from starmill.models.factors import FactorModel
-from starmill.operators.joins import Lookup
+from starmill.operators.joins import Lookup, clustered
 from starmill.operators.shards import Kernel, map_batches
 from starmill.operators.sides import both_sides
 from starmill.sources.workspace import stage
@@ -59,19 +59,11 @@ def single_pairs(ratings: DataFrame, sign: int = 1) -> DataFrame:
 
 
 def partial_moments(pairs: DataFrame, side: str, partners: Lookup, problem: Problem) -> DataFrame:
-    """``id`` and ``moments`` of one side, over the pairs whose partner has a vector.
-
-    An id has at most one pair per partner, so salting by partner bounds every group.
-    """
-    salts = parts(partners.n_rows, Limits.of(pairs.sparkSession).piece_rows)
-    rows = (
-        partners.select("features")
-        .join(pairs)
-        .repartition(F.col(f"{side}_id"), hash_bucket(partners.keys[0], salts))
-        .select(F.col(f"{side}_id").alias("id"), "features", *VALUES)
-        .sortWithinPartitions("id")
-    )
-    return map_batches(rows, least_squares.partial_moments, MOMENTS, problem=problem)
+    """``id`` and ``moments`` of one side, over the pairs whose partner has a vector."""
+    joined = partners.select("features").join(pairs).withColumnRenamed(f"{side}_id", "id")
+    rows = clustered(joined, "id", *partners.keys, partners.n_rows)
+    ordered = rows.select("id", "features", *VALUES).sortWithinPartitions("id")
+    return map_batches(ordered, least_squares.partial_moments, MOMENTS, problem=problem)
 
 
 def solve(moments: DataFrame, side: str, problem: Problem, keep_moments: bool = False) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from starmill.functions.aggregates import total
-from starmill.limits import Limits
+from starmill.functions.numbers import hash_bucket
+from starmill.limits import Limits, parts, shuffle_width
 from starmill.sources.workspace import Stored, measure, stage, write_table
 
 _ROW_OVERHEAD = 24
@@ -100,6 +101,17 @@ class Lookup:
         return joined.select(*rows.columns, *(c for c in joined.columns if c not in rows.columns))
 
 
+def clustered(pairs: DataFrame, owner: str, partner: str, n_partners: int) -> DataFrame:
+    """Bring each owner's rows together, in as many pieces as it takes to keep the pieces small.
+
+    Pairs must be distinct: an owner then has at most ``n_partners`` rows.
+    """
+    spark = pairs.sparkSession
+    salts = parts(n_partners, Limits.of(spark).piece_rows)
+    salt = [hash_bucket(partner, salts)] if salts > 1 else []
+    return pairs.repartition(shuffle_width(spark), owner, *salt)
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

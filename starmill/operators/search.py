@@ -78,7 +78,8 @@ def top_products(
     placed = grid.place(queries.select("features").frame.toDF("id", "features"), query="id")
     if n_bans:
         bans = grid.place(barred.toDF("id", "barred_id").distinct(), "id", "barred_id")
-        placed = placed.unionByName(bans, allowMissingColumns=True)
+        # Arrow takes far longer to write a run of null lists than one of empty lists.
+        placed = placed.unionByName(bans.withColumn("features", F.array()), True)
     else:
         placed = placed.withColumn("barred_id", F.lit(None).cast("long"))
     found = grid.run(
@@ -91,16 +92,19 @@ def top_products(
         reach=reach,
         decimals=decimals,
     )
-    return found if grid.movie_blocks == 1 else _merge_blocks(found, k, decimals)
+    return found if grid.movie_blocks == 1 else merge_matches(found, k, decimals)
 
 
-def _merge_blocks(found: DataFrame, k: int, decimals: int | None) -> DataFrame:
+def merge_matches(found: DataFrame, k: int, decimals: int | None) -> DataFrame:
+    """Merge the ``matches`` that a query has from each block into its ``k`` best."""
+
     def sortable(match: Column) -> Column:
         merit = match["score"] if decimals is None else at_decimals(match["score"], decimals)
         return F.struct((-merit).alias("order"), match.alias("match"))
 
     ordered = F.sort_array(F.transform(F.flatten(F.collect_list("matches")), sortable))
-    return found.groupBy("id").agg(F.slice(ordered, 1, k)["match"].alias("matches"))
+    query = [name for name in found.columns if name != "matches"]
+    return found.groupBy(query).agg(F.slice(ordered, 1, k)["match"].alias("matches"))
 
 
 def as_places(lists: DataFrame, keep_empty: bool = False) -> DataFrame:

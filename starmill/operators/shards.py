@@ -18,6 +18,8 @@ from starmill.limits import shuffle_width
 Kernel = Callable[..., Iterable[dict]]
 
 _TASKS_PER_SLOT = 8
+# Small pieces are joined into batches of about this size before they go back to the JVM.
+_BATCH_BYTES = 1 << 20
 
 
 def _typed(kernel: Kernel, schema: pa.Schema, settings: dict[str, Any]) -> Callable:
@@ -25,9 +27,15 @@ def _typed(kernel: Kernel, schema: pa.Schema, settings: dict[str, Any]) -> Calla
 
     def run(*inputs: Any) -> Iterator[pa.RecordBatch]:
         plain = {key: v.value if isinstance(v, Broadcast) else v for key, v in settings.items()}
+        waiting, size = [], 0
         for piece in kernel(*inputs, **plain):
-            table = pa.table({name: piece[name] for name in schema.names}).cast(schema)
-            yield from (batch for batch in table.to_batches() if batch.num_rows)
+            waiting.append(pa.table({name: piece[name] for name in schema.names}).cast(schema))
+            size += waiting[-1].nbytes
+            if size >= _BATCH_BYTES:
+                yield from pa.concat_tables(waiting).combine_chunks().to_batches()
+                waiting, size = [], 0
+        if waiting:
+            yield from pa.concat_tables(waiting).combine_chunks().to_batches()
 
     return run
 
