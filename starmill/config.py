@@ -109,7 +109,7 @@ class AlsTuning:
     iter_sweep: tuple[int, ...] = (5, 10, 15, 20)
     folds: int = 5
     backtest_years: tuple[int, ...] = (2016, 2017, 2018, 2019)
-    concurrent_fits: int = 4
+    concurrent_fits: int = 6
 
     def __post_init__(self) -> None:
         _require(bool(self.rank and self.max_iter and self.reg_param), "the grid is empty")
@@ -161,11 +161,13 @@ class Serving:
     keep_cold_rows: bool = True
     exclude_seen: bool = False
     lookup_k: int = 5
-    search_reach: float = 0.9
+    hit_share: float = 0.95
+    score_share: float = 0.9
     leading_ratings: int = 32
 
     def __post_init__(self) -> None:
-        _require(0 < self.search_reach <= 1, "search_reach must be above 0 and at most 1")
+        _require(0 <= self.hit_share <= 1, "hit_share must lie between 0 and 1")
+        _require(0 <= self.score_share <= 1, "score_share must lie between 0 and 1")
         _require(min(self.lookup_k, self.leading_ratings) >= 1, "list lengths must be at least 1")
 
 

@@ -81,7 +81,8 @@ def _fitted(ids: np.ndarray, moments: np.ndarray, problem: Problem) -> tuple[np.
     packed = np.zeros((rank + 1, rank + 1), np.int64)
     packed[np.triu_indices(rank + 1)] = np.arange(problem.n_moments - len(TOTALS))
     weight, n_ratings, scatter = moments[:, -len(TOTALS) :].T
-    means = (moments / np.where(weight > 0, weight, np.inf)[:, None])[:, np.maximum(packed, packed.T)]
+    per_weight = moments / np.where(weight > 0, weight, np.inf)[:, None]
+    means = per_weight[:, np.maximum(packed, packed.T)]
     gram, target, squares = means[:, :rank, :rank], means[:, :rank, rank], means[:, rank, rank]
     systems = gram + reg * np.eye(rank)
     if problem.nonnegative:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,20 @@ _FIRST_BAND, _WIDEST_BAND = 256, 1024
 _MARGIN = 1e-9
 
 
+class Wanted(NamedTuple):
+    """Lists of length ``k``; with ``decimals``, scores tie if they agree to that many.
+
+    The search is exact unless both shares are below 1. It then stops once ``hit_share`` of all
+    entries are proven to belong in their lists, and every other entry is proven to have
+    ``score_share`` of the score of whichever movie should have its place.
+    """
+
+    k: int
+    decimals: int | None = None
+    hit_share: float = 1.0
+    score_share: float = 1.0
+
+
 def _bands(lengths: np.ndarray) -> list[np.ndarray]:
     """Candidates in bands of falling length, each band in ascending order."""
     longest_first = np.argsort(-lengths, kind="stable")
@@ -53,20 +68,23 @@ def _scan(
     vectors: np.ndarray,
     bands: list[tuple[np.ndarray, float]],
     barred: np.ndarray | None,
-    k: int,
-    decimals: int | None,
+    wanted: Wanted,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Positions and scores of each query's best vectors.
 
     No score exceeds the product of the two lengths, so a query stops at the first band whose
-    reach is too short to improve its list.
+    longest vector is too short to improve its list.
     """
+    k, decimals = wanted.k, wanted.decimals
     found = np.full((len(queries), k), -1)
     scores = np.full((len(queries), k), -np.inf)
     lengths = np.linalg.norm(queries, axis=1)
-    for band, reach in bands:
-        floor = _merit(scores[:, -1], decimals) - _MARGIN * (1 + lengths * reach)
-        open_rows = np.flatnonzero(lengths * reach > floor)
+    for band, longest in bands:
+        if np.mean(scores >= lengths[:, None] * longest) >= wanted.hit_share:
+            longest *= wanted.score_share
+        ceiling = lengths * longest
+        floor = _merit(scores[:, -1], decimals) - _MARGIN * (1 + ceiling)
+        open_rows = np.flatnonzero(ceiling > floor)
         if not len(open_rows):
             break
         merits = _merit(queries[open_rows] @ vectors[band].T, decimals)
@@ -85,9 +103,9 @@ def _scan(
 
 
 def highest_products(
-    queries: pa.Table, movies: pa.Table, k: int, rank: int, reach: float, decimals: int | None
+    queries: pa.Table, movies: pa.Table, rank: int, wanted: Wanted
 ) -> Iterator[dict]:
-    """The ``k`` movies with the highest dot product for each query, lower ids first in a tie.
+    """The movies with the highest dot product for each query, lower ids first in a tie.
 
     ``queries`` has a row with ``features`` for each ``id``, and a row with ``barred_id`` for each
     movie that this query must not get.
@@ -98,13 +116,13 @@ def highest_products(
     ids, asked = column(queries, "id"), matrix(queries, "features", rank)
     movie_ids, vectors = column(movies, "movie_id"), matrix(movies, "features", rank)
     lengths = np.linalg.norm(vectors, axis=1)
-    bands = [(band, reach * lengths[band].max()) for band in _bands(lengths)]
+    bands = [(band, lengths[band].max()) for band in _bands(lengths)]
 
     ban_row, is_query = locate(ids, column(bans, "id"))
     ban_movie, is_movie = locate(movie_ids, column(bans, "barred_id"))
     ban_row, ban_movie = ban_row[is_query & is_movie], ban_movie[is_query & is_movie]
 
-    found, scores = np.empty((len(ids), k), np.int64), np.empty((len(ids), k))
+    found, scores = np.empty((len(ids), wanted.k), np.int64), np.empty((len(ids), wanted.k))
     for start in range(0, len(ids), _QUERIES_AT_ONCE):
         part = slice(start, start + _QUERIES_AT_ONCE)
         first, last = np.searchsorted(ban_row, [part.start, part.stop])
@@ -112,7 +130,7 @@ def highest_products(
         if last > first:
             barred = np.zeros((len(movie_ids), _QUERIES_AT_ONCE), bool)
             barred[ban_movie[first:last], ban_row[first:last] - start] = True
-        found[part], scores[part] = _scan(asked[part], vectors, bands, barred, k, decimals)
+        found[part], scores[part] = _scan(asked[part], vectors, bands, barred, wanted)
 
     filled = found >= 0
     entries = {"movie_id": movie_ids[found[filled]], "score": scores[filled]}

@@ -10,8 +10,6 @@ so a movie with a third of all ratings costs the shuffle one row per task.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +20,10 @@ from starmill.functions.ratings import PAIR
 from starmill.kernels import least_squares
 from starmill.kernels.least_squares import VALUES, Problem
 from starmill.limits import Limits, shuffle_width
-from starmill.models.factors import FactorModel
 from starmill.operators.joins import Lookup, clustered
 from starmill.operators.shards import Kernel, map_batches
 from starmill.operators.sides import both_sides
-from starmill.sources.workspace import stage
+from starmill.workspace import staged_on_demand
 
 MOMENTS = "id long, moments array<double>"
 _FITTED = (
@@ -93,18 +90,27 @@ def progress_measures() -> dict[str, Column]:
     }
 
 
+def _histories(pairs: DataFrame) -> DataFrame:
+    """One row per user, with a list for each column of that user's pairs."""
+    fields = ["movie_id", *VALUES]
+    users = pairs.groupBy("user_id").agg(F.collect_list(F.struct(*fields)).alias("history"))
+    return users.select("user_id", *(f"history.{field}" for field in fields))
+
+
 class AlternatingFit:
-    """Rounds that fit all users to the movie vectors, then all movies to the new user vectors.
+    """Iterations that fit all users to the movie vectors, then all movies to the new user vectors.
 
-    While the movie vectors are small enough to broadcast, a round is a single pass over the users'
-    histories, in which neither ratings nor user vectors are shuffled. A history holds each movie
-    once, so the same check bounds its length. Beyond that size, each half of a round is a join.
+    While the movie vectors are small enough to broadcast, an iteration is a single pass over the
+    users' histories, in which neither ratings nor user vectors are shuffled. A history holds each
+    movie once, so the same check bounds its length. Beyond that size, each side takes a join.
     """
 
     def __init__(self, ratings: DataFrame, weight: Column | None = None) -> None:
         self._spark = ratings.sparkSession
         self._movie_ids = ratings.select("movie_id").distinct()
-        self._unstaged_pairs = weighted_pairs(ratings, weight)
+        pairs = weighted_pairs(ratings, weight)
+        self._pairs = staged_on_demand(pairs)
+        self._histories = staged_on_demand(_histories(pairs))
 
     def random_start(self, rank: int, seed: int) -> Lookup:
         """Positive movie vectors that depend on nothing but the seed and the ids."""
@@ -124,42 +130,29 @@ class AlternatingFit:
         return start
 
     def next_movies(self, movies: Lookup, problem: Problem) -> DataFrame:
-        """The movie vectors after one more round."""
+        """The movie vectors after one more iteration."""
         if self._can_broadcast(movies, problem):
             sums = self._over_histories(least_squares.movie_moments, MOMENTS, movies, problem)
             return solve(sums, "movie", problem)
         users = Lookup.staged(self._users(movies, problem).select("user_id", "features"), "user_id")
-        return fit_side(self._pairs, "movie", users, problem)
+        return fit_side(self._pairs(), "movie", users, problem)
 
-    def model(self, before: Lookup, after: Lookup, problem: Problem) -> FactorModel:
-        """The model of the round that led from the movie vectors ``before`` to those ``after``."""
+    def vectors(self, before: Lookup, after: Lookup, problem: Problem) -> DataFrame:
+        """Both sides after the iteration that led from the movies ``before`` to those ``after``."""
         vectors = both_sides(self._users(before, problem), after.frame)
-        kept = vectors.select("side", "id", "n_ratings", "total_weight", stored_features())
-        return FactorModel.staged(kept)
+        return vectors.select("side", "id", "n_ratings", "total_weight", stored_features())
 
-    def fit(self, settings: Als, seed: int) -> FactorModel:
+    def fit(self, settings: Als, seed: int) -> DataFrame:
+        """``vectors`` after the configured iterations from a random start."""
         problem = problem_of(settings)
         before = after = self.random_start(settings.rank, seed)
         for _ in range(settings.max_iter):
             before, after = after, Lookup.staged(self.next_movies(after, problem), "movie_id")
-        return self.model(before, after, problem)
-
-    @cached_property
-    def _pairs(self) -> DataFrame:
-        return stage(self._unstaged_pairs).frame
-
-    @cached_property
-    def _histories(self) -> DataFrame:
-        fields = ["movie_id", *VALUES]
-        history = F.collect_list(F.struct(*fields)).alias("history")
-        users = self._unstaged_pairs.groupBy("user_id").agg(history)
-        stored = stage(users.select("user_id", *(f"history.{field}" for field in fields))).frame
-        # A task passes on one row per movie however much it reads, so few long tasks are cheapest.
-        return stored.coalesce(shuffle_width(self._spark))
+        return self.vectors(before, after, problem)
 
     def _users(self, movies: Lookup, problem: Problem) -> DataFrame:
         if not self._can_broadcast(movies, problem):
-            return fit_side(self._pairs, "user", movies, problem)
+            return fit_side(self._pairs(), "user", movies, problem)
         users = self._over_histories(least_squares.fit_users, _FITTED, movies, problem)
         return users.withColumnRenamed("id", "user_id")
 
@@ -172,4 +165,6 @@ class AlternatingFit:
     ) -> DataFrame:
         vectors = movies.select("features").frame.toArrow().sort_by("movie_id")
         shared = self._spark.sparkContext.broadcast(vectors)
-        return map_batches(self._histories, kernel, schema, movies=shared, problem=problem)
+        # A task passes on one row per movie however much it reads, so few long tasks are cheapest.
+        histories = self._histories().coalesce(shuffle_width(self._spark))
+        return map_batches(histories, kernel, schema, movies=shared, problem=problem)

@@ -102,14 +102,20 @@ class FactorModel:
         joined = self.movies.select(F.col("features").alias("_movie")).join(joined, how)
         return joined.select(*rows.columns, dot("_user", "_movie", self.rank).alias("prediction"))
 
-    def recommend(self, k: int, seen: DataFrame | None = None, reach: float = 1.0) -> DataFrame:
+    def recommend(
+        self, k: int, seen: DataFrame | None = None, hit_share: float = 1, score_share: float = 1
+    ) -> DataFrame:
         """``user_id`` and ``recommendations``: the ``k`` best (``movie_id``, ``score``) in order.
 
-        Pairs in ``seen`` are never recommended. With a ``reach`` below 1 fewer movies are scored,
-        and a user's scores add up to at least that share of the best possible ones.
+        Pairs in ``seen`` are never recommended. Shares below 1 allow near-best lists: at least
+        ``hit_share`` of all entries are right, and each list has ``score_share`` of the best sum.
         """
-        barred = None if seen is None else self.users.select().join(seen.select(PAIR), "semi")
-        lists = top_products(self.users, self.movies, self.rank, k, barred, reach)
+        barred = None
+        if seen is not None:
+            relevant = self.users.select().join(self.movies.select().join(seen, "semi"), "semi")
+            barred = Lookup.staged(relevant.select(PAIR).distinct(), *PAIR)
+        wanted = Wanted(k, hit_share=hit_share, score_share=score_share)
+        lists = top_products(self.users, self.movies, self.rank, wanted, barred)
         return lists.toDF("user_id", "recommendations")
 
 
@@ -123,8 +129,8 @@ def closest_vectors(movies: DataFrame, k: int) -> DataFrame:
     length = F.col("length")
     direction = F.transform("features", lambda feature: feature / length).alias("features")
     measured = movies.withColumn("length", F.sqrt(dot("features", "features"))).where(length > 0)
-    units = Lookup.of(measured.select("movie_id", direction), "movie_id", **_lengths())
-    itself = units.frame.select("movie_id", "movie_id")
+    units = Lookup.staged(measured.select("movie_id", direction), "movie_id", **_lengths())
+    itself = units.select(F.col("movie_id").alias("barred_id"))
     rank = units.measures["longest"] or 0
-    lists = top_products(units, units, rank, k, itself, decimals=TIE_DECIMALS)
+    lists = top_products(units, units, rank, Wanted(k, TIE_DECIMALS), itself)
     return as_places(lists).toDF("movie_id", "place", "neighbor_id", "similarity")

@@ -12,7 +12,7 @@ from starmill.functions.text import genre_set, normalized_tag, release_year
 from starmill.operators.cleaning import current_ratings
 from starmill.operators.joins import Lookup
 from starmill.operators.ranking import top_per_group
-from starmill.sources.workspace import stage
+from starmill.workspace import stage
 
 UNKNOWN_DECADE = -1
 

@@ -12,7 +12,7 @@ from starmill.functions.numbers import uniform
 from starmill.functions.ratings import PAIR, is_valid, rating_version, rejection_reason
 from starmill.operators.joins import Lookup, row_bytes
 from starmill.operators.sides import Sides, id_counts
-from starmill.sources.workspace import stage
+from starmill.workspace import stage
 
 
 class ActiveRatings(NamedTuple):

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 from starmill.functions.aggregates import total
 from starmill.functions.numbers import hash_bucket
 from starmill.limits import Limits, parts, shuffle_width
-from starmill.sources.workspace import Stored, measure, stage, write_table
+from starmill.workspace import Stored, measure, stage, write_table
 
 _ROW_OVERHEAD = 24
 _SAMPLES_PER_HOT_KEY = 1000

@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.sources.workspace import stage
+from starmill.workspace import stage
 
 # monotonically_increasing_id keeps the partition above, and the row within, this many bits.
 _ROW_BITS = 33

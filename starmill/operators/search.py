@@ -1,7 +1,7 @@
 """Top-k search among movies, laid out as shards of queries against blocks of movies.
 
 A task sees one shard and one block, both of bounded size, and passes on only the best k per query.
-Neither table goes through the driver, and no table of all pairs is ever formed.
+Neither table is collected or broadcast, and no table of all pairs is ever formed.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.numbers import at_decimals, each_below, hash_bucket
-from starmill.kernels.search import highest_products
+from starmill.kernels.search import Wanted, highest_products
 from starmill.limits import Limits, parts, shard_count
 from starmill.operators.joins import Lookup
 from starmill.operators.shards import Kernel, zip_shards
@@ -21,6 +21,8 @@ from starmill.operators.shards import Kernel, zip_shards
 # Every shard is sent all the movies, which pays only for at least this many queries.
 _MIN_SHARD_QUERIES = 2000
 
+_MATCHES = "id long, matches array<struct<movie_id: long, score: double>>"
+
 
 @dataclass(frozen=True)
 class SearchGrid:
@@ -58,41 +60,26 @@ class SearchGrid:
 
 
 def top_products(
-    queries: Lookup,
-    movies: Lookup,
-    rank: int,
-    k: int,
-    barred: DataFrame | None = None,
-    reach: float = 1.0,
-    decimals: int | None = None,
+    queries: Lookup, movies: Lookup, rank: int, wanted: Wanted, barred: Lookup | None = None
 ) -> DataFrame:
-    """``id`` and ``matches`` of every query: the ``k`` movies with the highest dot product.
+    """``id`` and ``matches`` of every query: the movies with the highest dot product.
 
     Both tables have ``features``. Matches are (``movie_id``, ``score``), best first, and ties go to
-    the lower id; with ``decimals``, scores tie if they agree to that many. ``barred`` has two
-    columns: a query, and a movie that it must not get. The result is exact at ``reach`` 1. Below
-    that the scan stops sooner, and a missed movie outscores a match by at most ``1 / reach``.
+    the lower id. ``barred`` has distinct rows of a query and a movie that it must not get.
     """
-    n_bans = 0 if barred is None else barred.count()
+    n_bans = barred.n_rows if barred else 0
     grid = SearchGrid.of(queries.frame.sparkSession, queries.n_rows, movies.n_rows, n_bans)
-    placed = grid.place(queries.select("features").frame.toDF("id", "features"), query="id")
+    vectors = queries.select("features").frame.toDF("id", "features")
+    placed = grid.place(vectors.withColumn("barred_id", F.lit(None).cast("long")), query="id")
     if n_bans:
-        bans = grid.place(barred.toDF("id", "barred_id").distinct(), "id", "barred_id")
         # Arrow takes far longer to write a run of null lists than one of empty lists.
-        placed = placed.unionByName(bans.withColumn("features", F.array()), True)
-    else:
-        placed = placed.withColumn("barred_id", F.lit(None).cast("long"))
-    found = grid.run(
-        placed,
-        movies.select("features").frame,
-        highest_products,
-        "id long, matches array<struct<movie_id: long, score: double>>",
-        k=k,
-        rank=rank,
-        reach=reach,
-        decimals=decimals,
-    )
-    return found if grid.movie_blocks == 1 else merge_matches(found, k, decimals)
+        bans = barred.frame.toDF("id", "barred_id").withColumn("features", F.array())
+        placed = placed.unionByName(grid.place(bans, query="id", movie="barred_id"))
+    # Any miss in any block can end up in a merged list, so the blocks share the allowance.
+    wanted = wanted._replace(hit_share=1 - (1 - wanted.hit_share) / grid.movie_blocks)
+    candidates = movies.select("features").frame
+    found = grid.run(placed, candidates, highest_products, _MATCHES, rank=rank, wanted=wanted)
+    return found if grid.movie_blocks == 1 else merge_matches(found, wanted.k, wanted.decimals)
 
 
 def merge_matches(found: DataFrame, k: int, decimals: int | None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmill.functions.aggregates import named, total
 from starmill.functions.ratings import PAIR
 from starmill.operators.joins import Lookup, row_bytes
-from starmill.sources.workspace import Stored, measure, stage
+from starmill.workspace import Stored, measure, stage
 
 SIDES = ("user", "movie")
 
@@ -27,7 +27,7 @@ def both_sides(users: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def id_counts(rows: DataFrame, **aggregates: Column) -> DataFrame:
-    """``side``, ``id``, ``n_ratings`` and further aggregates of each user and movie, in one pass."""
+    """``side``, ``id``, ``n_ratings`` and more aggregates of each user and movie, in one pass."""
     side = F.when(F.grouping("movie_id") == 1, "user").otherwise("movie")
     grouped = rows.groupingSets([["user_id"], ["movie_id"]], *PAIR)
     counts = grouped.agg(*named(side=side, n_ratings=F.count("*"), **aggregates))

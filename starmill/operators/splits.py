@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.functions.aggregates import named
 from starmill.functions.numbers import uniform
 from starmill.functions.ratings import BUCKETS, pair_bucket
 from starmill.limits import Limits, shuffle_width
 from starmill.operators.sides import Sides, id_counts
-from starmill.sources.workspace import measure
+from starmill.workspace import measure
 
 # The first buckets of the validation side and of the test side of the repeatable split.
 FIRST_VALIDATION_BUCKET, FIRST_TEST_BUCKET = 700, 800
@@ -124,3 +125,18 @@ def with_cold_status(test: DataFrame, train: DataFrame) -> DataFrame:
 def known_rows(test: DataFrame, train: DataFrame) -> DataFrame:
     """The test rows that a collaborative model of train can score."""
     return with_cold_status(test, train).where(F.col("status") == "known").drop("status")
+
+
+def describe_sides(method: str, split: Split) -> DataFrame:
+    """For each side, its rows, users, movies, mean rating, period and cold rows."""
+    figures = named(
+        n_rows=F.count("*"),
+        n_users=F.count_distinct("user_id"),
+        n_movies=F.count_distinct("movie_id"),
+        avg_rating=F.avg("rating"),
+        first_rated_at=F.min("rated_at"),
+        last_rated_at=F.max("rated_at"),
+        n_cold=F.count_if(F.col("status") != "known"),
+    )
+    sides = with_cold_status(split.frame, split.train).groupBy("side").agg(*figures)
+    return sides.select(F.lit(method).alias("method"), "*")

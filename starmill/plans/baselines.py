@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmill.concurrency import concurrently
 from starmill.config import DEFAULTS, Config
-from starmill.models import genres, popularity
+from starmill.models import genres, knn, popularity
+from starmill.models.als import TrainingSet
 from starmill.models.baselines import BiasedFactorModel, BiasModel, mean_baseline
 from starmill.operators import metrics
+from starmill.operators.cleaning import current_ratings
+from starmill.operators.search import as_places
+from starmill.operators.splits import Split
 from starmill.plans.inputs import Inputs
 from starmill.sources.outputs import Outputs
+from starmill.workspace import stage
 
 
 def naive_baseline(spark: SparkSession, base: str, config: Config = DEFAULTS) -> DataFrame:
@@ -46,15 +55,41 @@ def popularity_recommendations(
 def popularity_ranking_metrics(
     spark: SparkSession, base: str, config: Config = DEFAULTS
 ) -> DataFrame:
-    """Judge the popularity lists by precision, recall and graded NDCG, as a ranking yardstick.
+    """Judge the popularity lists by precision, recall and graded NDCG, as a ranking yardstick."""
+    split = Inputs(spark, base, config).active_by_time
+    return _judged(popularity.recommend(split.train, config.evaluation.top_k), split, config)
+
 
-    A user who has rated every movie gets an empty list, and counts as having no hits.
+def recommender_comparison(spark: SparkSession, base: str, config: Config = DEFAULTS) -> DataFrame:
+    """Judge the unseen-movie lists of popularity, neighbours and ALS on one time split.
+
+    The model with the lowest rating error need not make the best lists; this shows which does.
     """
-    split, judging = Inputs(spark, base, config).active_by_time, config.evaluation
-    places = popularity.recommend(split.train, judging.top_k).unionByName(
-        split.train.select("user_id"), allowMissingColumns=True
+    split, k = Inputs(spark, base, config).active_by_time, config.evaluation.top_k
+    train = split.train
+
+    def by_neighbors() -> DataFrame:
+        return knn.recommend(stage(current_ratings(train)).frame, config.baselines.neighbors, k)
+
+    def by_factors() -> DataFrame:
+        return as_places(TrainingSet(train).fit(config.als, config.seed).recommend(k, seen=train))
+
+    def judged(model: str, places: DataFrame) -> DataFrame:
+        return _judged(places, split, config).select(F.lit(model).alias("model"), "*")
+
+    results = concurrently(
+        spark,
+        lambda: judged("popularity", popularity.recommend(train, k)),
+        lambda: judged("knn", by_neighbors()),
+        lambda: judged("als", by_factors()),
     )
-    scores = metrics.user_ranking_scores(places, split.test, judging)
+    return reduce(DataFrame.union, results)
+
+
+def _judged(places: DataFrame, split: Split, config: Config) -> DataFrame:
+    """Every train user counts: one who gets no recommendation has no hits."""
+    everyone = places.unionByName(split.train.select("user_id"), allowMissingColumns=True)
+    scores = metrics.user_ranking_scores(everyone, split.test, config.evaluation)
     return metrics.mean_ranking_scores(scores)
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.concurrency import concurrently
 from starmill.config import DEFAULTS, Config
+from starmill.figures import figures_of, small_frame
 from starmill.operators import metrics
 from starmill.operators.search import as_places
 from starmill.plans.inputs import Inputs
 from starmill.sources.outputs import Outputs
-from starmill.sources.schemas import figures_of, small_frame
 
 _BUNDLE = (
     "scored_rows long, rmse double, mae double, relevant_users long, precision_at_k double, "
@@ -61,7 +61,7 @@ def cold_start_fallback_error(
 
 
 def error_by_activity(spark: SparkSession, base: str, config: Config = DEFAULTS) -> DataFrame:
-    """Break the error down by how many ratings the user and the movie had before the test period."""
+    """Break the error down by how many earlier ratings the user and the movie have."""
     data = Inputs(spark, base, config)
     split = data.valid_by_time
     return metrics.errors_by_activity(data.model.predict(split.test), split.train)

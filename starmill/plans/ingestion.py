@@ -17,7 +17,7 @@ from starmill.plans.inputs import Inputs
 from starmill.sources import schemas
 from starmill.sources.keyed_table import KeyedTable
 from starmill.sources.outputs import Outputs
-from starmill.sources.workspace import cached, stage
+from starmill.workspace import cached, stage
 
 
 def ingest_rating_files(spark: SparkSession, base: str, config: Config = DEFAULTS) -> DataFrame:

@@ -131,7 +131,8 @@ UNION ALL SELECT 'tags_without_rating', count(*)
 LATEST_RATINGS = f"""
 WITH {VALID}, {latest('valid')},
 versions AS (
-    SELECT user_id, movie_id, count(*) AS n_versions FROM (SELECT DISTINCT * FROM valid) GROUP BY ALL
+    SELECT user_id, movie_id, count(*) AS n_versions
+    FROM (SELECT DISTINCT * FROM valid) GROUP BY ALL
 )
 SELECT * FROM latest JOIN versions USING (user_id, movie_id)
 """

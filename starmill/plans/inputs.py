@@ -11,7 +11,7 @@ from starmill.models.factors import FactorModel
 from starmill.operators import cleaning, splits
 from starmill.operators.splits import Split
 from starmill.sources.dataset import Dataset, is_csv
-from starmill.sources.workspace import stage, write_table
+from starmill.workspace import stage, write_table
 
 
 class Prepared(NamedTuple):

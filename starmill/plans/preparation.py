@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.concurrency import concurrently
@@ -10,6 +12,7 @@ from starmill.functions.ratings import PAIR
 from starmill.operators import cleaning, matrix, metrics, splits
 from starmill.plans.inputs import Inputs
 from starmill.sources.outputs import Outputs
+from starmill.workspace import stage
 
 
 def preprocess_ratings(spark: SparkSession, base: str, config: Config = DEFAULTS) -> DataFrame:
@@ -39,12 +42,29 @@ def time_split(spark: SparkSession, base: str, config: Config = DEFAULTS) -> Dat
 
 
 def hash_split(spark: SparkSession, base: str, config: Config = DEFAULTS) -> DataFrame:
-    """Split 70/10/20 into train, validation and test by the ids alone, so that no row ever moves."""
+    """Split 70/10/20 into train, validation and test by the ids alone, so that no row moves."""
     split = splits.split_by_pair(Inputs(spark, base, config).ratings())
     Outputs(spark, config, "hash_split").report(split.sizes())
     return split.frame
 
 
+def split_report(spark: SparkSession, base: str, config: Config = DEFAULTS) -> DataFrame:
+    """Describe each side of the random, time and hash splits, to choose among them.
+
+    ``n_cold`` counts the rows that a collaborative model of that split's train side cannot score.
+    """
+    data = Inputs(spark, base, config)
+    ratings = data.active.frame
+    drawn = splits.split_at_random(ratings, config.preprocessing.train_split, config.seed)
+    reports = concurrently(
+        spark,
+        lambda: splits.describe_sides("random", splits.Split(stage(drawn.frame).frame)),
+        lambda: splits.describe_sides("time", data.active_by_time),
+        lambda: splits.describe_sides("hash", splits.split_by_pair(ratings)),
+    )
+    return reduce(DataFrame.union, reports)
+
+
 def cold_row_status(spark: SparkSession, base: str, config: Config = DEFAULTS) -> DataFrame:
     """Tell for each test rating whether its user and its movie are known from train."""
     split = Inputs(spark, base, config).active_by_time
@@ -62,10 +82,12 @@ def user_movie_matrix(spark: SparkSession, base: str, config: Config = DEFAULTS)
     ratings = Inputs(spark, base, config).valid
     outputs = Outputs(spark, config, "user_movie_matrix")
     indexes = matrix.dense_indexes(ratings)
+    users = indexes.users.frame.toDF("user_id", "user_index")
+    movies = indexes.movies.frame.toDF("movie_id", "movie_index")
     concurrently(
         spark,
-        lambda: outputs.table("user_indexes", indexes.users.frame.toDF("user_id", "user_index")),
-        lambda: outputs.table("movie_indexes", indexes.movies.frame.toDF("movie_id", "movie_index")),
+        lambda: outputs.table("user_indexes", users),
+        lambda: outputs.table("movie_indexes", movies),
     )
     cells = indexes.attach(cleaning.current_ratings(ratings), "index")
     return cells.select(*PAIR, "user_index", "movie_index", "rating")

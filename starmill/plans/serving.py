@@ -13,7 +13,7 @@ from starmill.sources.outputs import Outputs
 
 
 def saved_model_predictions(spark: SparkSession, base: str, config: Config = DEFAULTS) -> DataFrame:
-    """Predict the test period's ratings; cold rows stay unless ``serving.keep_cold_rows`` is off."""
+    """Predict the test period's ratings, keeping cold rows if ``serving.keep_cold_rows``."""
     data = Inputs(spark, base, config)
     return data.model.predict(data.valid_by_time.test, config.serving.keep_cold_rows)
 
@@ -32,10 +32,14 @@ def saved_model_recommendations(
 def approx_recommendations(spark: SparkSession, base: str, config: Config = DEFAULTS) -> DataFrame:
     """Compute near-best lists, skipping movies whose vectors are too short to matter much.
 
-    Scores are exact, and a list's sum is at least ``serving.search_reach`` of the best possible.
+    Scores are exact. Whatever the vectors, ``serving.hit_share`` of all entries belong in their
+    lists, and each list's scores add up to ``serving.score_share`` of the best possible sum.
     """
-    model = Inputs(spark, base, config).model
-    return as_places(model.recommend(config.evaluation.top_k, reach=config.serving.search_reach))
+    model, shares = Inputs(spark, base, config).model, config.serving
+    lists = model.recommend(
+        config.evaluation.top_k, hit_share=shares.hit_share, score_share=shares.score_share
+    )
+    return as_places(lists)
 
 
 def unseen_recommendations(spark: SparkSession, base: str, config: Config = DEFAULTS) -> DataFrame:

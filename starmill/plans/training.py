@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmill.concurrency import concurrently
 from starmill.config import DEFAULTS, Config
+from starmill.figures import small_frame
 from starmill.functions.ratings import decay_weight
 from starmill.models import alternating
 from starmill.models.als import TrainingSet
@@ -19,7 +20,6 @@ from starmill.operators.joins import Lookup
 from starmill.plans.inputs import Inputs
 from starmill.sources import files
 from starmill.sources.outputs import Outputs
-from starmill.sources.schemas import small_frame
 
 
 def als_factors(spark: SparkSession, base: str, config: Config = DEFAULTS) -> DataFrame:
@@ -44,7 +44,8 @@ def als_predictions(spark: SparkSession, base: str, config: Config = DEFAULTS) -
 def time_decayed_factors(spark: SparkSession, base: str, config: Config = DEFAULTS) -> DataFrame:
     """Train and save a factor model in whose loss old ratings fade, and return its vectors."""
     ratings = Inputs(spark, base, config).active.frame
-    model = AlternatingFit(ratings, decay_weight(config.decay)).fit(config.als, config.seed)
+    training = AlternatingFit(ratings, decay_weight(config.decay))
+    model = FactorModel.staged(training.fit(config.als, config.seed))
     model.save(Outputs(spark, config, "time_decayed_factors").path("model"))
     return model.vectors
 
@@ -78,7 +79,7 @@ def als_warm_start(spark: SparkSession, base: str, config: Config = DEFAULTS) ->
         progress.append({"iteration": iteration, **movies.measures})
         outputs.report(progress[-1], name)
 
-    training.model(before, movies, problem).save(outputs.path("model"))
+    FactorModel.staged(training.vectors(before, movies, problem)).save(outputs.path("model"))
     return small_frame(spark, "iteration int, objective double, train_rmse double", progress)
 
 

@@ -65,9 +65,15 @@ class Dataset:
     def lines(self, name: str) -> DataFrame:
         """Delivered files line by line, from a table of lines or from the CSV files themselves."""
         path = self.path(name)
-        if not is_csv(path):
-            return self.spark.read.schema(schemas.LINES).parquet(path)
-        return _numbered_lines(self.spark.read.text(path))
+        if is_csv(path):
+            stored = self.spark.read.text(path)
+            lines = _numbered_lines(stored)
+        else:
+            stored = lines = self.spark.read.schema(schemas.LINES).parquet(path)
+        # Parsing costs far more than reading, and a compressed file is a single split.
+        cores = self.spark.sparkContext.defaultParallelism
+        has_few_splits = stored.rdd.getNumPartitions() <= cores // 2
+        return lines.repartition(cores, "line_id") if has_few_splits else lines
 
     def line_stream(self, name: str) -> DataFrame:
         """``file_name`` and ``raw_line`` of delivered files, as they arrive."""

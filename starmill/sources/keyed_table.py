@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmill.figures import small_frame
 from starmill.operators.joins import Lookup
 from starmill.sources import files
-from starmill.sources.schemas import small_frame
-from starmill.sources.workspace import Stored, write_table
+from starmill.workspace import Stored, write_table
 
 _MARKER = "_COMMITTED"
 

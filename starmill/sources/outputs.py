@@ -13,7 +13,7 @@ from starmill.config import Config
 from starmill.functions.aggregates import rmse_and_mae
 from starmill.sources import files
 from starmill.sources.dataset import CSV_OPTIONS
-from starmill.sources.workspace import Stored, unused_folder, write_table
+from starmill.workspace import Stored, unused_folder, write_table
 
 log = logging.getLogger(__name__)
 

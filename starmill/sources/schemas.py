@@ -2,13 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
-from typing import Any
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     DataType,
     FloatType,
@@ -24,20 +19,6 @@ def _struct(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
-def small_frame(
-    spark: SparkSession, schema: StructType | str, rows: Iterable[dict[str, Any]] = ()
-) -> DataFrame:
-    """A frame of a few computed figures, or an empty one; reading it starts no task."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
-
-
-def figures_of(summary: DataFrame) -> dict[str, Any]:
-    """The one row of an aggregate, by column name."""
-    (row,) = summary.collect()
-    return row.asDict()
-
-
 @dataclass(frozen=True)
 class Layout:
     """A table's typed columns, and the names of the same columns in a CSV header."""

@@ -12,8 +12,8 @@ from starmill.functions.ratings import PAIR, RATING_COLUMNS
 from starmill.operators.joins import Lookup
 from starmill.operators.parsing import ACCEPTED, REJECTED, SKIPPED, having_status, parse_lines
 from starmill.sources import schemas
-from starmill.sources.workspace import write_table
 from starmill.streaming.runner import StreamJob
+from starmill.workspace import write_table
 
 
 def stream_file_ingest(spark: SparkSession, base: str, config: Config = DEFAULTS) -> DataFrame:

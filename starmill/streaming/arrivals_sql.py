@@ -7,7 +7,8 @@ STREAM_FILE_INGEST = f"""
 WITH {PARSED_RATINGS}
 SELECT file_name, count(*) FILTER (accepted) AS n_accepted,
     count(*) FILTER (NOT accepted AND NOT skipped) AS n_rejected,
-    count(*) FILTER (skipped) AS n_skipped, avg(rating) AS avg_rating, max(rated_at) AS last_rated_at
+    count(*) FILTER (skipped) AS n_skipped,
+    avg(rating) AS avg_rating, max(rated_at) AS last_rated_at
 FROM parsed GROUP BY file_name
 """
 

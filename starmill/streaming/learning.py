@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmill.concurrency import concurrently
 from starmill.config import DEFAULTS, Config
+from starmill.figures import figures_of
 from starmill.functions.ratings import PAIR, RATING_COLUMNS
 from starmill.models import alternating
 from starmill.models.alternating import single_pairs, stored_features
@@ -24,7 +25,6 @@ from starmill.operators.metrics import rating_errors
 from starmill.operators.sides import both_sides
 from starmill.sources import files, schemas
 from starmill.sources.keyed_table import KeyedTable
-from starmill.sources.schemas import figures_of
 from starmill.streaming.runner import StreamJob
 
 

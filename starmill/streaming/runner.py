@@ -14,7 +14,7 @@ from starmill.operators.joins import Lookup
 from starmill.plans.inputs import Inputs
 from starmill.sources.keyed_table import KeyedTable
 from starmill.sources.outputs import Outputs
-from starmill.sources.workspace import scratch_scope
+from starmill.workspace import scratch_scope
 
 # State grows with the feed, so it is kept on disk unless the session chooses otherwise.
 _STATE_OPTIONS = {

@@ -15,8 +15,8 @@ from starmill.operators.joins import Lookup
 from starmill.operators.merging import rating_changes
 from starmill.operators.ranking import top_per_group
 from starmill.sources import schemas
-from starmill.sources.workspace import stage
 from starmill.streaming.runner import StreamJob
+from starmill.workspace import stage
 
 # An event is late if it is received more than this many seconds after it was given.
 LATE_AFTER_SECONDS = DAY_SECONDS
@@ -59,16 +59,18 @@ def stream_trending_movies(spark: SparkSession, base: str, config: Config = DEFA
         ["period", "place"],
         "period long, place int, movie_id long, title string, num_ratings long, avg_rating double",
     )
-    period = F.explode(F.sequence(F.col("day") - (TREND_DAYS - 1), "day")).alias("period")
+    periods_of_day = F.explode(F.sequence(F.col("day") - (TREND_DAYS - 1), "day"))
+    days_of_period = F.explode(F.sequence("period", F.col("period") + (TREND_DAYS - 1)))
 
     def rank_again(changed: Lookup, version: int) -> None:
+        periods = changed.frame.select(periods_of_day.alias("period")).distinct()
         _, touched = concurrently(
             spark,
             lambda: days.upsert(version, changed.frame),
-            lambda: Lookup.of(changed.frame.select(period).distinct(), "period"),
+            lambda: Lookup.of(periods.withColumn("day", days_of_period), "day"),
         )
         counts = (
-            touched.join(days.read().select("*", period), "semi")
+            touched.join(days.read())
             .groupBy("period", "movie_id")
             .agg(*totals("num_ratings", "stars"))
             .withColumn("avg_rating", F.col("stars") / F.col("num_ratings"))

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.figures import figures_of
 from starmill.sources.files import join_path, locate
-from starmill.sources.schemas import figures_of
 
 _SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[str | None] = ContextVar("starmill_scratch_scope", default=None)
@@ -102,3 +104,14 @@ def stage(frame: DataFrame, **measures: Column) -> Stored:
     system, location = locate(spark, folder)
     system.deleteOnExit(location)
     return stored
+
+
+def staged_on_demand(frame: DataFrame) -> Callable[[], DataFrame]:
+    """Stages the frame when it is first asked for, and only once however many threads ask."""
+    lock, staged = threading.Lock(), cache(lambda: stage(frame).frame)
+
+    def get() -> DataFrame:
+        with lock:
+            return staged()
+
+    return get

@@ -15,7 +15,7 @@ MOVIES = [LOWEST, -3, 0, 2**40, HIGHEST, *range(100, 175)]
 HOT_USER, HOT_MOVIE, SEEN_IT_ALL = 1, 100, 2
 NEW_RELEASES, UNRATED, UNLISTED = [200, 201, 202, 203], list(range(300, 312)), [101, 203]
 
-_GENRES = ["Drama", "drama ", "Comedy|Drama", " COMEDY |drama|", "Noir|noir", "Épico|Noir", "", None]
+_GENRES = ["Drama", "drama ", "Farce|Drama", " FARCE |drama|", "Noir|noir", "Épico|Noir", "", None]
 _TITLES = [
     'Vlosk, "The" (1994)',
     " Zorn (1999) (2003)  ",

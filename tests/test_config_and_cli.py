@@ -19,7 +19,7 @@ def test_the_example_configuration_lists_every_default():
     path = ROOT / "configs" / "default.yaml"
     assert load_config(path) == DEFAULTS
     listed = yaml.safe_load(path.read_text())
-    assert {k: set(v) for k, v in listed.items()} == {k: set(v) for k, v in asdict(DEFAULTS).items()}
+    assert all(set(listed[name]) == set(section) for name, section in asdict(DEFAULTS).items())
 
 
 def test_default_model_settings():

@@ -8,7 +8,7 @@ from starmill.operators import cleaning, splits
 from starmill.plans import preparation
 from starmill.plans.inputs import Inputs
 from starmill.plans.inputs_sql import ACTIVE
-from tests import odd_tables
+from tests.odd_tables import HOT_MOVIE, HOT_USER
 from tests.support import assert_same, read_json, run_sql, sql_of, sql_rows
 
 
@@ -35,7 +35,7 @@ def test_random_split_keeps_every_row_and_is_fair(spark, request, config, out, t
 def test_copies_are_drawn_one_by_one_whatever_the_layout(spark, odd, set_limits):
     ratings = Inputs(spark, odd).valid
     rows = splits.split_at_random(ratings, 0.8, 42).frame.collect()
-    assert_four_fifths_train([r for r in rows if r[:2] == (odd_tables.HOT_USER, odd_tables.HOT_MOVIE)])
+    assert_four_fifths_train([row for row in rows if row[:2] == (HOT_USER, HOT_MOVIE)])
     assert Counter(splits.split_at_random(ratings, 0.8, 43).frame.collect()) != Counter(rows)
     set_limits(task_rows=140)
     reshuffled = splits.split_at_random(ratings.repartition(5), 0.8, 42).frame
@@ -68,6 +68,26 @@ def test_split_sizes_are_reported(spark, odd, config, out, job):
     assert read_json(out / job.__name__ / "report.json") == sides
 
 
+def test_split_report_describes_all_three_splits(spark, odd, config, out):
+    preparation.preprocess_ratings(spark, odd, config)
+    expected = f"""
+    WITH {ACTIVE}, sided AS (
+        SELECT 'random' AS method, * FROM '{out}/preprocess_ratings/split.parquet/*.parquet'
+        UNION ALL SELECT 'time', * FROM ({sql_of("time_split").replace("ratings", "active")})
+        UNION ALL SELECT 'hash', * FROM ({sql_of("hash_split").replace("ratings", "active")})
+    )
+    SELECT method, side, count(*) AS n_rows, count(DISTINCT user_id) AS n_users,
+        count(DISTINCT movie_id) AS n_movies, avg(rating) AS avg_rating,
+        min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at,
+        count(*) FILTER (NOT known) AS n_cold
+    FROM (
+        SELECT *, bool_or(side = 'train') OVER (PARTITION BY method, user_id)
+            AND bool_or(side = 'train') OVER (PARTITION BY method, movie_id) AS known
+        FROM sided
+    ) GROUP BY method, side"""
+    assert_same(preparation.split_report(spark, odd), run_sql(odd, expected))
+
+
 def test_cold_start_filter_reports_users_and_is_idempotent(spark, odd, config, out):
     kept = preparation.cold_start_filter(spark, odd, config)
     assert_same(cleaning.keep_active_users(kept, 20).frame, kept)

@@ -133,7 +133,7 @@ def test_one_batch_is_one_exact_iteration_over_what_it_touches(spark, small, con
     assert_changed_vectors_are(vectors, "movie", brute_force.refit(ratings, "movie", model["user"]))
     assert set(model["user"]) > set(saved["user"]) and set(model["movie"]) > set(saved["movie"])
 
-    known = [r for r in ratings if r["user_id"] in saved["user"] and r["movie_id"] in saved["movie"]]
+    known = [row for row in ratings if all(row[f"{side}_id"] in saved[side] for side in saved)]
     before, after = (brute_force.objective_and_rmse(known, **m)[1] for m in (saved, model))
     assert after < before
     folder = out / "stream_model_refresh"

@@ -60,7 +60,9 @@ def test_extreme_ids_and_copies_are_fitted_repeatably(spark, odd, config):
 def test_an_id_too_heavy_for_one_task_is_not_given_to_mllib(spark, odd, set_limits, monkeypatch):
     set_limits(task_rows=200)
     monkeypatch.delattr(als, "ALS")
-    assert_fits(training.als_factors(spark, odd).collect(), sql_rows(odd, ACTIVE_RATINGS))
+    result = training.als_factors(spark, odd)
+    assert result.columns == ["side", "id", "n_ratings", "features"]
+    assert_fits(result.collect(), sql_rows(odd, ACTIVE_RATINGS))
 
 
 @pytest.mark.parametrize("task_rows", [10**6, 20], ids=["mllib", "moments"])
@@ -209,11 +211,11 @@ def test_a_model_saved_by_mllib_predicts_and_recommends_as_there(spark, tmp_path
     original.save(str(tmp_path / "model"))
     model = FactorModel.load(spark, str(tmp_path / "model"))
 
-    ours, theirs = (sorted(f.collect()) for f in (model.predict(ratings), original.transform(ratings)))
-    np.testing.assert_allclose(ours, theirs, atol=1e-5)
-    lists = model.recommend(4), original.recommendForAllUsers(4)
-    ours, theirs = (sorted(f.select("user_id", "recommendations.movie_id").collect()) for f in lists)
-    assert ours == theirs
+    ours, theirs = model.predict(ratings), original.transform(ratings)
+    np.testing.assert_allclose(sorted(ours.collect()), sorted(theirs.collect()), atol=1e-5)
+    ours, theirs = model.recommend(4), original.recommendForAllUsers(4)
+    ids = ["user_id", "recommendations.movie_id"]
+    assert sorted(ours.select(ids).collect()) == sorted(theirs.select(ids).collect())
 
 
 @pytest.mark.parametrize(
