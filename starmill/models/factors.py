@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starmill.concurrency import concurrently
 from starmill.functions.numbers import dot
 from starmill.functions.ratings import PAIR
+from starmill.kernels.search import Wanted
 from starmill.kernels.sparse import TIE_DECIMALS
 from starmill.operators.joins import Lookup
 from starmill.operators.search import as_places, top_products
