@@ -77,8 +77,10 @@ def assert_nearly_nearest(result, base):
     assert hits >= 0.9 * places
 
 
-def test_approximate_neighbors_find_most_true_ones(spark, medium):
-    assert_nearly_nearest(neighbors.approx_movie_neighbors(spark, medium), medium)
+@pytest.mark.parametrize("tables", ["small", "medium", "odd"])
+def test_approximate_neighbors_find_most_true_ones(spark, request, tables):
+    base = request.getfixturevalue(tables)
+    assert_nearly_nearest(neighbors.approx_movie_neighbors(spark, base), base)
 
 
 def test_approximate_neighbors_beyond_the_size_limits(spark, odd, tight_limits):
@@ -86,6 +88,11 @@ def test_approximate_neighbors_beyond_the_size_limits(spark, odd, tight_limits):
     assert_nearly_nearest(neighbors.approx_movie_neighbors(spark, odd, few_leads), odd)
 
 
+def test_approximate_neighbors_with_users_in_many_shards(spark, medium, set_limits):
+    set_limits(task_rows=1000)
+    assert_nearly_nearest(neighbors.approx_movie_neighbors(spark, medium), medium)
+
+
 @pytest.mark.parametrize("tables", ["medium", "odd"])
 def test_approximate_lists_are_nearly_the_best(spark, request, tables):
     base = request.getfixturevalue(tables)

@@ -39,3 +39,9 @@ def test_job_matches_its_sql(spark, request, job, tables):
 @pytest.mark.parametrize("job", SIZE_DEPENDENT_JOBS)
 def test_result_is_the_same_beyond_the_size_limits(spark, odd, tight_limits, job):
     assert_same(JOBS[job](spark, odd), run_sql(odd, sql_of(job)))
+
+
+@pytest.mark.parametrize("job", ["knn_predictions", "movie_neighbors"])
+def test_shards_that_lack_most_movies_give_the_same_neighbors(spark, small, set_limits, job):
+    set_limits(task_rows=200)
+    assert_same(JOBS[job](spark, small), run_sql(small, sql_of(job)))
