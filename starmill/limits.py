@@ -52,7 +52,9 @@ def shard_count(
 ) -> int:
     """Shards for ``total`` rows: one per core while they stay worthwhile, and none too large.
 
-    With ``alongside``, that many jobs share the cores.
+    More shards than cores come in full waves. With ``alongside``, that many jobs share the cores.
     """
-    cores = parts(spark.sparkContext.defaultParallelism, alongside)
-    return max(min(cores, parts(total, smallest)), parts(total, largest))
+    cores, needed = parts(spark.sparkContext.defaultParallelism, alongside), parts(total, largest)
+    if needed > cores:
+        return cores * parts(needed, cores)
+    return max(needed, min(cores, parts(total, smallest)))

@@ -13,9 +13,10 @@ from pyspark.sql.types import StructType
 from starmill.figures import small_frame
 from starmill.operators.joins import Lookup
 from starmill.sources import files
-from starmill.workspace import Stored, write_table
 
 _MARKER = "_COMMITTED"
+# What a folder holds: one version's rows, all rows since the last snapshot, or the whole table.
+_CHANGES, _MERGED, _SNAPSHOT = "changes", "merged", "snapshot"
 
 
 class KeyedTable:
@@ -23,9 +24,8 @@ class KeyedTable:
 
     A version is a folder that counts once its marker file exists. A write that stops half way is
     therefore never seen, and a version that is offered again is left as it is, which makes
-    replayed stream batches harmless. Every ``snapshot_every`` versions the whole table is written,
-    so that readers combine few folders. Older folders stay, and can be read with ``before``.
-    There must be one writer at a time.
+    replayed stream batches harmless. Readers combine at most ``max_folders``. Older folders stay,
+    and can be read with ``before``. There must be one writer at a time.
     """
 
     def __init__(
@@ -34,38 +34,47 @@ class KeyedTable:
         path: str,
         keys: Sequence[str],
         schema: StructType | str,
-        snapshot_every: int = 16,
+        max_folders: int = 16,
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.snapshot_every = snapshot_every
+        self.max_folders = max_folders
 
     def next_version(self) -> int:
         return max((version for version, _, _ in self._commits()), default=-1) + 1
 
     def read(self, before: int | None = None, matching: Lookup | None = None) -> DataFrame:
-        """The rows as they stand, or stood ``before`` a version; all, or those of some keys."""
-        layers = [self.spark.read.schema(self.schema).parquet(f) for f in self._live(before)]
-        if not layers:
+        """The rows as they stand, or stood ``before`` a version; all, or those of some keys.
+
+        Other keys' rows are dropped as they are read, so a small batch shuffles little.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return matching.join(rows, "semi") if matching else rows
+
+        if not (folders := self._live(before)):
             return small_frame(self.spark, self.schema)
-        rows, *changes = layers
-        if changes:
-            newer = self._newest(changes)
+        rows = wanted(self._rows(folders[0]))
+        if folders[1:]:
+            newer = wanted(self._newest(folders[1:]))
             rows = rows.join(newer.select(self.keys), self.keys, "anti").unionByName(newer)
-        rows = rows.select(self.schema.names)
-        return matching.join(rows, "semi") if matching else rows
+        return rows.select(self.schema.names)
 
-    def upsert(self, version: int, rows: DataFrame, **measures: Column) -> Stored | None:
+    def upsert(self, version: int, rows: DataFrame) -> None:
         """Commit rows with distinct keys as a version; nothing is done if it is already there."""
         if version < self.next_version():
-            return None
-        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-        written = self._commit(version, "changes", typed, **measures)
-        if len(self._live()) > self.snapshot_every:
-            self._commit(version, "snapshot", self.read())
-        return written
+            return
+        self._commit(version, _CHANGES, rows)
+        base, *changes = self._live()
+        if len(changes) < self.max_folders:
+            return
+        # The whole table is written again only when the changes have grown to its own size.
+        if self._rows(*changes).count() < self._rows(base).count():
+            self._commit(version, _MERGED, self._newest(changes))
+        else:
+            self._commit(version, _SNAPSHOT, self.read())
 
     def accumulate(self, version: int, increments: DataFrame, *combine: Column) -> None:
         """Commit the aggregates ``combine`` over each key's increments and its stored row."""
@@ -75,11 +84,11 @@ class KeyedTable:
             increments = stored.unionByName(staged.frame)
         self.upsert(version, increments.groupBy(self.keys).agg(*combine))
 
-    def _commit(self, version: int, kind: str, rows: DataFrame, **measures: Column) -> Stored:
+    def _commit(self, version: int, kind: str, rows: DataFrame) -> None:
         folder = files.join_path(self.path, f"{version:012d}.{kind}")
-        written = write_table(rows, folder, **measures)
-        files.write_json(self.spark, files.join_path(folder, _MARKER), {"rows": written.n_rows})
-        return written
+        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+        typed.write.mode("overwrite").parquet(folder)
+        files.write_json(self.spark, files.join_path(folder, _MARKER), {"version": version})
 
     def _commits(self) -> list[tuple[int, str, str]]:
         markers = files.matching(self.spark, files.join_path(self.path, "*", _MARKER))
@@ -88,16 +97,20 @@ class KeyedTable:
         return [(int(n), kind, folder) for (n, kind), folder in zip(names, folders, strict=True)]
 
     def _live(self, before: int | None = None) -> list[str]:
-        """The folders of the last snapshot and of the changes after it."""
+        """The folders that make up the table, oldest first."""
         live: list[str] = []
         for version, kind, folder in self._commits():
             if before is None or version < before:
-                live = [folder] if kind == "snapshot" else [*live, folder]
+                kept = {_CHANGES: live, _MERGED: live[:1], _SNAPSHOT: []}[kind]
+                live = [*kept, folder]
         return live
 
-    def _newest(self, changes: list[DataFrame]) -> DataFrame:
-        if len(changes) == 1:
-            return changes[0]
-        layers = (change.withColumn("_layer", F.lit(n)) for n, change in enumerate(changes))
+    def _rows(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _newest(self, folders: list[str]) -> DataFrame:
+        if len(folders) == 1:
+            return self._rows(*folders)
+        layers = (self._rows(f).withColumn("_layer", F.lit(n)) for n, f in enumerate(folders))
         newest = F.max_by(F.struct(*self.schema.names), "_layer").alias("row")
         return reduce(DataFrame.union, layers).groupBy(self.keys).agg(newest).select("row.*")

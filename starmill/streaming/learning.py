@@ -22,10 +22,11 @@ from starmill.operators.cleaning import current_ratings
 from starmill.operators.joins import Lookup
 from starmill.operators.merging import rating_changes
 from starmill.operators.metrics import rating_errors
-from starmill.operators.sides import both_sides
+from starmill.operators.sides import both_sides, id_counts
 from starmill.sources import files, schemas
 from starmill.sources.keyed_table import KeyedTable
 from starmill.streaming.runner import StreamJob
+from starmill.workspace import stage
 
 
 def _vector_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -49,7 +50,7 @@ class _Learner:
         rank = self.saved.rank or config.als.rank
         self.problem = alternating.problem_of(config.als)._replace(rank=rank)
         self.ratings = job.table("current_ratings", PAIR, schemas.RATINGS.schema)
-        self.moments = job.table("moments", ["movie_id"], "movie_id long, moments array<double>")
+        self.moments = job.table("movie_moments", ["id"], alternating.MOMENTS)
         self.vectors = _vector_table(job.spark, job.outputs.folder)
 
     def start(self) -> None:
@@ -64,30 +65,27 @@ class _Learner:
             self.moments.upsert(0, self._fit_movies(shares))
 
     def learn(self, batch: Lookup, version: int) -> None:
-        stored = self.ratings.read(version, batch.distinct(*PAIR))
-        model, changes = concurrently(
-            self.spark,
-            lambda: FactorModel.of(self.vectors.read(version)),
-            lambda: Lookup.staged(rating_changes(stored, current_ratings(batch.frame)), *PAIR),
-        )
+        histories = stage(self.ratings.read(version, batch.distinct("user_id"))).frame
+        changes = Lookup.staged(rating_changes(histories, current_ratings(batch.frame)), *PAIR)
         if not changes.n_rows:
             return
-        earlier = self.ratings.read(version, changes.distinct("user_id"))
-        kept = changes.select().join(earlier, "anti")
-        later, old_users, errors = concurrently(
-            self.spark,
-            lambda: Lookup.staged(kept.union(changes.frame.select(RATING_COLUMNS))),
-            lambda: model.for_users(changes.frame).users.select("features"),
-            lambda: figures_of(rating_errors(model.predict(changes.frame))),
+        earlier = changes.distinct("user_id").join(histories, "semi")
+        later = changes.select().join(earlier, "anti").union(changes.frame.select(RATING_COLUMNS))
+        touched = Lookup.staged(id_counts(later).select("side", "id"), "side", "id")
+        model = FactorModel.staged(self.vectors.read(version, touched).drop("version"))
+
+        users = self._fit_users(later, model)
+        moments = (
+            self.moments.read(version, touched.where(F.col("side") == "movie").distinct("id"))
+            .union(self._shares(earlier, model.users, sign=-1))
+            .union(self._shares(later, users))
         )
-        users = self._fit_users(later.frame, model.movies, old_users)
-        moments = self.moments.read(version, later.distinct("movie_id")).toDF("id", "moments")
-        shares = self._shares(earlier, old_users, -1).union(self._shares(later.frame, users))
-        movies = Lookup.staged(self._fit_movies(moments.union(shares)), "movie_id")
+        movies = stage(self._fit_movies(moments))
 
-        fresh = both_sides(users.frame, movies.select(stored_features()).frame)
-        concurrently(
+        fresh = both_sides(users.frame, movies.frame.select("id", stored_features()))
+        errors, *_ = concurrently(
             self.spark,
+            lambda: figures_of(rating_errors(model.predict(changes.frame))),
             lambda: self.ratings.upsert(version, changes.frame),
             lambda: self.moments.upsert(version, movies.frame),
             lambda: self.vectors.upsert(version, fresh.withColumn("version", F.lit(version))),
@@ -96,11 +94,11 @@ class _Learner:
         report = {"version": version, "changed": sizes, "errors_before_learning": errors}
         self.job.outputs.report(report, f"versions/{version:012d}")
 
-    def _fit_users(self, ratings: DataFrame, movies: Lookup, old_users: Lookup) -> Lookup:
+    def _fit_users(self, ratings: DataFrame, model: FactorModel) -> Lookup:
         """A user none of whose movies has a vector yet keeps the old vector, if there is one."""
-        fitted = alternating.fit_side(single_pairs(ratings), "user", movies, self.problem)
+        fitted = alternating.fit_side(single_pairs(ratings), "user", model.movies, self.problem)
         new_users = fitted.select("user_id", stored_features().alias("fitted"))
-        either = new_users.join(old_users.frame, "user_id", "full")
+        either = new_users.join(model.users.frame, "user_id", "full")
         features = F.coalesce("fitted", "features").alias("features")
         return Lookup.staged(either.select("user_id", features), "user_id")
 
@@ -109,7 +107,8 @@ class _Learner:
         return alternating.partial_moments(pairs, "movie", users, self.problem)
 
     def _fit_movies(self, moments: DataFrame) -> DataFrame:
-        return alternating.solve(moments, "movie", self.problem, keep_moments=True)
+        fitted = alternating.solve(moments, "movie", self.problem, keep_moments=True)
+        return fitted.withColumnRenamed("movie_id", "id")
 
 
 def stream_model_refresh(spark: SparkSession, base: str, config: Config = DEFAULTS) -> DataFrame:

@@ -62,7 +62,8 @@ def stream_recommendation_refresh(
             lambda: rated.upsert(version, batch.frame.distinct()),
             lambda: model.for_users(batch.frame),
         )
-        fresh = touched.recommend(config.evaluation.top_k, seen=history.union(rated.read()))
+        seen = history.union(rated.read(matching=touched.users.select()))
+        fresh = touched.recommend(config.evaluation.top_k, seen)
         flat = fresh.select("user_id", "recommendations.movie_id", "recommendations.score")
         lists.upsert(version, flat.toDF(*lists.schema.names))
 
