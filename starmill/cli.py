@@ -13,7 +13,7 @@ from starmill.config import DEFAULTS, Config, load_config
 from starmill.jobs import JOBS, summary
 from starmill.session import build_session
 from starmill.sources.files import join_path
-from starmill.sources.outputs import Outputs
+from starmill.workspace import write_table
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +58,7 @@ def _run(name: str, config: Config, show: int) -> None:
     spark = build_session(config.spark)
     try:
         result = JOBS[name](spark, config.paths.base, config)
-        stored = Outputs(spark, config, name).table("result", result)
+        stored = write_table(result, join_path(config.paths.output_dir, name, "result.parquet"))
         log.info("%s returned %d rows", name, stored.n_rows)
         if show:
             stored.frame.show(show, truncate=60)

@@ -127,9 +127,13 @@ class Baselines:
     n_factors: int = 50
     n_epochs: int = 20
     factor_reg: float = 0.1
+    factor_damping: float = 2.0
     neighbors: int = 20
     default_rating: float = 3.5
 
+    def __post_init__(self) -> None:
+        _require(self.neighbors >= 1, "neighbors must be at least 1")
+
 
 @dataclass(frozen=True)
 class Decay:

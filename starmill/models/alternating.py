@@ -20,7 +20,7 @@ from starmill.functions.ratings import PAIR
 from starmill.kernels import least_squares
 from starmill.kernels.least_squares import VALUES, Problem
 from starmill.limits import Limits, shuffle_width
-from starmill.operators.joins import Lookup, clustered
+from starmill.operators.joins import Lookup, cluster_keys
 from starmill.operators.shards import Kernel, map_batches
 from starmill.operators.sides import both_sides
 from starmill.workspace import staged_on_demand
@@ -58,8 +58,8 @@ def single_pairs(ratings: DataFrame, sign: int = 1) -> DataFrame:
 def partial_moments(pairs: DataFrame, side: str, partners: Lookup, problem: Problem) -> DataFrame:
     """``id`` and ``moments`` of one side, over the pairs whose partner has a vector."""
     joined = partners.select("features").join(pairs).withColumnRenamed(f"{side}_id", "id")
-    rows = clustered(joined, "id", *partners.keys, partners.n_rows)
-    ordered = rows.select("id", "features", *VALUES).sortWithinPartitions("id")
+    keys = cluster_keys(pairs.sparkSession, "id", *partners.keys, partners.n_rows)
+    ordered = joined.repartition(*keys).select("id", "features", *VALUES).sortWithinPartitions("id")
     return map_batches(ordered, least_squares.partial_moments, MOMENTS, problem=problem)
 
 

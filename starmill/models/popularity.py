@@ -31,6 +31,7 @@ def _first_unseen(seen: DataFrame, k: int, n_positions: int) -> DataFrame:
 
     Seen positions are set as bits in words of 64, so no user's history is ever collected. A user
     with n rows is sure to miss k of the first n + k positions, and only those words are searched.
+    Where fewer than k are unseen, the list ends in positions that lie beyond the chart.
     """
     position, word = F.col("position"), F.col("word")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (position % _WORD_BITS).cast("int"))

@@ -22,6 +22,11 @@ class ActiveRatings(NamedTuple):
     n_rows: int
     users_before: int
     users_after: int
+    is_shuffled: bool
+
+    def for_reuse(self) -> DataFrame:
+        """The rows in a form that is cheap to read many times."""
+        return stage(self.frame).frame if self.is_shuffled else self.frame
 
     @property
     def user_counts(self) -> dict[str, int]:
@@ -45,7 +50,7 @@ def current_ratings(ratings: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def keep_active_users(ratings: DataFrame, min_ratings: int) -> ActiveRatings:
-    """Every row of the users with at least ``min_ratings`` ratings; cheap to read many times."""
+    """Every row of the users with at least ``min_ratings`` ratings."""
     counts = (
         ratings.where(F.isnotnull("user_id"))
         .groupBy("user_id")
@@ -61,9 +66,7 @@ def keep_active_users(ratings: DataFrame, min_ratings: int) -> ActiveRatings:
     ids = users.where(active).select("user_id")
     chosen = Lookup(ids, ("user_id",), kept["users"], kept["bytes"])
     rows = chosen.join(ratings, "semi")
-    if not chosen.is_small:
-        rows = stage(rows).frame
-    return ActiveRatings(rows, kept["rows"], n_users, kept["users"])
+    return ActiveRatings(rows, kept["rows"], n_users, kept["users"], not chosen.is_small)
 
 
 def dense_core(ratings: DataFrame, min_user_movies: int, min_movie_users: int) -> DataFrame:

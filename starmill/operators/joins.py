@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from starmill.functions.aggregates import total
 from starmill.functions.numbers import hash_bucket
-from starmill.limits import Limits, parts, shuffle_width
+from starmill.limits import Limits, parts
 from starmill.workspace import Stored, measure, stage, write_table
 
 _ROW_OVERHEAD = 24
@@ -101,15 +101,13 @@ class Lookup:
         return joined.select(*rows.columns, *(c for c in joined.columns if c not in rows.columns))
 
 
-def clustered(pairs: DataFrame, owner: str, partner: str, n_partners: int) -> DataFrame:
-    """Bring each owner's rows together, in as many pieces as it takes to keep the pieces small.
+def cluster_keys(spark: SparkSession, owner: str, partner: str, n_partners: int) -> list[Column]:
+    """Keys that bring an owner's distinct pairs together, in as many pieces as keeps these small.
 
-    Pairs must be distinct: an owner then has at most ``n_partners`` rows.
+    An owner has at most ``n_partners`` pairs, so no sample is needed to find the hot ones.
     """
-    spark = pairs.sparkSession
     salts = parts(n_partners, Limits.of(spark).piece_rows)
-    salt = [hash_bucket(partner, salts)] if salts > 1 else []
-    return pairs.repartition(shuffle_width(spark), owner, *salt)
+    return [F.col(owner), hash_bucket(partner, salts)] if salts > 1 else [F.col(owner)]
 
 
 def salted_join(

@@ -31,8 +31,9 @@ def bias_baseline_predictions(
     spark: SparkSession, base: str, config: Config = DEFAULTS
 ) -> DataFrame:
     """Predict every test rating from the train mean and damped movie and user offsets."""
-    split = Inputs(spark, base, config).active_by_time
-    return BiasModel.fit(split.train, config.baselines).predict(split.test)
+    split, settings = Inputs(spark, base, config).active_by_time, config.baselines
+    model = BiasModel.fit(split.train, settings.movie_damping, settings.user_damping)
+    return model.predict(split.test)
 
 
 def biased_factor_predictions(

@@ -33,10 +33,15 @@ class Inputs(Dataset):
         """The valid ratings of the users who pass the cold-start filter."""
         return cleaning.keep_active_users(self.valid, self.config.preprocessing.min_user_ratings)
 
+    @cached_property
+    def active_rows(self) -> DataFrame:
+        """Those ratings, for jobs that read them more than once."""
+        return self.active.for_reuse()
+
     @cached_property
     def active_by_time(self) -> Split:
         """What a new model learns from and is judged on."""
-        return splits.split_by_time(self.active.frame, self.config.preprocessing.cutoff)
+        return splits.split_by_time(self.active_rows, self.config.preprocessing.cutoff)
 
     @cached_property
     def valid_by_time(self) -> Split:

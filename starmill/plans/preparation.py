@@ -54,7 +54,7 @@ def split_report(spark: SparkSession, base: str, config: Config = DEFAULTS) -> D
     ``n_cold`` counts the rows that a collaborative model of that split's train side cannot score.
     """
     data = Inputs(spark, base, config)
-    ratings = data.active.frame
+    ratings = data.active_rows
     drawn = splits.split_at_random(ratings, config.preprocessing.train_split, config.seed)
     reports = concurrently(
         spark,

@@ -24,7 +24,7 @@ from starmill.sources.outputs import Outputs
 
 def als_factors(spark: SparkSession, base: str, config: Config = DEFAULTS) -> DataFrame:
     """Train the factor model on all ratings of active users, save it, and return its vectors."""
-    model = TrainingSet(Inputs(spark, base, config).active.frame).fit(config.als, config.seed)
+    model = TrainingSet(Inputs(spark, base, config).active_rows).fit(config.als, config.seed)
     model.save(Outputs(spark, config, "als_factors").path("model"))
     return model.vectors
 
@@ -43,7 +43,7 @@ def als_predictions(spark: SparkSession, base: str, config: Config = DEFAULTS) -
 
 def time_decayed_factors(spark: SparkSession, base: str, config: Config = DEFAULTS) -> DataFrame:
     """Train and save a factor model in whose loss old ratings fade, and return its vectors."""
-    ratings = Inputs(spark, base, config).active.frame
+    ratings = Inputs(spark, base, config).active_rows
     training = AlternatingFit(ratings, decay_weight(config.decay))
     model = FactorModel.staged(training.fit(config.als, config.seed))
     model.save(Outputs(spark, config, "time_decayed_factors").path("model"))
@@ -57,7 +57,7 @@ def als_warm_start(spark: SparkSession, base: str, config: Config = DEFAULTS) ->
     and settings takes over the iterations that have a report, and so resumes after a stop.
     """
     data, outputs = Inputs(spark, base, config), Outputs(spark, config, "als_warm_start")
-    ratings, saved = data.active.frame, saved_vectors(spark, data.model_folder(), "movie")
+    ratings, saved = data.active_rows, saved_vectors(spark, data.model_folder(), "movie")
     training, problem = AlternatingFit(ratings), alternating.problem_of(config.als)
     movies, *checksums = concurrently(
         spark,

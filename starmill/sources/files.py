@@ -13,7 +13,10 @@ def join_path(base: str, *names: str) -> str:
     """Resolve names against a folder or URI; a name that is itself a full location wins."""
     path = str(base)
     for name in filter(None, names):
-        path = name if "://" in name or name.startswith("file:") else posixpath.join(path, name)
+        if "://" in name or name.startswith("file:"):
+            path = name
+        else:
+            path = posixpath.join(path, name.lstrip("/") if "://" in path else name)
     return path
 
 

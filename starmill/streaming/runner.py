@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,6 +13,7 @@ from starmill.config import Config
 from starmill.operators.cleaning import valid_ratings
 from starmill.operators.joins import Lookup
 from starmill.plans.inputs import Inputs
+from starmill.sources.files import join_path
 from starmill.sources.keyed_table import KeyedTable
 from starmill.sources.outputs import Outputs
 from starmill.workspace import scratch_scope
@@ -58,11 +60,14 @@ class StreamJob:
         """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope(self.spark):
+            with scratch_scope(self.spark) as folder:
                 # Reading the batch in full, and only once, is what commits the stream's own state.
-                rows = Lookup.staged(batch)
-                if rows.n_rows:
-                    on_batch(rows, batch_id + 1)
+                path = join_path(folder, "batch")
+                written = Lookup.written(batch, path)
+                if written.n_rows:
+                    # The stream's copy of the session has adaptive execution turned off.
+                    rows = self.spark.read.schema(batch.schema).parquet(path)
+                    on_batch(replace(written, frame=rows), batch_id + 1)
 
         interval = self.settings.trigger_interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}

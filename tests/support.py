@@ -111,3 +111,8 @@ def assert_same(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
 
 def read_json(path: Path) -> dict:
     return json.loads(path.read_text(encoding="utf-8"))
+
+
+def json_lines(folder: Path) -> list[dict]:
+    texts = (part.read_text(encoding="utf-8") for part in folder.glob("*.json"))
+    return [json.loads(line) for text in texts for line in text.splitlines()]

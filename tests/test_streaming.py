@@ -1,6 +1,8 @@
 """Streaming jobs are fed in several batches, stopped in the middle of one, and started again."""
 
 import datetime as dt
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -37,8 +39,9 @@ class Deliveries:
 
     def deliver(self, *numbers: int) -> None:
         for number in numbers:
-            part = as_table(self.table, self.rows[number::3])
-            pq.write_table(part, self.folder / f"{number}.parquet")
+            unfinished = self.folder / "_unfinished"
+            pq.write_table(as_table(self.table, self.rows[number::3]), unfinished)
+            unfinished.rename(self.folder / f"{number}.parquet")
 
     def configure(self, config):
         setting = "feed" if self.table == "rating_feed" else self.table
@@ -101,6 +104,21 @@ def test_copies_within_the_redelivery_horizon_count_once(spark, tmp_path, config
     assert current.collect() == [(1, 1, 3.0, 3, 3, 3)]
 
 
+def test_with_a_trigger_interval_a_job_follows_the_feed_until_stopped(spark, odd, config, tmp_path):
+    deliveries = Deliveries(tmp_path / "arriving", "rating_feed")
+    config = deliveries.configure(config).override(streaming={"trigger_interval": "1 second"})
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(arrivals.stream_latest_ratings, spark, odd, config)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        deliveries.deliver(0, 1, 2)
+        while query.isActive and sum(p.numInputRows > 0 for p in query.recentProgress) < 3:
+            time.sleep(0.1)
+        query.stop()
+    assert_same(running.result(), run_sql(odd, sql_of("stream_latest_ratings")))
+
+
 def test_a_stream_leaves_the_session_as_it_was(spark, odd):
     before = spark.conf.getAll
     arrivals.stream_latest_ratings(spark, odd)
