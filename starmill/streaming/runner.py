@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
@@ -25,6 +26,8 @@ _STATE_OPTIONS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Starting a query touches settings that all threads of a session share.
+_STARTING = threading.Lock()
 
 
 class StreamJob:
@@ -71,8 +74,8 @@ class StreamJob:
 
         interval = self.settings.trigger_interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-        with _unless_set(self.spark, _STATE_OPTIONS):
+        with _STARTING, _unless_set(self.spark, _STATE_OPTIONS):
+            writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
             query = writer.start(checkpointLocation=self.outputs.path("checkpoint"))
         try:
             query.awaitTermination()

@@ -1,15 +1,15 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from starmill.config import DEFAULTS, Config, Spark
-from starmill.limits import PREFIX
 from starmill.session import build_session
 from tests import odd_tables
-from tests.support import write_tables
+from tests.support import limits, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -62,19 +62,6 @@ def config(out) -> Config:
 
 @pytest.fixture
 def set_limits(spark):
-    """Lowers size limits, so that a few rows take the ways meant for very large tables."""
-    changed = set()
-
-    def change(**limits: int) -> None:
-        for name, value in limits.items():
-            changed.add(name)
-            spark.conf.set(PREFIX + name, value)
-
-    yield change
-    for name in changed:
-        spark.conf.unset(PREFIX + name)
-
-
-@pytest.fixture
-def tight_limits(set_limits) -> None:
-    set_limits(broadcast_bytes=0, task_rows=100, tile_movies=30, search_vectors=25)
+    """Lowers size limits until the test ends."""
+    with ExitStack() as stack:
+        yield lambda **lowered: stack.enter_context(limits(spark, **lowered))

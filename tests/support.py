@@ -6,14 +6,17 @@ import importlib
 import importlib.util
 import json
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starmill.jobs import JOBS
+from starmill.limits import PREFIX
 
 _PAIR = [("user_id", pa.int64()), ("movie_id", pa.int64())]
 _RATING = [*_PAIR, ("rating", pa.float32()), ("rated_at", pa.int64())]
@@ -32,6 +35,20 @@ SCHEMAS = {
     "movie_factors": [_PAIR[1], _FEATURES],
 }
 
+TIGHT_LIMITS = {"broadcast_bytes": 0, "task_rows": 100, "tile_movies": 30, "search_vectors": 25}
+
+
+@contextmanager
+def limits(spark: SparkSession, **lowered: int) -> Iterator[None]:
+    """Lowers size limits, so that a few rows take the ways meant for very large tables."""
+    for name, value in lowered.items():
+        spark.conf.set(PREFIX + name, value)
+    try:
+        yield
+    finally:
+        for name in lowered:
+            spark.conf.unset(PREFIX + name)
+
 
 def as_table(name: str, rows: list[tuple]) -> pa.Table:
     schema = pa.schema(SCHEMAS[name])

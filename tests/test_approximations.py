@@ -11,7 +11,7 @@ from starmill.operators.profiling import audience_estimates
 from starmill.plans import neighbors, profiling, serving
 from starmill.plans.inputs_sql import VALID
 from tests.brute_force import vectors_of
-from tests.support import sql_of, sql_rows
+from tests.support import TIGHT_LIMITS, sql_of, sql_rows
 
 
 def lists_by(owner, result):
@@ -83,7 +83,8 @@ def test_approximate_neighbors_find_most_true_ones(spark, request, tables):
     assert_nearly_nearest(neighbors.approx_movie_neighbors(spark, base), base)
 
 
-def test_approximate_neighbors_beyond_the_size_limits(spark, odd, tight_limits):
+def test_approximate_neighbors_beyond_the_size_limits(spark, odd, set_limits):
+    set_limits(**TIGHT_LIMITS)
     few_leads = DEFAULTS.override(serving={"leading_ratings": 8})
     assert_nearly_nearest(neighbors.approx_movie_neighbors(spark, odd, few_leads), odd)
 

@@ -1,9 +1,11 @@
 """Every job whose result SQL can state is compared with that SQL, row by row."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starmill.jobs import JOBS
-from tests.support import assert_same, run_sql, sql_of
+from tests.support import TIGHT_LIMITS, assert_same, limits, run_sql, sql_of
 
 EXACT_JOBS = [name for name in JOBS if sql_of(name)]
 
@@ -29,19 +31,35 @@ SIZE_DEPENDENT_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["small", "odd", "empty"])
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_job_matches_its_sql(spark, request, job, tables):
-    base = request.getfixturevalue(tables)
+def compare(spark, job, base):
     assert_same(JOBS[job](spark, base), run_sql(base, sql_of(job)))
 
 
+@pytest.fixture(scope="module", params=EXACT_JOBS)
+def comparisons(request, spark, small, odd, empty):
+    """One job's comparisons by table set. Small jobs mostly wait, so they run side by side."""
+    bases = {"small": small, "odd": odd, "empty": empty}
+    with ThreadPoolExecutor() as pool:
+        return {name: pool.submit(compare, spark, request.param, bases[name]) for name in bases}
+
+
+@pytest.fixture(scope="module")
+def comparisons_beyond_limits(spark, odd):
+    with limits(spark, **TIGHT_LIMITS), ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(compare, spark, job, odd) for job in SIZE_DEPENDENT_JOBS}
+
+
+@pytest.mark.parametrize("tables", ["small", "odd", "empty"])
+def test_job_matches_its_sql(comparisons, tables):
+    comparisons[tables].result()
+
+
 @pytest.mark.parametrize("job", SIZE_DEPENDENT_JOBS)
-def test_result_is_the_same_beyond_the_size_limits(spark, odd, tight_limits, job):
-    assert_same(JOBS[job](spark, odd), run_sql(odd, sql_of(job)))
+def test_result_is_the_same_beyond_the_size_limits(comparisons_beyond_limits, job):
+    comparisons_beyond_limits[job].result()
 
 
 @pytest.mark.parametrize("job", ["knn_predictions", "movie_neighbors"])
 def test_shards_that_lack_most_movies_give_the_same_neighbors(spark, small, set_limits, job):
     set_limits(task_rows=200)
-    assert_same(JOBS[job](spark, small), run_sql(small, sql_of(job)))
+    compare(spark, job, small)
