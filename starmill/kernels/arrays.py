@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -66,3 +66,22 @@ def locate(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.nd
         return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
     positions = np.minimum(np.searchsorted(ascending, wanted), len(ascending) - 1)
     return positions, ascending[positions] == wanted
+
+
+def numbered(rows: Rows, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """A column's distinct values in ascending order, and each row's position among them."""
+    distinct = pc.unique(rows.column(name)).sort()
+    return distinct.to_numpy(), pc.index_in(rows.column(name), distinct).to_numpy().astype(np.int64)
+
+
+def grouped(rows: pa.Table, keys: list[str], lists: list[str]) -> Iterator[dict]:
+    """One row per key, with a list of the values of each column in ``lists``."""
+    groups = rows.group_by(keys, use_threads=False).aggregate([(name, "list") for name in lists])
+    yield {key: groups[key] for key in keys} | {name: groups[f"{name}_list"] for name in lists}
+
+
+def grouped_by_batch(
+    batches: Iterable[pa.RecordBatch], keys: list[str], lists: list[str]
+) -> Iterator[dict]:
+    for batch in batches:
+        yield from grouped(pa.table(batch), keys, lists)

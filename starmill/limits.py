@@ -16,13 +16,15 @@ class Limits:
     broadcast_bytes: the largest measured table that is broadcast.
     task_rows: the rows that one task is given to hold in memory.
     task_bytes: the running sums that one task is given to hold in memory.
-    tile_movies: the movies along one edge of a tile of the similarity matrix.
+    tile_blocks: the blocks that the similarity matrix is cut into before users are sharded instead.
+    tile_movies: the movies in one block when users are sharded.
     search_vectors: the candidate vectors that one task searches.
     """
 
     broadcast_bytes: int = 64 << 20
     task_rows: int = 2_000_000
     task_bytes: int = 256 << 20
+    tile_blocks: int = 32
     tile_movies: int = 4096
     search_vectors: int = 131_072
 

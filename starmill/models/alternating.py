@@ -14,14 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.config import Als
-from starmill.functions.aggregates import named
+from starmill.functions.aggregates import named, total
 from starmill.functions.numbers import uniform
 from starmill.functions.ratings import PAIR
 from starmill.kernels import least_squares
 from starmill.kernels.least_squares import VALUES, Problem
-from starmill.limits import Limits, shuffle_width
+from starmill.limits import Limits, shard_count, shuffle_width
 from starmill.operators.joins import Lookup, cluster_keys
-from starmill.operators.shards import Kernel, map_batches
+from starmill.operators.shards import Kernel, map_batches, whole_groups
 from starmill.operators.sides import both_sides
 from starmill.workspace import staged_on_demand
 
@@ -90,13 +90,6 @@ def progress_measures() -> dict[str, Column]:
     }
 
 
-def _histories(pairs: DataFrame) -> DataFrame:
-    """One row per user, with a list for each column of that user's pairs."""
-    fields = ["movie_id", *VALUES]
-    users = pairs.groupBy("user_id").agg(F.collect_list(F.struct(*fields)).alias("history"))
-    return users.select("user_id", *(f"history.{field}" for field in fields))
-
-
 class AlternatingFit:
     """Iterations that fit all users to the movie vectors, then all movies to the new user vectors.
 
@@ -107,21 +100,24 @@ class AlternatingFit:
 
     def __init__(self, ratings: DataFrame, weight: Column | None = None) -> None:
         self._spark = ratings.sparkSession
-        self._movie_ids = ratings.select("movie_id").distinct()
+        counts = ratings.groupBy("movie_id").agg(F.count("*").alias("n_ratings"))
+        self._movies = Lookup.staged(counts, "movie_id", n_ratings=total("n_ratings"))
+        limits, n_ratings = Limits.of(self._spark), self._movies.measures["n_ratings"]
+        shards = shard_count(self._spark, n_ratings, limits.piece_rows // 4, limits.task_rows)
         pairs = weighted_pairs(ratings, weight)
         self._pairs = staged_on_demand(pairs)
-        self._histories = staged_on_demand(_histories(pairs))
+        self._histories = staged_on_demand(whole_groups(pairs, "user_id", shards))
 
     def random_start(self, rank: int, seed: int) -> Lookup:
         """Positive movie vectors that depend on nothing but the seed and the ids."""
         draws = F.transform(
             F.sequence(F.lit(1), F.lit(rank)), lambda i: uniform(seed, "movie_id", i) / rank**0.5
         )
-        return Lookup.staged(self._movie_ids.withColumn("features", draws), "movie_id")
+        return Lookup.of(self._movies.frame.withColumn("features", draws), "movie_id")
 
     def warm_start(self, saved: DataFrame, rank: int) -> Lookup:
         """The saved movie vectors, and zeros for movies that have none."""
-        known = self._movie_ids.join(saved.select("movie_id", "features"), "movie_id", "left")
+        known = self._movies.frame.join(saved.select("movie_id", "features"), "movie_id", "left")
         features = F.ifnull("features", F.array_repeat(F.lit(0.0), rank))
         misfits = F.count_if(F.size("features") != rank)
         start = Lookup.staged(known.withColumn("features", features), "movie_id", misfits=misfits)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starmill.functions.numbers import hash_bucket
+from starmill.kernels import arrays
 from starmill.limits import shuffle_width
 
 Kernel = Callable[..., Iterable[dict]]
@@ -83,3 +85,21 @@ def zip_shards(
 
     sides = _by_shard(left, n_shards).cogroup(_by_shard(right, n_shards))
     return sides.applyInArrow(on_shard, schema)
+
+
+def _grouping(frame: DataFrame, keys: list[str]) -> dict[str, Any]:
+    """The arguments with which a grouping kernel makes lists of all columns but the keys."""
+    types = (f"{n} {kind}" if n in keys else f"{n} array<{kind}>" for n, kind in frame.dtypes)
+    lists = [name for name in frame.columns if name not in keys]
+    return {"schema": ", ".join(types), "keys": keys, "lists": lists}
+
+
+def parcels(frame: DataFrame, keys: list[str]) -> DataFrame:
+    """Pack nearby rows with equal keys into lists, which are far cheaper to send to many tasks."""
+    return map_batches(frame, arrays.grouped_by_batch, **_grouping(frame, keys))
+
+
+def whole_groups(frame: DataFrame, key: str, n_shards: int) -> DataFrame:
+    """Pack all rows of each key into lists; several times as fast as ``collect_list``."""
+    placed = frame.withColumn("shard", hash_bucket(key, n_shards))
+    return map_shards(placed, n_shards, arrays.grouped, **_grouping(frame, [key]))

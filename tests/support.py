@@ -35,7 +35,13 @@ SCHEMAS = {
     "movie_factors": [_PAIR[1], _FEATURES],
 }
 
-TIGHT_LIMITS = {"broadcast_bytes": 0, "task_rows": 100, "tile_movies": 30, "search_vectors": 25}
+TIGHT_LIMITS = {
+    "broadcast_bytes": 0,
+    "task_rows": 100,
+    "tile_blocks": 2,
+    "tile_movies": 30,
+    "search_vectors": 25,
+}
 
 
 @contextmanager

@@ -90,7 +90,7 @@ def test_approximate_neighbors_beyond_the_size_limits(spark, odd, set_limits):
 
 
 def test_approximate_neighbors_with_users_in_many_shards(spark, medium, set_limits):
-    set_limits(task_rows=1000)
+    set_limits(task_rows=1000, tile_movies=300)
     assert_nearly_nearest(neighbors.approx_movie_neighbors(spark, medium), medium)
 
 

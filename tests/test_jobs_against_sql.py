@@ -59,7 +59,8 @@ def test_result_is_the_same_beyond_the_size_limits(comparisons_beyond_limits, jo
     comparisons_beyond_limits[job].result()
 
 
+@pytest.mark.parametrize("task_rows", [2500, 200], ids=["whole tiles", "sharded users"])
 @pytest.mark.parametrize("job", ["knn_predictions", "movie_neighbors"])
-def test_shards_that_lack_most_movies_give_the_same_neighbors(spark, small, set_limits, job):
-    set_limits(task_rows=200)
+def test_any_tiling_gives_the_same_neighbors(spark, small, set_limits, job, task_rows):
+    set_limits(task_rows=task_rows, tile_movies=100)
     compare(spark, job, small)

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmill.jobs import JOBS
+from starmill.limits import Limits
 from starmill.operators.joins import Lookup
 from starmill.operators.ranking import with_position
+from starmill.operators.similarity import tile_layout
 from starmill.plans.inputs import Inputs
 
 
@@ -49,6 +51,15 @@ def test_a_table_is_broadcast_only_within_the_measured_limit(spark, set_limits,
     assert "Broadcast" not in plan_of(wide.join(rows))
 
 
+@pytest.mark.parametrize("n_ratings", [0, 10**3, 5 * 10**6, 25 * 10**6, 3 * 10**12])
+@pytest.mark.parametrize("hot_share", [1 / 3, 0.001])
+def test_a_tile_fits_a_task_even_with_a_hot_movie(spark, n_ratings, hot_share):
+    hot = int(hot_share * n_ratings)
+    blocks, user_shards = tile_layout(spark, n_ratings, 60_000, hot)
+    assert (hot + 2 * (n_ratings - hot) / blocks) / user_shards <= Limits().task_rows
+    assert blocks <= Limits().tile_blocks
+
+
 def test_positions_are_given_in_many_tasks(spark, uncoalesced):
     rows = spark.range(3000).selectExpr("id", "if(id < 1000, 'b', 'a') AS label")
     numbered = with_position(rows, [F.desc("id")], "position", within="label")
