@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import suppress
 from dataclasses import dataclass, field, fields, replace
 from pathlib import Path
 from typing import Any
@@ -15,6 +16,20 @@ def _require(condition: bool, message: str) -> None:
         raise ValueError(message)
 
 
+def _like(default: Any, value: Any, setting: str) -> Any:
+    """A given number, switch or list as the type of its default. YAML reads ``1e-2`` as text."""
+    if isinstance(default, tuple):
+        _require(isinstance(value, list | tuple), f"{setting} must be a list")
+        return tuple(_like(default[0], item, setting) for item in value)
+    if isinstance(default, float) and type(value) in (int, str):
+        with suppress(ValueError):
+            return float(value)
+    if isinstance(default, int | float):
+        kind = type(default)
+        _require(type(value) is kind, f"{setting} must be of type {kind.__name__}, not {value!r}")
+    return value
+
+
 def epoch_seconds(moment: str | dt.date) -> int:
     """The epoch second of an ISO date or time; UTC unless it names a zone."""
     parsed = dt.datetime.fromisoformat(str(moment))
@@ -224,10 +239,12 @@ class Config:
         for name, settings in sections.items():
             _require(name in {f.name for f in fields(self)}, f"unknown section '{name}'")
             section = getattr(self, name)
-            given = (settings or {}).items()
-            values = {key: tuple(v) if isinstance(v, list) else v for key, v in given}
-            unknown = sorted(set(values) - {f.name for f in fields(section)})
+            given = settings or {}
+            _require(isinstance(given, dict), f"section '{name}' must be a mapping")
+            defaults = {f.name: f.default for f in fields(section)}
+            unknown = sorted(set(given) - set(defaults))
             _require(not unknown, f"unknown settings in '{name}': {', '.join(unknown)}")
+            values = {key: _like(defaults[key], given[key], f"{name}.{key}") for key in given}
             changed[name] = replace(section, **values)
         return replace(self, **changed)
 

@@ -174,7 +174,7 @@ def fit_users(batches: Batches, movies: pa.Table, problem: Problem) -> Iterator[
 def movie_moments(batches: Batches, movies: pa.Table, problem: Problem) -> Iterator[dict]:
     """Fit the users, and at once sum what their new vectors add to each movie's moments."""
     movie_ids, vectors = column(movies, "movie_id"), matrix(movies, "features", problem.rank)
-    sums = np.zeros((len(movie_ids), problem.n_moments))
+    sums, is_rated = np.zeros((len(movie_ids), problem.n_moments)), np.zeros(len(movie_ids), bool)
     for batch in batches:
         lengths, movie, values = _histories(batch, movie_ids)
         users = np.empty((len(lengths), problem.rank))
@@ -183,5 +183,5 @@ def movie_moments(batches: Batches, movies: pa.Table, problem: Problem) -> Itera
         user = np.repeat(np.arange(len(lengths)), lengths)
         for rated, moments in _moments_by_owner(movie, users, user, values):
             sums[rated] += moments
-    rated = sums.any(axis=1)
-    yield {"id": movie_ids[rated], "moments": row_lists(sums[rated])}
+            is_rated[rated] = True
+    yield {"id": movie_ids[is_rated], "moments": row_lists(sums[is_rated])}

@@ -70,4 +70,5 @@ def decayed_chart(ratings: DataFrame, decay: Decay) -> DataFrame:
     charts = counts.withColumns(merits).unpivot(counts.columns, list(merits), "chart", "merit")
     ranked = with_position(charts, [F.desc("merit"), "movie_id"], "position", within="chart")
     places = {name: F.max(F.when(F.col("chart") == name, F.col("position") + 1)) for name in merits}
-    return ranked.groupBy(counts.columns).agg(*named(**places))
+    figures = {name: F.max(name) for name in ("num_ratings", "decayed_count")}
+    return ranked.groupBy("movie_id").agg(*named(**figures, **places))

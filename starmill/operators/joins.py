@@ -137,8 +137,10 @@ def salted_join(
         hashed = frame.withColumn("_key", F.xxhash64(*keys))
         return hashed.join(F.broadcast(hot.frame), "_key", "left").fillna({"_salts": 1})
 
-    # The partition separates exact copies, and unlike a random draw it is the same on a retry.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_salts")).cast("int")
+    # A retried task must give a row the same salt, which rules out random draws and rounded sums.
+    # The partition separates exact copies.
+    exact = [name for name, kind in rows.dtypes if "double" not in kind]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *exact), F.col("_salts")).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     spread = with_salts(rows).select(*rows.columns, salt.alias("_salt"))
     repeated = with_salts(table).select(*table.columns, every_salt.alias("_salt"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmill.config import DEFAULTS
 from starmill.operators.profiling import audience_estimates
+from starmill.operators.similarity import nearly_nearest_movies
 from starmill.plans import neighbors, profiling, serving
 from starmill.plans.inputs_sql import VALID
 from tests.brute_force import vectors_of
@@ -94,6 +95,12 @@ def test_approximate_neighbors_with_users_in_many_shards(spark, medium, set_limi
     assert_nearly_nearest(neighbors.approx_movie_neighbors(spark, medium), medium)
 
 
+def test_a_user_with_very_many_movies_gives_each_a_full_list(spark):
+    ratings = spark.range(20_000).selectExpr("1L AS user_id", "id AS movie_id", "4F AS rating")
+    lists = nearly_nearest_movies(ratings, k=5, leading=8)
+    assert lists.where("similarity = 1 AND movie_id != neighbor_id").count() == 5 * 20_000
+
+
 @pytest.mark.parametrize("tables", ["medium", "odd"])
 def test_approximate_lists_are_nearly_the_best(spark, request, tables):
     base = request.getfixturevalue(tables)

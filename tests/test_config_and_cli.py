@@ -35,6 +35,11 @@ def test_default_model_settings():
         "als: {rnak: 3}",
         "alss: {rank: 3}",
         "als: {rank: 0}",
+        "als: {rank: ten}",
+        "als: {reg_param: light}",
+        "als: 3",
+        "als_tuning: {rank: 10}",
+        "preprocessing: {use_time_split: 'false'}",
         "als: {cold_start_strategy: keep}",
         "preprocessing: {train_split: 1.5}",
         "preprocessing: {time_split_threshold: soon}",
@@ -47,6 +52,14 @@ def test_a_wrong_configuration_is_refused(tmp_path, text):
         load_config(tmp_path / "wrong.yaml")
 
 
+def test_numbers_and_dates_may_be_written_in_any_yaml_form(tmp_path):
+    (tmp_path / "run.yaml").write_text(
+        "als_tuning: {reg_param: [1e-2, 1]}\npreprocessing: {time_split_threshold: 1970-01-02}\n"
+    )
+    config = load_config(tmp_path / "run.yaml")
+    assert config.als_tuning.reg_param == (0.01, 1.0) and config.preprocessing.cutoff == 86_400
+
+
 def test_a_missing_configuration_ends_the_run(tmp_path):
     with pytest.raises(FileNotFoundError):
         load_config(tmp_path / "absent.yaml")
