@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import posixpath
 from collections.abc import Sequence
 
 import yaml
@@ -50,6 +51,8 @@ def _configured(options: argparse.Namespace) -> Config:
     if not base:
         raise ValueError("give --base, or paths.base in the configuration")
     output = options.output or config.paths.output_dir or join_path(base, "results")
+    if posixpath.normpath(base) == posixpath.normpath(join_path(output, options.job)):
+        raise ValueError(f"{options.job} would replace its own input in {base}")
     return config.override(paths={"base": base, "output_dir": output})
 
 

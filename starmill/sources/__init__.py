@@ -1 +1 @@
-"""Reading and writing: input tables, delivered files, outputs and the shared working folder."""
+"""Reading and writing: input tables, delivered files, outputs and tables that take upserts."""

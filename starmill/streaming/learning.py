@@ -70,7 +70,8 @@ class _Learner:
         if not changes.n_rows:
             return
         earlier = changes.distinct("user_id").join(histories, "semi")
-        later = changes.select().join(earlier, "anti").union(changes.frame.select(RATING_COLUMNS))
+        unchanged = changes.select().join(earlier, "anti")
+        later = stage(unchanged.union(changes.frame.select(RATING_COLUMNS))).frame
         touched = Lookup.staged(id_counts(later).select("side", "id"), "side", "id")
         model = FactorModel.staged(self.vectors.read(version, touched).drop("version"))
 

@@ -79,6 +79,12 @@ def test_a_job_stores_its_result_under_the_base_by_default(spark, tmp_path):
     assert result["user_id"].to_pylist() == [1, 1]
 
 
+def test_a_job_does_not_replace_its_own_input(tmp_path):
+    base = write_tables(tmp_path / "validate_ratings", ratings=[(1, 1, 3.0, 1)])
+    assert cli.main(["validate_ratings", "--base", f"{base}/", "--output", str(tmp_path)]) == 1
+    assert pq.read_table(Path(base, "ratings.parquet")).num_rows == 1
+
+
 def test_help_and_readme_name_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
