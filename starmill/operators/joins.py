@@ -51,6 +51,7 @@ class Lookup:
     n_rows: int
     n_bytes: int
     measures: dict[str, Any] = field(default_factory=dict)
+    hot: Stored | None = None
 
     @classmethod
     def of(cls, frame: DataFrame, *keys: str, **measures: Column) -> Lookup:
@@ -62,6 +63,13 @@ class Lookup:
         """Compute a frame once, measuring it on the way."""
         return cls._measured(stage(frame, _bytes=total(row_bytes(frame)), **measures), keys)
 
+    @classmethod
+    def counted(cls, frame: DataFrame, *keys: str, size: str, **measures: Column) -> Lookup:
+        """Stage a table whose column ``size`` bounds the rows per key of what it is joined to."""
+        spark, rows = frame.sparkSession, F.col(size)
+        table = cls.staged(frame, *keys, n_hot=F.count_if(is_hot(spark, rows)), **measures)
+        return table.with_counts(rows, table.measures["n_hot"])
+
     @classmethod
     def written(cls, frame: DataFrame, path: str, *keys: str, **measures: Column) -> Lookup:
         """Write a frame as a lasting table, measuring it on the way."""
@@ -85,20 +93,36 @@ class Lookup:
         """Some of the rows, which the same measure still bounds."""
         return replace(self, frame=self.frame.where(condition))
 
+    def with_counts(self, rows: Column, n_hot: int) -> Lookup:
+        """Take the hot keys, at most ``n_hot``, from known counts, so that no join samples."""
+        sizes = self.frame.where(is_hot(self.frame.sparkSession, rows))
+        return replace(self, hot=Stored(_heaviest_keys(sizes, self.keys, rows), n_hot, {}))
+
+    def renamed(self, **new_names: str) -> Lookup:
+        keys = tuple(new_names.get(key, key) for key in self.keys)
+        columns = (new_names.get(name, name) for name in self.frame.columns)
+        return replace(self, frame=self.frame.toDF(*columns), keys=keys)
+
     def keyed_by(self, *keys: str) -> Lookup:
-        return replace(self, keys=keys)
+        return replace(self, keys=keys, hot=None)
 
     def distinct(self, *keys: str) -> Lookup:
         """The distinct values of some columns as keys, which the same measure still bounds."""
-        return replace(self, frame=self.frame.select(*keys).distinct(), keys=keys)
+        return replace(self, frame=self.frame.select(*keys).distinct(), keys=keys, hot=None)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` followed by this table's columns; ``how`` is inner, left, semi or anti."""
-        if self.is_small:
-            joined = rows.join(F.broadcast(self.frame), list(self.keys), how)
-        else:
-            joined = salted_join(rows, self.frame, self.keys, how)
-        return joined.select(*rows.columns, *(c for c in joined.columns if c not in rows.columns))
+        if not self.is_small:
+            return self.shuffle_join(rows, how)
+        return _led_by(rows, rows.join(F.broadcast(self.frame), list(self.keys), how))
+
+    def shuffle_join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """The same join without a broadcast, for a table that grows in step with ``rows``."""
+        return _led_by(rows, salted_join(rows, self.frame, self.keys, how, self.hot))
+
+
+def _led_by(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    return joined.select(*rows.columns, *(c for c in joined.columns if c not in rows.columns))
 
 
 def cluster_keys(spark: SparkSession, owner: str, partner: str, n_partners: int) -> list[Column]:
@@ -110,26 +134,39 @@ def cluster_keys(spark: SparkSession, owner: str, partner: str, n_partners: int)
     return [F.col(owner), hash_bucket(partner, salts)] if salts > 1 else [F.col(owner)]
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """A shuffle join that spreads each hot key of ``rows`` and repeats its rows of ``table``.
+def is_hot(spark: SparkSession, rows: Column) -> Column:
+    """Whether a key with so many rows is too much for one task."""
+    return rows > Limits.of(spark).task_rows
 
-    Hot keys are found in a sample and known by their hash. That only affects balance: a key that
-    is missed, or is not among the heaviest ones, is joined unsalted.
-    """
-    limits = Limits.of(rows.sparkSession)
-    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / limits.task_rows)
-    salts = F.ceil(F.count("*") / (fraction * limits.task_rows)).cast("int")
-    hot = stage(
-        rows.select(F.xxhash64(*keys).alias("_key"))
-        .sample(fraction, seed=0)
-        .groupBy("_key")
+
+def _heaviest_keys(frame: DataFrame, keys: Sequence[str], rows: Column) -> DataFrame:
+    """The hashes of the keys whose ``rows`` add up to several tasks, and the number of those."""
+    salts = F.ceil(F.sum(rows) / Limits.of(frame.sparkSession).task_rows).cast("int")
+    return (
+        frame.groupBy(F.xxhash64(*keys).alias("_key"))
         .agg(salts.alias("_salts"))
         .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
+        .orderBy(F.desc("_salts"), "_key")
         .limit(_MAX_SALTED_KEYS)
     )
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: Stored | None = None,
+) -> DataFrame:
+    """A shuffle join that spreads each hot key of ``rows`` and repeats its rows of ``table``.
+
+    Hot keys are known by their hash, and unless given they are found in a sample. That only affects
+    balance: a key that is missed, or is not among the heaviest ones, is joined unsalted.
+    """
+    if hot is None:
+        fraction = min(1.0, _SAMPLES_PER_HOT_KEY / Limits.of(rows.sparkSession).task_rows)
+        sample = rows.select(*keys).sample(fraction, seed=0)
+        hot = stage(_heaviest_keys(sample, keys, F.lit(1 / fraction)))
     if not hot.n_rows:
         return rows.join(table.hint("merge"), list(keys), how)
 

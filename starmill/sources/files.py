@@ -50,3 +50,13 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
         stream.write(bytearray(json.dumps(document, indent=2, default=str) + "\n", "utf-8"))
     finally:
         stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read one small JSON document."""
+    system, location = locate(spark, path)
+    stream = system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from typing import Any, NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from starmill.sources.files import join_path, locate
 
 _SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[str | None] = ContextVar("starmill_scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 class Stored(NamedTuple):
@@ -47,6 +49,17 @@ def unused_folder(spark: SparkSession, label: str) -> str:
     return join_path(shared_folder(spark), f"starmill-{label}-{uuid.uuid4().hex}")
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder that lasts as long as the application or the ``scratch_scope``."""
+    scope = _scope.get()
+    folder = join_path(scope, uuid.uuid4().hex) if scope else unused_folder(spark, "scratch")
+    system, location = locate(spark, folder)
+    system.mkdirs(location)
+    if not scope:
+        system.deleteOnExit(location)
+    return folder
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[str]:
     """Keep what is staged inside the block in a new folder, which goes when the block ends.
@@ -96,16 +109,21 @@ def write_table(frame: DataFrame, path: str, **measures: Column) -> Stored:
 
 def stage(frame: DataFrame, **measures: Column) -> Stored:
     """Compute a frame once into a scratch table, which lasts as long as the application."""
-    spark = frame.sparkSession
-    if scope := _scope.get():
-        return write_table(frame, join_path(scope, uuid.uuid4().hex), **measures)
-    folder = unused_folder(spark, "scratch")
+    folder = scratch_folder(frame.sparkSession)
     stored = write_table(frame, folder, **measures)
-    system, location = locate(spark, folder)
-    system.deleteOnExit(location)
+    _folders[stored.frame] = folder
     return stored
 
 
+def discard(*frames: DataFrame) -> None:
+    """Free the tables of frames that ``stage`` returned; any other frame is left alone."""
+    for frame in frames:
+        if folder := _folders.pop(frame, None):
+            system, location = locate(frame.sparkSession, folder)
+            system.cancelDeleteOnExit(location)
+            system.delete(location, True)
+
+
 def staged_on_demand(frame: DataFrame) -> Callable[[], DataFrame]:
     """Stages the frame when it is first asked for, and only once however many threads ask."""
     lock, staged = threading.Lock(), cache(lambda: stage(frame).frame)
