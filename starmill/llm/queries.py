@@ -5,17 +5,32 @@ The operators make files, spans and sequences; these jobs return rows by which t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.llm.documents import doc_id
+from starmill.llm.embedding_dedup import HyperplaneDedup
 from starmill.llm.exact_dedup import DigestIndex
+from starmill.llm.labels import is_held_out, training_labels
+from starmill.llm.license_templates import BASE_PHRASES
+from starmill.llm.licenses import scan_licenses
+from starmill.llm.mixing import Mixture
 from starmill.llm.packing import pack_sequences
+from starmill.llm.quality import QualityModel
+from starmill.llm.sharding import document_bytes, write_shards
+from starmill.llm.simhash import SimHash
 from starmill.llm.token_store import TokenStore
 from starmill.llm.tokenizing import Vocabulary, with_checksum
+from starmill.llm.toxicity import ToxicityScorer
 from starmill.sources.files import join_path
 from starmill.workspace import scratch_folder
 
 END_ID = 1
+MIN_QUALITY = 0.3
+MIN_TOXICITY = 0.5
+SHARD_BYTES = 32 << 20
+NEAR_COPIES = SimHash(shingle_words=4, max_distance=4)
+MIXTURE = Mixture(weights=(5, 2, 1), volume=1.5, max_epochs=2)
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -38,6 +53,77 @@ def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
+def near_duplicate_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Give each document its SimHash fingerprint and the smallest id among its near copies."""
+    groups = NEAR_COPIES.components(read_table(spark, base, "documents"))
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
+    return groups.select("doc_id", digits, "component_id", "kept")
+
+
+def _verdicts(scored: DataFrame, threshold: float, *further: str) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, *further)
+
+
+def quality_model(documents: DataFrame, base: str) -> QualityModel:
+    """Learn from those of the documents that are labelled and not held out."""
+    labels = read_table(documents.sparkSession, base, "labels")
+    return QualityModel.fit(documents, training_labels(labels, "quality"))
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Score every document's quality with trees that have not seen the held-out labels."""
+    documents = read_table(spark, base, "documents")
+    score = quality_model(documents, base).score().alias("score")
+    return _verdicts(documents.select(doc_id(), score), MIN_QUALITY)
+
+
+def source_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Tell how many words of each document a mix of one and a half corpora takes."""
+    plan = MIXTURE.plan(read_table(spark, base, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Score every document's toxicity by its nearest examples among those not held out."""
+    labels = training_labels(read_table(spark, base, "labels"), "toxic")
+    scored = ToxicityScorer().score(read_table(spark, base, "documents"), labels)
+    return _verdicts(scored, MIN_TOXICITY, "evidence")
+
+
+def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Link vectors with a cosine of 0.95 or more, and keep the first of each component."""
+    return HyperplaneDedup(threshold=0.95).components(read_table(spark, base, "embeddings"))
+
+
+def license_findings(spark: SparkSession, base: str) -> DataFrame:
+    """Sum up each document's licence spans: those of the base phrases, and all labels found."""
+    scanned = scan_licenses(read_table(spark, base, "documents"))
+    spans = F.col("spans")
+    of_base = F.filter(spans, lambda span: span["template"] < len(BASE_PHRASES))
+
+    def labels(some: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(some["label"])), ",")
+
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(of_base).cast("long").alias("n_base"),
+        F.array_min(of_base["first_word"]).alias("first_word"),
+        F.array_max(of_base["first_word"]).alias("last_word"),
+        labels(of_base).alias("base_labels"),
+        labels(spans).alias("labels"),
+        F.ifnull(F.array_max(spans["similarity"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def document_shards(spark: SparkSession, base: str) -> DataFrame:
+    """Write all documents as shards of at most 32 MiB, and read back where each one lies."""
+    documents, folder = read_table(spark, base, "documents"), scratch_folder(spark)
+    shards = write_shards(documents, join_path(folder, "shards"), SHARD_BYTES)
+    return shards.select(doc_id(), "shard", document_bytes().alias("n_bytes"))
+
+
 def pieces_of(documents: DataFrame) -> DataFrame:
     """Pack documents into sequences of 2048 ids, and list each piece's place and checksum."""
     packed = pack_sequences(documents, Vocabulary.load("byte_bpe_50k.json", END_ID), window=2048)
