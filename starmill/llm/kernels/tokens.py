@@ -11,6 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from starmill.kernels.arrays import as_lists, flattened, list_lengths, offsets, span_positions
@@ -21,8 +22,7 @@ _LETTER = byte_mask(string.ascii_letters.encode())
 _STOP = byte_mask(b".,")
 # All white space beyond ASCII begins with one of these bytes in UTF-8.
 _WIDE_BLANK_LEADS = {0xC2, 0xE1, 0xE2, 0xE3}
-_MEMO_BYTES = 48 << 20
-_MEMO_ENTRY_BYTES = 120
+_MEMO_BYTES = 40 << 20
 _WORDS_PER_CALL = 1000
 _TRIAL_TEXT = "One, two.  Three's 45\n\nsix \n séven  (eight).\tNine "
 
@@ -43,8 +43,7 @@ class Encoder:
         added = self._tokenizer.get_added_tokens_decoder().values()
         unsafe = _WIDE_BLANK_LEADS | {token.content.encode()[0] for token in added}
         self._word_lead = byte_mask(set(range(0x21, 0x100)) - unsafe)
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._memo = self._encoded(pa.array([], pa.large_binary()))
         self._by_word = True
         whole = self._tokenizer.encode(_TRIAL_TEXT, add_special_tokens=False).ids
         self._by_word = self.encode(pa.array([_TRIAL_TEXT]), 0)[0][:-1].tolist() == whole
@@ -54,8 +53,8 @@ class Encoder:
         data, edges = joined_bytes(texts)
         starts = self._word_starts(data, edges)
         words = cut_bytes(data, starts).dictionary_encode()
-        encoded = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        packed, word_edges = joined_bytes(encoded.take(words.indices))
+        rows = self._recall(words.dictionary)
+        packed, word_edges = joined_bytes(self._memo["ids"].take(rows).take(words.indices))
         text_edges = word_edges[np.searchsorted(starts, edges)] // 4
         ids = np.insert(np.frombuffer(packed, np.int32), text_edges[1:], end_id)
         return ids, np.diff(text_edges) + 1
@@ -68,29 +67,39 @@ class Encoder:
         cuts[edges] = True
         return np.flatnonzero(cuts[:-1])
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        memo = self._memo
-        unseen = [word for word in words if word not in memo]
-        for first in range(0, len(unseen), _WORDS_PER_CALL):
-            some = unseen[first : first + _WORDS_PER_CALL]
-            decoded = [word.decode(errors="replace") for word in some]
-            results = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-            packed = [array("i", result.ids).tobytes() for result in results]
-            memo.update(zip(some, packed))
-            self._memo_bytes += _MEMO_ENTRY_BYTES * len(some) + sum(map(len, some + packed))
-        return pa.array([memo[word] for word in words], pa.large_binary())
-
-
-def encode_in_order(
-    batches: Iterable[pa.RecordBatch], definition: str, end_id: int
-) -> Iterator[dict]:
+    def _recall(self, words: pa.Array) -> np.ndarray:
+        """The rows of the memo that hold the distinct words; those that it lacks are added."""
+        if self._memo.nbytes > _MEMO_BYTES:
+            self._memo = self._memo[: len(self._memo) // 2]
+        matched = pc.index_in(self._memo["word"], words).fill_null(-1).to_numpy()
+        rows, known = np.full(len(words), -1), np.flatnonzero(matched >= 0)
+        rows[matched[known]] = known
+        unseen = words.filter(rows < 0)
+        rows[rows < 0] = len(self._memo) + np.arange(len(unseen))
+        calls = range(0, len(unseen), _WORDS_PER_CALL)
+        added = (self._encoded(unseen.slice(first, _WORDS_PER_CALL)) for first in calls)
+        self._memo = pa.concat_batches([self._memo, *added])
+        return rows
+
+    def _encoded(self, words: pa.Array) -> pa.RecordBatch:
+        decoded = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        results = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        packed = pa.array([array("i", each.ids).tobytes() for each in results], pa.large_binary())
+        return pa.record_batch({"word": words, "ids": packed})
+
+
+def _worker_encoder(shared: dict) -> Encoder:
+    """A worker keeps a broadcast value from task to task, and with it the words it has encoded."""
+    if "encoder" not in shared:
+        shared["encoder"] = Encoder(shared["definition"])
+    return shared["encoder"]
+
+
+def encode_in_order(batches: Iterable[pa.RecordBatch], shared: dict, end_id: int) -> Iterator[dict]:
     """Each document's ids, and its ``offset``: the ids that the task has put out before it."""
-    encoder, done = None, 0
+    done = 0
     for rows in text_slices(batches):
-        encoder = encoder or Encoder(definition)
-        ids, counts = encoder.encode(rows["text"], end_id)
+        ids, counts = _worker_encoder(shared).encode(rows["text"], end_id)
         yield {
             "doc_id": rows["doc_id"],
             "offset": done + offsets(counts)[:-1],
@@ -101,13 +110,12 @@ def encode_in_order(
 
 
 def encode_as_pieces(
-    batches: Iterable[pa.RecordBatch], definition: str, end_id: int, window: int, id_bytes: int
+    batches: Iterable[pa.RecordBatch], shared: dict, end_id: int, window: int, id_bytes: int
 ) -> Iterator[dict]:
     """Each document's ids as whole windows and a rest; ``rank`` numbers the pieces of a length."""
-    encoder, seen = None, np.zeros(window + 1, np.int64)
+    seen = np.zeros(window + 1, np.int64)
     for rows in text_slices(batches):
-        encoder = encoder or Encoder(definition)
-        ids, counts = encoder.encode(rows["text"], end_id)
+        ids, counts = _worker_encoder(shared).encode(rows["text"], end_id)
         n_pieces = -(-counts // window)
         owners = np.repeat(np.arange(len(counts)), n_pieces)
         starts = window * span_positions(np.zeros_like(counts), n_pieces)

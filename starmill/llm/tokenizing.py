@@ -31,7 +31,8 @@ class Vocabulary:
         return max(self.end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
 
     def for_tasks(self, spark: SparkSession) -> dict[str, Any]:
-        return {"definition": spark.sparkContext.broadcast(self.definition), "end_id": self.end_id}
+        shared = spark.sparkContext.broadcast({"definition": self.definition})
+        return {"shared": shared, "end_id": self.end_id}
 
 
 def with_checksum(frame: DataFrame, id_bytes: int | None = None) -> DataFrame:
