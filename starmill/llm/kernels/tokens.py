@@ -64,6 +64,8 @@ class Encoder:
         if self._by_word and data:
             cuts[:-2] = matches(data, _BLANK)[:-1] & matches(data, self._word_lead)[1:]
             cuts[1:-1] |= matches(data, _LETTER)[:-1] & matches(data, _STOP)[1:]
+            # A blank that ends a text does not lead the first word of the next.
+            cuts[edges - 1] = False
         cuts[edges] = True
         return np.flatnonzero(cuts[:-1])
 
