@@ -24,7 +24,7 @@ _STOP = byte_mask(b".,")
 _WIDE_BLANK_LEADS = {0xC2, 0xE1, 0xE2, 0xE3}
 _MEMO_BYTES = 40 << 20
 _WORDS_PER_CALL = 1000
-_TRIAL_TEXT = "One, two.  Three's 45\n\nsix \n séven  (eight).\tNine "
+_TRIAL_TEXT = "One, two.  Three's 45\n\nsix \n séven\xa0 (eight).\tNine "
 
 
 class Encoder:
