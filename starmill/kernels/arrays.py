@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +74,22 @@ def numbered(rows: Rows, name: str) -> tuple[np.ndarray, np.ndarray]:
     return distinct.to_numpy(), pc.index_in(rows.column(name), distinct).to_numpy().astype(np.int64)
 
 
+def runs(
+    batches: Iterable[pa.RecordBatch], *keys: str
+) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Each run of rows that agree in the integer ``keys``: their values, and the rows in pieces."""
+
+    def pieces() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            values = np.column_stack([column(batch, key) for key in keys])
+            cuts = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+            for first, last in pairwise([0, *cuts.tolist(), batch.num_rows]):
+                yield tuple(values[first].tolist()), batch[first:last]
+
+    for key, run in groupby(pieces(), lambda piece: piece[0]):
+        yield key, (rows for _, rows in run)
+
+
 def grouped(rows: pa.Table, keys: list[str], lists: list[str]) -> Iterator[dict]:
     """One row per key, with a list of the values of each column in ``lists``."""
     groups = rows.group_by(keys, use_threads=False).aggregate([(name, "list") for name in lists])

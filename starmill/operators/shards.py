@@ -8,7 +8,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -46,11 +46,15 @@ def _arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def in_runs(frame: DataFrame, number: Column, count: int) -> DataFrame:
+    """Give each ``_partition`` a run of the numbers below ``count``; hashing few would clump."""
+    width = min(count, _TASKS_PER_SLOT * shuffle_width(frame.sparkSession))
+    partition = F.call_function("div", number.cast("long") * width, F.lit(count)).cast("int")
+    return frame.withColumn("_partition", partition).repartitionById(width, "_partition")
+
+
 def _by_shard(frame: DataFrame, n_shards: int) -> GroupedData:
-    """Give each partition a run of adjacent shards: hashing few shards would leave cores idle."""
-    width = min(n_shards, _TASKS_PER_SLOT * shuffle_width(frame.sparkSession))
-    partition = F.expr(f"int(shard * {width}L div {n_shards})")
-    placed = frame.withColumn("_partition", partition).repartitionById(width, "_partition")
+    placed = in_runs(frame, F.col("shard"), n_shards)
     # Without fresh aliases, Spark prunes a cogroup's columns if its sides share a source.
     fresh = placed.select([F.col(name).alias(name) for name in placed.columns])
     return fresh.groupBy("_partition", "shard")
@@ -61,18 +65,6 @@ def map_batches(frame: DataFrame, kernel: Kernel, schema: str, **settings: Any)
     return frame.mapInArrow(_typed(kernel, _arrow_schema(schema), settings), schema)
 
 
-def map_shards(
-    frame: DataFrame, n_shards: int, kernel: Kernel, schema: str, **settings: Any
-) -> DataFrame:
-    """``kernel(rows, **settings)`` for each value of the integer column ``shard``."""
-    run = _typed(kernel, _arrow_schema(schema), settings)
-
-    def on_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return run(pa.Table.from_batches(list(batches)))
-
-    return _by_shard(frame, n_shards).applyInArrow(on_shard, schema)
-
-
 def zip_shards(
     left: DataFrame, right: DataFrame, n_shards: int, kernel: Kernel, schema: str, **settings: Any
 ) -> DataFrame:
@@ -101,5 +93,12 @@ def parcels(frame: DataFrame, keys: list[str]) -> DataFrame:
 
 def whole_groups(frame: DataFrame, key: str, n_shards: int) -> DataFrame:
     """Pack all rows of each key into lists; several times as fast as ``collect_list``."""
+    settings = _grouping(frame, [key])
+    schema = settings.pop("schema")
+    run = _typed(arrays.grouped, _arrow_schema(schema), settings)
+
+    def on_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return run(pa.Table.from_batches(list(batches)))
+
     placed = frame.withColumn("shard", hash_bucket(key, n_shards))
-    return map_shards(placed, n_shards, arrays.grouped, **_grouping(frame, [key]))
+    return _by_shard(placed, n_shards).applyInArrow(on_shard, schema)

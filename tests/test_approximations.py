@@ -90,11 +90,19 @@ def test_approximate_neighbors_beyond_the_size_limits(spark, odd, set_limits):
     assert_nearly_nearest(neighbors.approx_movie_neighbors(spark, odd, few_leads), odd)
 
 
-def test_approximate_neighbors_with_users_in_many_shards(spark, medium, set_limits):
-    set_limits(task_rows=1000, tile_movies=300)
+@pytest.mark.parametrize("task_rows", [1000, 5000])
+def test_approximate_neighbors_with_users_in_many_shards(spark, medium, set_limits, task_rows):
+    set_limits(task_rows=task_rows)
     assert_nearly_nearest(neighbors.approx_movie_neighbors(spark, medium), medium)
 
 
+def test_approximate_neighbors_are_the_same_in_any_layout(spark, small, set_limits):
+    few_leads = DEFAULTS.override(serving={"leading_ratings": 24})
+    in_whole_tiles = neighbors.approx_movie_neighbors(spark, small, few_leads).toArrow()
+    set_limits(task_rows=300, tile_blocks=2)
+    assert_same(neighbors.approx_movie_neighbors(spark, small, few_leads), in_whole_tiles)
+
+
 def test_a_user_with_very_many_movies_gives_each_a_full_list(spark):
     ratings = spark.range(20_000).selectExpr("1L AS user_id", "id AS movie_id", "4F AS rating")
     lists = nearly_nearest_movies(ratings, k=5, leading=8)
