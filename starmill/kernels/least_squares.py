@@ -171,17 +171,73 @@ def fit_users(batches: Batches, movies: pa.Table, problem: Problem) -> Iterator[
             yield _fitted(column(batch, "user_id")[part], moments, problem)[1]
 
 
-def movie_moments(batches: Batches, movies: pa.Table, problem: Problem) -> Iterator[dict]:
-    """Fit the users, and at once sum what their new vectors add to each movie's moments."""
+class _Shares(NamedTuple):
+    """Fitted user vectors, and ratings by the positions of their user and their movie."""
+
+    vectors: np.ndarray
+    user: np.ndarray
+    movie: np.ndarray
+    values: np.ndarray
+
+
+def _user_shares(batches: Batches, movies: pa.Table, problem: Problem) -> Iterator[_Shares]:
     movie_ids, vectors = column(movies, "movie_id"), matrix(movies, "features", problem.rank)
-    sums, is_rated = np.zeros((len(movie_ids), problem.n_moments)), np.zeros(len(movie_ids), bool)
     for batch in batches:
         lengths, movie, values = _histories(batch, movie_ids)
         users = np.empty((len(lengths), problem.rank))
         for part, moments in _adjacent_moments(lengths, vectors, movie, values):
             users[part] = _fitted(column(batch, "user_id")[part], moments, problem)[0]
-        user = np.repeat(np.arange(len(lengths)), lengths)
-        for rated, moments in _moments_by_owner(movie, users, user, values):
-            sums[rated] += moments
-            is_rated[rated] = True
-    yield {"id": movie_ids[is_rated], "moments": row_lists(sums[is_rated])}
+        yield _Shares(users, np.repeat(np.arange(len(lengths)), lengths), movie, values)
+
+
+def _movie_sums(
+    shares: Iterable[_Shares], movies: pa.Table, problem: Problem, blocks: int, is_final: bool
+) -> Iterator[dict]:
+    """The moments of the movies in one of ``blocks``, or their vectors if no rating is missing."""
+    movie_ids, size = column(movies, "movie_id"), -(-movies.num_rows // blocks)
+    sums, positions = np.zeros((size, problem.n_moments)), np.full(size, -1)
+    for vectors, user, movie, values in shares:
+        for rated, moments in _moments_by_owner(movie, vectors, user, values):
+            sums[rated // blocks] += moments
+            positions[rated // blocks] = rated
+    rated = positions[positions >= 0]
+    for part in slices_by_cost(np.full(len(rated), 2 * problem.n_moments), _NUMBERS_AT_ONCE):
+        ids, moments = movie_ids[rated[part]], sums[rated[part] // blocks]
+        if is_final:
+            yield _fitted(ids, moments, problem)[1]
+        else:
+            yield {"id": ids, "moments": row_lists(moments)}
+
+
+def movie_moments(
+    batches: Batches, movies: pa.Table, problem: Problem, is_final: bool
+) -> Iterator[dict]:
+    """Fit the users, and at once sum what their new vectors add to each movie's moments."""
+    return _movie_sums(_user_shares(batches, movies, problem), movies, problem, 1, is_final)
+
+
+def shares_by_block(
+    batches: Batches, movies: pa.Table, problem: Problem, blocks: int
+) -> Iterator[dict]:
+    """Fit the users, and pack for each block of movies its ratings and its raters' vectors."""
+    for vectors, user, movie, values in _user_shares(batches, movies, problem):
+        order = np.argsort(movie % blocks, kind="stable")
+        for own in filter(len, np.split(order, offsets(np.bincount(movie % blocks))[1:])):
+            raters, renumbered = np.unique(user[own], return_inverse=True)
+            part = _Shares(vectors[raters], renumbered, movie[own], values[own])
+            packed = {name: [array.tobytes()] for name, array in part._asdict().items()}
+            yield packed | {"block": movie[own[:1]] % blocks}
+
+
+def block_moments(
+    batches: Batches, movies: pa.Table, problem: Problem, blocks: int, is_final: bool
+) -> Iterator[dict]:
+    """Sum the packed shares of the one block of movies that a partition holds."""
+
+    def unpacked(vectors: bytes, user: bytes, movie: bytes, values: bytes) -> _Shares:
+        positions = np.frombuffer(user, np.int64), np.frombuffer(movie, np.int64)
+        table = np.frombuffer(values).reshape(-1, len(VALUES))
+        return _Shares(np.frombuffer(vectors).reshape(-1, problem.rank), *positions, table)
+
+    rows = (row for batch in batches for row in batch.select(_Shares._fields).to_pylist())
+    return _movie_sums((unpacked(**row) for row in rows), movies, problem, blocks, is_final)

@@ -49,14 +49,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def shard_count(
-    spark: SparkSession, total: int, smallest: int, largest: int, alongside: int = 1
-) -> int:
+def shard_count(spark: SparkSession, total: int, smallest: int, largest: int) -> int:
     """Shards for ``total`` rows: one per core while they stay worthwhile, and none too large.
 
-    More shards than cores come in full waves. With ``alongside``, that many jobs share the cores.
+    More shards than cores come in full waves.
     """
-    cores, needed = parts(spark.sparkContext.defaultParallelism, alongside), parts(total, largest)
+    cores, needed = spark.sparkContext.defaultParallelism, parts(total, largest)
     if needed > cores:
         return cores * parts(needed, cores)
     return max(needed, min(cores, parts(total, smallest)))

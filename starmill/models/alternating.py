@@ -1,8 +1,8 @@
-"""Least-squares fits of user and movie vectors, for what MLlib's ALS cannot do.
+"""Least-squares fits of user and movie vectors.
 
-That is: weighing ratings, starting from given vectors, fitting one side alone, and training when
-one user or movie has more ratings than a task can hold. The objective is MLlib's: the weighted
-squared error, plus ``reg`` times each vector's total weight times its squared length.
+The objective is that of MLlib's ALS: the weighted squared error, plus ``reg`` times each vector's
+total weight times its squared length. Unlike MLlib, these fits can weigh ratings, start from given
+vectors, fit one side alone, and split a movie that has more ratings than a task can hold.
 
 A vector is fitted from sums over its ratings, its *moments*. Every task adds up the rows it has,
 so a movie with a third of all ratings costs the shuffle one row per task.
@@ -10,6 +10,8 @@ so a movie with a third of all ratings costs the shuffle one row per task.
 
 from __future__ import annotations
 
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +21,14 @@ from starmill.functions.numbers import uniform
 from starmill.functions.ratings import PAIR
 from starmill.kernels import least_squares
 from starmill.kernels.least_squares import VALUES, Problem
-from starmill.limits import Limits, shard_count, shuffle_width
+from starmill.limits import Limits, parts, shard_count, shuffle_width
 from starmill.operators.joins import Lookup, cluster_keys
-from starmill.operators.shards import Kernel, map_batches, whole_groups
+from starmill.operators.shards import map_batches, whole_groups
 from starmill.operators.sides import both_sides
-from starmill.workspace import staged_on_demand
+from starmill.workspace import discard, staged_on_demand
 
 MOMENTS = "id long, moments array<double>"
+_SHARES = "block int, vectors binary, user binary, movie binary, values binary"
 _FITTED = (
     "id long, n_ratings long, total_weight double, features array<double>, "
     "squared_error double, penalty double, partner_penalty double"
@@ -93,17 +96,26 @@ def progress_measures() -> dict[str, Column]:
 class AlternatingFit:
     """Iterations that fit all users to the movie vectors, then all movies to the new user vectors.
 
-    While the movie vectors are small enough to broadcast, an iteration is a single pass over the
-    users' histories, in which neither ratings nor user vectors are shuffled. A history holds each
-    movie once, so the same check bounds its length. Beyond that size, each side takes a join.
+    While the movie vectors are small enough to broadcast, users are fitted where their histories
+    lie. A history holds each movie once, so the same check bounds its length. The movies' moments
+    are summed in the same pass, or if they are too large for that, in blocks of movies that each
+    get a user's vector once. Beyond the broadcast size, each side takes a join.
     """
 
     def __init__(self, ratings: DataFrame, weight: Column | None = None) -> None:
         self._spark = ratings.sparkSession
-        counts = ratings.groupBy("movie_id").agg(F.count("*").alias("n_ratings"))
-        self._movies = Lookup.staged(counts, "movie_id", n_ratings=total("n_ratings"))
-        limits, n_ratings = Limits.of(self._spark), self._movies.measures["n_ratings"]
-        shards = shard_count(self._spark, n_ratings, limits.piece_rows // 4, limits.task_rows)
+        self._movies = Lookup.staged(
+            ratings.groupBy("movie_id").agg(*named(n_ratings=F.count("*"), stars=F.sum("rating"))),
+            "movie_id",
+            n_ratings=total("n_ratings"),
+            mean=F.sum("stars") / F.sum("n_ratings"),
+        ).select("n_ratings")
+        self.n_ratings: int = self._movies.measures["n_ratings"]
+        self.mean: float | None = self._movies.measures["mean"]
+        limits = Limits.of(self._spark)
+        shards = shard_count(self._spark, self.n_ratings, limits.piece_rows // 4, limits.task_rows)
+        # A task passes on one row per movie however much it reads, so few long tasks are cheapest.
+        self._tasks = min(shards, shuffle_width(self._spark))
         pairs = weighted_pairs(ratings, weight)
         self._pairs = staged_on_demand(pairs)
         self._histories = staged_on_demand(whole_groups(pairs, "user_id", shards))
@@ -125,42 +137,86 @@ class AlternatingFit:
             raise ValueError(f"the saved movie vectors do not have rank {rank}")
         return start
 
-    def next_movies(self, movies: Lookup, problem: Problem) -> DataFrame:
-        """The movie vectors after one more iteration."""
-        if self._can_broadcast(movies, problem):
-            sums = self._over_histories(least_squares.movie_moments, MOMENTS, movies, problem)
-            return solve(sums, "movie", problem)
+    def next_movies(self, movies: Lookup, problem: Problem) -> Lookup:
+        """The movie vectors after one more iteration, in a scratch table."""
+        if movies.is_small:
+            return self._stored(self._iterate(self._collected(movies), problem))
         users = Lookup.staged(self._users(movies, problem).select("user_id", "features"), "user_id")
-        return fit_side(self._pairs(), "movie", users, problem)
+        fitted = Lookup.staged(fit_side(self._pairs(), "movie", users, problem), "movie_id")
+        discard(users.frame)
+        return fitted
 
     def vectors(self, before: Lookup, after: Lookup, problem: Problem) -> DataFrame:
         """Both sides after the iteration that led from the movies ``before`` to those ``after``."""
-        vectors = both_sides(self._users(before, problem), after.frame)
-        return vectors.select("side", "id", "n_ratings", "total_weight", stored_features())
+        return _model_rows(self._users(before, problem), after.frame)
 
     def fit(self, settings: Als, seed: int) -> DataFrame:
         """``vectors`` after the configured iterations from a random start."""
         problem = problem_of(settings)
         before = after = self.random_start(settings.rank, seed)
+        if after.is_small:
+            later = self._collected(after)
+            for _ in range(settings.max_iter):
+                earlier, later = later, self._iterate(later, problem)
+            return _model_rows(self._users_in_place(earlier, problem), self._as_frame(later))
         for _ in range(settings.max_iter):
-            before, after = after, Lookup.staged(self.next_movies(after, problem), "movie_id")
+            discard(before.frame)
+            before, after = after, self.next_movies(after, problem)
         return self.vectors(before, after, problem)
 
     def _users(self, movies: Lookup, problem: Problem) -> DataFrame:
-        if not self._can_broadcast(movies, problem):
-            return fit_side(self._pairs(), "user", movies, problem)
-        users = self._over_histories(least_squares.fit_users, _FITTED, movies, problem)
-        return users.withColumnRenamed("id", "user_id")
+        if movies.is_small:
+            return self._users_in_place(self._collected(movies), problem)
+        return fit_side(self._pairs(), "user", movies, problem)
 
-    def _can_broadcast(self, movies: Lookup, problem: Problem) -> bool:
-        moment_bytes = 8 * movies.n_rows * problem.n_moments
-        return movies.is_small and moment_bytes <= Limits.of(self._spark).task_bytes
+    def _collected(self, movies: Lookup) -> pa.Table:
+        return movies.select("features").frame.toArrow()
 
-    def _over_histories(
-        self, kernel: Kernel, schema: str, movies: Lookup, problem: Problem
-    ) -> DataFrame:
-        vectors = movies.select("features").frame.toArrow().sort_by("movie_id")
-        shared = self._spark.sparkContext.broadcast(vectors)
-        # A task passes on one row per movie however much it reads, so few long tasks are cheapest.
-        histories = self._histories().coalesce(shuffle_width(self._spark))
-        return map_batches(histories, kernel, schema, movies=shared, problem=problem)
+    def _as_frame(self, movies: pa.Table) -> DataFrame:
+        return self._spark.createDataFrame(movies)
+
+    def _stored(self, movies: pa.Table) -> Lookup:
+        return Lookup.staged(self._as_frame(movies), "movie_id")
+
+    def _shared(self, movies: pa.Table) -> Broadcast:
+        vectors = movies.select(["movie_id", "features"]).sort_by("movie_id")
+        return self._spark.sparkContext.broadcast(vectors)
+
+    def _users_in_place(self, movies: pa.Table, problem: Problem) -> DataFrame:
+        settings = {"movies": self._shared(movies), "problem": problem}
+        users = map_batches(self._histories(), least_squares.fit_users, _FITTED, **settings)
+        return users.withColumnRenamed("id", "user_id")
+
+    def _grid(self, n_movies: int, problem: Problem) -> tuple[int, int]:
+        """Blocks of movies and lanes of users. Each lane emits all moments, so lanes are few."""
+        limits = Limits.of(self._spark)
+        fewest = parts(8 * n_movies * problem.n_moments, limits.task_bytes)
+        lanes = min(self._tasks, parts(self.n_ratings, limits.task_rows))
+        blocks = max(fewest, self._tasks // lanes)
+        return blocks, self._tasks if blocks == 1 else lanes
+
+    def _iterate(self, movies: pa.Table, problem: Problem) -> pa.Table:
+        """One iteration from movie vectors that fit a broadcast, as then do the next ones."""
+        shared, (blocks, lanes) = self._shared(movies), self._grid(movies.num_rows, problem)
+        rows, kernel = self._histories().coalesce(self._tasks), least_squares.movie_moments
+        settings = {"movies": shared, "problem": problem}
+        if blocks > 1:
+            settings["blocks"] = blocks
+            shares = map_batches(rows, least_squares.shares_by_block, _SHARES, **settings)
+            cell = F.col("block") * lanes + F.spark_partition_id() % lanes
+            rows = shares.withColumn("cell", cell).repartitionById(blocks * lanes, "cell")
+            kernel = least_squares.block_moments
+        if lanes == 1:
+            fitted = map_batches(rows, kernel, _FITTED, is_final=True, **settings)
+        else:
+            sums = map_batches(rows, kernel, MOMENTS, is_final=False, **settings)
+            fitted = solve(sums, "movie", problem)
+        try:
+            return fitted.withColumnRenamed("id", "movie_id").toArrow()
+        finally:
+            shared.destroy()
+
+
+def _model_rows(users: DataFrame, movies: DataFrame) -> DataFrame:
+    vectors = both_sides(users, movies)
+    return vectors.select("side", "id", "n_ratings", "total_weight", stored_features())

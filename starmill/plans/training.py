@@ -20,6 +20,7 @@ from starmill.operators.joins import Lookup
 from starmill.plans.inputs import Inputs
 from starmill.sources import files
 from starmill.sources.outputs import Outputs
+from starmill.workspace import discard
 
 
 def als_factors(spark: SparkSession, base: str, config: Config = DEFAULTS) -> DataFrame:
@@ -74,8 +75,9 @@ def als_warm_start(spark: SparkSession, base: str, config: Config = DEFAULTS) ->
         if files.exists(spark, outputs.path(f"{name}.json")):
             movies = Lookup.of(spark.read.parquet(table), "movie_id", **measures)
         else:
-            fitted = training.next_movies(before, problem)
+            fitted = training.next_movies(before, problem).frame
             movies = Lookup.written(fitted, table, "movie_id", **measures)
+            discard(fitted)
         progress.append({"iteration": iteration, **movies.measures})
         outputs.report(progress[-1], name)
 
