@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+import time
 from dataclasses import dataclass, replace
 
 from pyspark.ml.recommendation import ALSModel
@@ -23,6 +25,17 @@ def _table(folder: str, side: str) -> str:
     return files.join_path(folder, f"{side}_factors.parquet")
 
 
+def _last_save(spark: SparkSession, folder: str) -> int:
+    """The number of the last completed save, from 1; each leaves a marker of that name."""
+    markers = files.matching(spark, files.join_path(folder, "saves", "[0-9]*"))
+    return int(posixpath.basename(markers[-1])) if markers else 0
+
+
+def _slot(folder: str, save: int) -> str:
+    """Saves take turns between two folders, so none writes over the model that is in force."""
+    return files.join_path(folder, f"slot_{save % 2}")
+
+
 def _lengths() -> dict[str, Column]:
     return {"shortest": F.min(F.size("features")), "longest": F.max(F.size("features"))}
 
@@ -36,7 +49,9 @@ def mllib_vectors(model: ALSModel) -> DataFrame:
 
 def saved_vectors(spark: SparkSession, folder: str, side: str) -> DataFrame:
     """The id and ``features`` of a saved model's users, or of its movies."""
-    if files.exists(spark, files.join_path(folder, "itemFactors")):
+    if save := _last_save(spark, folder):
+        folder = _slot(folder, save)
+    elif files.exists(spark, files.join_path(folder, "itemFactors")):
         return one_side(mllib_vectors(ALSModel.load(folder)), side)
     schema = f"{side}_id long, features array<float>"
     return spark.read.schema(schema).parquet(_table(folder, side))
@@ -63,6 +78,8 @@ class FactorModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FactorModel:
         """Read a model that ``save`` wrote, or one that MLlib's ``ALSModel`` saved."""
+        if save := _last_save(spark, folder):
+            folder = _slot(folder, save)
         return cls.of(both_sides(*(saved_vectors(spark, folder, side) for side in SIDES)))
 
     @classmethod
@@ -77,16 +94,38 @@ class FactorModel:
         return both_sides(self.users.frame, self.movies.frame)
 
     def save(self, folder: str) -> None:
-        """Write both tables as Parquet, replacing an earlier model."""
+        """Replace any model in the folder. If this stops half way, ``load`` gives the old one."""
+        spark = self.users.frame.sparkSession
+        save = _last_save(spark, folder) + 1
 
         def write(side: str, vectors: Lookup) -> None:
-            vectors.select("features").frame.write.mode("overwrite").parquet(_table(folder, side))
-
-        concurrently(
-            self.users.frame.sparkSession,
-            lambda: write("user", self.users),
-            lambda: write("movie", self.movies),
-        )
+            path = _table(_slot(folder, save), side)
+            vectors.select("features").frame.write.mode("overwrite").parquet(path)
+
+        concurrently(spark, lambda: write("user", self.users), lambda: write("movie", self.movies))
+        marker = files.join_path(folder, "saves", f"{save:09d}")
+        files.write_json(spark, marker, {"rank": self.rank})
+
+    def export_for_mllib(self, folder: str) -> None:
+        """Write a new folder that ``ALSModel.load`` reads. MLlib takes only 32-bit ids."""
+        spark, vectors = self.users.frame.sparkSession, self.vectors
+        if not vectors.where(F.col("id").try_cast("int").isNull()).isEmpty():
+            raise ValueError("MLlib cannot hold this model: some ids need more than 32 bits")
+        for side, name in zip(SIDES, ("userFactors", "itemFactors"), strict=True):
+            typed = F.col("id").cast("int"), F.col("features").cast("array<float>")
+            own = vectors.where(F.col("side") == side).select(*typed)
+            own.write.parquet(files.join_path(folder, name))
+        metadata = {
+            "class": "org.apache.spark.ml.recommendation.ALSModel",
+            "timestamp": time.time_ns() // 10**6,
+            "sparkVersion": spark.version,
+            "uid": "starmill",
+            "paramMap": {"userCol": "user_id", "itemCol": "movie_id"},
+            "defaultParamMap": {"coldStartStrategy": "nan"},
+            "rank": self.rank,
+        }
+        path = files.join_path(folder, "metadata", "part-00000")
+        files.write_json(spark, path, metadata, indent=None)
 
     def for_users(self, chosen: DataFrame) -> FactorModel:
         """The model without the users that ``chosen`` does not name."""

@@ -42,12 +42,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
+def write_json(spark: SparkSession, path: str, document: Any, indent: int | None = 2) -> None:
     """Write one small JSON document, replacing an earlier one."""
     system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(bytearray(json.dumps(document, indent=2, default=str) + "\n", "utf-8"))
+        stream.write(bytearray(json.dumps(document, indent=indent, default=str) + "\n", "utf-8"))
     finally:
         stream.close()
 

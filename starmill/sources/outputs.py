@@ -19,13 +19,16 @@ log = logging.getLogger(__name__)
 
 
 class Outputs:
-    """``<paths.output_dir>/<job>``, or a new folder in the shared folder if none is configured.
+    """``<paths.output_dir>/<job>``, in which every writer replaces what an earlier run wrote.
 
-    Every writer replaces what an earlier run wrote under the same name.
+    Only on one machine may the setting be left out. Each call then gets a new scratch folder, so
+    that it replaces nothing and resumes nothing.
     """
 
     def __init__(self, spark: SparkSession, config: Config, job: str) -> None:
         root = config.paths.output_dir
+        if not (root or spark.sparkContext.master.startswith("local")):
+            raise ValueError(f"set paths.output_dir: {job} must know where to keep its results")
         self.spark = spark
         self.job = job
         self.folder = files.join_path(root, job) if root else unused_folder(spark, job)

@@ -1,10 +1,15 @@
 """What jobs write beside the result that they return."""
 
+from types import SimpleNamespace
+
 import pytest
 
+from starmill.config import DEFAULTS
+from starmill.models import factors
 from starmill.models.factors import FactorModel
 from starmill.plans import evaluation, neighbors, profiling, runs, serving
 from starmill.plans.inputs_sql import ACTIVE_BY_TIME, ERRORS
+from starmill.sources.outputs import Outputs
 from tests.support import assert_same, json_lines, read_json, sql_of, sql_rows, write_tables
 
 
@@ -30,6 +35,29 @@ def test_a_saved_model_replaces_an_earlier_one(spark, small, odd, tmp_path):
     assert_same(FactorModel.load(spark, str(tmp_path)).vectors, model.vectors)
 
 
+def test_a_save_that_stops_half_way_leaves_the_old_model(spark, small, odd, tmp_path, monkeypatch):
+    def only_the_users(_, write_users, write_movies):
+        write_users()
+        raise RuntimeError("stopped")
+
+    old, new, folder = FactorModel.load(spark, odd), FactorModel.load(spark, small), str(tmp_path)
+    for model in (new, old):
+        model.save(folder)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(factors, "concurrently", only_the_users)
+        new.save(folder)
+    assert_same(FactorModel.load(spark, folder).vectors, old.vectors)
+    new.save(folder)
+    assert_same(FactorModel.load(spark, folder).vectors, new.vectors)
+
+
+def test_a_cluster_job_must_be_told_where_to_publish(config):
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"))
+    assert Outputs(cluster, config, "job").folder.startswith(config.paths.output_dir)
+    with pytest.raises(ValueError, match="paths.output_dir"):
+        Outputs(cluster, DEFAULTS, "job")
+
+
 def test_a_model_of_mixed_ranks_is_refused(spark, tmp_path):
     base = write_tables(tmp_path, user_factors=[(1, [1.0])], movie_factors=[(1, [1.0, 2.0])])
     with pytest.raises(ValueError, match="1 to 2 features"):

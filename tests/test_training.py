@@ -2,13 +2,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import functions as F
 
 from starmill.config import DEFAULTS
 from starmill.models import als
 from starmill.models.alternating import AlternatingFit
-from starmill.models.factors import FactorModel
+from starmill.models.factors import FactorModel, mllib_vectors
 from starmill.operators import metrics, splits
 from starmill.plans import baselines, training
 from starmill.plans.inputs_sql import ACTIVE, ACTIVE_BY_TIME, EVENTS, latest
@@ -57,17 +57,34 @@ def test_extreme_ids_and_copies_are_fitted_repeatably(spark, odd, config):
     np.testing.assert_allclose(once, again, atol=1e-4)
 
 
-def test_an_id_too_heavy_for_one_task_is_not_given_to_mllib(spark, odd, set_limits, monkeypatch):
-    set_limits(task_rows=200)
-    monkeypatch.delattr(als, "ALS")
-    result = training.als_factors(spark, odd)
-    assert result.columns == ["side", "id", "n_ratings", "features"]
-    assert_fits(result.collect(), sql_rows(odd, ACTIVE_RATINGS))
+@pytest.mark.parametrize(
+    "limits",
+    [{"task_rows": 200}, {"task_rows": 10_000}, {"task_bytes": 20_000}, {"broadcast_bytes": 0}],
+    ids=["lanes of users", "blocks of movies", "small accumulators", "joins"],
+)
+def test_the_seed_fixes_the_model_in_any_layout(spark, small, set_limits, limits):
+    short = DEFAULTS.override(als={"max_iter": 3})
+    usual = sorted(training.als_predictions(spark, small, short).collect())
+    set_limits(**limits)
+    other = sorted(training.als_predictions(spark, small, short).collect())
+    assert [row[:-1] for row in other] == [row[:-1] for row in usual]
+    assert [row[-1] for row in other] == pytest.approx([row[-1] for row in usual], abs=1e-5)
+
+
+def test_the_fit_is_as_good_as_that_of_mllib(spark, small):
+    ratings = spark.createDataFrame(run_sql(small, sql_of("user_movie_matrix")))
+    ratings = ratings.selectExpr("user_index user_id", "movie_index movie_id", "rating")
+    theirs = ALS(nonnegative=True, userCol="user_id", itemCol="movie_id", seed=42).fit(ratings)
+    models = als.TrainingSet(ratings).fit(DEFAULTS.als, 42).vectors, mllib_vectors(theirs)
+    rows = [row.asDict() for row in ratings.collect()]
+    ours, reached = (
+        brute_force.objective_and_rmse(rows, **brute_force.model_of(model.collect()))[0]
+        for model in models
+    )
+    assert ours < 1.03 * reached
 
 
-@pytest.mark.parametrize("task_rows", [10**6, 20], ids=["mllib", "moments"])
-def test_both_solvers_recover_planted_ratings(spark, set_limits, task_rows):
-    set_limits(task_rows=task_rows)
+def test_planted_ratings_are_recovered(spark):
     cells = spark.range(200 * 120).selectExpr("id div 120 AS user_id", "id % 120 AS movie_id")
     stars = "1.5 + 0.25 * (user_id % 5 + movie_id % 7) + int(user_id % 2 = movie_id % 2)"
     planted = cells.where("(user_id * 31 + movie_id * 17) % 10 < 4")
@@ -203,7 +220,7 @@ def test_biased_factors_score_every_row_and_beat_the_biases_alone(spark, small):
         assert status in ("known", "new_user") or row.movie_bias == 0
 
 
-def test_a_model_saved_by_mllib_predicts_and_recommends_as_there(spark, tmp_path):
+def test_a_model_of_mllib_is_loaded_exported_and_replaced(spark, odd, tmp_path):
     ratings = spark.range(300).selectExpr(
         "id % 17 AS user_id", "id % 23 AS movie_id", "float(1 + id * id % 5) AS rating"
     )
@@ -217,6 +234,16 @@ def test_a_model_saved_by_mllib_predicts_and_recommends_as_there(spark, tmp_path
     ids = ["user_id", "recommendations.movie_id"]
     assert sorted(ours.select(ids).collect()) == sorted(theirs.select(ids).collect())
 
+    model.export_for_mllib(str(tmp_path / "exported"))
+    exported = ALSModel.load(str(tmp_path / "exported"))
+    assert_same(exported.transform(ratings), original.transform(ratings))
+
+    other = FactorModel.load(spark, odd)
+    other.save(str(tmp_path / "model"))
+    assert_same(FactorModel.load(spark, str(tmp_path / "model")).vectors, other.vectors)
+    with pytest.raises(ValueError, match="32 bits"):
+        other.export_for_mllib(str(tmp_path / "too wide"))
+
 
 @pytest.mark.parametrize(
     "job",
