@@ -10,23 +10,30 @@ from pyspark.sql import functions as F
 from starmill.functions.aggregates import total
 from starmill.functions.numbers import uniform
 from starmill.functions.ratings import PAIR, is_valid, rating_version, rejection_reason
-from starmill.operators.joins import Lookup, row_bytes
+from starmill.operators.joins import Lookup, is_hot, row_bytes
 from starmill.operators.sides import Sides, id_counts
-from starmill.workspace import stage
+from starmill.workspace import discard, stage
 
 
 class ActiveRatings(NamedTuple):
     """The rows that the cold-start filter kept, and what it did."""
 
     frame: DataFrame
+    users: Lookup
     n_rows: int
     users_before: int
-    users_after: int
-    is_shuffled: bool
 
     def for_reuse(self) -> DataFrame:
         """The rows in a form that is cheap to read many times."""
-        return stage(self.frame).frame if self.is_shuffled else self.frame
+        return self.frame if self.users.is_small else stage(self.frame).frame
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The kept users' part of rows that were filtered and projected first."""
+        return self.users.join(rows, "semi")
+
+    @property
+    def users_after(self) -> int:
+        return self.users.n_rows
 
     @property
     def user_counts(self) -> dict[str, int]:
@@ -62,34 +69,37 @@ def keep_active_users(ratings: DataFrame, min_ratings: int) -> ActiveRatings:
         users=F.count_if(active),
         rows=total(F.when(active, F.col("n_rows"))),
         bytes=total(F.when(active, row_bytes(counts.select("user_id")))),
+        hot=F.count_if(is_hot(ratings.sparkSession, F.col("n_rows"))),
     )
-    ids = users.where(active).select("user_id")
-    chosen = Lookup(ids, ("user_id",), kept["users"], kept["bytes"])
-    rows = chosen.join(ratings, "semi")
-    return ActiveRatings(rows, kept["rows"], n_users, kept["users"], not chosen.is_small)
+    everyone = Lookup(users, ("user_id",), kept["users"], kept["bytes"])
+    chosen = everyone.with_counts(F.col("n_rows"), kept["hot"]).where(active).select()
+    return ActiveRatings(chosen.join(ratings, "semi"), chosen, kept["rows"], n_users)
 
 
 def dense_core(ratings: DataFrame, min_user_movies: int, min_movie_users: int) -> DataFrame:
     """The largest set of pairs in which every user and every movie has its minimum of partners.
 
-    Each pass counts the partners among the ids that are still in, so only counts are shuffled.
-    The pairs are written anew whenever half of them have dropped out.
+    Each pass counts the partners among the ids that are still in. While those ids fit a broadcast,
+    only counts are shuffled; beyond that the pairs are too, salted by the last counts. The pairs
+    are written anew whenever half of them have dropped out.
     """
     is_user = F.col("side") == "user"
     enough = F.col("n_ratings") >= F.when(is_user, min_user_movies).otherwise(min_movie_users)
     pairs = stage(ratings.select(PAIR).distinct())
-    remaining = pairs.frame
+    remaining, superseded = pairs.frame, []
     while True:
-        degrees = Sides.staged(
+        degrees = Sides.counted(
             id_counts(remaining).withColumn("enough", enough),
             thin=F.count_if(~F.col("enough")),
             pairs=total(F.when(is_user, F.col("n_ratings"))),
         )
+        if degrees.measures["thin"] and 2 * degrees.measures["pairs"] <= pairs.n_rows:
+            superseded.append(pairs.frame)
+            pairs = stage(remaining)
+        discard(*superseded)
         if not degrees.measures["thin"]:
             break
-        if 2 * degrees.measures["pairs"] <= pairs.n_rows:
-            pairs = stage(remaining)
-        remaining = pairs.frame
+        remaining, superseded = pairs.frame, [degrees.frame]
         for side in (degrees.users, degrees.movies):
             remaining = side.where(F.col("enough")).select().join(remaining, "semi")
     return degrees.attach(pairs.frame, "n_ratings").toDF(*PAIR, "user_movies", "movie_users")

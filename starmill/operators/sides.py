@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.aggregates import named, total
 from starmill.functions.ratings import PAIR
-from starmill.operators.joins import Lookup, row_bytes
+from starmill.operators.joins import Lookup, is_hot, row_bytes
 from starmill.workspace import Stored, measure, stage
 
 SIDES = ("user", "movie")
@@ -58,6 +58,15 @@ class Sides:
         """Compute a frame once, measuring it on the way."""
         return cls._measured(stage, frame, measures)
 
+    @classmethod
+    def counted(cls, frame: DataFrame, **measures: Column) -> Sides:
+        """Stage ``id_counts``, whose counts then tell joins with the same rows their hot ids."""
+        rows = F.col("n_ratings")
+        sides = cls.staged(frame, n_hot=F.count_if(is_hot(frame.sparkSession, rows)), **measures)
+        n_hot = sides.measures["n_hot"]
+        users, movies = (side.with_counts(rows, n_hot) for side in (sides.users, sides.movies))
+        return replace(sides, users=users, movies=movies)
+
     @classmethod
     def _measured(
         cls, take: Callable[..., Stored], frame: DataFrame, measures: dict[str, Column]

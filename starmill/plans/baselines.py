@@ -23,8 +23,8 @@ from starmill.workspace import stage
 
 def naive_baseline(spark: SparkSession, base: str, config: Config = DEFAULTS) -> DataFrame:
     """Score the train mean as a prediction of every test rating: the yardstick for all models."""
-    split = Inputs(spark, base, config).active_by_time
-    return mean_baseline(split.train, split.test)
+    data = Inputs(spark, base, config)
+    return mean_baseline(data.valid_by_time.train, data.valid_by_time.test, data.active.users)
 
 
 def bias_baseline_predictions(

@@ -73,8 +73,8 @@ def cold_row_status(spark: SparkSession, base: str, config: Config = DEFAULTS) -
 
 def relevant_sets(spark: SparkSession, base: str, config: Config = DEFAULTS) -> DataFrame:
     """Collect the movies that each user rated highly in the test period."""
-    test = Inputs(spark, base, config).active_by_time.test
-    return metrics.relevant_movies(test, config.evaluation.rating_threshold)
+    data, threshold = Inputs(spark, base, config), config.evaluation.rating_threshold
+    return data.active.among(metrics.relevant_movies(data.valid_by_time.test, threshold))
 
 
 def user_movie_matrix(spark: SparkSession, base: str, config: Config = DEFAULTS) -> DataFrame:
@@ -95,7 +95,8 @@ def user_movie_matrix(spark: SparkSession, base: str, config: Config = DEFAULTS)
 
 def matrix_density(spark: SparkSession, base: str, config: Config = DEFAULTS) -> DataFrame:
     """Report the shape of the training matrix and the percentage of its cells that are filled."""
-    return matrix.shape_and_density(Inputs(spark, base, config).active_by_time.train)
+    data = Inputs(spark, base, config)
+    return matrix.shape_and_density(data.active.among(data.valid_by_time.train.select(PAIR)))
 
 
 def development_subset(spark: SparkSession, base: str, config: Config = DEFAULTS) -> DataFrame:

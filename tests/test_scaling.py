@@ -3,12 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starmill import workspace
 from starmill.jobs import JOBS
 from starmill.limits import Limits
+from starmill.operators import similarity
 from starmill.operators.joins import Lookup
 from starmill.operators.ranking import with_position
 from starmill.operators.similarity import tile_layout
 from starmill.plans.inputs import Inputs
+from tests.support import assert_same, run_sql, sql_of
 
 
 @pytest.fixture
@@ -28,6 +31,19 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The columns of every scratch table that is written during the test."""
+    tables, write = [], workspace.write_table
+
+    def noting(frame, *arguments, **measures):
+        tables.append(frame.columns)
+        return write(frame, *arguments, **measures)
+
+    monkeypatch.setattr(workspace, "write_table", noting)
+    return tables
+
+
 def largest_partition(frame) -> int:
     return max(size for _, size in frame.groupBy(F.spark_partition_id()).count().collect())
 
@@ -55,9 +71,42 @@ def test_a_table_is_broadcast_only_within_the_measured_limit(spark, set_limits,
 @pytest.mark.parametrize("hot_share", [1 / 3, 0.001])
 def test_a_tile_fits_a_task_even_with_a_hot_movie(spark, n_ratings, hot_share):
     hot = int(hot_share * n_ratings)
-    blocks, user_shards = tile_layout(spark, n_ratings, 60_000, hot)
+    blocks, user_shards, lanes = tile_layout(spark, n_ratings, 60_000, hot)
     assert (hot + 2 * (n_ratings - hot) / blocks) / user_shards <= Limits().task_rows
-    assert blocks <= Limits().tile_blocks
+    assert blocks <= Limits().tile_blocks and lanes <= spark.sparkContext.defaultParallelism
+
+
+def test_requests_for_a_movie_that_is_hot_only_in_the_test_period_are_split(spark, set_limits):
+    set_limits(task_rows=500)
+    users = spark.range(3000)
+    train = users.selectExpr("id % 100 user_id", "id div 100 movie_id", "4F rating").limit(200)
+    requests = users.selectExpr("id user_id", "0L movie_id")
+    tiles = similarity._Tiles(train, requests)
+
+    def shard_sizes(tile):
+        return ({"n": [len(shard["user_id"].combine_chunks().flatten())]} for shard in tile.shards)
+
+    assert max(row.n for row in tiles.run(shard_sizes, "n long", tiles.rows).collect()) < 600
+    found = similarity.nearest_rated_movies(train, requests, k=5)
+    assert found.where("matches.movie_id = array(0L, 1L)").count() == 100
+
+
+def test_known_counts_spread_a_hot_key_without_a_sample(spark, set_limits, uncoalesced, written):
+    set_limits(task_rows=500)
+    rows = spark.range(0, 60_000, 1, 32).selectExpr("if(id % 2 = 0, 7, id) AS key")
+    joined = Lookup.counted(rows.groupBy("key").count(), "key", size="count").shuffle_join(rows)
+    assert joined.count() == 60_000 and largest_partition(joined) < 15_000
+    assert written == [["key", "count"]]
+
+
+@pytest.mark.parametrize("job", ["naive_baseline", "relevant_sets"])
+def test_many_users_cost_no_sample_and_no_copy(spark, small, set_limits, written, plan_of, job):
+    set_limits(broadcast_bytes=0, task_rows=100)
+    result = JOBS[job](spark, small)
+    assert written == [["user_id", "active", "n_rows"]]
+    pushed = (line for line in plan_of(result).splitlines() if line.startswith("PushedFilters"))
+    assert any("GreaterThanOrEqual(rated_at,1514764800)" in line for line in pushed)
+    assert_same(result, run_sql(small, sql_of(job)))
 
 
 def test_positions_are_given_in_many_tasks(spark, uncoalesced):
