@@ -57,6 +57,28 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     return judged.select(*lines.columns, "status", *kept)
 
 
+def parse_table(lines: DataFrame, header: list[str], fields: dict[int, StructField]) -> DataFrame:
+    """The typed ``fields``, by their place in the header, of every line that is not skipped.
+
+    The rules are those of ``parse_lines``, except that an empty field is null and a rating may be
+    off the scale, as in any stored table. All fields of a line that breaks another rule are null.
+    """
+    values, typed = F.col("values"), {}
+    is_sound = F.array_size(values) == len(header)
+    for place, field in fields.items():
+        text = F.get(values, place)
+        typed[field.name] = _typed(text, field)
+        if not isinstance(field.dataType, StringType | LongType):
+            stars = csv.as_decimal(text).cast(field.dataType)
+            typed[field.name] = F.ifnull(typed[field.name], F.when(~on_scale(stars), stars))
+        is_sound &= F.isnotnull(field.name) | (text == "")
+    data = with_values(lines.where(F.col("raw_line") != ""))
+    row = F.struct(*(F.when(is_sound, F.col(name)).alias(name) for name in typed))
+    # Unlike a filter, a generator keeps Spark from splitting every line a second time.
+    unless_header = F.when(~values.eqNullSafe(F.lit(header)), F.array(row))
+    return data.withColumns(typed).select(F.inline(unless_header))
+
+
 def having_status(parsed: DataFrame, status: str) -> DataFrame:
     return parsed.where(F.col("status") == status).drop("status")
 

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from starmill.functions.ratings import is_valid
 from starmill.models.factors import FactorModel
 from starmill.operators import cleaning, splits
 from starmill.operators.splits import Split
 from starmill.sources.dataset import Dataset, is_csv
-from starmill.workspace import stage, write_table
+from starmill.workspace import Stored, stage, write_table
 
 
 class Prepared(NamedTuple):
@@ -25,8 +28,23 @@ class Inputs(Dataset):
     @cached_property
     def valid(self) -> DataFrame:
         """The ratings without a missing field that lie on the scale. CSV is parsed only once."""
-        rows = cleaning.valid_ratings(self.ratings())
-        return stage(rows).frame if is_csv(self.path(self.config.paths.ratings)) else rows
+        return cleaning.valid_ratings(self._parsed.frame if self._parsed else self.ratings())
+
+    @cached_property
+    def _parsed(self) -> Stored | None:
+        if not is_csv(self.path(self.config.paths.ratings)):
+            return None
+        return stage(self.ratings(), valid=F.count_if(is_valid()))
+
+    def rejected_lines(self) -> dict[str, int]:
+        """For the ratings and the catalog, if they are CSV, the lines that give no usable row."""
+        counts = {}
+        if self._parsed:
+            counts["ratings"] = self._parsed.n_rows - self._parsed.measures["valid"]
+        with suppress(FileNotFoundError):
+            if is_csv(self.path(self.config.paths.movies)):
+                counts["movies"] = self._catalog_rows().where(F.isnull("movie_id")).count()
+        return counts
 
     @cached_property
     def active(self) -> cleaning.ActiveRatings:

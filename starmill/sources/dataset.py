@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from starmill.config import DEFAULTS, Config
 from starmill.operators.joins import Lookup
+from starmill.operators.parsing import parse_table
 from starmill.operators.ranking import with_position
 from starmill.sources import files, schemas
 from starmill.sources.schemas import Layout
@@ -26,14 +27,17 @@ def _quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read CSV with a header; without a schema, one more pass infers the types."""
-    reader = spark.read.options(**CSV_OPTIONS)
-    return reader.csv(path, schema=schema) if schema else reader.csv(path, inferSchema=True)
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV of an unknown layout by its header; one more pass infers the types."""
+    return spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=True)
 
 
 class Dataset:
-    """Gives every table under its declared column names and types, however it is stored."""
+    """Gives every table under its declared column names and types, however it is stored.
+
+    CSV is read strictly: a malformed line of ratings or tags becomes a row of nulls, which is not
+    valid, and one of the catalog is left out.
+    """
 
     def __init__(self, spark: SparkSession, base: str, config: Config = DEFAULTS) -> None:
         self.spark = spark
@@ -46,6 +50,9 @@ class Dataset:
         return self._table(self.config.paths.ratings, schemas.RATINGS, configured)
 
     def movies(self) -> DataFrame:
+        return self._catalog_rows().where(F.isnotnull("movie_id"))
+
+    def _catalog_rows(self) -> DataFrame:
         configured = {"movie_id": self.config.als.item_col}
         return self._table(self.config.paths.movies, schemas.MOVIES, configured)
 
@@ -105,10 +112,8 @@ class Dataset:
                 raise ValueError(f"{path} has no column for '{column.name}': {stored.columns}")
             found[source] = column
         if csv:
-            declared = StructType()
-            for source in stored.columns:
-                declared.add(source, found[source].dataType if source in found else "string")
-            stored = read_csv(self.spark, path, declared)
+            fields = {stored.columns.index(source): column for source, column in found.items()}
+            return parse_table(self.spark.read.text(path).toDF("raw_line"), stored.columns, fields)
         return stored.select(
             [_quoted(src).cast(column.dataType).alias(column.name) for src, column in found.items()]
         )
