@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import cache, reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from starmill.figures import small_frame
+from starmill.limits import Limits
 from starmill.operators.joins import Lookup
 from starmill.sources import files
 
@@ -24,8 +26,14 @@ class KeyedTable:
 
     A version is a folder that counts once its marker file exists. A write that stops half way is
     therefore never seen, and a version that is offered again is left as it is, which makes
-    replayed stream batches harmless. Readers combine at most ``max_folders``. Older folders stay,
-    and can be read with ``before``. There must be one writer at a time.
+    replayed stream batches harmless. Readers combine at most ``max_folders``. There must be one
+    writer at a time.
+
+    The first version, and every folder that merges others, is sorted by the first 64-bit key and
+    cut into files whose ranges its marker lists, so that reading a few keys opens a few files.
+
+    With ``keep_history``, any version can be read with ``before``. Without it, folders that this
+    object wrote are removed once not even a replay of the last version would read them.
     """
 
     def __init__(
@@ -35,12 +43,16 @@ class KeyedTable:
         keys: Sequence[str],
         schema: StructType | str,
         max_folders: int = 16,
+        keep_history: bool = True,
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.max_folders = max_folders
+        self.keep_history = keep_history
+        self._sort_key = next((k for k in keys if self.schema[k].dataType == LongType()), None)
+        self._written: set[str] = set()
 
     def next_version(self) -> int:
         return max((version for version, _, _ in self._commits()), default=-1) + 1
@@ -48,7 +60,7 @@ class KeyedTable:
     def read(self, before: int | None = None, matching: Lookup | None = None) -> DataFrame:
         """The rows as they stand, or stood ``before`` a version; all, or those of some keys.
 
-        Other keys' rows are dropped as they are read, so a small batch shuffles little.
+        Other keys' files are skipped and their rows dropped as they are read.
         """
 
         def wanted(rows: DataFrame) -> DataFrame:
@@ -56,9 +68,11 @@ class KeyedTable:
 
         if not (folders := self._live(before)):
             return small_frame(self.spark, self.schema)
-        rows = wanted(self._rows(folders[0]))
-        if folders[1:]:
-            newer = wanted(self._newest(folders[1:]))
+        sought = cache(lambda: self._sorted_keys(matching))
+        base, *layers = (self._rows(*self._files(folder, sought)) for folder in folders)
+        rows = wanted(base)
+        if layers:
+            newer = wanted(self._newest(layers))
             rows = rows.join(newer.select(self.keys), self.keys, "anti").unionByName(newer)
         return rows.select(self.schema.names)
 
@@ -66,15 +80,16 @@ class KeyedTable:
         """Commit rows with distinct keys as a version; nothing is done if it is already there."""
         if version < self.next_version():
             return
-        self._commit(version, _CHANGES, rows)
+        self._commit(version, _CHANGES, rows, in_order=version == 0)
         base, *changes = self._live()
-        if len(changes) < self.max_folders:
-            return
-        # The whole table is written again only when the changes have grown to its own size.
-        if self._rows(*changes).count() < self._rows(base).count():
-            self._commit(version, _MERGED, self._newest(changes))
-        else:
-            self._commit(version, _SNAPSHOT, self.read())
+        if len(changes) >= self.max_folders:
+            # The whole table is written again only when the changes have grown to its own size.
+            if self._rows(*changes).count() < self._rows(base).count():
+                self._commit(version, _MERGED, self._newest(list(map(self._rows, changes))))
+            else:
+                self._commit(version, _SNAPSHOT, self.read())
+        if not self.keep_history:
+            self._expire(version)
 
     def accumulate(self, version: int, increments: DataFrame, *combine: Column) -> None:
         """Commit the aggregates ``combine`` over each key's increments and its stored row."""
@@ -84,11 +99,50 @@ class KeyedTable:
             increments = stored.unionByName(staged.frame)
         self.upsert(version, increments.groupBy(self.keys).agg(*combine))
 
-    def _commit(self, version: int, kind: str, rows: DataFrame) -> None:
-        folder = files.join_path(self.path, f"{version:012d}.{kind}")
+    def _commit(self, version: int, kind: str, rows: DataFrame, in_order: bool = True) -> None:
+        name, key, ranges = f"{version:012d}.{kind}", self._sort_key, []
+        folder = files.join_path(self.path, name)
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-        typed.write.mode("overwrite").parquet(folder)
-        files.write_json(self.spark, files.join_path(folder, _MARKER), {"version": version})
+        if in_order and key:
+            ordered = typed.orderBy(key, *(other for other in self.keys if other != key))
+            writer = ordered.write.option("maxRecordsPerFile", Limits.of(self.spark).task_rows)
+            writer.parquet(folder, mode="overwrite")
+            by_file = self._rows(folder).groupBy(F.col("_metadata.file_name"))
+            ranges = by_file.agg(F.min(key), F.max(key)).collect()
+        else:
+            typed.write.parquet(folder, mode="overwrite")
+        marker = {"version": version, "ranges": ranges}
+        # The marker appears whole or not at all, because readers rely on its contents.
+        files.write_json(self.spark, draft := files.join_path(folder, "_DRAFT"), marker, None)
+        system, location = files.locate(self.spark, files.join_path(folder, _MARKER))
+        if not system.rename(files.locate(self.spark, draft)[1], location):
+            raise OSError(f"could not commit {folder}")
+        self._written.add(name)
+
+    def _expire(self, version: int) -> None:
+        needed = set(map(posixpath.basename, self._live(version) + self._live()))
+        for name in sorted(self._written - needed):
+            for path in (files.join_path(name, _MARKER), name):
+                system, location = files.locate(self.spark, files.join_path(self.path, path))
+                system.delete(location, True)
+        self._written &= needed
+
+    def _sorted_keys(self, matching: Lookup | None) -> np.ndarray | None:
+        """The sought values of the sort key, if they are few enough to broadcast."""
+        if not (matching and matching.is_small and self._sort_key in matching.keys):
+            return None
+        return np.unique(matching.frame.select(self._sort_key).dropna().toArrow()[0])
+
+    def _files(self, folder: str, sought: Callable[[], np.ndarray | None]) -> list[str]:
+        """The folder, or those of its files whose range holds a sought key."""
+        ranges = files.read_json(self.spark, files.join_path(folder, _MARKER)).get("ranges", [])
+        if len(ranges) < 2 or (keys := sought()) is None:
+            return [folder]
+        return [
+            files.join_path(folder, name)
+            for name, low, high in ranges
+            if keys.searchsorted(low) < keys.searchsorted(high, "right")
+        ]
 
     def _commits(self) -> list[tuple[int, str, str]]:
         markers = files.matching(self.spark, files.join_path(self.path, "*", _MARKER))
@@ -105,12 +159,14 @@ class KeyedTable:
                 live = [*kept, folder]
         return live
 
-    def _rows(self, *folders: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders)
+    def _rows(self, *paths: str) -> DataFrame:
+        if not paths:
+            return small_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _newest(self, folders: list[str]) -> DataFrame:
-        if len(folders) == 1:
-            return self._rows(*folders)
-        layers = (self._rows(f).withColumn("_layer", F.lit(n)) for n, f in enumerate(folders))
+    def _newest(self, layers: list[DataFrame]) -> DataFrame:
+        if len(layers) == 1:
+            return layers[0]
+        numbered = (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers))
         newest = F.max_by(F.struct(*self.schema.names), "_layer").alias("row")
-        return reduce(DataFrame.union, layers).groupBy(self.keys).agg(newest).select("row.*")
+        return reduce(DataFrame.union, numbered).groupBy(self.keys).agg(newest).select("row.*")

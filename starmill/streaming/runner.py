@@ -44,14 +44,11 @@ class StreamJob:
         return valid_ratings(self.data.feed_stream())
 
     def events(self) -> DataFrame:
-        """The valid events, each once however often it is delivered."""
-        if horizon := self.settings.redelivery_horizon:
-            recent = self.deliveries().withWatermark("received_at", horizon)
-            return recent.dropDuplicates(["event_id", "received_at"])
+        """The valid events, each once however often and however late it is delivered."""
         return self.deliveries().dropDuplicates(["event_id"])
 
     def table(self, name: str, keys: Sequence[str], schema: StructType | str) -> KeyedTable:
-        return KeyedTable(self.spark, self.outputs.path(name), keys, schema)
+        return KeyedTable(self.spark, self.outputs.path(name), keys, schema, keep_history=False)
 
     def run(
         self, stream: DataFrame, on_batch: Callable[[Lookup, int], object], mode: str = "append"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,20 +52,27 @@ def stream_recommendation_refresh(
 ) -> DataFrame:
     """Refill a user's stored list whenever they rate something, so it shows no rated movie."""
     job = StreamJob(spark, base, config, "stream_recommendation_refresh")
-    model, history = job.data.model, job.data.valid.select(PAIR)
-    rated = job.table("rated_in_feed", PAIR, "user_id long, movie_id long")
+    model = job.data.model
+    rated = job.table("rated_pairs", PAIR, "user_id long, movie_id long")
+    vectors = job.table("user_vectors", ["user_id"], "user_id long, features array<float>")
     lists = job.table(
         "recommendations", ["user_id"], "user_id long, movie_ids array<long>, scores array<double>"
     )
+    history = model.users.select().join(job.data.valid.select(PAIR), "semi")
+    concurrently(
+        spark,
+        lambda: rated.upsert(0, history.distinct()),
+        lambda: vectors.upsert(0, model.users.frame),
+    )
 
     def refresh(batch: Lookup, version: int) -> None:
-        _, touched = concurrently(
+        _, users = concurrently(
             spark,
             lambda: rated.upsert(version, batch.frame.distinct()),
-            lambda: model.for_users(batch.frame),
+            lambda: Lookup.staged(vectors.read(matching=batch.distinct("user_id")), "user_id"),
         )
-        seen = history.union(rated.read(matching=touched.users.select()))
-        fresh = touched.recommend(config.evaluation.top_k, seen)
+        seen = rated.read(matching=users.select())
+        fresh = replace(model, users=users).recommend(config.evaluation.top_k, seen)
         flat = fresh.select("user_id", "recommendations.movie_id", "recommendations.score")
         lists.upsert(version, flat.toDF(*lists.schema.names))
 

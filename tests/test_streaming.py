@@ -26,7 +26,7 @@ STOPS = {
     "stream_movie_stats": "current_ratings",
     "stream_cold_start_exits": "user_progress",
     "stream_model_error": "daily_errors",
-    "stream_recommendation_refresh": "rated_in_feed",
+    "stream_recommendation_refresh": "rated_pairs",
 }
 
 
@@ -94,11 +94,11 @@ def test_delivered_csv_files_are_appended_and_quarantined_once(spark, tmp_path,
     assert stored("quarantine") == [("a.csv", "1,2,four,9")]
 
 
-def test_copies_within_the_redelivery_horizon_count_once(spark, tmp_path, config):
-    config = config.override(paths={"feed": "feed"}, streaming={"redelivery_horizon": "2 days"})
+def test_an_event_delivered_years_late_counts_and_its_copy_does_not(spark, tmp_path, config):
+    config = config.override(paths={"feed": "feed"})
     (tmp_path / "feed").mkdir()
-    events = [(n, 1, 1, 3.0, n, dt.datetime(2020, 1, n, tzinfo=dt.UTC)) for n in (1, 2, 3)]
-    for number, batch in enumerate([events[:2], events]):
+    events = [(n, 1, 1, 3.0, n, dt.datetime(2010 + n, 1, 1, tzinfo=dt.UTC)) for n in (1, 2, 3)]
+    for number, batch in enumerate([events[1:], events[2:], events]):
         pq.write_table(as_table("rating_feed", batch), tmp_path / "feed" / f"{number}.parquet")
         current = arrivals.stream_latest_ratings(spark, str(tmp_path), config)
     assert current.collect() == [(1, 1, 3.0, 3, 3, 3)]
