@@ -9,8 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starmill.kernels.arrays import column, flattened, list_lengths, locate, matrix, struct_lists
-from starmill.kernels.sparse import SparseVectors, product_stripes, strongest_cells
+from starmill.kernels.arrays import column, locate, matrix, struct_lists
 
 _QUERIES_AT_ONCE = 256
 _FIRST_BAND, _WIDEST_BAND = 256, 1024
@@ -135,26 +134,3 @@ def highest_products(
     filled = found >= 0
     entries = {"movie_id": movie_ids[found[filled]], "score": scores[filled]}
     yield {"id": ids, "matches": struct_lists(filled.sum(axis=1), **entries)}
-
-
-def _memberships(sets: pa.Table) -> tuple[SparseVectors, np.ndarray]:
-    sizes, members = list_lengths(sets, "genres"), flattened(sets, "genres")
-    order = np.argsort(members, kind="stable")
-    row = np.repeat(np.arange(len(sizes)), sizes)[order]
-    return SparseVectors(len(sizes), row, members[order], np.ones(len(order))), sizes
-
-
-def highest_jaccard(queries: pa.Table, movies: pa.Table, k: int) -> Iterator[dict]:
-    """The ``k`` movies that overlap most with each genre set; then most rated, then lowest id."""
-    movies = movies.sort_by([("num_ratings", "descending"), ("movie_id", "ascending")])
-    (asked, asked_sizes), (offered, offered_sizes) = _memberships(queries), _memberships(movies)
-    for first_row, shared, _ in product_stripes(asked, offered):
-        sizes = asked_sizes[first_row : first_row + len(shared), None]
-        jaccard = shared / (sizes + offered_sizes - shared)
-        row, movie = strongest_cells(jaccard, k)
-        yield {
-            "genres": queries.column("genres").take(first_row + row),
-            "similar_id": movies.column("movie_id").take(movie),
-            "num_ratings": movies.column("num_ratings").take(movie),
-            "jaccard": jaccard[row, movie],
-        }

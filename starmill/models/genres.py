@@ -5,16 +5,15 @@ Movies with the same genres are interchangeable here, so the work is done once p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.aggregates import named
 from starmill.functions.numbers import double
-from starmill.kernels.search import highest_jaccard
+from starmill.limits import shuffle_width
 from starmill.operators.catalog import movie_genres
 from starmill.operators.joins import Lookup
 from starmill.operators.ranking import top_per_group
-from starmill.operators.search import SearchGrid
 
 
 def stand_ins(movies: DataFrame, train: DataFrame, k: int) -> DataFrame:
@@ -26,14 +25,21 @@ def stand_ins(movies: DataFrame, train: DataFrame, k: int) -> DataFrame:
     established = catalog.frame.where(F.isnotnull("num_ratings"))
     leaders = top_per_group(established, ["genres"], [F.desc("num_ratings"), "movie_id"], k)
 
-    grid = SearchGrid.of(movies.sparkSession, catalog.n_rows, catalog.n_rows)
-    found = grid.run(
-        grid.place(new.select("genres").distinct(), query="genres"),
-        leaders.drop("place"),
-        highest_jaccard,
-        "genres array<string>, similar_id long, num_ratings long, jaccard double",
-        k=k,
+    best = F.collect_list(F.struct(F.col("movie_id").alias("similar_id"), "num_ratings"))
+    number = F.monotonically_increasing_id()
+    offers = Lookup.staged(
+        leaders.groupBy("genres").agg(best.alias("leaders")).withColumn("offer", number), "offer"
     )
+    genre, size = F.explode("genres").alias("genre"), F.size("genres")
+    holders = Lookup.of(offers.frame.select("offer", size.alias("offer_size"), genre), "genre")
+    # Each set is dealt to one task, where its overlaps are counted and cut without a shuffle.
+    wanted = new.select("genres").distinct().repartition(shuffle_width(new.sparkSession), "genres")
+    shared = holders.join(wanted.select("genres", genre)).groupBy("genres", "offer", "offer_size")
+    overlap = F.count("*") / (size + F.col("offer_size") - F.count("*"))
+    closest = F.rank().over(Window.partitionBy("genres").orderBy(F.desc("jaccard")))
+    ranked = shared.agg(overlap.alias("jaccard")).withColumn("rank", closest)
+    near = ranked.where(F.col("rank") <= k)
+    found = offers.select("leaders").join(near).select("genres", "jaccard", F.inline("leaders"))
     order = [F.desc("jaccard"), F.desc("num_ratings"), "similar_id"]
     lists = Lookup.staged(top_per_group(found, ["genres"], order, k), "genres")
     return lists.join(new).select("movie_id", "place", "similar_id", "jaccard")
