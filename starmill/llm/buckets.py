@@ -33,5 +33,21 @@ def bucket_tiles(
     spread = large.join(entries, "left").withColumn("other", F.explode(F.sequence(F.lit(0), n - 1)))
     tile = (F.least(own, other) * n + F.greatest(own, other)).alias("tile")
     side = F.signum(own - other).cast("byte").alias("side")
-    tiles = spread.select(*entries.columns, tile, side)
+    return _in_order(spread.select(*entries.columns, tile, side))
+
+
+def two_sided_tiles(entries: DataFrame, block_rows: int) -> DataFrame:
+    """Like ``bucket_tiles``, for stored entries of which only opposite ``side``s need to meet."""
+    is_left = F.col("side") < 0
+    counts = (F.ceil(F.count_if(side) / block_rows) for side in (is_left, ~is_left))
+    sizes = entries.groupBy("bucket").agg(*counts).toDF("bucket", "lefts", "rights")
+    sized = Lookup.staged(sizes.where("lefts > 0 AND rights > 0"), "bucket").join(entries)
+    own = F.expr("pmod(xxhash64(node), if(side < 0, lefts, rights))")
+    other, rights = F.col("other"), F.col("rights")
+    others = F.explode(F.expr("sequence(0, if(side < 0, rights, lefts) - 1)"))
+    tile = F.when(is_left, own * rights + other).otherwise(other * rights + own).alias("tile")
+    return _in_order(sized.withColumn("other", others).select(*entries.columns, tile))
+
+
+def _in_order(tiles: DataFrame) -> DataFrame:
     return tiles.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile")

@@ -5,10 +5,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.buckets import bucket_tiles
+from starmill.functions.numbers import uniform
+from starmill.limits import parts
+from starmill.llm.buckets import bucket_tiles, two_sided_tiles
 from starmill.llm.groups import component_roots
 from starmill.llm.kernels import hyperplanes
 from starmill.llm.kernels.hyperplanes import MOST_BITS, MOST_TABLES, SignHasher
@@ -17,6 +20,8 @@ from starmill.operators.shards import map_batches
 from starmill.workspace import discard, stage
 
 _FEWEST_BITS = 8
+_CROWD_PROBES, _MOST_CROWDS = 2048, 64
+_FOUND = "node long, links long, partner long"
 
 
 def _has_direction(vector: Column) -> Column:
@@ -24,6 +29,12 @@ def _has_direction(vector: Column) -> Column:
     return F.ifnull(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _links_within_crowds(members: DataFrame) -> DataFrame:
+    crowds = members.groupBy("crowd").agg(F.sum("copies").alias("n"), F.min("node").alias("first"))
+    sized = Lookup.counted(crowds, "crowd", size="n").join(members)
+    return sized.selectExpr("node", "n - copies links", "first partner")
+
+
 @dataclass(frozen=True)
 class HyperplaneDedup:
     """Vectors are linked if they share a bucket and their cosine is at least ``threshold``.
@@ -31,6 +42,10 @@ class HyperplaneDedup:
     Signatures get as many bits as leave about ``bucket_rows`` unrelated vectors in a bucket, and
     there are as many tables as find a pair right at the threshold with probability ``recall``;
     closer pairs are found more surely. ``block_rows`` sizes the parts of a larger bucket.
+
+    A *crowd* of near copies would fill a bucket in every table, at a quadratic cost. But vectors
+    within half the linking angle of one centre are all linked, by the triangle inequality. So the
+    members of a crowd are only counted, and are compared just with the vectors around it.
     """
 
     threshold: float = 0.95
@@ -52,21 +67,42 @@ class HyperplaneDedup:
         return SignHasher(bits, tables, self.seed)
 
     def _links(self, nodes: DataFrame, n_nodes: int) -> DataFrame:
-        """A pair counts only in the first table where it meets, and no pair leaves its task."""
+        """``node``, its share of ``links`` and a ``partner``; no pair ever leaves its task."""
         hasher = self.hasher(n_nodes)
-        schema = ", ".join([*map(" ".join, nodes.dtypes), "buckets array<long>"])
+        columns = ", ".join(map(" ".join, nodes.dtypes))
 
         def entries_of(some: DataFrame) -> DataFrame:
+            schema = f"{columns}, buckets array<long>"
             hashed = map_batches(some, hyperplanes.with_buckets, schema, hasher=hasher)
             return hashed.select(*nodes.columns, F.explode("buckets").alias("bucket"))
 
-        return map_batches(
-            bucket_tiles(nodes, entries_of, self.block_rows),
-            hyperplanes.verified_links,
-            "node long, links long, partner long",
-            hasher=hasher,
-            threshold=self.threshold,
+        def verified(tiles: DataFrame) -> DataFrame:
+            settings = {"hasher": hasher, "threshold": self.threshold}
+            return map_batches(tiles, hyperplanes.verified_links, _FOUND, **settings)
+
+        if not (centres := self._crowd_centres(nodes, n_nodes)):
+            return verified(bucket_tiles(nodes, entries_of, self.block_rows))
+        schema = f"{columns}, crowd long, visit array<long>"
+        settings = {"centres": centres, "threshold": self.threshold}
+        marked = stage(map_batches(nodes, hyperplanes.with_crowds, schema, **settings)).frame
+        members, others = marked.where("crowd >= 0"), marked.where("crowd < 0")
+        hashed = bucket_tiles(others.select(nodes.columns), entries_of, self.block_rows)
+        meeting = members.selectExpr(*nodes.columns, "crowd", "-1Y side").union(
+            marked.selectExpr(*nodes.columns, "explode(visit)", "1Y")
         )
+        visits = meeting.withColumn("bucket", F.col("crowd") * MOST_TABLES)
+        visited = verified(two_sided_tiles(visits, self.block_rows))
+        return verified(hashed).union(visited).union(_links_within_crowds(members))
+
+    def _crowd_centres(self, nodes: DataFrame, n_nodes: int) -> list[np.ndarray]:
+        """Where more near copies lie than fit a block. One that is missed is only slower."""
+        if n_nodes <= self.block_rows:
+            return []
+        draw = uniform(self.seed, "vector")
+        likely = nodes.where(draw * n_nodes < 2 * _CROWD_PROBES)
+        probes = likely.orderBy(draw).limit(_CROWD_PROBES).toArrow()
+        fewest = max(3, parts(self.block_rows * probes.num_rows, n_nodes))
+        return hyperplanes.crowd_centres(probes, self.threshold, fewest, _MOST_CROWDS)
 
     def components(
         self, embeddings: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding"
@@ -116,4 +152,4 @@ class HyperplaneDedup:
 
         placed = results.select("n_links", "component_id").shuffle_join(rows.where(usable))
         alone = rows.where(~usable).selectExpr("vec_id", "0L", "vec_id")
-        return placed.drop("vector").union(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
+        return placed.drop("vector").union(alone).selectExpr("*", "vec_id <=> component_id kept")

@@ -8,10 +8,19 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from starmill.kernels.arrays import column, flattened, list_lengths, matrix, offsets
+from starmill.kernels.arrays import (
+    as_lists,
+    column,
+    flattened,
+    list_lengths,
+    matrix,
+    offsets,
+    row_lists,
+)
 from starmill.llm.kernels.links import facing, smallest_reachable, whole_tiles
 
 MOST_BITS, MOST_TABLES = 32, 1 << 12
+_ROUNDING = 1e-12
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -38,14 +47,57 @@ class SignHasher:
         return (length << MOST_BITS | signs) * MOST_TABLES + np.arange(self.tables)
 
 
-def with_buckets(batches: Iterable[pa.RecordBatch], hasher: SignHasher) -> Iterator[dict]:
+def _by_length(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows whose vectors are equally long, and those as unit vectors."""
     for batch in batches:
         lengths = list_lengths(batch, "vector")
         for length in np.unique(lengths).tolist():
             rows = batch.filter(lengths == length)
-            buckets = hasher.buckets(unit_rows(matrix(rows, "vector", length)))
-            listed = pa.FixedSizeListArray.from_arrays(buckets.ravel(), hasher.tables)
-            yield dict(zip(rows.schema.names, rows.columns)) | {"buckets": listed}
+            yield rows, unit_rows(matrix(rows, "vector", length))
+
+
+def with_buckets(batches: Iterable[pa.RecordBatch], hasher: SignHasher) -> Iterator[dict]:
+    for rows, units in _by_length(batches):
+        buckets = row_lists(hasher.buckets(units))
+        yield dict(zip(rows.schema.names, rows.columns)) | {"buckets": buckets}
+
+
+def _cosine_at(share: float, threshold: float) -> float:
+    """The cosine of a share of the widest angle that links."""
+    return np.cos(share * np.arccos(threshold))
+
+
+def crowd_centres(probes: pa.Table, threshold: float, fewest: int, most: int) -> list[np.ndarray]:
+    """Up to ``most`` directions, each with ``fewest`` probes within half the linking angle."""
+    centres = []
+    for _, units in _by_length(probes.combine_chunks().to_batches()):
+        close = units @ units.T >= _cosine_at(0.5, threshold)
+        while len(centres) < most and (counts := close.sum(axis=1)).max() >= fewest:
+            members = close[counts.argmax()].copy()
+            centres.append(unit_rows(units[members].sum(axis=0, keepdims=True))[0])
+            close[:, members] = False
+    return centres
+
+
+def with_crowds(
+    batches: Iterable[pa.RecordBatch], centres: list[np.ndarray], threshold: float
+) -> Iterator[dict]:
+    """Adds the ``crowd`` that a vector is in, or -1, and the crowds that it must ``visit``.
+
+    Members lie within half the linking angle of a centre, so no vector beyond one and a half times
+    that angle links with any. Of two crowds, the later one visits the earlier.
+    """
+    numbers = np.arange(len(centres))
+    for rows, units in _by_length(batches):
+        far = np.full(len(units), -1.0)
+        cosines = np.column_stack([units @ c if len(c) == units.shape[1] else far for c in centres])
+        inside = cosines > _cosine_at(0.5, threshold) + _ROUNDING
+        crowd = np.where(inside.any(axis=1), inside.argmax(axis=1), len(centres))
+        visits = (cosines > _cosine_at(1.5, threshold) - _ROUNDING) & (numbers < crowd[:, None])
+        yield dict(zip(rows.schema.names, rows.columns)) | {
+            "crowd": np.where(crowd < len(centres), crowd, -1),
+            "visit": as_lists(np.nonzero(visits)[1], visits.sum(axis=1)),
+        }
 
 
 def _first_meetings(

@@ -195,11 +195,13 @@ def test_given_embeddings_match_brute_force(spark, medium):
     assert bag(queries.near_duplicate_embeddings(spark, medium)) == plain_components(rows)
 
 
-def test_clouds_chains_and_odd_vectors_match_brute_force(spark, set_limits):
+@pytest.mark.parametrize("block_rows", [40, 1000], ids=["with crowds", "hashing alone"])
+def test_clouds_chains_and_odd_vectors_match_brute_force(spark, set_limits, block_rows):
     set_limits(task_rows=50)
     chance = np.random.default_rng(3)
     centres = chance.standard_normal((150, 16))
     tight = centres[0] + 0.03 * chance.standard_normal((150, 16))
+    tight[:60] += 0.3 * centres[1]
     loose = centres[0] + 0.22 * chance.standard_normal((150, 16))
     chain = [np.cos(a) * centres[1] + np.sin(a) * centres[2] for a in np.arange(0, 1.5, 0.1)]
     scaled = [1e-200 * centres[3], 1e200 * centres[3], -centres[3], *[centres[4]] * 100]
@@ -209,10 +211,16 @@ def test_clouds_chains_and_odd_vectors_match_brute_force(spark, set_limits):
     rows += [rows[5], (None, vectors[6]), (None, [3.0]), (None, None), (rows[7][0], vectors[8])]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     clashing = frame.selectExpr("*", "1 vector", "2 node", "3 n_links")
-    found = HyperplaneDedup(recall=1 - 1e-9, block_rows=64).components(clashing)
+    found = HyperplaneDedup(recall=1 - 1e-9, block_rows=block_rows).components(clashing)
     assert bag(found) == plain_components(rows)
 
 
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark):
+    nudged = "transform(sequence(1, 8), i -> 1 + pmod(xxhash64(id, i), 1000) / 1e4) embedding"
+    found = HyperplaneDedup().components(spark.range(200_000).selectExpr("id vec_id", nudged))
+    assert found.groupBy("n_links", "component_id").count().collect() == [(199_999, 0, 200_000)]
+
+
 def test_no_embeddings_give_no_rows(spark):
     frame = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert HyperplaneDedup().components(frame).collect() == []
