@@ -43,30 +43,46 @@ def _times(rows: DataFrame, count: str) -> DataFrame:
     )
 
 
-def apply_copies(documents: DataFrame, verdicts: DataFrame, content: Column) -> DataFrame:
-    """Each document, with all its columns, as often as its verdict says.
+def _known_id() -> Column:
+    return F.ifnull(F.col("doc_id").cast("long"), F.lit(0)).alias("id")
 
-    ``verdicts`` has one row for each row of ``documents``: ``doc_id``, the value of ``content`` and
-    ``copies``. Only verdicts that change something are joined, so while they are few, no text is
-    shuffled. Of rows that agree in id and content, any may stand for the others.
+
+def wrapped(documents: DataFrame, content: Column, *further: Column) -> DataFrame:
+    """All columns as one ``document``, where no name can clash, and what finds the row again."""
+    return documents.select(F.struct("*").alias("document"), _known_id(), content, *further)
+
+
+def keep_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents whose verdict, by ``doc_id`` and ``content``, is ``kept``."""
+    usual = F.lit(1).alias("usual")
+    counted = verdicts.select("doc_id", "content", F.col("kept").cast("int").alias("copies"), usual)
+    return apply_copies(wrapped(documents, content_hash(), usual), counted)
+
+
+def apply_copies(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Each ``wrapped`` document, with all its columns, as often as its verdict says.
+
+    ``verdicts`` has ``doc_id``, ``content`` and ``copies`` for each of the rows. Both frames have
+    the ``usual`` number of copies, and only verdicts that differ from it are joined; while those
+    are few, no text is shuffled. Of rows that agree in id and content, any may stand for the rest.
     """
     keys = ("id", "content")
-    known_id = F.ifnull(F.col("doc_id").cast("long"), F.lit(0)).alias("id")
     each, n_rows = F.min("copies"), F.count("*")
     changes = Lookup.counted(
-        verdicts.groupBy(known_id, "content")
+        verdicts.groupBy(_known_id(), "content")
         .agg(
             each.alias("each"),
             (F.sum("copies") - each * n_rows).alias("extra"),
             n_rows.alias("n_rows"),
+            F.max(F.col("copies") != F.col("usual")).alias("is_unusual"),
         )
-        .where("each != 1 OR extra > 0"),
+        .where("is_unusual"),
         *keys,
         size="n_rows",
         uneven=F.count_if(F.col("extra") > 0),
     )
-    rows = documents.select(F.struct("*").alias("document"), known_id, content)
-    result = _times(changes.select("each").join(rows, "left").fillna({"each": 1}), "each")
+    judged = changes.select("each").join(rows, "left")
+    result = _times(judged.withColumn("each", F.ifnull("each", "usual")), "each")
     if changes.measures["uneven"]:
         repeated = changes.where(F.col("extra") > 0).select("extra").join(rows)
         any_one = F.min_by("document", F.col("document").cast("string")).alias("document")

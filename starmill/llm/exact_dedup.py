@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.limits import shuffle_width
-from starmill.llm.documents import apply_copies, content_hash, doc_id, row_number, text
+from starmill.llm.documents import content_hash, doc_id, keep_rows, row_number, text
 from starmill.llm.groups import first_rows
 from starmill.operators.joins import Lookup
 from starmill.sources import files
@@ -92,5 +92,4 @@ class DigestIndex:
 
     def keep_new(self, documents: DataFrame, batch: str) -> DataFrame:
         """``add`` a batch, and return the documents that stay, with all their columns."""
-        verdicts = self.add(documents, batch).withColumn("copies", F.col("kept").cast("int"))
-        return apply_copies(documents, verdicts, content_hash())
+        return keep_rows(documents, self.add(documents, batch))

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from starmill.figures import figures_of
 from starmill.functions.aggregates import total
 from starmill.functions.numbers import uniform
-from starmill.llm.documents import apply_copies, content_hash, doc_id, row_number, text
+from starmill.llm.documents import apply_copies, content_hash, doc_id, row_number, text, wrapped
 from starmill.llm.running import with_totals_before
 from starmill.operators.joins import Lookup
 from starmill.workspace import discard, stage
 
+_LEAST_QUALITY = 1e-200
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[!#$%&*+<=>@\\^_{|}~]"
 
@@ -63,7 +64,7 @@ class Mixture:
         """How many ``copies`` of each row the mix takes, and their size as ``taken``.
 
         The other columns are ``doc_id``, ``source``, ``size`` (by default in words), ``content``,
-        ``source_size`` and ``target``. Every document is taken once for each complete epoch of its
+        ``source_size``, ``target`` and ``key``. Every document is taken once per whole epoch of its
         source. For the rest, each draws an exponential key divided by its ``quality`` (Efraimidis
         and Spirakis, 2006), and the smallest keys are taken for as long as that brings the source
         nearer to its target. So a source misses by half a document at most. Keys depend only on
@@ -73,19 +74,10 @@ class Mixture:
         sorted last. Rows whose quality is null or not positive are drawn last. Repeated rows and
         rows without an id all count. Other columns are ignored, and an empty table gives no row.
         """
-        weight = plain_text_weight() if quality is None else quality.cast("double")
         length = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
-        measured = documents.select(
-            doc_id(),
-            _content(),
-            row_number(),
-            _source_key(F.col("source")).alias("source_key"),
-            length.alias("size"),
-            F.greatest(F.nanvl(weight, F.lit(0.0)), F.lit(0.0)).alias("quality"),
-        )
-        draw = -F.log1p(-uniform(self.seed, "doc_id", "content"))
-        key = F.ifnull(F.try_divide(draw, "quality"), F.lit(float("inf")))
-        rows = stage(measured.withColumn("key", key).drop("quality"), size=total("size"))
+        identity = doc_id(), _content(), row_number()
+        measured = documents.select(*identity, *self._queue_place(quality), length.alias("size"))
+        rows = stage(measured, size=total("size"))
         targets = self._targets(rows.frame, self.volume * rows.measures["size"])
         order = ("source_key", "key", "content", "doc_id", "row")
         queued = with_totals_before(rows.frame, order, before=F.col("size"))
@@ -102,14 +94,35 @@ class Mixture:
             "target",
             copies.alias("copies"),
             (copies * F.col("size")).alias("taken"),
+            "key",
             "content",
         )
 
     def mix(
         self, documents: DataFrame, quality: Column | None = None, size: Column | None = None
     ) -> DataFrame:
-        """Each document, with all its columns, as often as the ``plan`` takes it."""
-        return apply_copies(documents, self.plan(documents, quality, size), _content())
+        """Each document, with all its columns, as often as the ``plan`` takes it.
+
+        No text is shuffled: each row draws its key again, and holds it against the last key that
+        its source takes once more than the others.
+        """
+        plan = stage(self.plan(documents, quality, size)).frame
+        keyed = plan.withColumn("source_key", _source_key(F.col("source")))
+        last = F.max(F.struct("copies", "key")).alias("last")
+        ends = keyed.groupBy("source_key").agg(last, F.count("*").alias("n_rows"))
+        cutoffs = Lookup.counted(ends, "source_key", size="n_rows").select("last")
+        usual = F.col("last.copies") - (F.col("key") > F.col("last.key")).cast("long")
+        rows = wrapped(documents, _content(), *self._queue_place(quality))
+        mixed = apply_copies(*(cutoffs.join(f).withColumn("usual", usual) for f in (rows, keyed)))
+        discard(plan)
+        return mixed
+
+    def _queue_place(self, quality: Column | None) -> tuple[Column, Column]:
+        """A document's ``source_key``, and its exponential ``key`` within the source."""
+        given = plain_text_weight() if quality is None else quality.cast("double")
+        weight = F.greatest(F.nanvl(given, F.lit(0.0)), F.lit(_LEAST_QUALITY))
+        draw = -F.log1p(-uniform(self.seed, F.col("doc_id").cast("long"), _content()))
+        return _source_key(F.col("source")).alias("source_key"), (draw / weight).alias("key")
 
     def _weight(self) -> Column:
         if isinstance(self.weights, Mapping):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.buckets import bucket_tiles
-from starmill.llm.documents import apply_copies, content_hash, doc_id, row_number, text
+from starmill.llm.documents import content_hash, doc_id, keep_rows, row_number, text
 from starmill.llm.groups import component_roots, first_rows
 from starmill.llm.kernels import fingerprints
 from starmill.operators.joins import Lookup
@@ -89,5 +89,4 @@ class SimHash:
 
     def keep_one_per_group(self, documents: DataFrame) -> DataFrame:
         """The kept document of each of the ``components``, with all its columns."""
-        verdicts = self.components(documents).withColumn("copies", F.col("kept").cast("int"))
-        return apply_copies(documents, verdicts, content_hash())
+        return keep_rows(documents, self.components(documents))

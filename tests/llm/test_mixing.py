@@ -48,6 +48,12 @@ def test_the_mix_repeats_whole_rows_as_planned_in_any_layout(spark, set_limits):
     assert Counter((r[0], r[3], len(words_of(r[1]))) for r in mixed.elements()) == planned
 
 
+def test_only_the_cutoffs_of_the_sources_are_joined_to_the_texts(spark, small, set_limits):
+    set_limits(broadcast_bytes=4000)
+    mixed = queries.MIXTURE.mix(queries.read_table(spark, small, "documents"))
+    assert "Exchange hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_target_can_end_amid_copies_of_one_row(spark):
     documents = as_frame(spark, [(1, "a b", "x")] * 100 + [(2, "c", None), (3, "d", "unlisted")])
     mixed = Mixture({"x": 300, None: 3}, volume=1.5).mix(documents)
