@@ -15,7 +15,7 @@ from starmill.llm.labels import is_held_out, training_labels
 from starmill.llm.license_templates import BASE_PHRASES
 from starmill.llm.licenses import scan_licenses
 from starmill.llm.mixing import Mixture
-from starmill.llm.packing import pack_sequences
+from starmill.llm.packing import Packed, pack_sequences
 from starmill.llm.quality import QualityModel
 from starmill.llm.sharding import document_bytes, write_shards
 from starmill.llm.simhash import SimHash
@@ -124,14 +124,14 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
     return shards.select(doc_id(), "shard", document_bytes().alias("n_bytes"))
 
 
-def pieces_of(documents: DataFrame) -> DataFrame:
-    """Pack documents into sequences of 2048 ids, and list each piece's place and checksum."""
-    packed = pack_sequences(documents, Vocabulary.load("byte_bpe_50k.json", END_ID), window=2048)
-    return with_checksum(packed.pieces(), packed.id_bytes).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
+def training_sequences(documents: DataFrame) -> Packed:
+    """Pack documents into sequences of 2048 ids."""
+    return pack_sequences(documents, Vocabulary.load("byte_bpe_50k.json", END_ID), window=2048)
 
 
 def packed_pieces(spark: SparkSession, base: str) -> DataFrame:
-    """Pack all documents into training sequences, and list the pieces of each."""
-    return pieces_of(read_table(spark, base, "documents"))
+    """Pack all documents into training sequences, and list each piece's place and checksum."""
+    packed = training_sequences(read_table(spark, base, "documents"))
+    return with_checksum(packed.pieces(), packed.id_bytes).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )

@@ -23,11 +23,13 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, corpus, tmp_path)
     assert bag(groups.where("kept"), "doc_id") == bag(frames[3], "doc_id")
     taken = sum(row.taken for row in queries.MIXTURE.plan(frames[3]).collect())
     assert sum(len(words_of(row[1])) for row in mixed.elements()) == taken
-    assert bag(frames[5].where("start = 0"), "doc_id") == bag(frames[4], "doc_id")
+    first_pieces = frames[5].selectExpr("inline(pieces)").where("start = 0")
+    assert bag(first_pieces, "doc_id") == bag(frames[4], "doc_id")
 
 
 def test_a_run_packs_good_documents_and_no_junk(spark, small):
-    packed = {row.doc_id for row in corpus_pipeline.run(spark, small).collect()}
+    sequences = corpus_pipeline.run(spark, small).collect()
+    packed = {piece.doc_id for sequence in sequences for piece in sequence.pieces}
     labels = stored_rows(small, "labels", "doc_id", "quality")
     outcomes = Counter((quality, doc_id in packed) for doc_id, quality in labels)
     assert outcomes[0, True] <= 1 and outcomes[1, True] > 4 * outcomes[1, False]
