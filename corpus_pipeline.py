@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the token ids of every row into sequences, and return where each piece lies."""
-    return queries.pieces_of(docs)
+    """Pack the token ids of every row into sequences, each with the pieces that it is made of."""
+    return queries.training_sequences(docs).sequences
 
 
 STAGES = [
