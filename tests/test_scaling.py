@@ -76,6 +76,11 @@ def test_a_tile_fits_a_task_even_with_a_hot_movie(spark, n_ratings, hot_share):
     assert blocks <= Limits().tile_blocks and lanes <= spark.sparkContext.defaultParallelism
 
 
+def test_a_hot_movie_is_spread_over_lanes_that_do_not_grow_with_the_ratings(spark):
+    many, more = (tile_layout(spark, n, 20_000, n // 3) for n in (10**9, 10**12))
+    assert more.user_shards > 900 * many.user_shards and more.lanes == many.lanes > 1
+
+
 def test_requests_for_a_movie_that_is_hot_only_in_the_test_period_are_split(spark, set_limits):
     set_limits(task_rows=500)
     users = spark.range(3000)
