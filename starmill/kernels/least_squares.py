@@ -26,7 +26,7 @@ from starmill.kernels.arrays import (
 TOTALS = ("weight", "n_ratings", "scatter")
 VALUES = ("rating", *TOTALS)
 
-_NUMBERS_AT_ONCE = 1 << 20
+_NUMBERS_AT_ONCE = 1 << 18
 _TOLERANCE = 1e-12
 _FULL_EXCHANGES = 3
 
@@ -82,7 +82,7 @@ def _fitted(ids: np.ndarray, moments: np.ndarray, problem: Problem) -> tuple[np.
     packed[np.triu_indices(rank + 1)] = np.arange(problem.n_moments - len(TOTALS))
     weight, n_ratings, scatter = moments[:, -len(TOTALS) :].T
     per_weight = moments / np.where(weight > 0, weight, np.inf)[:, None]
-    means = per_weight[:, np.maximum(packed, packed.T)]
+    means = per_weight.take(np.maximum(packed, packed.T), axis=1)
     gram, target, squares = means[:, :rank, :rank], means[:, :rank, rank], means[:, rank, rank]
     systems = gram + reg * np.eye(rank)
     if problem.nonnegative:
@@ -103,25 +103,24 @@ def _fitted(ids: np.ndarray, moments: np.ndarray, problem: Problem) -> tuple[np.
 
 def _adjacent_moments(
     lengths: np.ndarray, vectors: np.ndarray, partner: np.ndarray, values: np.ndarray
-) -> Iterator[tuple[slice, np.ndarray]]:
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Moments of groups of adjacent ratings; groups of like length share one padded product."""
     width = vectors.shape[1] + 1
     upper = np.ravel_multi_index(np.triu_indices(width), (width, width))
-    starts = offsets(lengths)[:-1]
-    for part in slices_by_cost((lengths + width) * width, _NUMBERS_AT_ONCE):
-        sizes, firsts = lengths[part], starts[part]
-        moments = np.empty((len(sizes), len(upper) + len(TOTALS)))
-        size_class = np.ceil(2 * np.log2(sizes))
-        for alike in (np.flatnonzero(size_class == value) for value in np.unique(size_class)):
-            steps = np.arange(sizes[alike].max())
-            present = steps < sizes[alike, None]
-            at = np.where(present, firsts[alike, None] + steps, 0)
-            padded = values[at] * present[:, :, None]
-            z = np.concatenate([vectors[partner[at]], padded[:, :, :1]], axis=2)
-            products = (z * padded[:, :, 1:2]).transpose(0, 2, 1) @ z
-            totals = np.einsum("gnv->gv", padded)[:, 1:]
-            moments[alike] = np.hstack([products.reshape(len(alike), -1)[:, upper], totals])
-        yield part, moments
+    starts, extended = offsets(lengths)[:-1], np.pad(vectors, [(0, 0), (0, 1)])
+    stars, weights = np.ascontiguousarray(values[:, :2].T)
+    totals = np.add.reduceat(values[:, 1:], starts)
+    size_class = np.ceil(2 * np.log2(lengths))
+    for alike in (np.flatnonzero(size_class == value) for value in np.unique(size_class)):
+        steps = np.arange(lengths[alike].max())
+        at_once = max(1, _NUMBERS_AT_ONCE // ((len(steps) + width) * width))
+        for some in np.split(alike, range(at_once, len(alike), at_once)):
+            present = steps < lengths[some, None]
+            at = starts[some, None] + steps * present
+            z = extended.take(partner[at], axis=0)
+            z[:, :, -1] = stars[at]
+            products = (z * (weights[at] * present)[:, :, None]).transpose(0, 2, 1) @ z
+            yield some, np.hstack([products.reshape(len(some), -1).take(upper, 1), totals[some]])
 
 
 def _moments_by_owner(
@@ -221,12 +220,14 @@ def shares_by_block(
 ) -> Iterator[dict]:
     """Fit the users, and pack for each block of movies its ratings and its raters' vectors."""
     for vectors, user, movie, values in _user_shares(batches, movies, problem):
-        order = np.argsort(movie % blocks, kind="stable")
-        for own in filter(len, np.split(order, offsets(np.bincount(movie % blocks))[1:])):
-            raters, renumbered = np.unique(user[own], return_inverse=True)
-            part = _Shares(vectors[raters], renumbered, movie[own], values[own])
+        block = (movie % blocks).astype(np.min_scalar_type(blocks))
+        order = np.argsort(block, kind="stable")
+        for own in filter(len, np.split(order, offsets(np.bincount(block))[1:])):
+            is_rater = np.bincount(user[own], minlength=len(vectors)) > 0
+            renumbered = (is_rater.cumsum() - 1)[user[own]]
+            part = _Shares(vectors[is_rater], renumbered, movie[own], values.take(own, axis=0))
             packed = {name: [array.tobytes()] for name, array in part._asdict().items()}
-            yield packed | {"block": movie[own[:1]] % blocks}
+            yield packed | {"block": block[own[:1]]}
 
 
 def block_moments(
