@@ -100,7 +100,9 @@ def build_directory(sizes: DataFrame, n_bytes: int, max_bytes: int) -> list[Page
 def _overflow_parts(rows: DataFrame, max_bytes: int) -> DataFrame:
     """Cut the rows of one hash into parts; a row that starts within a stride ends in the limit."""
     order, size = ("address", "row"), F.col("n_bytes")
-    placed = with_totals_before(rows.select("*", row_number()), order, before=size)
+    stored = stage(rows.select("*", row_number())).frame
+    placed = with_totals_before(stored, order, before=size)
+    discard(stored)
     starts = placed.groupBy("address").agg(F.min("before").alias("start"), F.count("*").alias("n"))
     part = F.expr(f"(before - start) div greatest(1, {max_bytes}L - bucket.largest + 1)")
     numbered = Lookup.counted(starts, "address", size="n").join(placed)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmill.llm.documents import doc_id, row_number, text
+from starmill.llm.documents import doc_id, text
 from starmill.llm.kernels import tokens
 from starmill.llm.tokenizing import Vocabulary
 from starmill.operators.joins import Lookup
@@ -77,9 +77,10 @@ class TokenStore:
         """
         spark = documents.sparkSession
         store = cls(spark, folder)
-        rows = documents.select(doc_id(), text(), F.xxhash64(text()).alias("tie"), row_number())
-        # The row number only lets a range end amid copies of one row, whose order cannot show.
-        order = [F.asc_nulls_last("doc_id"), "tie", "row"]
+        ties = F.xxhash64(text()).alias("tie"), F.spark_partition_id().alias("origin")
+        rows = documents.select(doc_id(), text(), *ties)
+        # The origin only lets a range end amid copies of one row, whose order cannot show.
+        order = [F.asc_nulls_last("doc_id"), "tie", "origin"]
         ranges = rows.repartitionByRange(*([layout.files] if layout.files else []), *order)
         in_order = ranges.sortWithinPartitions(*order).select("doc_id", "text")
         settings = vocabulary.for_tasks(spark)

@@ -1,8 +1,16 @@
+import os
+from pathlib import Path
+
 import pytest
 
 from tests.llm.corpus import awkward_rows, write_corpus
 
 
+@pytest.fixture(scope="session")
+def large() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory) -> str:
     ordinary = [(i, 1, 0) for i in range(10, 40)]

@@ -38,8 +38,7 @@ def test_every_row_gets_a_score_from_its_text_alone(spark, corpus, job, label, t
 
 
 @pytest.mark.parametrize(("job", "label", "threshold"), JOBS)
-def test_held_out_documents_are_classified_well(spark, medium, job, label, threshold):
-    large = medium.replace("sf0.01", "sf0.1")
+def test_held_out_documents_are_classified_well(spark, large, job, label, threshold):
     labels = dict(stored_rows(large, "labels", "doc_id", label))
     found = job(spark, large).where("held_out").collect()
     outcomes = Counter((labels[row.doc_id], row.predicted) for row in found if row.doc_id in labels)
