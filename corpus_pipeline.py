@@ -1,41 +1,61 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-input tables. All but the last return rows of those documents, with all their columns. What becomes
-of null texts, missing ids and repeated rows is stated by the operator that a stage calls.
+input tables. All but the last return rows of those documents, with all their columns whatever these
+are called. In every stage a null text counts as empty, a long one is read whole, a row without an
+id or a source is still a document, and no documents give no rows.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.config import Spark
 from starmill.llm import queries
 from starmill.llm.exact_dedup import DigestIndex
+from starmill.session import build_session
 from starmill.workspace import discard, scratch_folder, stage
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the quality classifier on the labelled documents, and drop what it rejects."""
+    """Train the quality classifier on the labelled documents, and drop what it rejects.
+
+    Equal texts share their fate. Without any usable label, everything is kept.
+    """
     return queries.quality_model(docs, sf_dir).keep_good(docs, queries.MIN_QUALITY)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in their white space, keep the one with the smallest id."""
+    """Of texts that differ only in their runs of white space, keep the one with the smallest id.
+
+    Exactly one of repeated rows stays, and a row without an id only if no copy has one.
+    """
     return DigestIndex(spark, scratch_folder(spark)).keep_new(docs, batch="documents")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group that close SimHash fingerprints connect, keep the one with the smallest id."""
+    """Of each group that close SimHash fingerprints connect, keep the one with the smallest id.
+
+    Texts without words form one group. Repeated rows and missing ids go as for exact copies.
+    """
     return queries.NEAR_COPIES.keep_one_per_group(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights; a document taken twice becomes two equal rows."""
+    """Bring the sources to their target weights; a document taken twice becomes two equal rows.
+
+    Documents without a source form the last source, and repeated rows each count.
+    """
     return queries.MIXTURE.mix(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the token ids of every row into sequences, each with the pieces that it is made of."""
+    """Pack the token ids of every row into sequences, each with the pieces that it is made of.
+
+    Repeated rows are each packed, and an empty text is its end id.
+    """
     return queries.training_sequences(docs).sequences
 
 
@@ -55,3 +75,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, stage(step(spark, docs, sf_dir)).frame
         discard(previous)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args(arguments)
+    run(build_session(Spark()), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
