@@ -27,8 +27,9 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, corpus, tmp_path)
     assert bag(first_pieces, "doc_id") == bag(frames[4], "doc_id")
 
 
-def test_a_run_packs_good_documents_and_no_junk(spark, small):
-    sequences = corpus_pipeline.run(spark, small).collect()
+def test_a_run_packs_good_documents_and_no_junk(spark, small, out):
+    corpus_pipeline.main([small, str(out)])
+    sequences = spark.read.parquet(str(out)).collect()
     packed = {piece.doc_id for sequence in sequences for piece in sequence.pieces}
     labels = stored_rows(small, "labels", "doc_id", "quality")
     outcomes = Counter((quality, doc_id in packed) for doc_id, quality in labels)
