@@ -14,7 +14,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from starmill.kernels.arrays import as_lists, flattened, list_lengths, offsets, span_positions
+from starmill.kernels.arrays import (
+    as_lists,
+    flattened,
+    list_lengths,
+    offsets,
+    slices_by_cost,
+    span_positions,
+)
 from starmill.llm.kernels.text import byte_mask, cut_bytes, joined_bytes, matches, text_slices
 
 _BLANK = byte_mask(b" \n")
@@ -23,7 +30,8 @@ _STOP = byte_mask(b".,")
 # All white space beyond ASCII begins with one of these bytes in UTF-8.
 _WIDE_BLANK_LEADS = {0xC2, 0xE1, 0xE2, 0xE3}
 _MEMO_BYTES = 40 << 20
-_WORDS_PER_CALL = 1000
+# The results of a call this small stay in the processor's cache, which halves the time.
+_BYTES_PER_CALL = 400
 _TRIAL_TEXT = "One, two.  Three's 45\n\nsix \n séven\xa0 (eight).\tNine "
 
 
@@ -44,6 +52,7 @@ class Encoder:
         unsafe = _WIDE_BLANK_LEADS | {token.content.encode()[0] for token in added}
         self._word_lead = byte_mask(set(range(0x21, 0x100)) - unsafe)
         self._memo = self._encoded(pa.array([], pa.large_binary()))
+        self._recalled = np.zeros(0, bool)
         self._by_word = True
         whole = self._tokenizer.encode(_TRIAL_TEXT, add_special_tokens=False).ids
         self._by_word = self.encode(pa.array([_TRIAL_TEXT]), 0)[0][:-1].tolist() == whole
@@ -70,23 +79,30 @@ class Encoder:
         return np.flatnonzero(cuts[:-1])
 
     def _recall(self, words: pa.Array) -> np.ndarray:
-        """The rows of the memo that hold the distinct words; those that it lacks are added."""
+        """The rows of the memo that hold the distinct words; those that it lacks are added.
+
+        A full memo keeps only the words that were recalled since it was last full.
+        """
         if self._memo.nbytes > _MEMO_BYTES:
-            self._memo = self._memo[: len(self._memo) // 2]
+            self._memo = self._memo.filter(self._recalled)
+            self._recalled = np.zeros(len(self._memo), bool)
         matched = pc.index_in(self._memo["word"], words).fill_null(-1).to_numpy()
         rows, known = np.full(len(words), -1), np.flatnonzero(matched >= 0)
         rows[matched[known]] = known
         unseen = words.filter(rows < 0)
         rows[rows < 0] = len(self._memo) + np.arange(len(unseen))
-        calls = range(0, len(unseen), _WORDS_PER_CALL)
-        added = (self._encoded(unseen.slice(first, _WORDS_PER_CALL)) for first in calls)
-        self._memo = pa.concat_batches([self._memo, *added])
+        self._memo = pa.concat_batches([self._memo, self._encoded(unseen)])
+        self._recalled = np.pad(self._recalled | (matched >= 0), (0, len(unseen)))
         return rows
 
     def _encoded(self, words: pa.Array) -> pa.RecordBatch:
-        decoded = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        results = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        packed = pa.array([array("i", each.ids).tobytes() for each in results], pa.large_binary())
+        ids, starts = array("i"), array("q")
+        for some in slices_by_cost(pc.binary_length(words).to_numpy(), _BYTES_PER_CALL):
+            decoded = [word.decode(errors="replace") for word in words[some].to_numpy(False)]
+            for result in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
+                starts.append(len(ids))
+                ids.fromlist(result.ids)
+        packed = cut_bytes(ids.tobytes(), ids.itemsize * np.array(starts))
         return pa.record_batch({"word": words, "ids": packed})
 
 
