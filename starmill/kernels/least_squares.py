@@ -132,15 +132,33 @@ def _moments_by_owner(
         yield owners[part], moments
 
 
+def _joined_moments(batch: pa.RecordBatch, rank: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    values = np.column_stack([column(batch, name) for name in VALUES]).astype(np.float64)
+    vectors, row = matrix(batch, "features", rank), np.arange(batch.num_rows)
+    return _moments_by_owner(column(batch, "id"), vectors, row, values)
+
+
 def partial_moments(batches: Batches, problem: Problem) -> Iterator[dict]:
     """The moments of each ``id`` in each batch of ratings joined to their partners' vectors."""
     for batch in batches:
-        values = np.column_stack([column(batch, name) for name in VALUES]).astype(np.float64)
-        vectors, row = matrix(batch, "features", problem.rank), np.arange(batch.num_rows)
-        for ids, moments in _moments_by_owner(column(batch, "id"), vectors, row, values):
+        for ids, moments in _joined_moments(batch, problem.rank):
             yield {"id": ids, "moments": row_lists(moments)}
 
 
+def fit_joined(batches: Batches, problem: Problem) -> Iterator[dict]:
+    """Fit each ``id`` of such batches, if they hold all its ratings and are ordered by it."""
+    spanning: dict[int, np.ndarray] = {}
+    for batch in batches:
+        ends = column(batch, "id")[[0, -1]]
+        for ids, moments in _joined_moments(batch, problem.rank):
+            at_end = np.isin(ids, ends)
+            yield _fitted(ids[~at_end], moments[~at_end], problem)[1]
+            for owner, part in zip(ids[at_end].tolist(), moments[at_end], strict=True):
+                spanning[owner] = spanning.get(owner, 0) + part
+    if spanning:
+        yield _fitted(np.array([*spanning]), np.array([*spanning.values()]), problem)[1]
+
+
 def fit_moments(batches: Batches, problem: Problem) -> Iterator[dict]:
     """Add up partial moments that arrive ordered by ``id``, and fit each id's vector."""
     ids, moments = np.zeros(0, np.int64), np.zeros((0, problem.n_moments))

@@ -58,11 +58,19 @@ def single_pairs(ratings: DataFrame, sign: int = 1) -> DataFrame:
     return ratings.select(*PAIR, "rating", *counted)
 
 
+def _owner_keys(partners: Lookup) -> list[Column]:
+    return cluster_keys(partners.frame.sparkSession, "id", *partners.keys, partners.n_rows)
+
+
+def _with_partners(pairs: DataFrame, side: str, partners: Lookup) -> DataFrame:
+    joined = partners.select("features").join(pairs).withColumnRenamed(f"{side}_id", "id")
+    gathered = joined.repartition(*_owner_keys(partners))
+    return gathered.select("id", "features", *VALUES).sortWithinPartitions("id")
+
+
 def partial_moments(pairs: DataFrame, side: str, partners: Lookup, problem: Problem) -> DataFrame:
     """``id`` and ``moments`` of one side, over the pairs whose partner has a vector."""
-    joined = partners.select("features").join(pairs).withColumnRenamed(f"{side}_id", "id")
-    keys = cluster_keys(pairs.sparkSession, "id", *partners.keys, partners.n_rows)
-    ordered = joined.repartition(*keys).select("id", "features", *VALUES).sortWithinPartitions("id")
+    ordered = _with_partners(pairs, side, partners)
     return map_batches(ordered, least_squares.partial_moments, MOMENTS, problem=problem)
 
 
@@ -75,8 +83,15 @@ def solve(moments: DataFrame, side: str, problem: Problem, keep_moments: bool =
 
 
 def fit_side(pairs: DataFrame, side: str, partners: Lookup, problem: Problem) -> DataFrame:
-    """The best vectors of the users, or of the movies, with the other side held fixed."""
-    return solve(partial_moments(pairs, side, partners, problem), side, problem)
+    """The best vectors of the users, or of the movies, with the other side held fixed.
+
+    Moments are shuffled only if the partners are so many that an id's pairs had to be split.
+    """
+    if len(_owner_keys(partners)) > 1:
+        return solve(partial_moments(pairs, side, partners, problem), side, problem)
+    ordered = _with_partners(pairs, side, partners)
+    fitted = map_batches(ordered, least_squares.fit_joined, _FITTED, problem=problem)
+    return fitted.withColumnRenamed("id", f"{side}_id")
 
 
 def stored_features() -> Column:
@@ -104,11 +119,14 @@ class AlternatingFit:
 
     def __init__(self, ratings: DataFrame, weight: Column | None = None) -> None:
         self._spark = ratings.sparkSession
+        stars = F.col("rating").cast("double")
+        sums = named(n_ratings=F.count("*"), stars=F.sum(stars), squares=F.sum(stars * stars))
         self._movies = Lookup.staged(
-            ratings.groupBy("movie_id").agg(*named(n_ratings=F.count("*"), stars=F.sum("rating"))),
+            ratings.groupBy("movie_id").agg(*sums),
             "movie_id",
             n_ratings=total("n_ratings"),
             mean=F.sum("stars") / F.sum("n_ratings"),
+            magnitude=F.ifnull(F.sqrt(F.sum("squares") / F.sum("n_ratings")), F.lit(1.0)),
         ).select("n_ratings")
         self.n_ratings: int = self._movies.measures["n_ratings"]
         self.mean: float | None = self._movies.measures["mean"]
@@ -121,9 +139,13 @@ class AlternatingFit:
         self._histories = staged_on_demand(whole_groups(pairs, "user_id", shards))
 
     def random_start(self, rank: int, seed: int) -> Lookup:
-        """Positive movie vectors that depend on nothing but the seed and the ids."""
+        """Positive movie vectors, drawn by the seed and the ids.
+
+        They are about as long as the users' will be, since the iterations even that out slowly.
+        """
+        scale = (3 * self._movies.measures["magnitude"] / rank) ** 0.5
         draws = F.transform(
-            F.sequence(F.lit(1), F.lit(rank)), lambda i: uniform(seed, "movie_id", i) / rank**0.5
+            F.sequence(F.lit(1), F.lit(rank)), lambda i: scale * uniform(seed, "movie_id", i)
         )
         return Lookup.of(self._movies.frame.withColumn("features", draws), "movie_id")
 

@@ -12,7 +12,7 @@ from starmill.operators.similarity import nearly_nearest_movies
 from starmill.plans import neighbors, profiling, serving
 from starmill.plans.inputs_sql import VALID
 from tests.brute_force import vectors_of
-from tests.support import TIGHT_LIMITS, sql_of, sql_rows
+from tests.support import TIGHT_LIMITS, assert_same, sql_of, sql_rows
 
 
 def lists_by(owner, result):

@@ -182,6 +182,9 @@ def test_warm_start_refuses_vectors_of_another_rank(spark, odd):
 @pytest.mark.parametrize("tables", ["small", "odd"])
 def test_new_users_get_their_exact_minimum(spark, request, tables):
     base = request.getfixturevalue(tables)
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(batch_rows, 7)
+    request.addfinalizer(lambda: spark.conf.unset(batch_rows))
     ratings = sql_rows(
         base,
         f"""WITH {EVENTS}, {latest("events")}
