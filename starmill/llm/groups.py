@@ -28,9 +28,9 @@ def _downward(edges: DataFrame, one: Column, other: Column) -> DataFrame:
 def component_roots(links: DataFrame) -> DataFrame:
     """The smallest ``root`` reachable from each ``node`` of the links ``a``, ``b``, if not itself.
 
-    Every round hooks each node to its smallest neighbour, halves the chains that arise, and moves
+    Every pass hooks each node to its smallest neighbour, halves the chains that arise, and moves
     the other links down to the hooks of their ends (Liu and Tarjan, 2019). Links never multiply,
-    the rounds grow with the logarithm of the longest chain, and the joins salt busy nodes.
+    the passes grow with the logarithm of the longest chain, and the joins salt busy nodes.
     """
     edges = stage(_downward(links, F.col("a"), F.col("b"))).frame
     while True:

@@ -47,6 +47,7 @@ def test_base_phrases_are_found_wherever_a_plain_search_finds_them(spark, corpus
 @pytest.mark.parametrize("limits", [{}, {"broadcast_bytes": 0, "task_rows": 5000}])
 def test_adjacent_broken_and_late_phrases(spark, tmp_path, set_limits, limits):
     set_limits(**limits)
+    # Made-up licence lines, several of them garbled on purpose.
     texts = [
         "CC BY-NC cc_by_nc, Cc\nby\x00nc cc by",
         "under the MIT License" * 3 + " under the MIT license " * 500,
