@@ -113,7 +113,7 @@ class KeyedTable:
             typed.write.parquet(folder, mode="overwrite")
         marker = {"version": version, "ranges": ranges}
         # The marker appears whole or not at all, because readers rely on its contents.
-        files.write_json(self.spark, draft := files.join_path(folder, "_DRAFT"), marker, None)
+        files.write_json(self.spark, draft := files.join_path(folder, "_DRAFT"), marker)
         system, location = files.locate(self.spark, files.join_path(folder, _MARKER))
         if not system.rename(files.locate(self.spark, draft)[1], location):
             raise OSError(f"could not commit {folder}")
