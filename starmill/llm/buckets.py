@@ -33,7 +33,7 @@ def bucket_tiles(
     spread = large.join(entries, "left").withColumn("other", F.explode(F.sequence(F.lit(0), n - 1)))
     tile = (F.least(own, other) * n + F.greatest(own, other)).alias("tile")
     side = F.signum(own - other).cast("byte").alias("side")
-    return _in_order(spread.select(*entries.columns, tile, side))
+    return in_tile_order(spread.select(*entries.columns, tile, side))
 
 
 def two_sided_tiles(entries: DataFrame, block_rows: int) -> DataFrame:
@@ -46,8 +46,9 @@ def two_sided_tiles(entries: DataFrame, block_rows: int) -> DataFrame:
     other, rights = F.col("other"), F.col("rights")
     others = F.explode(F.expr("sequence(0, if(side < 0, rights, lefts) - 1)"))
     tile = F.when(is_left, own * rights + other).otherwise(other * rights + own).alias("tile")
-    return _in_order(sized.withColumn("other", others).select(*entries.columns, tile))
+    return in_tile_order(sized.withColumn("other", others).select(*entries.columns, tile))
 
 
-def _in_order(tiles: DataFrame) -> DataFrame:
+def in_tile_order(tiles: DataFrame) -> DataFrame:
+    """Bring the entries of each tile together."""
     return tiles.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.numbers import uniform
 from starmill.limits import parts
-from starmill.llm.buckets import bucket_tiles, two_sided_tiles
+from starmill.llm.buckets import bucket_tiles, in_tile_order, two_sided_tiles
 from starmill.llm.groups import component_roots
 from starmill.llm.kernels import hyperplanes
 from starmill.llm.kernels.hyperplanes import MOST_BITS, MOST_TABLES, SignHasher
@@ -21,6 +21,11 @@ from starmill.workspace import discard, stage
 
 _FEWEST_BITS = 8
 _CROWD_PROBES, _MOST_CROWDS = 2048, 64
+# The share of the allowed misses that is left to the comparison of sketches.
+_SKETCH_MISSES = 0.1
+_KEY = ("high", "low")
+_SKETCH = "node long, sketch binary, buckets array<long>"
+_ENTRY = "node long, bucket long, tile long, side byte"
 _FOUND = "node long, links long, partner long"
 
 
@@ -29,6 +34,11 @@ def _has_direction(vector: Column) -> Column:
     return F.ifnull(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _vector_key() -> list[Column]:
+    """128 bits that stand for a vector in the joins, so that it need not be shuffled."""
+    return [F.xxhash64(F.lit(name), "vector").alias(name) for name in _KEY]
+
+
 def _links_within_crowds(members: DataFrame) -> DataFrame:
     crowds = members.groupBy("crowd").agg(F.sum("copies").alias("n"), F.min("node").alias("first"))
     sized = Lookup.counted(crowds, "crowd", size="n").join(members)
@@ -41,7 +51,8 @@ class HyperplaneDedup:
 
     Signatures get as many bits as leave about ``bucket_rows`` unrelated vectors in a bucket, and
     there are as many tables as find a pair right at the threshold with probability ``recall``;
-    closer pairs are found more surely. ``block_rows`` sizes the parts of a larger bucket.
+    closer pairs are found more surely. ``block_rows`` sizes the parts of a larger bucket. Tables
+    hold only sketches of all signs; a vector follows to a bucket if it has a likely partner there.
 
     A *crowd* of near copies would fill a bucket in every table, at a quadratic cost. But vectors
     within half the linking angle of one centre are all linked, by the triangle inequality. So the
@@ -61,38 +72,51 @@ class HyperplaneDedup:
     def hasher(self, n_vectors: int) -> SignHasher:
         bits = min(MOST_BITS, max(_FEWEST_BITS, (n_vectors // self.bucket_rows).bit_length()))
         same_bucket = (1 - math.acos(self.threshold) / math.pi) ** bits
-        tables = math.ceil(math.log1p(-self.recall) / math.log1p(-same_bucket))
+        misses = (1 - _SKETCH_MISSES) * (1 - self.recall)
+        tables = math.ceil(math.log(misses) / math.log1p(-same_bucket))
         if tables > MOST_TABLES:
             raise ValueError(f"this recall needs {tables} tables; allow larger buckets")
         return SignHasher(bits, tables, self.seed)
 
+    def max_flips(self, hasher: SignHasher) -> int:
+        """How many signs may differ for a pair at the threshold, by the binomial distribution."""
+        n, p = hasher.tables * hasher.bits, math.acos(self.threshold) / math.pi
+        flips = np.arange(n + 1)
+        log_ways = np.append(0, np.log(flips[:0:-1] / flips[1:]).cumsum())
+        chances = np.exp(log_ways + flips * math.log(p) + (n - flips) * math.log1p(-p))
+        return n - int(np.searchsorted(chances[::-1].cumsum(), _SKETCH_MISSES * (1 - self.recall)))
+
     def _links(self, nodes: DataFrame, n_nodes: int) -> DataFrame:
         """``node``, its share of ``links`` and a ``partner``; no pair ever leaves its task."""
         hasher = self.hasher(n_nodes)
-        columns = ", ".join(map(" ".join, nodes.dtypes))
 
         def entries_of(some: DataFrame) -> DataFrame:
-            schema = f"{columns}, buckets array<long>"
-            hashed = map_batches(some, hyperplanes.with_buckets, schema, hasher=hasher)
-            return hashed.select(*nodes.columns, F.explode("buckets").alias("bucket"))
+            sketches = map_batches(some, hyperplanes.sketched, _SKETCH, hasher=hasher)
+            return sketches.select("node", "sketch", F.explode("buckets").alias("bucket"))
+
+        def hashed(some: DataFrame) -> DataFrame:
+            tiles = bucket_tiles(some, entries_of, self.block_rows)
+            settings = {"hasher": hasher, "max_flips": self.max_flips(hasher)}
+            likely = map_batches(tiles, hyperplanes.likely_entries, _ENTRY, **settings)
+            return in_tile_order(Lookup.staged(likely, "node").join(some))
 
         def verified(tiles: DataFrame) -> DataFrame:
             settings = {"hasher": hasher, "threshold": self.threshold}
             return map_batches(tiles, hyperplanes.verified_links, _FOUND, **settings)
 
         if not (centres := self._crowd_centres(nodes, n_nodes)):
-            return verified(bucket_tiles(nodes, entries_of, self.block_rows))
-        schema = f"{columns}, crowd long, visit array<long>"
+            return verified(hashed(nodes))
+        schema = ", ".join([*map(" ".join, nodes.dtypes), "crowd long, visit array<long>"])
         settings = {"centres": centres, "threshold": self.threshold}
         marked = stage(map_batches(nodes, hyperplanes.with_crowds, schema, **settings)).frame
-        members, others = marked.where("crowd >= 0"), marked.where("crowd < 0")
-        hashed = bucket_tiles(others.select(nodes.columns), entries_of, self.block_rows)
+        members = marked.where("crowd >= 0")
+        others = marked.where("crowd < 0").select(nodes.columns)
         meeting = members.selectExpr(*nodes.columns, "crowd", "-1Y side").union(
             marked.selectExpr(*nodes.columns, "explode(visit)", "1Y")
         )
         visits = meeting.withColumn("bucket", F.col("crowd") * MOST_TABLES)
         visited = verified(two_sided_tiles(visits, self.block_rows))
-        return verified(hashed).union(visited).union(_links_within_crowds(members))
+        return verified(hashed(others)).union(visited).union(_links_within_crowds(members))
 
     def _crowd_centres(self, nodes: DataFrame, n_nodes: int) -> list[np.ndarray]:
         """Where more near copies lie than fit a block. One that is missed is only slower."""
@@ -121,35 +145,26 @@ class HyperplaneDedup:
         vec_id = F.col(id_column).cast("long").alias("vec_id")
         rows = embeddings.select(vec_id, F.col(vector_column).alias("vector"))
         usable = _has_direction(F.col("vector"))
-        distinct = Lookup.counted(
+        distinct, n_nodes, _ = stage(
             rows.where(usable)
             .groupBy("vector")
             .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-            .withColumn("node", F.monotonically_increasing_id()),
-            "vector",
-            size="copies",
+            .select("*", *_vector_key(), F.monotonically_increasing_id().alias("node"))
         )
-        nodes = distinct.frame.select("node", "copies", "vector")
-        found = stage(self._links(nodes, distinct.n_rows)).frame
+        found = stage(self._links(distinct.select("node", "copies", "vector"), n_nodes)).frame
         roots = component_roots(found.selectExpr("node a", "partner b"))
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-        linked = distinct.frame.join(degrees, "node", "left").join(roots, "node", "left")
-        classes = stage(
-            linked.selectExpr(
-                "vector",
-                "first_id",
-                "copies",
-                "copies - 1 + ifnull(links, 0) n_links",
-                "ifnull(root, node) root",
-            )
-        ).frame
+        linked = distinct.join(degrees, "node", "left").join(roots, "node", "left")
+        outcome = "copies - 1 + ifnull(links, 0) n_links", "ifnull(root, node) root"
+        classes = stage(linked.selectExpr(*_KEY, "first_id", "copies", *outcome)).frame
         first_ids = classes.groupBy("root").agg(
             F.min("first_id").alias("component_id"), F.count("*").alias("n_classes")
         )
         names = Lookup.counted(first_ids, "root", size="n_classes")
-        results = Lookup.counted(names.shuffle_join(classes), "vector", size="copies")
-        discard(distinct.frame, found, classes, names.frame)
+        results = Lookup.counted(names.shuffle_join(classes), *_KEY, size="copies")
+        discard(distinct, found, classes, names.frame)
 
-        placed = results.select("n_links", "component_id").shuffle_join(rows.where(usable))
+        keyed = rows.where(usable).select("vec_id", *_vector_key())
+        placed = results.select("n_links", "component_id").shuffle_join(keyed).drop(*_KEY)
         alone = rows.where(~usable).selectExpr("vec_id", "0L", "vec_id")
-        return placed.drop("vector").union(alone).selectExpr("*", "vec_id <=> component_id kept")
+        return placed.union(alone).selectExpr("*", "vec_id <=> component_id kept")

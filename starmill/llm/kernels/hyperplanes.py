@@ -18,6 +18,7 @@ from starmill.kernels.arrays import (
     row_lists,
 )
 from starmill.llm.kernels.links import facing, smallest_reachable, whole_tiles
+from starmill.llm.kernels.text import cut_bytes, joined_bytes
 
 MOST_BITS, MOST_TABLES = 32, 1 << 12
 _ROUNDING = 1e-12
@@ -36,15 +37,17 @@ class SignHasher:
         self.bits, self.tables, self._seed = bits, tables, seed
         self._planes: dict[int, np.ndarray] = {}
 
-    def buckets(self, units: np.ndarray) -> np.ndarray:
-        """One column per table; a bucket's number holds the length, the signs and the table."""
-        n, length = units.shape
+    def signs(self, units: np.ndarray) -> np.ndarray:
+        """On which side of every plane of every table each vector lies."""
+        length = units.shape[1]
         if length not in self._planes:
             random = np.random.default_rng([self._seed, length])
             self._planes[length] = random.standard_normal((length, self.tables * self.bits))
-        above = (units @ self._planes[length] > 0).reshape(n, self.tables, self.bits)
-        signs = above @ (1 << np.arange(self.bits))
-        return (length << MOST_BITS | signs) * MOST_TABLES + np.arange(self.tables)
+        return units @ self._planes[length] > 0
+
+    def signatures(self, signs: np.ndarray) -> np.ndarray:
+        """The signs as one number per table."""
+        return signs.reshape(-1, self.tables, self.bits) @ (1 << np.arange(self.bits))
 
 
 def _by_length(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -56,10 +59,17 @@ def _by_length(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
             yield rows, unit_rows(matrix(rows, "vector", length))
 
 
-def with_buckets(batches: Iterable[pa.RecordBatch], hasher: SignHasher) -> Iterator[dict]:
+def sketched(batches: Iterable[pa.RecordBatch], hasher: SignHasher) -> Iterator[dict]:
+    """Each node's signs as a ``sketch``, and its ``buckets`` by length, signature and table."""
     for rows, units in _by_length(batches):
-        buckets = row_lists(hasher.buckets(units))
-        yield dict(zip(rows.schema.names, rows.columns)) | {"buckets": buckets}
+        signs = hasher.signs(units)
+        numbers = units.shape[1] << MOST_BITS | hasher.signatures(signs)
+        packed = np.packbits(signs, axis=1)
+        yield {
+            "node": rows["node"],
+            "sketch": cut_bytes(packed.tobytes(), packed.shape[1] * np.arange(len(packed))),
+            "buckets": row_lists(numbers * MOST_TABLES + np.arange(hasher.tables)),
+        }
 
 
 def _cosine_at(share: float, threshold: float) -> float:
@@ -112,6 +122,27 @@ def _first_meetings(
     return left[i], right[j]
 
 
+def likely_entries(
+    batches: Iterable[pa.RecordBatch], hasher: SignHasher, max_flips: int
+) -> Iterator[dict]:
+    """The entries that newly meet a sketch with at most ``max_flips`` other signs."""
+    width = hasher.tables * hasher.bits
+    for rows, edges in whole_tiles(batches):
+        sides, tables = column(rows, "side"), column(rows, "bucket") % MOST_TABLES
+        packed = np.frombuffer(joined_bytes(rows["sketch"].combine_chunks())[0], np.uint8)
+        sketches, is_likely = packed.reshape(rows.num_rows, -1), np.zeros(rows.num_rows, bool)
+        for first, last in pairwise(edges.tolist()):
+            signs = np.unpackbits(sketches[first:last], axis=1, count=width)
+            left, right, is_same = facing(sides[first:last])
+            poles = 2 * signs.astype(np.float32) - 1
+            close = poles[left] @ poles[right].T >= width - 2 * max_flips
+            if (close := np.triu(close, 1) if is_same else close).any():
+                earlier = hasher.signatures(signs)[:, : tables[first]]
+                for ends in _first_meetings(close, left, right, earlier):
+                    is_likely[first + ends] = True
+        yield dict(zip(rows.schema.names, rows.filter(is_likely).columns))
+
+
 def verified_links(
     batches: Iterable[pa.RecordBatch], hasher: SignHasher, threshold: float
 ) -> Iterator[dict]:
@@ -125,9 +156,8 @@ def verified_links(
             units = unit_rows(values[starts[first] : starts[last]].reshape(n, -1))
             left, right, is_same = facing(sides[tile])
             close = units[left] @ units[right].T >= threshold
-            close = np.triu(close, 1) if is_same else close
-            if close.any():
-                earlier = hasher.buckets(units)[:, : tables[first]]
+            if (close := np.triu(close, 1) if is_same else close).any():
+                earlier = hasher.signatures(hasher.signs(units))[:, : tables[first]]
                 i, j = _first_meetings(close, left, right, earlier)
                 links = np.bincount(i, copies[tile][j], n) + np.bincount(j, copies[tile][i], n)
                 linked = links > 0

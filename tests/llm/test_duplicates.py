@@ -231,4 +231,7 @@ def test_tables_keep_the_recall_at_the_threshold_for_any_corpus_size(n_vectors):
     chance, hasher = np.random.default_rng(0), HyperplaneDedup().hasher(n_vectors)
     frames = np.linalg.qr(chance.standard_normal((2000, 64, 2))).Q
     one, other = frames @ [1, 0], frames @ [0.95, (1 - 0.95**2) ** 0.5]
-    assert (hasher.buckets(one) == hasher.buckets(other)).any(axis=1).mean() >= 0.995
+    signs = hasher.signs(one), hasher.signs(other)
+    share_a_bucket = np.equal(*map(hasher.signatures, signs)).any(axis=1)
+    flips, allowed = np.not_equal(*signs).sum(axis=1), HyperplaneDedup().max_flips(hasher)
+    assert (share_a_bucket & (flips <= allowed)).mean() >= 0.995 and allowed < signs[0].shape[1] / 4
