@@ -31,10 +31,15 @@ def matches(data: bytes, mask: bytes) -> np.ndarray:
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in runs of a few megabytes of ``text``; a longer text stays whole."""
+    """The rows in runs of a few megabytes of ``text``; a longer text stays whole.
+
+    What a run has freed goes back to the system, or else Arrow would keep it in every worker.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy()
-        yield from (batch[run] for run in slices_by_cost(sizes, _SLICE_BYTES))
+        for run in slices_by_cost(sizes, _SLICE_BYTES):
+            yield batch[run]
+            pa.default_memory_pool().release_unused()
 
 
 def joined_bytes(values: pa.Array) -> tuple[bytes, np.ndarray]:

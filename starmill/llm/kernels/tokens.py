@@ -63,6 +63,8 @@ class Encoder:
         starts = self._word_starts(data, edges)
         words = cut_bytes(data, starts).dictionary_encode()
         rows = self._recall(words.dictionary)
+        # Growing the memo leaves its old copy in Arrow's pool.
+        pa.default_memory_pool().release_unused()
         packed, word_edges = joined_bytes(self._memo["ids"].take(rows).take(words.indices))
         text_edges = word_edges[np.searchsorted(starts, edges)] // 4
         ids = np.insert(np.frombuffer(packed, np.int32), text_edges[1:], end_id)
