@@ -36,7 +36,7 @@ def _gram_hashes(frame: DataFrame, k: int, *kept: str) -> DataFrame:
 def _candidates(hits: DataFrame, k: int) -> DataFrame:
     """Merge the votes of diagonals that edits could connect into the stretches worth aligning."""
     diagonal, slack, length = F.col("diagonal"), F.col("max_edits"), F.col("length")
-    votes = hits.repartition("row").groupBy("row", *_PATTERN, "diagonal").count()
+    votes = hits.groupBy("row", *_PATTERN, "diagonal").count()
     order = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.ifnull(diagonal - F.lag(diagonal).over(order) > slack, F.lit(True))
     bands = votes.withColumn("apart", apart).withColumn("band", F.count_if("apart").over(order))
