@@ -103,6 +103,16 @@ def test_approximate_neighbors_are_the_same_in_any_layout(spark, small, set_limi
     assert_same(neighbors.approx_movie_neighbors(spark, small, few_leads), in_whole_tiles)
 
 
+@pytest.mark.parametrize("lowered", [{}, TIGHT_LIMITS])
+def test_users_with_one_rating_weaken_similarities_but_link_nothing(spark, set_limits, lowered):
+    set_limits(**lowered)
+    alone = spark.range(1, 400).selectExpr("id AS user_id", "0L AS movie_id", "4F AS rating")
+    both = spark.range(2).selectExpr("0L AS user_id", "id AS movie_id", "4F AS rating")
+    assert nearly_nearest_movies(alone, k=5, leading=8).collect() == []
+    lists = nearly_nearest_movies(alone.union(both), k=5, leading=8)
+    assert sorted(lists.collect()) == [(0, 1, 1, 0.05), (1, 1, 0, 0.05)]
+
+
 def test_a_user_with_very_many_movies_gives_each_a_full_list(spark):
     ratings = spark.range(20_000).selectExpr("1L AS user_id", "id AS movie_id", "4F AS rating")
     lists = nearly_nearest_movies(ratings, k=5, leading=8)
