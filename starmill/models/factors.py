@@ -16,6 +16,7 @@ from starmill.functions.ratings import PAIR
 from starmill.kernels.search import Wanted
 from starmill.kernels.sparse import TIE_DECIMALS
 from starmill.operators.joins import Lookup
+from starmill.operators.ranking import with_position
 from starmill.operators.search import as_places, top_products
 from starmill.operators.sides import SIDES, Sides, both_sides, one_side
 from starmill.sources import files
@@ -106,15 +107,18 @@ class FactorModel:
         marker = files.join_path(folder, "saves", f"{save:09d}")
         files.write_json(spark, marker, {"rank": self.rank})
 
-    def export_for_mllib(self, folder: str) -> None:
-        """Write a new folder that ``ALSModel.load`` reads. MLlib takes only 32-bit ids."""
-        spark, vectors = self.users.frame.sparkSession, self.vectors
-        if not vectors.where(F.col("id").try_cast("int").isNull()).isEmpty():
-            raise ValueError("MLlib cannot hold this model: some ids need more than 32 bits")
-        for side, name in zip(SIDES, ("userFactors", "itemFactors"), strict=True):
-            typed = F.col("id").cast("int"), F.col("features").cast("array<float>")
-            own = vectors.where(F.col("side") == side).select(*typed)
-            own.write.parquet(files.join_path(folder, name))
+    def export_for_mllib(self, folder: str, renumber: bool = False) -> None:
+        """Write a new folder that ``ALSModel.load`` reads. MLlib takes only 32-bit ids.
+
+        A side with larger ones is refused, or with ``renumber`` numbered from 0 in their order. The
+        folder's tables ``user_ids`` and ``movie_ids`` give every id its ``export_id``.
+        """
+        spark = self.users.frame.sparkSession
+        numbered = [_with_export_ids(side, renumber) for side in (self.users, self.movies)]
+        typed = F.col("export_id").alias("id"), F.col("features").cast("array<float>")
+        for side, name, own in zip(SIDES, ("userFactors", "itemFactors"), numbered, strict=True):
+            own.select(*typed).write.parquet(files.join_path(folder, name))
+            own.drop("features").write.parquet(files.join_path(folder, f"{side}_ids"))
         metadata = {
             "class": "org.apache.spark.ml.recommendation.ALSModel",
             "timestamp": time.time_ns() // 10**6,
@@ -159,6 +163,16 @@ class FactorModel:
         return lists.toDF("user_id", "recommendations")
 
 
+def _with_export_ids(side: Lookup, renumber: bool) -> DataFrame:
+    vectors, own_id = side.select("features").frame, F.col(*side.keys)
+    if vectors.where(own_id.try_cast("int").isNull()).isEmpty():
+        return vectors.withColumn("export_id", own_id.cast("int"))
+    if not renumber:
+        raise ValueError("MLlib cannot hold this model: some ids need more than 32 bits")
+    numbered = with_position(vectors, [own_id], "export_id")
+    return numbered.withColumn("export_id", F.col("export_id").cast("int"))
+
+
 def _restricted(side: Lookup, chosen: DataFrame) -> Lookup:
     keys = list(side.keys)
     return Lookup.staged(side.frame.join(chosen.select(keys).distinct(), keys, "semi"), *keys)

@@ -248,6 +248,24 @@ def test_a_model_of_mllib_is_loaded_exported_and_replaced(spark, odd, tmp_path):
         other.export_for_mllib(str(tmp_path / "too wide"))
 
 
+def test_an_export_renumbers_only_the_side_whose_ids_are_too_wide(spark, tmp_path):
+    users = {2**40: [1.0, 2.0], -(2**63): [0.0, 0.0], 7: [1.0, 2.0], 2**31: [0.5, 3.0]}
+    movies = {-(2**31): [2.0, 1.0], 2**31 - 1: [0.25, 4.0]}
+    rows = [*(("user", *u) for u in users.items()), *(("movie", *m) for m in movies.items())]
+    vectors = spark.createDataFrame(rows, "side string, id long, features array<float>")
+    FactorModel.staged(vectors).export_for_mllib(str(tmp_path), renumber=True)
+
+    user_ids, movie_ids = (
+        dict(spark.read.parquet(str(tmp_path / name)).collect())
+        for name in ("user_ids", "movie_ids")
+    )
+    assert user_ids == {user: number for number, user in enumerate(sorted(users))}
+    assert movie_ids == {movie: movie for movie in movies}
+    expected = [(user_ids[u], m, np.dot(users[u], movies[m])) for u in users for m in movies]
+    pairs = spark.createDataFrame([row[:2] for row in expected], "user_id int, movie_id int")
+    assert sorted(ALSModel.load(str(tmp_path)).transform(pairs).collect()) == sorted(expected)
+
+
 @pytest.mark.parametrize(
     "job",
     [
