@@ -1,10 +1,13 @@
 """What jobs write beside the result that they return."""
 
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from starmill.config import DEFAULTS
+from starmill.jobs import JOBS
 from starmill.models import factors
 from starmill.models.factors import FactorModel
 from starmill.plans import evaluation, neighbors, profiling, runs, serving
@@ -12,6 +15,10 @@ from starmill.plans.inputs_sql import ACTIVE_BY_TIME, ERRORS
 from starmill.sources.outputs import Outputs
 from tests.support import assert_same, json_lines, read_json, sql_of, sql_rows, write_tables
 
+PUBLISHING_JOBS = [
+    "als_grid_search",
+]
+
 
 def test_lists_are_published_twice_and_a_rerun_replaces_them(spark, small, odd, config, out):
     serving.saved_model_recommendations(spark, small, config)
@@ -52,10 +59,39 @@ def test_a_save_that_stops_half_way_leaves_the_old_model(spark, small, odd, tmp_
 
 
 def test_a_cluster_job_must_be_told_where_to_publish(config):
-    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"))
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None
+    )
+    cluster = SimpleNamespace(sparkContext=context, conf={})
     assert Outputs(cluster, config, "job").folder.startswith(config.paths.output_dir)
     with pytest.raises(ValueError, match="paths.output_dir"):
         Outputs(cluster, DEFAULTS, "job")
+    cluster.conf["spark.checkpoint.dir"] = "hdfs://store/shared"
+    assert Outputs(cluster, config, "job").folder.startswith(config.paths.output_dir)
+    assert Outputs(cluster, DEFAULTS, "job").folder.startswith("hdfs://store/shared/starmill-job-")
+
+
+@pytest.fixture(scope="module")
+def cluster_runs(spark, small):
+    """Each job's number of rows and new shared folders, in a session that names a cluster."""
+    grid = {"rank": (2,), "max_iter": (1,), "reg_param": (0.1,)}
+    short = DEFAULTS.override(als={"max_iter": 1}, als_tuning=grid)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def run(job):
+        before = set(shared.glob(f"starmill-{job}-*"))
+        n_rows = JOBS[job](spark, small, short).count()
+        return n_rows, set(shared.glob(f"starmill-{job}-*")) - before
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(8) as pool:
+        patch.setattr(spark.sparkContext, "master", "yarn")
+        return {job: pool.submit(run, job) for job in PUBLISHING_JOBS}
+
+
+@pytest.mark.parametrize("job", PUBLISHING_JOBS)
+def test_a_cluster_job_publishes_to_the_shared_folder_by_default(cluster_runs, job):
+    n_rows, (folder,) = cluster_runs[job].result()
+    assert n_rows > 0 and any(folder.iterdir())
 
 
 def test_a_model_of_mixed_ranks_is_refused(spark, tmp_path):
