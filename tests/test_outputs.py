@@ -18,6 +18,7 @@ from tests.support import assert_same, json_lines, read_json, sql_of, sql_rows,
 PUBLISHING_JOBS = [
     "als_grid_search",
     "als_predictions",
+    "als_factors",
 ]
 
 
