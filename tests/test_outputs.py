@@ -19,6 +19,7 @@ PUBLISHING_JOBS = [
     "als_grid_search",
     "als_predictions",
     "als_factors",
+    "als_warm_start",
 ]
 
 
