@@ -20,6 +20,7 @@ PUBLISHING_JOBS = [
     "als_predictions",
     "als_factors",
     "als_warm_start",
+    "baseline_comparison_run",
 ]
 
 
