@@ -24,6 +24,7 @@ PUBLISHING_JOBS = [
     "cluster_training_run",
     "cold_start_filter",
     "configured_training_run",
+    "development_subset",
 ]
 
 
