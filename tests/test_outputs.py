@@ -25,6 +25,7 @@ PUBLISHING_JOBS = [
     "cold_start_filter",
     "configured_training_run",
     "development_subset",
+    "hash_split",
 ]
 
 
