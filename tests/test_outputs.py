@@ -26,6 +26,7 @@ PUBLISHING_JOBS = [
     "configured_training_run",
     "development_subset",
     "hash_split",
+    "ingest_movie_files",
 ]
 
 
