@@ -28,6 +28,7 @@ PUBLISHING_JOBS = [
     "hash_split",
     "ingest_movie_files",
     "ingest_rating_files",
+    "ingest_tag_files",
 ]
 
 
