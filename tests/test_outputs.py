@@ -29,6 +29,7 @@ PUBLISHING_JOBS = [
     "ingest_movie_files",
     "ingest_rating_files",
     "ingest_tag_files",
+    "merge_movie_catalog",
 ]
 
 
