@@ -32,6 +32,7 @@ PUBLISHING_JOBS = [
     "merge_movie_catalog",
     "biased_factor_predictions",
     "merge_rating_feed",
+    "knn_predictions",
 ]
 
 
