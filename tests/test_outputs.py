@@ -37,6 +37,7 @@ PUBLISHING_JOBS = [
     "preprocess_ratings",
     "ratings_with_movies",
     "saved_model_recommendations",
+    "stream_cold_start_exits",
 ]
 
 
