@@ -39,6 +39,7 @@ PUBLISHING_JOBS = [
     "saved_model_recommendations",
     "stream_cold_start_exits",
     "saved_model_evaluation",
+    "stream_daily_distribution",
 ]
 
 
