@@ -44,6 +44,16 @@ def written(monkeypatch):
     return tables
 
 
+def grid_of_ratings(spark, n_users: int):
+    """Each user has rated ten adjacent movies of forty."""
+    return spark.range(10 * n_users).selectExpr(
+        "id div 10 user_id",
+        "(id div 10 + id % 10) % 40 movie_id",
+        "float(1 + pmod(hash(id), 5)) rating",
+        "id rated_at",
+    )
+
+
 def largest_partition(frame) -> int:
     return max(size for _, size in frame.groupBy(F.spark_partition_id()).count().collect())
 
@@ -140,3 +150,21 @@ def test_the_time_split_and_the_scale_reach_the_scan(spark, small, plan_of):
 def test_nothing_is_paired_with_everything(spark, odd, plan_of, job):
     plan = plan_of(JOBS[job](spark, odd))
     assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+@pytest.mark.parametrize("n_ratings", [6 * 10**7, 4 * 10**8])
+def test_a_task_has_room_for_its_sums_beside_a_shard(spark, n_ratings):
+    hot = n_ratings // 20
+    blocks, user_shards, _ = tile_layout(spark, n_ratings, 20_000, hot)
+    assert 16 * (20_000 / blocks) ** 2 <= Limits().task_bytes / 2
+    assert (hot + 2 * (n_ratings - hot) / blocks) / user_shards <= Limits().task_rows / 4
+
+
+def test_parcels_are_small_so_that_a_batch_of_them_is(spark):
+    tiles = similarity._Tiles(grid_of_ratings(spark, 2000))
+
+    def parcel_sizes(tile):
+        return ({"n": shard["user_id"].combine_chunks().value_lengths()} for shard in tile.shards)
+
+    sizes = [row.n for row in tiles.run(parcel_sizes, "n long", tiles.rows).collect()]
+    assert max(sizes) < 150 and sum(sizes) == 20_000 * tiles.blocks
