@@ -89,3 +89,19 @@ def test_pivoting_finds_the_nonnegative_minimum(draw, rank):
     targets = draw.normal(size=(20, rank)) * draw.integers(2, size=(20, rank))
     found = least_squares.nonnegative_solutions(systems, targets)
     assert found == pytest.approx(coordinate_descent(systems, targets), abs=1e-8)
+
+
+def test_listed_pairs_are_scored_without_a_search_for_each_term(monkeypatch):
+    draw, searched, search_sorted = np.random.default_rng(0), [], np.searchsorted
+    left, right = (draw.random((60, 300)) * (draw.random((60, 300)) < 0.3) for _ in range(2))
+    vectors = sparse_vectors(left), sparse_vectors(right)
+
+    def counting(ascending, wanted, **options):
+        searched.append(np.size(wanted))
+        return search_sorted(ascending, wanted, **options)
+
+    monkeypatch.setattr(np, "searchsorted", counting)
+    monkeypatch.setattr(sparse, "_TABLE_CELLS", 2000, raising=False)
+    listed = sparse.pair_products(*vectors, *np.divmod(np.arange(3600), 60))
+    np.testing.assert_allclose(listed, (left @ right.T).ravel())
+    assert sum(searched) < np.count_nonzero(left)

@@ -44,6 +44,19 @@ def written(monkeypatch):
     return tables
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """The settings of every pass over the tiles that is made during the test."""
+    noted, run = [], similarity._Tiles.run
+
+    def noting(*arguments, **settings):
+        noted.append(settings)
+        return run(*arguments, **settings)
+
+    monkeypatch.setattr(similarity._Tiles, "run", noting)
+    return noted
+
+
 def grid_of_ratings(spark, n_users: int):
     """Each user has rated ten adjacent movies of forty."""
     return spark.range(10 * n_users).selectExpr(
@@ -168,3 +181,10 @@ def test_parcels_are_small_so_that_a_batch_of_them_is(spark):
 
     sizes = [row.n for row in tiles.run(parcel_sizes, "n long", tiles.rows).collect()]
     assert max(sizes) < 150 and sum(sizes) == 20_000 * tiles.blocks
+
+
+def test_one_pass_tries_all_depths_of_the_approximate_search(spark, passes, written):
+    ratings = grid_of_ratings(spark, 100)
+    found = similarity.nearly_nearest_movies(ratings, k=5, leading=1)
+    assert len(passes) == 3 and sum("user_id" in columns for columns in written) == 1
+    assert found.count() == 40 * 5
