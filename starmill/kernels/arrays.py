@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 
@@ -47,6 +48,24 @@ def row_lists(values: np.ndarray) -> pa.ListArray:
     return as_lists(values.ravel(), np.full(len(values), values.shape[1]))
 
 
+def as_bytes(*arrays: np.ndarray) -> bytes:
+    """Arrays as one value, which Spark stores and moves without looking at each element."""
+    stream = io.BytesIO()
+    for array in arrays:
+        np.save(stream, array, allow_pickle=False)
+    return stream.getvalue()
+
+
+def stored_arrays(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[list[np.ndarray]]:
+    """The arrays in each row of a column that ``as_bytes`` filled."""
+    for batch in batches:
+        for value in batch.column(name):
+            stream, size, arrays = io.BytesIO(value.as_py()), value.as_buffer().size, []
+            while stream.tell() < size:
+                arrays.append(np.load(stream))
+            yield arrays
+
+
 def span_positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges ``start .. start + length`` one after another."""
     edges = offsets(lengths)

@@ -14,19 +14,26 @@ import numpy as np
 import pyarrow as pa
 
 from starmill.kernels.arrays import (
+    as_bytes,
     column,
-    flattened,
-    list_lengths,
+    equal_spans,
     matrix,
+    numbered,
     offsets,
     row_lists,
     slices_by_cost,
+    span_positions,
+    stored_arrays,
 )
 
 TOTALS = ("weight", "n_ratings", "scatter")
 VALUES = ("rating", *TOTALS)
 
 _NUMBERS_AT_ONCE = 1 << 18
+# Few enough to stay in the processor's cache.
+_NUMBERS_IN_CACHE = 1 << 16
+# At least so many systems of at most this rank are solved faster side by side than one by one.
+_MANY_SYSTEMS, _LOW_RANK = 100, 24
 _TOLERANCE = 1e-12
 _FULL_EXCHANGES = 3
 
@@ -45,6 +52,26 @@ class Problem(NamedTuple):
         return (self.rank + 1) * (self.rank + 2) // 2 + len(TOTALS)
 
 
+def _solutions(systems: np.ndarray, targets: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """Solve positive definite systems for their ``free`` variables, with the others held at zero.
+
+    The last axis runs over the systems, so that each step of an LDLᵀ factoring serves them all.
+    """
+    rank, count = targets.shape
+    if count < _MANY_SYSTEMS or rank > _LOW_RANK:
+        reduced = np.where(free.T[:, :, None] & free.T[:, None, :], systems.T, np.eye(rank))
+        return np.linalg.solve(reduced, (targets * free).T[:, :, None])[:, :, 0].T
+    factor, (scale, x) = np.empty(systems.shape), np.empty((2, rank, count))
+    for j in range(rank):
+        above = factor[:j, j] * scale[:j]
+        factor[j, j:] = systems[j, j:] - np.einsum("kin,kn->in", factor[:j, j:], above)
+        x[j] = targets[j] - np.einsum("kn,kn->n", x[:j], above)
+        scale[j] = free[j] / factor[j, j]
+    for j in reversed(range(rank)):
+        x[j] = (x[j] - np.einsum("in,in->n", factor[j, j + 1 :], x[j + 1 :])) * scale[j]
+    return np.where(free, x, 0)
+
+
 def nonnegative_solutions(systems: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Minimise ``xᵀAx / 2 - bᵀx`` over ``x >= 0`` for positive definite matrices ``A``.
 
@@ -52,90 +79,130 @@ def nonnegative_solutions(systems: np.ndarray, targets: np.ndarray) -> np.ndarra
     conditions change sides together while that helps, and else only the last one, which must end.
     """
     count, rank = targets.shape
-    solutions = np.zeros_like(targets)
-    free = targets > 0
+    solutions, todo = np.zeros((count, rank)), np.arange(count)
+    system, target, free = systems.T, targets.T, targets.T > 0
     fewest, patience = np.full(count, rank + 1), np.full(count, _FULL_EXCHANGES)
-    todo = np.arange(count)
     for _ in range(100 * rank):
-        system, target, inside = systems[todo], targets[todo], free[todo]
-        reduced = np.where(inside[:, :, None] & inside[:, None, :], system, np.eye(rank))
-        x = np.linalg.solve(reduced, (target * inside)[:, :, None])
-        slope = (system @ x)[:, :, 0] - target
-        solutions[todo] = x[:, :, 0]
-        slack = _TOLERANCE * (1 + np.abs(target).max(axis=1, keepdims=True))
-        broken = np.where(inside, x[:, :, 0], slope) < -slack
-        todo, broken = todo[broken.any(axis=1)], broken[broken.any(axis=1)]
-        if not len(todo):
+        x = _solutions(system, target, free)
+        slope = np.einsum("ijn,jn->in", system, x) - target
+        solutions[todo] = x.T
+        broken = np.where(free, x, slope) < -_TOLERANCE * (1 + np.abs(target).max(axis=0))
+        left = np.flatnonzero(broken.any(axis=0))
+        if not len(left):
             return np.maximum(solutions, 0)
-        n_broken = broken.sum(axis=1)
-        patience[todo] = np.where(n_broken < fewest[todo], _FULL_EXCHANGES, patience[todo] - 1)
-        fewest[todo] = np.minimum(fewest[todo], n_broken)
-        is_last = broken.cumsum(axis=1) == n_broken[:, None]
-        free[todo] ^= broken & (is_last | (patience[todo, None] >= 0))
+        system = system.take(left, axis=-1) if rank <= _LOW_RANK else system.T[left].T
+        todo, target, free, broken, fewest, patience = (
+            values.take(left, axis=-1) for values in (todo, target, free, broken, fewest, patience)
+        )
+        n_broken = broken.sum(axis=0)
+        patience = np.where(n_broken < fewest, _FULL_EXCHANGES, patience - 1)
+        fewest = np.minimum(fewest, n_broken)
+        free ^= broken & ((broken.cumsum(axis=0) == n_broken) | (patience >= 0))
     raise ArithmeticError("the non-negative fit did not settle; the vectors are badly scaled")
 
 
-def _fitted(ids: np.ndarray, moments: np.ndarray, problem: Problem) -> tuple[np.ndarray, dict]:
-    """The best vectors for complete moments, as a matrix and as output columns."""
-    rank, reg = problem.rank, problem.reg
+def _means(moments: np.ndarray, problem: Problem) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per unit of weight: the partners' products with each other, with the rating, and its own."""
+    rank, weight = problem.rank, moments[:, -len(TOTALS)]
     packed = np.zeros((rank + 1, rank + 1), np.int64)
     packed[np.triu_indices(rank + 1)] = np.arange(problem.n_moments - len(TOTALS))
-    weight, n_ratings, scatter = moments[:, -len(TOTALS) :].T
+    packed = np.maximum(packed, packed.T)
     per_weight = moments / np.where(weight > 0, weight, np.inf)[:, None]
-    means = per_weight.take(np.maximum(packed, packed.T), axis=1)
-    gram, target, squares = means[:, :rank, :rank], means[:, :rank, rank], means[:, rank, rank]
-    systems = gram + reg * np.eye(rank)
+    # Systems that are solved side by side also lie side by side in memory.
+    means = per_weight.T.take(packed, axis=0).T if rank <= _LOW_RANK else per_weight.take(packed, 1)
+    return means[:, :rank, :rank], means[:, :rank, rank], means[:, rank, rank]
+
+
+def _best_vectors(gram: np.ndarray, target: np.ndarray, problem: Problem) -> np.ndarray:
+    systems, diagonal = gram.copy(order="K"), np.arange(problem.rank)
+    systems[:, diagonal, diagonal] += problem.reg
     if problem.nonnegative:
-        x = nonnegative_solutions(systems, target)
-    else:
-        x = np.linalg.solve(systems, target[:, :, None])[:, :, 0]
+        return nonnegative_solutions(systems, target)
+    return _solutions(systems.T, target.T, np.ones(target.T.shape, bool)).T
+
+
+def _fitted(ids: np.ndarray, moments: np.ndarray, problem: Problem) -> dict:
+    """The best vectors for complete moments, as output columns."""
+    weight, n_ratings, scatter = moments[:, -len(TOTALS) :].T
+    gram, target, squares = _means(moments, problem)
+    x = _best_vectors(gram, target, problem)
     mean_error = squares + np.einsum("ni,ni->n", x, np.einsum("nij,nj->ni", gram, x) - 2 * target)
-    return x, {
+    return {
         "id": ids,
         "n_ratings": np.rint(n_ratings).astype(np.int64),
         "total_weight": weight,
         "features": row_lists(x),
         "squared_error": weight * np.maximum(mean_error, 0) + scatter,
-        "penalty": reg * weight * np.einsum("ni,ni->n", x, x),
-        "partner_penalty": reg * weight * np.einsum("nii->n", gram),
+        "penalty": problem.reg * weight * np.einsum("ni,ni->n", x, x),
+        "partner_penalty": problem.reg * weight * np.einsum("nii->n", gram),
     }
 
 
-def _adjacent_moments(
-    lengths: np.ndarray, vectors: np.ndarray, partner: np.ndarray, values: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Moments of groups of adjacent ratings; groups of like length share one padded product."""
-    width = vectors.shape[1] + 1
+class _Groups(NamedTuple):
+    """The ratings of some ``owners``, one after another; a ``partner`` is a row of ``vectors``."""
+
+    owners: np.ndarray
+    lengths: np.ndarray
+    totals: np.ndarray
+    vectors: np.ndarray
+    partner: np.ndarray
+    stars: np.ndarray
+    weights: np.ndarray
+
+
+def _products(groups: _Groups) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The weighted sums of ``z zᵀ``; groups of like length share one product, padded by zeros."""
+    lengths, width = groups.lengths, groups.vectors.shape[1] + 1
     upper = np.ravel_multi_index(np.triu_indices(width), (width, width))
-    starts, extended = offsets(lengths)[:-1], np.pad(vectors, [(0, 0), (0, 1)])
-    stars, weights = np.ascontiguousarray(values[:, :2].T)
-    totals = np.add.reduceat(values[:, 1:], starts)
-    size_class = np.ceil(2 * np.log2(lengths))
+    starts, extended = offsets(lengths)[:-1], np.pad(groups.vectors, [(0, 1), (0, 1)])
+    partner, stars = np.append(groups.partner, -1), np.append(groups.stars, 0)
+    weights, size_class = np.append(groups.weights, 1), np.ceil(4 * np.log2(lengths))
     for alike in (np.flatnonzero(size_class == value) for value in np.unique(size_class)):
         steps = np.arange(lengths[alike].max())
-        at_once = max(1, _NUMBERS_AT_ONCE // ((len(steps) + width) * width))
+        at_once = max(1, _NUMBERS_IN_CACHE // ((len(steps) + width) * width))
         for some in np.split(alike, range(at_once, len(alike), at_once)):
-            present = steps < lengths[some, None]
-            at = starts[some, None] + steps * present
+            at = np.where(steps < lengths[some, None], starts[some, None] + steps, -1)
             z = extended.take(partner[at], axis=0)
             z[:, :, -1] = stars[at]
-            products = (z * (weights[at] * present)[:, :, None]).transpose(0, 2, 1) @ z
-            yield some, np.hstack([products.reshape(len(some), -1).take(upper, 1), totals[some]])
+            products = _weighted(z, weights[at]).transpose(0, 2, 1) @ z
+            yield some, products.reshape(len(some), -1).take(upper, 1)
 
 
-def _moments_by_owner(
-    owner: np.ndarray, vectors: np.ndarray, partner: np.ndarray, values: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    order = np.argsort(owner)
-    owners, lengths = np.unique(owner[order], return_counts=True)
-    for part, moments in _adjacent_moments(lengths, vectors, partner[order], values[order]):
-        yield owners[part], moments
+def _weighted(z: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Where nearly all weights are 1, copying the rows is far cheaper than multiplying them."""
+    others = np.flatnonzero(weights != 1)
+    if 4 * len(others) > weights.size:
+        return z * weights[:, :, None]
+    rows = z.reshape(weights.size, -1).copy()
+    rows[others] *= weights.reshape(-1, 1)[others]
+    return rows.reshape(z.shape)
+
+
+def _moments(groups: _Groups) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Owners and their moments, as many at a time as are worth solving together."""
+
+    def joined(pieces: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        some, products = map(np.concatenate, zip(*pieces, strict=True))
+        return groups.owners[some], np.hstack([products, groups.totals[some]])
+
+    waiting, size = [], 0
+    for some, products in _products(groups):
+        waiting.append((some, products))
+        size += products.size
+        if 2 * size >= _NUMBERS_AT_ONCE:
+            yield joined(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield joined(waiting)
 
 
 def _joined_moments(batch: pa.RecordBatch, rank: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    values = np.column_stack([column(batch, name) for name in VALUES]).astype(np.float64)
-    vectors, row = matrix(batch, "features", rank), np.arange(batch.num_rows)
-    return _moments_by_owner(column(batch, "id"), vectors, row, values)
+    order = np.argsort(column(batch, "id"), kind="stable")
+    values = np.column_stack([column(batch, name) for name in VALUES]).astype(np.float64)[order]
+    ids, vectors = column(batch, "id")[order], matrix(batch, "features", rank)
+    starts, lengths = equal_spans(ids)
+    totals = np.add.reduceat(values[:, 1:], starts)
+    return _moments(_Groups(ids[starts], lengths, totals, vectors, order, *values[:, :2].T))
 
 
 def partial_moments(batches: Batches, problem: Problem) -> Iterator[dict]:
@@ -152,11 +219,11 @@ def fit_joined(batches: Batches, problem: Problem) -> Iterator[dict]:
         ends = column(batch, "id")[[0, -1]]
         for ids, moments in _joined_moments(batch, problem.rank):
             at_end = np.isin(ids, ends)
-            yield _fitted(ids[~at_end], moments[~at_end], problem)[1]
+            yield _fitted(ids[~at_end], moments[~at_end], problem)
             for owner, part in zip(ids[at_end].tolist(), moments[at_end], strict=True):
                 spanning[owner] = spanning.get(owner, 0) + part
     if spanning:
-        yield _fitted(np.array([*spanning]), np.array([*spanning.values()]), problem)[1]
+        yield _fitted(np.array([*spanning]), np.array([*spanning.values()]), problem)
 
 
 def fit_moments(batches: Batches, problem: Problem) -> Iterator[dict]:
@@ -164,64 +231,104 @@ def fit_moments(batches: Batches, problem: Problem) -> Iterator[dict]:
     ids, moments = np.zeros(0, np.int64), np.zeros((0, problem.n_moments))
     for batch in batches:
         if len(ids) > 1:
-            yield _fitted(ids[:-1], moments[:-1], problem)[1] | {"moments": row_lists(moments[:-1])}
+            yield _fitted(ids[:-1], moments[:-1], problem) | {"moments": row_lists(moments[:-1])}
         arrived = np.vstack([moments[-1:], matrix(batch, "moments", problem.n_moments)])
         ids, firsts = np.unique(np.append(ids[-1:], column(batch, "id")), return_index=True)
         moments = np.add.reduceat(arrived, firsts)
     if len(ids):
-        yield _fitted(ids, moments, problem)[1] | {"moments": row_lists(moments)}
+        yield _fitted(ids, moments, problem) | {"moments": row_lists(moments)}
+
 
+def packed_histories(batches: Batches) -> Iterator[dict]:
+    """Pack a partition of weighted pairs, which has whole users, into one row of ``histories``.
 
-def _histories(batch: pa.RecordBatch, movie_ids: np.ndarray) -> tuple[np.ndarray, ...]:
-    """A batch of users, each with lists of ratings: the lengths, movie positions and values."""
-    values = np.column_stack([flattened(batch, name) for name in VALUES]).astype(np.float64)
-    movie = np.searchsorted(movie_ids, flattened(batch, "movie_id"))
-    return list_lengths(batch, "movie_id"), movie, values
+    Whatever does not depend on the vectors is worked out here, once for all iterations. Each column
+    is kept as its distinct values and a narrow code for every rating.
+    """
+    if not (arrived := list(filter(len, batches))):
+        return
+    pairs = pa.Table.from_batches(arrived)
+    (user_ids, user), *coded = (
+        numbered(pairs, name) for name in ("user_id", "movie_id", "rating", "weight")
+    )
+    order, arrays = np.argsort(user), [user_ids]
+    for owner in (user, coded[0][1]):
+        totals = [np.bincount(owner, column(pairs, name)) for name in TOTALS]
+        arrays += [np.bincount(owner), np.column_stack(totals)]
+    for distinct, code in coded:
+        arrays += [distinct, code.astype(np.min_scalar_type(len(distinct)))[order]]
+    yield {"histories": [as_bytes(*arrays)]}
+
+
+class _Histories(NamedTuple):
+    """What ``packed_histories`` stores. The ratings are ordered by user."""
+
+    user_ids: np.ndarray
+    user_lengths: np.ndarray
+    user_totals: np.ndarray
+    movie_lengths: np.ndarray
+    movie_totals: np.ndarray
+    movie_ids: np.ndarray
+    movie_code: np.ndarray
+    stars: np.ndarray
+    star_code: np.ndarray
+    weights: np.ndarray
+    weight_code: np.ndarray
+
+    def by_user(self, movie_vectors: np.ndarray) -> _Groups:
+        users = np.arange(len(self.user_ids)), self.user_lengths, self.user_totals
+        values = self.stars.take(self.star_code), self.weights.take(self.weight_code)
+        return _Groups(*users, movie_vectors, self.movie_code, *values)
+
+    def by_movie(self, positions: np.ndarray, user_vectors: np.ndarray) -> _Groups:
+        order = np.argsort(self.movie_code, kind="stable")
+        user = np.repeat(np.arange(len(self.user_ids), dtype=np.int32), self.user_lengths)[order]
+        values = self.stars.take(self.star_code[order]), self.weights.take(self.weight_code[order])
+        movies = positions, self.movie_lengths, self.movie_totals
+        return _Groups(*movies, user_vectors, user, *values)
+
+
+def _histories(
+    batches: Batches, movies: pa.Table, rank: int
+) -> Iterator[tuple[_Histories, np.ndarray, _Groups]]:
+    """Each pack, the positions of its movies among all movies, and its ratings by user."""
+    movie_ids, vectors = column(movies, "movie_id"), matrix(movies, "features", rank)
+    for pack in map(_Histories._make, stored_arrays(batches, "histories")):
+        positions = np.searchsorted(movie_ids, pack.movie_ids)
+        yield pack, positions, pack.by_user(vectors[positions])
 
 
 def fit_users(batches: Batches, movies: pa.Table, problem: Problem) -> Iterator[dict]:
     """Fit each user's vector to the user's history, given the movies in ascending order."""
-    movie_ids, vectors = column(movies, "movie_id"), matrix(movies, "features", problem.rank)
-    for batch in batches:
-        lengths, movie, values = _histories(batch, movie_ids)
-        for part, moments in _adjacent_moments(lengths, vectors, movie, values):
-            yield _fitted(column(batch, "user_id")[part], moments, problem)[1]
+    for pack, _, groups in _histories(batches, movies, problem.rank):
+        for part, moments in _moments(groups):
+            yield _fitted(pack.user_ids[part], moments, problem)
 
 
-class _Shares(NamedTuple):
-    """Fitted user vectors, and ratings by the positions of their user and their movie."""
-
-    vectors: np.ndarray
-    user: np.ndarray
-    movie: np.ndarray
-    values: np.ndarray
-
-
-def _user_shares(batches: Batches, movies: pa.Table, problem: Problem) -> Iterator[_Shares]:
-    movie_ids, vectors = column(movies, "movie_id"), matrix(movies, "features", problem.rank)
-    for batch in batches:
-        lengths, movie, values = _histories(batch, movie_ids)
-        users = np.empty((len(lengths), problem.rank))
-        for part, moments in _adjacent_moments(lengths, vectors, movie, values):
-            users[part] = _fitted(column(batch, "user_id")[part], moments, problem)[0]
-        yield _Shares(users, np.repeat(np.arange(len(lengths)), lengths), movie, values)
+def _user_shares(batches: Batches, movies: pa.Table, problem: Problem) -> Iterator[_Groups]:
+    """Fitted user vectors, with their ratings grouped by the position of the movie."""
+    for pack, positions, groups in _histories(batches, movies, problem.rank):
+        users = np.empty((len(pack.user_ids), problem.rank))
+        for part, moments in _moments(groups):
+            users[part] = _best_vectors(*_means(moments, problem)[:2], problem)
+        yield pack.by_movie(positions, users)
 
 
 def _movie_sums(
-    shares: Iterable[_Shares], movies: pa.Table, problem: Problem, blocks: int, is_final: bool
+    shares: Iterable[_Groups], movies: pa.Table, problem: Problem, blocks: int, is_final: bool
 ) -> Iterator[dict]:
     """The moments of the movies in one of ``blocks``, or their vectors if no rating is missing."""
     movie_ids, size = column(movies, "movie_id"), -(-movies.num_rows // blocks)
     sums, positions = np.zeros((size, problem.n_moments)), np.full(size, -1)
-    for vectors, user, movie, values in shares:
-        for rated, moments in _moments_by_owner(movie, vectors, user, values):
+    for groups in shares:
+        for rated, moments in _moments(groups):
             sums[rated // blocks] += moments
             positions[rated // blocks] = rated
     rated = positions[positions >= 0]
     for part in slices_by_cost(np.full(len(rated), 2 * problem.n_moments), _NUMBERS_AT_ONCE):
         ids, moments = movie_ids[rated[part]], sums[rated[part] // blocks]
         if is_final:
-            yield _fitted(ids, moments, problem)[1]
+            yield _fitted(ids, moments, problem)
         else:
             yield {"id": ids, "moments": row_lists(moments)}
 
@@ -237,26 +344,20 @@ def shares_by_block(
     batches: Batches, movies: pa.Table, problem: Problem, blocks: int
 ) -> Iterator[dict]:
     """Fit the users, and pack for each block of movies its ratings and its raters' vectors."""
-    for vectors, user, movie, values in _user_shares(batches, movies, problem):
-        block = (movie % blocks).astype(np.min_scalar_type(blocks))
+    for movie, lengths, totals, vectors, user, *values in _user_shares(batches, movies, problem):
+        block, starts = movie % blocks, offsets(lengths)
         order = np.argsort(block, kind="stable")
         for own in filter(len, np.split(order, offsets(np.bincount(block))[1:])):
-            is_rater = np.bincount(user[own], minlength=len(vectors)) > 0
-            renumbered = (is_rater.cumsum() - 1)[user[own]]
-            part = _Shares(vectors[is_rater], renumbered, movie[own], values.take(own, axis=0))
-            packed = {name: [array.tobytes()] for name, array in part._asdict().items()}
-            yield packed | {"block": block[own[:1]]}
+            rows = span_positions(starts[own], lengths[own])
+            is_rater = np.bincount(user[rows], minlength=len(vectors)) > 0
+            raters = vectors[is_rater], (is_rater.cumsum(dtype=np.int32) - 1)[user[rows]]
+            part = movie[own], lengths[own], totals[own], *raters, *(v[rows] for v in values)
+            yield {"block": block[own[:1]], "shares": [as_bytes(*part)]}
 
 
 def block_moments(
     batches: Batches, movies: pa.Table, problem: Problem, blocks: int, is_final: bool
 ) -> Iterator[dict]:
     """Sum the packed shares of the one block of movies that a partition holds."""
-
-    def unpacked(vectors: bytes, user: bytes, movie: bytes, values: bytes) -> _Shares:
-        positions = np.frombuffer(user, np.int64), np.frombuffer(movie, np.int64)
-        table = np.frombuffer(values).reshape(-1, len(VALUES))
-        return _Shares(np.frombuffer(vectors).reshape(-1, problem.rank), *positions, table)
-
-    rows = (row for batch in batches for row in batch.select(_Shares._fields).to_pylist())
-    return _movie_sums((unpacked(**row) for row in rows), movies, problem, blocks, is_final)
+    shares = map(_Groups._make, stored_arrays(batches, "shares"))
+    return _movie_sums(shares, movies, problem, blocks, is_final)

@@ -22,13 +22,13 @@ from starmill.functions.ratings import PAIR
 from starmill.kernels import least_squares
 from starmill.kernels.least_squares import VALUES, Problem
 from starmill.limits import Limits, parts, shard_count, shuffle_width
-from starmill.operators.joins import Lookup, cluster_keys
-from starmill.operators.shards import map_batches, whole_groups
+from starmill.operators.joins import Lookup, cluster_keys, in_parts
+from starmill.operators.shards import map_batches, stage_packed
 from starmill.operators.sides import both_sides
 from starmill.workspace import discard, staged_on_demand
 
 MOMENTS = "id long, moments array<double>"
-_SHARES = "block int, vectors binary, user binary, movie binary, values binary"
+_SHARES = "block int, shares binary"
 _FITTED = (
     "id long, n_ratings long, total_weight double, features array<double>, "
     "squared_error double, penalty double, partner_penalty double"
@@ -134,9 +134,10 @@ class AlternatingFit:
         shards = shard_count(self._spark, self.n_ratings, limits.piece_rows // 4, limits.task_rows)
         # A task passes on one row per movie however much it reads, so few long tasks are cheapest.
         self._tasks = min(shards, shuffle_width(self._spark))
-        pairs = weighted_pairs(ratings, weight)
-        self._pairs = staged_on_demand(pairs)
-        self._histories = staged_on_demand(whole_groups(pairs, "user_id", shards))
+        self._pairs = staged_on_demand(weighted_pairs(ratings, weight))
+        pairs = weighted_pairs(in_parts(ratings, self.n_ratings, "user_id"), weight)
+        packs = map_batches(pairs, least_squares.packed_histories, "histories binary")
+        self._histories = staged_on_demand(packs, stage_packed)
 
     def random_start(self, rank: int, seed: int) -> Lookup:
         """Positive movie vectors, drawn by the seed and the ids.

@@ -116,16 +116,3 @@ def _grouping(frame: DataFrame, keys: list[str]) -> dict[str, Any]:
 def parcels(frame: DataFrame, keys: list[str]) -> DataFrame:
     """Pack nearby rows with equal keys into lists, which are far cheaper to send to many tasks."""
     return map_batches(frame, arrays.grouped_by_batch, **_grouping(frame, keys))
-
-
-def whole_groups(frame: DataFrame, key: str, n_shards: int) -> DataFrame:
-    """Pack all rows of each key into lists; several times as fast as ``collect_list``."""
-    settings = _grouping(frame, [key])
-    schema = settings.pop("schema")
-    run = _typed(arrays.grouped, _arrow_schema(schema), settings)
-
-    def on_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return run(pa.Table.from_batches(list(batches)))
-
-    placed = frame.withColumn("shard", hash_bucket(key, n_shards))
-    return _by_shard(placed, n_shards).applyInArrow(on_shard, schema)

@@ -133,9 +133,11 @@ def discard(*frames: DataFrame) -> None:
             system.delete(location, True)
 
 
-def staged_on_demand(frame: DataFrame) -> Callable[[], DataFrame]:
+def staged_on_demand(
+    frame: DataFrame, store: Callable[[DataFrame], Stored] = stage
+) -> Callable[[], DataFrame]:
     """Stages the frame when it is first asked for, and only once however many threads ask."""
-    lock, staged = threading.Lock(), cache(lambda: stage(frame).frame)
+    lock, staged = threading.Lock(), cache(lambda: store(frame).frame)
 
     def get() -> DataFrame:
         with lock:

@@ -105,3 +105,32 @@ def test_listed_pairs_are_scored_without_a_search_for_each_term(monkeypatch):
     listed = sparse.pair_products(*vectors, *np.divmod(np.arange(3600), 60))
     np.testing.assert_allclose(listed, (left @ right.T).ravel())
     assert sum(searched) < np.count_nonzero(left)
+
+
+@pytest.mark.parametrize("rank", [1, 10, 30])
+def test_many_systems_side_by_side_have_the_solutions_of_each_alone(rank):
+    draw = np.random.default_rng(rank)
+    partners, targets = draw.normal(size=(300, 5, rank)), draw.normal(size=(300, rank))
+    systems = partners.transpose(0, 2, 1) @ partners / 5 + 0.1 * np.eye(rank)
+    alone = [least_squares.nonnegative_solutions(systems[[i]], targets[[i]]) for i in range(300)]
+    together = least_squares.nonnegative_solutions(systems, targets)
+    assert together == pytest.approx(np.vstack(alone), abs=1e-10)
+
+
+def test_packed_histories_are_small_and_give_the_least_squares_vectors():
+    draw = np.random.default_rng(0)
+    stars, weights = draw.integers(1, 11, (400, 50)) / 2, 1.0 + (draw.random((400, 50)) < 0.05)
+    user, movie = np.divmod(draw.permutation(stars.size), 50)
+    values = {"rating": stars, "weight": weights, "n_ratings": weights, "scatter": 0 * stars}
+    pairs = {"user_id": user, "movie_id": movie} | {k: v[user, movie] for k, v in values.items()}
+    (pack,) = map(pa.record_batch, least_squares.packed_histories([pa.record_batch(pairs)]))
+    assert pack.nbytes < 5 * stars.size
+
+    vectors, problem = draw.normal(size=(50, 4)), least_squares.Problem(4, 0.1, False)
+    movies = pa.table({"movie_id": np.arange(50), "features": row_lists(vectors)})
+    fitted = pa.concat_tables(map(pa.table, least_squares.fit_users([pack], movies, problem)))
+    expected = [
+        np.linalg.solve(vectors.T * w @ vectors + 0.1 * w.sum() * np.eye(4), vectors.T @ (w * s))
+        for s, w in zip(stars, weights, strict=True)
+    ]
+    np.testing.assert_allclose(fitted.sort_by("id")["features"].to_pylist(), expected, atol=1e-10)
