@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmill import workspace
 from starmill.jobs import JOBS
+from starmill.kernels.cosine import Sums
 from starmill.limits import Limits
 from starmill.operators import similarity
 from starmill.operators.joins import Lookup
@@ -188,3 +189,11 @@ def test_one_pass_tries_all_depths_of_the_approximate_search(spark, passes, writ
     found = similarity.nearly_nearest_movies(ratings, k=5, leading=1)
     assert len(passes) == 3 and sum("user_id" in columns for columns in written) == 1
     assert found.count() == 40 * 5
+
+
+def test_exact_neighbours_sum_one_side_of_a_tile_and_mirror_it(spark, set_limits, passes):
+    set_limits(task_rows=800, tile_blocks=2, tile_movies=20)
+    ratings = grid_of_ratings(spark, 100)
+    mirrored, tiles = similarity.nearest_movies(ratings, k=5), similarity._Tiles(ratings)
+    assert [(p["wanted"].is_symmetric, p["is_whole"]) for p in passes] == [(True, False)]
+    assert_same(mirrored, tiles.closest(tiles.rows, Sums(is_symmetric=False), k=5))
