@@ -156,8 +156,9 @@ class FactorModel:
         """
         barred = None
         if seen is not None:
-            relevant = self.users.select().join(self.movies.select().join(seen, "semi"), "semi")
-            barred = Lookup.staged(relevant.select(PAIR).distinct(), *PAIR)
+            pairs = self.movies.select().join(seen.select(PAIR), "semi")
+            relevant = self.users.select().members_in_parts(pairs, seen.count())
+            barred = Lookup.staged(relevant.distinct(), *PAIR)
         wanted = Wanted(k, hit_share=hit_share, score_share=score_share)
         lists = top_products(self.users, self.movies, self.rank, wanted, barred)
         return lists.toDF("user_id", "recommendations")

@@ -122,6 +122,13 @@ class Lookup:
         """The same join without a broadcast, for a table that grows in step with ``rows``."""
         return _led_by(rows, salted_join(rows, self.frame, self.keys, how, self.hot))
 
+    def members_in_parts(self, rows: DataFrame, n_rows: int) -> DataFrame:
+        """The rows whose key this table has, ``in_parts`` by it, to be grouped where they lie."""
+        if self.is_small:
+            return in_parts(self.join(rows, "semi"), n_rows, *self.keys)
+        dealt, known = (in_parts(side, n_rows, *self.keys) for side in (rows, self.select().frame))
+        return _led_by(rows, dealt.join(known.hint("merge"), list(self.keys), "semi"))
+
 
 def _led_by(rows: DataFrame, joined: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, *(c for c in joined.columns if c not in rows.columns))

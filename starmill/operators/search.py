@@ -33,7 +33,7 @@ class SearchGrid:
     def of(cls, spark: SparkSession, n_queries: int, n_movies: int, n_bans: int = 0) -> SearchGrid:
         limits = Limits.of(spark)
         shards = shard_count(spark, n_queries, _MIN_SHARD_QUERIES, limits.search_vectors)
-        shards = max(shards, parts(n_bans, limits.task_rows))
+        shards = max(shards, parts(n_bans, limits.shard_rows))
         return cls(shards, parts(n_movies, limits.search_vectors))
 
     def place(

@@ -7,6 +7,7 @@ from starmill import workspace
 from starmill.jobs import JOBS
 from starmill.kernels.cosine import Sums
 from starmill.limits import Limits
+from starmill.models.factors import FactorModel
 from starmill.operators import similarity
 from starmill.operators.joins import Lookup
 from starmill.operators.ranking import with_position
@@ -58,6 +59,22 @@ def passes(monkeypatch):
     return noted
 
 
+@pytest.fixture
+def dealt(spark, monkeypatch):
+    """Every frame of users' rows that is dealt out to tasks during the test."""
+    frames, kind = [], type(spark.range(0))
+    repartition = kind.repartition
+
+    def noting(frame, *arguments):
+        result = repartition(frame, *arguments)
+        if "user_id" in frame.columns:
+            frames.append(result)
+        return result
+
+    monkeypatch.setattr(kind, "repartition", noting)
+    return frames
+
+
 def grid_of_ratings(spark, n_users: int):
     """Each user has rated ten adjacent movies of forty."""
     return spark.range(10 * n_users).selectExpr(
@@ -197,3 +214,15 @@ def test_exact_neighbours_sum_one_side_of_a_tile_and_mirror_it(spark, set_limits
     mirrored, tiles = similarity.nearest_movies(ratings, k=5), similarity._Tiles(ratings)
     assert [(p["wanted"].is_symmetric, p["is_whole"]) for p in passes] == [(True, False)]
     assert_same(mirrored, tiles.closest(tiles.rows, Sums(is_symmetric=False), k=5))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_seen_movies_are_gathered_in_bounded_tasks(spark, set_limits, dealt, broadcast_bytes):
+    set_limits(task_rows=2000, broadcast_bytes=broadcast_bytes)
+    sides = spark.range(-40, 800).selectExpr(
+        "if(id < 0, 'movie', 'user') side", "if(id < 0, id + 40, id) id", "array(1F) features"
+    )
+    lists = FactorModel.of(sides).recommend(1, seen=grid_of_ratings(spark, 801)).collect()
+    first_unseen = {u: next(m for m in range(40) if (m - u) % 40 >= 10) for u in range(800)}
+    assert {user: best.movie_id for user, (best,) in lists} == first_unseen
+    assert dealt and max(map(largest_partition, dealt)) < 900
