@@ -7,6 +7,7 @@ from starmill import workspace
 from starmill.jobs import JOBS
 from starmill.kernels.cosine import Sums
 from starmill.limits import Limits
+from starmill.models import knn
 from starmill.models.factors import FactorModel
 from starmill.operators import similarity
 from starmill.operators.joins import Lookup
@@ -226,3 +227,9 @@ def test_seen_movies_are_gathered_in_bounded_tasks(spark, set_limits, dealt, bro
     first_unseen = {u: next(m for m in range(40) if (m - u) % 40 >= 10) for u in range(800)}
     assert {user: best.movie_id for user, (best,) in lists} == first_unseen
     assert dealt and max(map(largest_partition, dealt)) < 900
+
+
+def test_contributions_of_neighbours_are_summed_in_bounded_tasks(spark, set_limits, dealt):
+    set_limits(task_rows=8000)
+    assert knn.recommend(grid_of_ratings(spark, 1000), neighbors=15, k=2).count() == 2000
+    assert dealt and 16 * max(map(largest_partition, dealt)) < 2 * 8000
