@@ -13,12 +13,11 @@ from starmill.models import genres, knn, popularity
 from starmill.models.als import TrainingSet
 from starmill.models.baselines import BiasedFactorModel, BiasModel, mean_baseline
 from starmill.operators import metrics
-from starmill.operators.cleaning import current_ratings
+from starmill.operators.cleaning import current_cells
 from starmill.operators.search import as_places
 from starmill.operators.splits import Split
 from starmill.plans.inputs import Inputs
 from starmill.sources.outputs import Outputs
-from starmill.workspace import stage
 
 
 def naive_baseline(spark: SparkSession, base: str, config: Config = DEFAULTS) -> DataFrame:
@@ -70,7 +69,7 @@ def recommender_comparison(spark: SparkSession, base: str, config: Config = DEFA
     train = split.train
 
     def by_neighbors() -> DataFrame:
-        return knn.recommend(stage(current_ratings(train)).frame, config.baselines.neighbors, k)
+        return knn.recommend(current_cells(train), config.baselines.neighbors, k)
 
     def by_factors() -> DataFrame:
         return as_places(TrainingSet(train).fit(config.als, config.seed).recommend(k, seen=train))

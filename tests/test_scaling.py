@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmill import workspace
+from starmill.config import DEFAULTS
 from starmill.jobs import JOBS
 from starmill.kernels.cosine import Sums
 from starmill.limits import Limits
@@ -233,3 +234,9 @@ def test_contributions_of_neighbours_are_summed_in_bounded_tasks(spark, set_limi
     set_limits(task_rows=8000)
     assert knn.recommend(grid_of_ratings(spark, 1000), neighbors=15, k=2).count() == 2000
     assert dealt and 16 * max(map(largest_partition, dealt)) < 2 * 8000
+
+
+def test_compared_models_hold_their_ratings_in_packed_form(spark, odd, written):
+    JOBS["recommender_comparison"](spark, odd, DEFAULTS.override(als={"max_iter": 1}))
+    assert written.count(["block", "shard", "user_id", "slot", "rating", "tier"]) == 1
+    assert written.count(["user_id", "movie_id", "rating"]) == written.count(["histories"]) == 1
