@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.functions.aggregates import named
+from starmill.functions.aggregates import named, total
 from starmill.functions.numbers import double
 from starmill.limits import shuffle_width
 from starmill.operators.catalog import movie_genres
-from starmill.operators.joins import Lookup
+from starmill.operators.joins import Lookup, in_parts
 from starmill.operators.ranking import top_per_group
 
 
@@ -52,13 +52,15 @@ def predict_new_movies(train: DataFrame, test: DataFrame, movies: DataFrame) ->
     """
     genres = Lookup.of(movie_genres(movies), "movie_id")
     volume = named(n=F.count("*"), stars=F.sum("rating"))
-    trained = Lookup.staged(
-        train.groupBy("movie_id").agg(*volume), "movie_id", mean=F.sum("stars") / F.sum("n")
-    )
+    figures = {"mean": F.sum("stars") / F.sum("n"), "rows": total("n")}
+    trained = Lookup.staged(train.groupBy("movie_id").agg(*volume), "movie_id", **figures)
     cold = Lookup.staged(genres.join(trained.select().join(test, "anti"), "left"))
+    # Both sides are dealt out by user once, and then grouped, joined and summed where they lie.
+    n_rows = trained.measures["rows"] + cold.n_rows
+    asked = in_parts(cold.frame.select("user_id", "genres"), n_rows, "user_id").distinct()
     tastes = (
         genres.select(F.col("genres").alias("rated_genres"))
-        .join(cold.distinct("user_id").join(train, "semi"))
+        .join(cold.distinct("user_id").members_in_parts(train, n_rows))
         .groupBy("user_id", "rated_genres")
         .agg(*volume)
     )
@@ -67,9 +69,7 @@ def predict_new_movies(train: DataFrame, test: DataFrame, movies: DataFrame) ->
     weight = F.col("overlap")
     estimate = F.try_divide(F.sum(weight * F.col("stars")), F.sum(weight * F.col("n")))
     estimates = (
-        cold.distinct("user_id", "genres")
-        .keyed_by("user_id")
-        .join(tastes)
+        tastes.join(asked.hint("merge"), "user_id")
         .withColumn("overlap", overlap)
         .groupBy("user_id", "genres")
         .agg(estimate.alias("estimate"))

@@ -8,7 +8,7 @@ from starmill.config import DEFAULTS
 from starmill.jobs import JOBS
 from starmill.kernels.cosine import Sums
 from starmill.limits import Limits
-from starmill.models import knn
+from starmill.models import genres, knn
 from starmill.models.factors import FactorModel
 from starmill.operators import similarity
 from starmill.operators.joins import Lookup
@@ -240,3 +240,12 @@ def test_compared_models_hold_their_ratings_in_packed_form(spark, odd, written):
     JOBS["recommender_comparison"](spark, odd, DEFAULTS.override(als={"max_iter": 1}))
     assert written.count(["block", "shard", "user_id", "slot", "rating", "tier"]) == 1
     assert written.count(["user_id", "movie_id", "rating"]) == written.count(["histories"]) == 1
+
+
+def test_tastes_in_genres_are_summed_in_bounded_tasks(spark, set_limits, dealt):
+    set_limits(task_rows=2000)
+    movies = spark.range(41).selectExpr("id movie_id", "'' title", "concat('g', id % 2) genres")
+    test = spark.range(801).selectExpr("id user_id", "40L movie_id")
+    predicted = genres.predict_new_movies(grid_of_ratings(spark, 801), test, movies)
+    assert predicted.where("basis = 'genre'").count() == 801
+    assert dealt and max(map(largest_partition, dealt)) < 900
