@@ -249,3 +249,9 @@ def test_tastes_in_genres_are_summed_in_bounded_tasks(spark, set_limits, dealt):
     predicted = genres.predict_new_movies(grid_of_ratings(spark, 801), test, movies)
     assert predicted.where("basis = 'genre'").count() == 801
     assert dealt and max(map(largest_partition, dealt)) < 900
+
+
+def test_a_backtest_packs_each_year_once_for_all_iterations(spark, odd, written):
+    short = DEFAULTS.override(als={"max_iter": 2}, als_tuning={"backtest_years": (2018, 2019)})
+    assert JOBS["als_rolling_backtest"](spark, odd, short).count() == 2
+    assert written.count(["histories"]) == 2
