@@ -10,7 +10,7 @@ from starmill.kernels.cosine import Sums
 from starmill.limits import Limits
 from starmill.models import genres, knn
 from starmill.models.factors import FactorModel
-from starmill.operators import similarity
+from starmill.operators import profiling, similarity
 from starmill.operators.joins import Lookup
 from starmill.operators.ranking import with_position
 from starmill.operators.similarity import tile_layout
@@ -255,3 +255,11 @@ def test_a_backtest_packs_each_year_once_for_all_iterations(spark, odd, written)
     short = DEFAULTS.override(als={"max_iter": 2}, als_tuning={"backtest_years": (2018, 2019)})
     assert JOBS["als_rolling_backtest"](spark, odd, short).count() == 2
     assert written.count(["histories"]) == 2
+
+
+def test_distinct_movies_of_users_are_counted_in_bounded_tasks(spark, set_limits, dealt):
+    set_limits(task_rows=2000)
+    collector = spark.range(5000).selectExpr("-1L", "id", "3F", "0L")
+    activity = profiling.user_activity(grid_of_ratings(spark, 500).union(collector))
+    assert dict(activity.groupBy("n_movies").count().collect()) == {10: 500, 5000: 1}
+    assert dealt and max(map(largest_partition, dealt)) < 900
