@@ -29,6 +29,7 @@ from starmill.kernels.arrays import (
 TOTALS = ("weight", "n_ratings", "scatter")
 VALUES = ("rating", *TOTALS)
 
+_PAIR = ["user_id", "movie_id"]
 _NUMBERS_AT_ONCE = 1 << 18
 # Few enough to stay in the processor's cache.
 _NUMBERS_IN_CACHE = 1 << 16
@@ -138,44 +139,63 @@ def _fitted(ids: np.ndarray, moments: np.ndarray, problem: Problem) -> dict:
     }
 
 
+def _padded(lengths: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order groups of adjacent ``entries`` by length, and pad those of like length with -1.
+
+    Returns the order of the groups, their padded lengths, and their entries one after another.
+    """
+    order = np.argsort(lengths, kind="stable")
+    ascending = lengths[order]
+    firsts, counts = equal_spans(np.ceil(8 * np.log2(ascending)))
+    padded = np.repeat(ascending[firsts + counts - 1], counts)
+    placed, source = np.full(padded.sum(), -1), span_positions(offsets(lengths)[order], ascending)
+    placed[span_positions(offsets(padded)[:-1], ascending)] = entries[source]
+    return order, padded, placed
+
+
 class _Groups(NamedTuple):
-    """The ratings of some ``owners``, one after another; a ``partner`` is a row of ``vectors``."""
+    """The ratings of some ``owners``, laid out by ``_padded``.
+
+    A rating's ``partner`` is a row of ``vectors``, and its ``value`` a position in ``stars`` and
+    ``weights``. Padding has a vector of zeros and no stars.
+    """
 
     owners: np.ndarray
     lengths: np.ndarray
     totals: np.ndarray
     vectors: np.ndarray
     partner: np.ndarray
+    value: np.ndarray
     stars: np.ndarray
     weights: np.ndarray
 
 
-def _products(groups: _Groups) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The weighted sums of ``z zᵀ``; groups of like length share one product, padded by zeros."""
-    lengths, width = groups.lengths, groups.vectors.shape[1] + 1
-    upper = np.ravel_multi_index(np.triu_indices(width), (width, width))
-    starts, extended = offsets(lengths)[:-1], np.pad(groups.vectors, [(0, 1), (0, 1)])
-    partner, stars = np.append(groups.partner, -1), np.append(groups.stars, 0)
-    weights, size_class = np.append(groups.weights, 1), np.ceil(4 * np.log2(lengths))
-    for alike in (np.flatnonzero(size_class == value) for value in np.unique(size_class)):
-        steps = np.arange(lengths[alike].max())
-        at_once = max(1, _NUMBERS_IN_CACHE // ((len(steps) + width) * width))
-        for some in np.split(alike, range(at_once, len(alike), at_once)):
-            at = np.where(steps < lengths[some, None], starts[some, None] + steps, -1)
-            z = extended.take(partner[at], axis=0)
-            z[:, :, -1] = stars[at]
-            products = _weighted(z, weights[at]).transpose(0, 2, 1) @ z
-            yield some, products.reshape(len(some), -1).take(upper, 1)
+def _with_padding_row(vectors: np.ndarray) -> np.ndarray:
+    return np.pad(vectors, [(0, 1), (0, 0)])
 
 
-def _weighted(z: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Where nearly all weights are 1, copying the rows is far cheaper than multiplying them."""
-    others = np.flatnonzero(weights != 1)
-    if 4 * len(others) > weights.size:
-        return z * weights[:, :, None]
-    rows = z.reshape(weights.size, -1).copy()
-    rows[others] *= weights.reshape(-1, 1)[others]
-    return rows.reshape(z.shape)
+def _with_padding_value(stars: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.append(stars, 0.0), np.append(weights, 1.0)
+
+
+def _products(groups: _Groups) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The weighted sums of ``z zᵀ``; groups of equal length share one product."""
+    rank, edges = groups.vectors.shape[1], offsets(groups.lengths)
+    # A spare column keeps NumPy from its symmetric product, which is slow for short groups.
+    width, is_weighted = rank + 2, (groups.weights != 1).any()
+    upper = np.ravel_multi_index(np.triu_indices(rank + 1), (rank + 1, width))
+    extended = np.pad(groups.vectors, [(0, 0), (0, width - rank)])
+    for start, count in zip(*equal_spans(groups.lengths), strict=True):
+        at_once = max(1, _NUMBERS_IN_CACHE // ((groups.lengths[start] + width) * width))
+        for first in range(start, start + count, at_once):
+            some = np.arange(first, min(first + at_once, start + count))
+            rows = slice(edges[first], edges[first + len(some)])
+            value = groups.value[rows].reshape(len(some), -1)
+            z = extended.take(groups.partner[rows].reshape(value.shape), axis=0)
+            z[:, :, rank] = groups.stars.take(value)
+            weighted = z * groups.weights.take(value)[:, :, None] if is_weighted else z
+            products = weighted[:, :, :-1].transpose(0, 2, 1) @ z
+            yield some, products.reshape(len(some), -1).take(upper, 1)
 
 
 def _moments(groups: _Groups) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -198,11 +218,13 @@ def _moments(groups: _Groups) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _joined_moments(batch: pa.RecordBatch, rank: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     order = np.argsort(column(batch, "id"), kind="stable")
-    values = np.column_stack([column(batch, name) for name in VALUES]).astype(np.float64)[order]
+    values = np.column_stack([column(batch, name) for name in VALUES]).astype(np.float64)
     ids, vectors = column(batch, "id")[order], matrix(batch, "features", rank)
     starts, lengths = equal_spans(ids)
-    totals = np.add.reduceat(values[:, 1:], starts)
-    return _moments(_Groups(ids[starts], lengths, totals, vectors, order, *values[:, :2].T))
+    totals = np.add.reduceat(values[order, 1:], starts)
+    owner, lengths, rows = _padded(lengths, order)
+    ratings = _with_padding_row(vectors), rows, rows, *_with_padding_value(*values[:, :2].T)
+    return _moments(_Groups(ids[starts[owner]], lengths, totals[owner], *ratings))
 
 
 def partial_moments(batches: Batches, problem: Problem) -> Iterator[dict]:
@@ -239,79 +261,116 @@ def fit_moments(batches: Batches, problem: Problem) -> Iterator[dict]:
         yield _fitted(ids, moments, problem) | {"moments": row_lists(moments)}
 
 
+def _as_pairs(ratings: pa.RecordBatch) -> pa.Table:
+    """Each rating as a weighted pair of its own; without a ``weight`` it weighs 1."""
+    ones = np.ones(ratings.num_rows)
+    weight = ratings["weight"] if "weight" in ratings.schema.names else ones
+    values = dict(zip(VALUES, (ratings["rating"], weight, ones, 0 * ones), strict=True))
+    return pa.table({name: ratings[name] for name in _PAIR} | values)
+
+
+def _merged(pairs: pa.Table) -> pa.Table:
+    """One row for all the rows of each weighted pair, which has the same share in the objective."""
+    stars, weight, n_ratings, scatter = (column(pairs, name) for name in VALUES)
+    terms = weight * stars, weight, n_ratings, weight * stars * stars + scatter
+    rows = pa.table([*pairs.select(_PAIR).columns, *terms], [*_PAIR, *VALUES])
+    sums = rows.group_by(_PAIR, use_threads=False).aggregate([(name, "sum") for name in VALUES])
+    stars, weight, n_ratings, squares = (column(sums, f"{name}_sum") for name in VALUES)
+    mean = stars / np.where(weight != 0, weight, np.inf)
+    values = mean, weight, n_ratings, np.maximum(squares - mean * stars, 0)
+    return pa.table([*sums.select(_PAIR).columns, *values], rows.column_names)
+
+
+def packed_ratings(batches: Batches, held_rows: int) -> Iterator[dict]:
+    """``packed_histories`` of a partition of single ratings, which has whole users.
+
+    The repeats of a pair add up to the same moments whether they are merged or not. They are merged
+    only beyond ``held_rows``, so that the distinct pairs bound what the task holds.
+    """
+    held, n_rows = [], 0
+    for batch in batches:
+        held.append(_as_pairs(batch))
+        n_rows += batch.num_rows
+        if n_rows > held_rows:
+            held = [_merged(pa.concat_tables(held))]
+            n_rows = held[0].num_rows
+            held_rows = max(held_rows, 2 * n_rows)
+    return packed_histories(batch for pairs in held for batch in pairs.to_batches())
+
+
 def packed_histories(batches: Batches) -> Iterator[dict]:
     """Pack a partition of weighted pairs, which has whole users, into one row of ``histories``.
 
-    Whatever does not depend on the vectors is worked out here, once for all iterations. Each column
-    is kept as its distinct values and a narrow code for every rating.
+    Whatever does not depend on the vectors is worked out here, once for all iterations: the ratings
+    are ordered and padded both by user and by movie. Each is one narrow code, whose high bits name
+    the partner and whose low bits name the stars and the weight.
     """
     if not (arrived := list(filter(len, batches))):
         return
     pairs = pa.Table.from_batches(arrived)
-    (user_ids, user), *coded = (
-        numbered(pairs, name) for name in ("user_id", "movie_id", "rating", "weight")
+    users, movies, (stars, star), (weights, weight) = (
+        numbered(pairs, name) for name in (*_PAIR, "rating", "weight")
     )
-    order, arrays = np.argsort(user), [user_ids]
-    for owner in (user, coded[0][1]):
-        totals = [np.bincount(owner, column(pairs, name)) for name in TOTALS]
-        arrays += [np.bincount(owner), np.column_stack(totals)]
-    for distinct, code in coded:
-        arrays += [distinct, code.astype(np.min_scalar_type(len(distinct)))[order]]
+    values, value = numbered(pa.table({"value": star * len(weights) + weight}), "value")
+    arrays = [*_with_padding_value(stars[values // len(weights)], weights[values % len(weights)])]
+    bits, summed = len(values).bit_length(), [column(pairs, name) for name in TOTALS]
+    for (ids, owner), (partner_ids, partner) in ((users, movies), (movies, users)):
+        codes = np.append(partner << bits | value, len(partner_ids) << bits | len(values))
+        totals = np.column_stack([np.bincount(owner, terms) for terms in summed])
+        order, lengths, at = _padded(np.bincount(owner), np.argsort(_narrow(owner), kind="stable"))
+        arrays += [ids, _narrow(order), _narrow(lengths), totals[order], _narrow(codes)[at]]
     yield {"histories": [as_bytes(*arrays)]}
 
 
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max()))
+
+
 class _Histories(NamedTuple):
-    """What ``packed_histories`` stores. The ratings are ordered by user."""
-
-    user_ids: np.ndarray
-    user_lengths: np.ndarray
-    user_totals: np.ndarray
-    movie_lengths: np.ndarray
-    movie_totals: np.ndarray
-    movie_ids: np.ndarray
-    movie_code: np.ndarray
+    """What ``packed_histories`` stores for the users, or for the movies, with ascending ``ids``."""
+
     stars: np.ndarray
-    star_code: np.ndarray
     weights: np.ndarray
-    weight_code: np.ndarray
-
-    def by_user(self, movie_vectors: np.ndarray) -> _Groups:
-        users = np.arange(len(self.user_ids)), self.user_lengths, self.user_totals
-        values = self.stars.take(self.star_code), self.weights.take(self.weight_code)
-        return _Groups(*users, movie_vectors, self.movie_code, *values)
+    ids: np.ndarray
+    order: np.ndarray
+    lengths: np.ndarray
+    totals: np.ndarray
+    codes: np.ndarray
 
-    def by_movie(self, positions: np.ndarray, user_vectors: np.ndarray) -> _Groups:
-        order = np.argsort(self.movie_code, kind="stable")
-        user = np.repeat(np.arange(len(self.user_ids), dtype=np.int32), self.user_lengths)[order]
-        values = self.stars.take(self.star_code[order]), self.weights.take(self.weight_code[order])
-        movies = positions, self.movie_lengths, self.movie_totals
-        return _Groups(*movies, user_vectors, user, *values)
+    def groups(self, partner_vectors: np.ndarray) -> _Groups:
+        """The ratings with these vectors of the other side; an owner is a position in ``ids``."""
+        bits = (len(self.stars) - 1).bit_length()
+        owners = self.order, self.lengths.astype(np.int64), self.totals
+        ratings = self.codes >> bits, self.codes & ((1 << bits) - 1), self.stars, self.weights
+        return _Groups(*owners, _with_padding_row(partner_vectors), *ratings)
 
 
 def _histories(
     batches: Batches, movies: pa.Table, rank: int
-) -> Iterator[tuple[_Histories, np.ndarray, _Groups]]:
-    """Each pack, the positions of its movies among all movies, and its ratings by user."""
+) -> Iterator[tuple[np.ndarray, _Groups, np.ndarray, _Histories]]:
+    """Each pack's user ids and their ratings, then its movies' positions among all and theirs."""
     movie_ids, vectors = column(movies, "movie_id"), matrix(movies, "features", rank)
-    for pack in map(_Histories._make, stored_arrays(batches, "histories")):
-        positions = np.searchsorted(movie_ids, pack.movie_ids)
-        yield pack, positions, pack.by_user(vectors[positions])
+    for stars, weights, *sides in stored_arrays(batches, "histories"):
+        halves = sides[: len(sides) // 2], sides[len(sides) // 2 :]
+        by_user, by_movie = (_Histories(stars, weights, *side) for side in halves)
+        positions = np.searchsorted(movie_ids, by_movie.ids)
+        yield by_user.ids, by_user.groups(vectors.take(positions, 0)), positions, by_movie
 
 
 def fit_users(batches: Batches, movies: pa.Table, problem: Problem) -> Iterator[dict]:
     """Fit each user's vector to the user's history, given the movies in ascending order."""
-    for pack, _, groups in _histories(batches, movies, problem.rank):
+    for user_ids, groups, *_ in _histories(batches, movies, problem.rank):
         for part, moments in _moments(groups):
-            yield _fitted(pack.user_ids[part], moments, problem)
+            yield _fitted(user_ids[part], moments, problem)
 
 
 def _user_shares(batches: Batches, movies: pa.Table, problem: Problem) -> Iterator[_Groups]:
     """Fitted user vectors, with their ratings grouped by the position of the movie."""
-    for pack, positions, groups in _histories(batches, movies, problem.rank):
-        users = np.empty((len(pack.user_ids), problem.rank))
+    for user_ids, groups, positions, by_movie in _histories(batches, movies, problem.rank):
+        users = np.empty((len(user_ids), problem.rank))
         for part, moments in _moments(groups):
             users[part] = _best_vectors(*_means(moments, problem)[:2], problem)
-        yield pack.by_movie(positions, users)
+        yield by_movie.groups(users)._replace(owners=positions[by_movie.order])
 
 
 def _movie_sums(
@@ -340,18 +399,27 @@ def movie_moments(
     return _movie_sums(_user_shares(batches, movies, problem), movies, problem, 1, is_final)
 
 
+def _in_use(positions: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``count`` rows the positions name, and the positions among those rows alone."""
+    is_used = np.zeros(count, bool)
+    is_used[positions] = True
+    return is_used, _narrow(offsets(is_used))[positions]
+
+
 def shares_by_block(
     batches: Batches, movies: pa.Table, problem: Problem, blocks: int
 ) -> Iterator[dict]:
     """Fit the users, and pack for each block of movies its ratings and its raters' vectors."""
-    for movie, lengths, totals, vectors, user, *values in _user_shares(batches, movies, problem):
+    for groups in _user_shares(batches, movies, problem):
+        movie, lengths, totals, vectors, user, value, stars, weights = groups
         block, starts = movie % blocks, offsets(lengths)
         order = np.argsort(block, kind="stable")
         for own in filter(len, np.split(order, offsets(np.bincount(block))[1:])):
             rows = span_positions(starts[own], lengths[own])
-            is_rater = np.bincount(user[rows], minlength=len(vectors)) > 0
-            raters = vectors[is_rater], (is_rater.cumsum(dtype=np.int32) - 1)[user[rows]]
-            part = movie[own], lengths[own], totals[own], *raters, *(v[rows] for v in values)
+            is_rater, rater = _in_use(user[rows], len(vectors))
+            is_given, given = _in_use(value[rows], len(stars))
+            ratings = vectors[is_rater], rater, given, stars[is_given], weights[is_given]
+            part = movie[own], lengths[own], totals[own], *ratings
             yield {"block": block[own[:1]], "shares": [as_bytes(*part)]}
 
 

@@ -112,9 +112,9 @@ class AlternatingFit:
     """Iterations that fit all users to the movie vectors, then all movies to the new user vectors.
 
     While the movie vectors are small enough to broadcast, users are fitted where their histories
-    lie. A history holds each movie once, so the same check bounds its length. The movies' moments
-    are summed in the same pass, or if they are too large for that, in blocks of movies that each
-    get a user's vector once. Beyond the broadcast size, each side takes a join.
+    lie. The repeats in a long history are merged, so the same check bounds its length. The movies'
+    moments are summed in the same pass, or if they are too large for that, in blocks of movies that
+    each get a user's vector once. Beyond the broadcast size, each side takes a join.
     """
 
     def __init__(self, ratings: DataFrame, weight: Column | None = None) -> None:
@@ -135,8 +135,14 @@ class AlternatingFit:
         # A task passes on one row per movie however much it reads, so few long tasks are cheapest.
         self._tasks = min(shards, shuffle_width(self._spark))
         self._pairs = staged_on_demand(weighted_pairs(ratings, weight))
-        pairs = weighted_pairs(in_parts(ratings, self.n_ratings, "user_id"), weight)
-        packs = map_batches(pairs, least_squares.packed_histories, "histories binary")
+        values = {"rating": stars} | ({} if weight is None else {"weight": weight})
+        filled = (F.ifnull(value, F.lit(0.0)).alias(name) for name, value in values.items())
+        packs = map_batches(
+            in_parts(ratings, self.n_ratings, "user_id").select(*PAIR, *filled),
+            least_squares.packed_ratings,
+            "histories binary",
+            held_rows=2 * limits.shard_rows,
+        )
         self._histories = staged_on_demand(packs, stage_packed)
 
     def random_start(self, rank: int, seed: int) -> Lookup:

@@ -134,3 +134,64 @@ def test_packed_histories_are_small_and_give_the_least_squares_vectors():
         for s, w in zip(stars, weights, strict=True)
     ]
     np.testing.assert_allclose(fitted.sort_by("id")["features"].to_pylist(), expected, atol=1e-10)
+
+
+def repeated_ratings(draw, n_rows: int, weighted: bool) -> pa.Table:
+    """Ratings by 30 users of 20 movies, some of both far more frequent than others."""
+    user, movie = ((count * draw.random(n_rows) ** 3).astype(np.int64) for count in (30, 20))
+    rows = {"user_id": user, "movie_id": movie, "rating": draw.integers(1, 11, n_rows) / 2}
+    weights = draw.random(n_rows) * (movie != 3)
+    return pa.table(rows | {"weight": weights} if weighted else rows)
+
+
+def packs_of(ratings: pa.Table, held_rows: int) -> list[pa.RecordBatch]:
+    return [*map(pa.record_batch, least_squares.packed_ratings(ratings.to_batches(250), held_rows))]
+
+
+@pytest.mark.parametrize("weighted", [False, True])
+@pytest.mark.parametrize("held_rows", [100, 10_000], ids=["repeats merged", "repeats kept"])
+def test_an_iteration_counts_every_repeat_of_a_pair(weighted, held_rows):
+    draw = np.random.default_rng(0)
+    ratings, start = repeated_ratings(draw, 3000, weighted), draw.normal(size=(20, 4))
+    user, movie, stars, *weights = (values.to_numpy() for values in ratings.columns)
+    weights = weights[0] if weighted else np.ones(len(stars))
+
+    def best(own, partners):
+        w = weights * own
+        system = partners.T * w @ partners + 0.1 * w.sum() * np.eye(4)
+        return np.linalg.lstsq(system, partners.T @ (w * stars), rcond=None)[0]
+
+    users = np.array([best(user == u, start[movie]) for u in range(30)])
+    expected = np.array([best(movie == m, users[user]) for m in range(20)])
+    errors = weights * (stars - (users[user] * expected[movie]).sum(axis=1)) ** 2
+
+    movies = pa.table({"movie_id": np.arange(20), "features": row_lists(start)})
+    problem = least_squares.Problem(4, 0.1, False)
+    pieces = least_squares.movie_moments(packs_of(ratings, held_rows), movies, problem, True)
+    fitted = pa.concat_tables(map(pa.table, pieces)).sort_by("id").to_pydict()
+    np.testing.assert_allclose(fitted["features"], expected, atol=1e-10)
+    np.testing.assert_allclose(fitted["squared_error"], np.bincount(movie, errors), atol=1e-8)
+    assert fitted["n_ratings"] == np.bincount(movie).tolist()
+
+
+def test_a_pack_does_not_grow_with_the_repeats_of_its_pairs():
+    (pack,) = packs_of(repeated_ratings(np.random.default_rng(0), 200_000, False), held_rows=1000)
+    assert pack.nbytes < 30_000
+
+
+def test_an_iteration_does_not_sort_the_ratings_again(monkeypatch):
+    draw, sizes, argsort = np.random.default_rng(0), [], np.argsort
+    user, movie = np.divmod(draw.permutation(20_000), 50)
+    values = dict.fromkeys(least_squares.VALUES, np.ones(len(user)))
+    pairs = pa.record_batch({"user_id": user, "movie_id": movie} | values)
+    packs = [*map(pa.record_batch, least_squares.packed_histories([pairs]))]
+
+    def counting(keys, **options):
+        sizes.append(len(keys))
+        return argsort(keys, **options)
+
+    monkeypatch.setattr(np, "argsort", counting)
+    movies = pa.table({"movie_id": np.arange(50), "features": row_lists(draw.random((50, 4)))})
+    problem = least_squares.Problem(4, 0.1, True)
+    (fitted,) = least_squares.movie_moments(packs, movies, problem, is_final=True)
+    assert len(fitted["id"]) == 50 and sum(sizes) < 1000
