@@ -31,6 +31,7 @@ VALUES = ("rating", *TOTALS)
 
 _PAIR = ["user_id", "movie_id"]
 _NUMBERS_AT_ONCE = 1 << 18
+_NUMBERS_POOLED = 1 << 22
 # Few enough to stay in the processor's cache.
 _NUMBERS_IN_CACHE = 1 << 16
 # At least so many systems of at most this rank are solved faster side by side than one by one.
@@ -178,12 +179,11 @@ def _with_padding_value(stars: np.ndarray, weights: np.ndarray) -> tuple[np.ndar
     return np.append(stars, 0.0), np.append(weights, 1.0)
 
 
-def _products(groups: _Groups) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The weighted sums of ``z zᵀ``; groups of equal length share one product."""
+def _stacks(groups: _Groups) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some groups of equal length at a time, with each rating's ``z``, plain and weighted."""
     rank, edges = groups.vectors.shape[1], offsets(groups.lengths)
     # A spare column keeps NumPy from its symmetric product, which is slow for short groups.
     width, is_weighted = rank + 2, (groups.weights != 1).any()
-    upper = np.ravel_multi_index(np.triu_indices(rank + 1), (rank + 1, width))
     extended = np.pad(groups.vectors, [(0, 0), (0, width - rank)])
     for start, count in zip(*equal_spans(groups.lengths), strict=True):
         at_once = max(1, _NUMBERS_IN_CACHE // ((groups.lengths[start] + width) * width))
@@ -193,9 +193,16 @@ def _products(groups: _Groups) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             value = groups.value[rows].reshape(len(some), -1)
             z = extended.take(groups.partner[rows].reshape(value.shape), axis=0)
             z[:, :, rank] = groups.stars.take(value)
-            weighted = z * groups.weights.take(value)[:, :, None] if is_weighted else z
-            products = weighted[:, :, :-1].transpose(0, 2, 1) @ z
-            yield some, products.reshape(len(some), -1).take(upper, 1)
+            yield some, z, z * groups.weights.take(value)[:, :, None] if is_weighted else z
+
+
+def _products(groups: _Groups) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The weighted sums of ``z zᵀ``; groups of equal length share one product."""
+    size = groups.vectors.shape[1] + 1
+    upper = np.ravel_multi_index(np.triu_indices(size), (size, size + 1))
+    for some, z, weighted in _stacks(groups):
+        products = weighted[:, :, :-1].transpose(0, 2, 1) @ z
+        yield some, products.reshape(len(some), -1).take(upper, 1)
 
 
 def _moments(groups: _Groups) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -216,6 +223,31 @@ def _moments(groups: _Groups) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield joined(waiting)
 
 
+def _owner_vectors(groups: _Groups, problem: Problem) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Owners and their best vectors, if the groups hold all their ratings.
+
+    Long vectors of any sign need no moments. With fewer ratings than features, the best vector is a
+    mix of the partners' vectors, and the smaller system for that mix gives the same minimum.
+    """
+    rank = problem.rank
+    if problem.nonnegative or rank <= _LOW_RANK:
+        for owners, moments in _moments(groups):
+            yield owners, _best_vectors(*_means(moments, problem)[:2], problem)
+        return
+    weight = groups.totals[:, :1]
+    ridge = problem.reg * np.where(weight > 0, weight, 1)
+    for some, z, weighted in _stacks(groups):
+        partners, is_short = weighted[:, :, :rank].transpose(0, 2, 1), z.shape[1] < rank
+        if is_short:
+            systems, targets = z[:, :, :rank] @ partners, z[:, :, rank, None]
+        else:
+            products = partners @ z
+            systems, targets = products[:, :, :rank], products[:, :, rank, None]
+        np.einsum("nii->ni", systems)[:] += ridge[some]
+        x = np.linalg.solve(systems, targets)
+        yield groups.owners[some], (partners @ x if is_short else x)[:, :, 0]
+
+
 def _joined_moments(batch: pa.RecordBatch, rank: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     order = np.argsort(column(batch, "id"), kind="stable")
     values = np.column_stack([column(batch, name) for name in VALUES]).astype(np.float64)
@@ -368,8 +400,8 @@ def _user_shares(batches: Batches, movies: pa.Table, problem: Problem) -> Iterat
     """Fitted user vectors, with their ratings grouped by the position of the movie."""
     for user_ids, groups, positions, by_movie in _histories(batches, movies, problem.rank):
         users = np.empty((len(user_ids), problem.rank))
-        for part, moments in _moments(groups):
-            users[part] = _best_vectors(*_means(moments, problem)[:2], problem)
+        for part, vectors in _owner_vectors(groups, problem):
+            users[part] = vectors
         yield by_movie.groups(users)._replace(owners=positions[by_movie.order])
 
 
@@ -423,9 +455,45 @@ def shares_by_block(
             yield {"block": block[own[:1]], "shares": [as_bytes(*part)]}
 
 
+def _together(shares: list[_Groups]) -> _Groups:
+    """The ratings of several shares, with one group per owner."""
+    owners, lengths, totals, vectors, partner, value, stars, weights = map(
+        np.concatenate, zip(*shares, strict=True)
+    )
+    n_rows, n_vectors, n_values = np.array(
+        [(len(share.partner), len(share.vectors), len(share.stars)) for share in shares]
+    ).T
+    order = np.argsort(owners, kind="stable")
+    firsts, _ = equal_spans(owners[order])
+    entries = span_positions(offsets(lengths)[order], lengths[order])
+    own, lengths, rows = _padded(np.add.reduceat(lengths[order], firsts), entries)
+    partner, value = (
+        np.append(positions + np.repeat(offsets(sizes)[:-1], n_rows), -1)[rows]
+        for positions, sizes in ((partner, n_vectors), (value, n_values))
+    )
+    totals = np.add.reduceat(totals[order], firsts)
+    ratings = _with_padding_row(vectors), partner, value, *_with_padding_value(stars, weights)
+    return _Groups(owners[order[firsts[own]]], lengths, totals[own], *ratings)
+
+
+def _pooled(shares: Iterable[_Groups]) -> Iterator[_Groups]:
+    """Fewer and larger shares, since a movie costs all its moments in each share that it is in."""
+    waiting, size = [], 0
+    for share in shares:
+        waiting.append(share)
+        size += sum(part.size for part in share)
+        if size >= _NUMBERS_POOLED:
+            pool, waiting, size = _together(waiting), [], 0
+            yield pool
+    if waiting:
+        yield _together(waiting)
+
+
 def block_moments(
     batches: Batches, movies: pa.Table, problem: Problem, blocks: int, is_final: bool
 ) -> Iterator[dict]:
     """Sum the packed shares of the one block of movies that a partition holds."""
     shares = map(_Groups._make, stored_arrays(batches, "shares"))
+    if problem.rank > _LOW_RANK:
+        shares = _pooled(shares)
     return _movie_sums(shares, movies, problem, blocks, is_final)

@@ -10,12 +10,15 @@ so a movie with a third of all ratings costs the shuffle one row per task.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.config import Als
+from starmill.figures import figures_of
 from starmill.functions.aggregates import named, total
 from starmill.functions.numbers import uniform
 from starmill.functions.ratings import PAIR
@@ -25,7 +28,7 @@ from starmill.limits import Limits, parts, shard_count, shuffle_width
 from starmill.operators.joins import Lookup, cluster_keys, in_parts
 from starmill.operators.shards import map_batches, stage_packed
 from starmill.operators.sides import both_sides
-from starmill.workspace import discard, staged_on_demand
+from starmill.workspace import collect_once, discard, staged_on_demand
 
 MOMENTS = "id long, moments array<double>"
 _SHARES = "block int, shares binary"
@@ -33,6 +36,8 @@ _FITTED = (
     "id long, n_ratings long, total_weight double, features array<double>, "
     "squared_error double, penalty double, partner_penalty double"
 )
+# A rating that is sent to a block of movies takes about as much room as so many doubles.
+_NUMBERS_PER_RATING = 2
 
 
 def problem_of(settings: Als) -> Problem:
@@ -118,13 +123,14 @@ class AlternatingFit:
     """
 
     def __init__(self, ratings: DataFrame, weight: Column | None = None) -> None:
-        self._spark = ratings.sparkSession
+        self._spark, self._ratings = ratings.sparkSession, ratings
         stars = F.col("rating").cast("double")
         sums = named(n_ratings=F.count("*"), stars=F.sum(stars), squares=F.sum(stars * stars))
         self._movies = Lookup.staged(
             ratings.groupBy("movie_id").agg(*sums),
             "movie_id",
             n_ratings=total("n_ratings"),
+            most_ratings=F.max("n_ratings"),
             mean=F.sum("stars") / F.sum("n_ratings"),
             magnitude=F.ifnull(F.sqrt(F.sum("squares") / F.sum("n_ratings")), F.lit(1.0)),
         ).select("n_ratings")
@@ -216,13 +222,33 @@ class AlternatingFit:
         users = map_batches(self._histories(), least_squares.fit_users, _FITTED, **settings)
         return users.withColumnRenamed("id", "user_id")
 
+    @cached_property
+    def _n_users(self) -> int:
+        """An estimate, which affects only the layout."""
+        return figures_of(self._ratings.agg(F.approx_count_distinct("user_id").alias("n")))["n"]
+
+    def _shuffled(self, blocks: int, lanes: int, n_movies: int, problem: Problem) -> int:
+        """About how many numbers an iteration shuffles in such a grid."""
+        vectors = min(blocks * self._n_users, self.n_ratings)
+        shares = vectors * problem.rank + _NUMBERS_PER_RATING * self.n_ratings
+        moments = min(lanes * n_movies, self.n_ratings) * problem.n_moments
+        return (blocks > 1) * shares + (lanes > 1) * moments
+
     def _grid(self, n_movies: int, problem: Problem) -> tuple[int, int]:
-        """Blocks of movies and lanes of users. Each lane emits all moments, so lanes are few."""
+        """Blocks of movies and lanes of users. Each lane emits all moments, so lanes are few.
+
+        Moments grow with the square of the rank, and a single lane shuffles none. It is taken where
+        that saves more than its further blocks cost, unless a movie is too popular for one task.
+        """
         limits = Limits.of(self._spark)
         fewest = parts(8 * n_movies * problem.n_moments, limits.task_bytes)
         lanes = min(self._tasks, parts(self.n_ratings, limits.task_rows))
         blocks = max(fewest, self._tasks // lanes)
-        return blocks, self._tasks if blocks == 1 else lanes
+        lanes = self._tasks if blocks == 1 else lanes
+        if lanes == 1 or self._movies.measures["most_ratings"] > limits.shard_rows:
+            return blocks, lanes
+        grids = (blocks, lanes), (max(fewest, self._tasks), 1)
+        return min(grids, key=lambda grid: self._shuffled(*grid, n_movies, problem))
 
     def _iterate(self, movies: pa.Table, problem: Problem) -> pa.Table:
         """One iteration from movie vectors that fit a broadcast, as then do the next ones."""
@@ -241,7 +267,7 @@ class AlternatingFit:
             sums = map_batches(rows, kernel, MOMENTS, is_final=False, **settings)
             fitted = solve(sums, "movie", problem)
         try:
-            return fitted.withColumnRenamed("id", "movie_id").toArrow()
+            return collect_once(fitted.withColumnRenamed("id", "movie_id"))
         finally:
             shared.destroy()
 

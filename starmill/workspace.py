@@ -12,6 +12,7 @@ from functools import cache
 from typing import Any, NamedTuple
 from weakref import WeakKeyDictionary
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,6 +96,16 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def collect_once(frame: DataFrame) -> pa.Table:
+    """Collect a small result that is not read again, and have Spark free the shuffles behind it.
+
+    Spark otherwise keeps their files until a garbage collection, so that a loop piles them up.
+    """
+    table = frame.toArrow()
+    frame.rdd.cleanShuffleDependencies()
+    return table
+
+
 def _aggregates(measures: dict[str, Column]) -> list[Column]:
     return [F.count("*").alias("_rows"), *(value.alias(name) for name, value in measures.items())]
 

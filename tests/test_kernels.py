@@ -195,3 +195,35 @@ def test_an_iteration_does_not_sort_the_ratings_again(monkeypatch):
     problem = least_squares.Problem(4, 0.1, True)
     (fitted,) = least_squares.movie_moments(packs, movies, problem, is_final=True)
     assert len(fitted["id"]) == 50 and sum(sizes) < 1000
+
+
+@pytest.mark.parametrize("weighted", [False, True])
+@pytest.mark.parametrize("pooled", [1, 2000, 10**6], ids=["no pools", "some pools", "one pool"])
+def test_blocks_of_long_vectors_reach_the_exact_minimum(monkeypatch, weighted, pooled):
+    draw = np.random.default_rng(0)
+    ratings, start = repeated_ratings(draw, 1500, weighted), draw.normal(size=(20, 50))
+    user, movie, stars, *weights = (values.to_numpy() for values in ratings.columns)
+    weights = weights[0] * (user != 7) if weighted else np.ones(len(stars))
+    ratings = ratings.set_column(3, "weight", [weights]) if weighted else ratings
+    assert np.bincount(user).min() < 50 < np.bincount(user).max()
+
+    def best(own, partners):
+        w = weights * own
+        system = partners.T * w @ partners + 0.1 * w.sum() * np.eye(50)
+        return np.linalg.lstsq(system, partners.T @ (w * stars), rcond=None)[0]
+
+    users = np.array([best(user == u, start[movie]) for u in range(30)])
+    expected = np.array([best(movie == m, users[user]) for m in range(20)])
+    errors = weights * (stars - (users[user] * expected[movie]).sum(axis=1)) ** 2
+
+    monkeypatch.setattr(least_squares, "_NUMBERS_POOLED", pooled)
+    movies = pa.table({"movie_id": np.arange(20), "features": row_lists(start)})
+    given = movies, least_squares.Problem(50, 0.1, False), 2
+    packs = [pack for k in range(5) for pack in packs_of(ratings.filter(user % 5 == k), 10_000)]
+    shares = [*map(pa.record_batch, least_squares.shares_by_block(packs, *given))]
+    blocks = ([s for s in shares if s["block"][0].as_py() == block] for block in range(2))
+    pieces = (piece for own in blocks for piece in least_squares.block_moments(own, *given, True))
+    fitted = pa.concat_tables(map(pa.table, pieces)).sort_by("id").to_pydict()
+    np.testing.assert_allclose(fitted["features"], expected, atol=1e-10)
+    np.testing.assert_allclose(fitted["squared_error"], np.bincount(movie, errors), atol=1e-8)
+    assert fitted["n_ratings"] == np.bincount(movie).tolist()

@@ -1,14 +1,17 @@
 """How work is laid out: hot keys are spread, filters reach the scan, and sizes are checked."""
 
+import time
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from starmill import workspace
-from starmill.config import DEFAULTS
+from starmill.config import DEFAULTS, Als
 from starmill.jobs import JOBS
 from starmill.kernels.cosine import Sums
 from starmill.limits import Limits
-from starmill.models import genres, knn
+from starmill.models import alternating, genres, knn
 from starmill.models.factors import FactorModel
 from starmill.operators import profiling, similarity
 from starmill.operators.joins import Lookup
@@ -263,3 +266,55 @@ def test_distinct_movies_of_users_are_counted_in_bounded_tasks(spark, set_limits
     activity = profiling.user_activity(grid_of_ratings(spark, 500).union(collector))
     assert dict(activity.groupBy("n_movies").count().collect()) == {10: 500, 5000: 1}
     assert dealt and max(map(largest_partition, dealt)) < 900
+
+
+def wide_catalog_ratings(spark, featured: bool = False):
+    """1,200 ratings by 120 users of 200 movies; everyone has rated a ``featured`` movie."""
+    movie = "if(id % 10 = 0, -1, id * 7 % 200)" if featured else "id * 7 % 200"
+    return spark.range(1200).selectExpr(
+        "id div 10 AS user_id", f"{movie} AS movie_id", "float(1 + id * id % 11 / 3) AS rating"
+    )
+
+
+@pytest.mark.parametrize("featured", [False, True])
+def test_long_vectors_shuffle_moments_only_for_a_hot_movie(
+    spark, set_limits, monkeypatch, featured
+):
+    def features():
+        fit = alternating.AlternatingFit(wide_catalog_ratings(spark, featured))
+        vectors = fit.fit(Als(rank=50, max_iter=2, nonnegative=False), seed=42).collect()
+        return [value for vector in sorted(vectors) for value in vector.features]
+
+    usual, shuffles, solve = features(), [], alternating.solve
+
+    def noting(*arguments):
+        shuffles.append(arguments)
+        return solve(*arguments)
+
+    monkeypatch.setattr(alternating, "solve", noting)
+    set_limits(task_rows=400)
+    assert features() == pytest.approx(usual, abs=1e-5)
+    assert len(shuffles) == (2 if featured else 0)
+
+
+def shuffle_files(spark) -> set[Path]:
+    folders = spark.sparkContext._jsc.sc().env().blockManager().getLocalDiskDirs()
+    return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+
+def files_left(spark, before: set[Path]) -> set[Path]:
+    """The new shuffle files that remain after Spark has had time to free them."""
+    deadline = time.monotonic() + 10
+    while (left := shuffle_files(spark) - before) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    return left
+
+
+def test_iterations_leave_no_shuffle_files_behind(spark, set_limits):
+    set_limits(task_rows=400)
+    fit = alternating.AlternatingFit(wide_catalog_ratings(spark, featured=True))
+    problem = alternating.problem_of(DEFAULTS.als)
+    movies = fit.next_movies(fit.random_start(problem.rank, seed=42), problem)
+    before = shuffle_files(spark)
+    fit.next_movies(movies, problem)
+    assert not files_left(spark, before)
