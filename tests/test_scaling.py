@@ -318,3 +318,14 @@ def test_iterations_leave_no_shuffle_files_behind(spark, set_limits):
     before = shuffle_files(spark)
     fit.next_movies(movies, problem)
     assert not files_left(spark, before)
+
+
+def test_freeing_shuffles_spares_those_of_models_fitted_alongside(spark):
+    ratings = wide_catalog_ratings(spark)
+    other, own = (ratings.groupBy(key).count() for key in ("user_id", "movie_id"))
+    earlier = shuffle_files(spark)
+    other.collect()
+    before = shuffle_files(spark)
+    assert workspace.collect_once(own)["count"].to_pylist() == [6] * 200
+    assert not files_left(spark, before)
+    assert before - earlier and before - earlier <= shuffle_files(spark)
